@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 PADDING = " \t\r\n"
 
 # Spark's casts are more forgiving than a log reader should be: they accept 'NaN', '1d' and control characters.
-_INTEGER = r"\A[+-]?[0-9]++\z"
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_INTEGER = r"[+-]?[0-9]++"
+_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
 def utf8(data: Column) -> Column:
@@ -24,14 +24,22 @@ def null_if_empty(text: Column) -> Column:
     return F.when(text != "", text)
 
 
-def to_integer(text: Column, data_type: str = "int") -> Column:
+def has_shape(text: Column, pattern: str, padded: bool = True) -> Column:
+    """Whether the whole of `text` matches `pattern`, apart from padding around it if that is allowed."""
+    padding = f"[{PADDING}]*+" if padded else ""
+    return text.rlike(rf"\A{padding}(?:{pattern}){padding}\z")
+
+
+def to_integer(text: Column, data_type: str = "int", padded: bool = True) -> Column:
     """ASCII digits with an optional sign as an integer, if they fit `data_type`."""
-    return F.when(text.rlike(_INTEGER), text).try_cast(data_type)
+    return F.when(has_shape(text, _INTEGER, padded), text).try_cast(data_type)
 
 
 def to_finite_double(text: Column) -> Column:
-    """A decimal number with an optional exponent as a double, if it is finite."""
-    return finite(F.when(text.rlike(_DECIMAL), text).try_cast("double"))
+    """A decimal number with an optional exponent and padding as a double, if it is finite."""
+    number = F.when(has_shape(text, _DECIMAL), text).try_cast("double")
+    # A product instead of a branch that returns the number, which would read the text a second time.
+    return number * F.when(F.abs(number) < float("inf"), 1.0)
 
 
 def finite(number: Column) -> Column:

@@ -8,6 +8,7 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like `withColumn`, but `value` is evaluated exactly once per row.
 
     Spark copies a plain column's expression into every filter that mentions it. It cannot do that with the output
-    of a generator, and a generator of one element stays inside whole-stage code generation.
+    of a generator, and a generator of one element stays inside whole-stage code generation. The value is projected
+    first, because only a projection shares the work of repeated subexpressions.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logpulse.functions.clock import SERVICE_ZONE, day_of, day_start, hour_of, monday_of
 from logpulse.functions.requests import agent_value, is_error, is_server_error, or_missing, route_of
-from logpulse.functions.text import finite, strip, to_finite_double
+from logpulse.functions.text import finite, to_finite_double
 from logpulse.operators.columns import with_column_once
 from logpulse.operators.geolocation import RangeIndex
 from logpulse.operators.joins import join_groups
@@ -108,7 +108,7 @@ def latency_week_over_week(requests: DataFrame, zone: str = SERVICE_ZONE) -> Dat
 
 def backend_time_breakdown(requests: DataFrame) -> DataFrame:
     """Per host and hour, how much of the latency was spent in backends, and how many requests were retried there."""
-    attempts = F.array_compact(F.transform(F.split("backend_times", ","), lambda item: to_finite_double(strip(item))))
+    attempts = F.filter(F.transform(F.split("backend_times", ","), to_finite_double), F.isnotnull)
     timed = F.col("latency").isNotNull() & (F.array_size("attempts") >= 1)
 
     def total_of_timed(seconds: Column) -> Column:

@@ -2,18 +2,18 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.functions.text import null_if_empty, strip, to_finite_double, to_integer, utf8
+from logpulse.functions.text import has_shape, null_if_empty, strip, to_finite_double, to_integer, utf8
 from logpulse.operators.columns import with_column_once
 
 # The web server's local time format, as in 09/Mar/2024:07:05:00 +0800.
 TIME_PATTERN = "dd/MMM/yyyy:HH:mm:ss Z"
-_TIME_SHAPE = r"\A\d\d/[A-Za-z]{3}/(?!0000)\d{4}:\d\d:\d\d:\d\d [+-]\d{4}\z"
+_TIME_SHAPE = r"\d\d/[A-Za-z]{3}/(?!0000)\d{4}:\d\d:\d\d:\d\d [+-]\d{4}"
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ def decode_payload(messages: DataFrame) -> DataFrame:
 
 def filter_requests(lines: DataFrame, methods: Sequence[str] = LogFormat.methods) -> DataFrame:
     """Keep the lines that contain one of `methods` anywhere. The test is cheap, so it runs before any splitting."""
-    return lines.where(_mentions(methods))
+    return lines.where(_mentions(F.col("line"), methods))
 
 
 def parse_lines(lines: DataFrame, log_format: LogFormat = LogFormat()) -> DataFrame:
@@ -54,13 +54,13 @@ def parse_lines(lines: DataFrame, log_format: LogFormat = LogFormat()) -> DataFr
     status, device_id, latency, agent and backend_times. An unreadable status or latency is null, and the request
     still counts. Spark computes only the columns that a job goes on to use.
     """
-    candidates = _split(filter_requests(lines, log_format.methods), log_format)
-    return candidates.where(F.col("ts").isNotNull()).withColumns(_request_values(log_format)).drop("fields")
+    return _requests_among(filter_requests(lines, log_format.methods), log_format)
 
 
 def parse_messages(messages: DataFrame, log_format: LogFormat = LogFormat()) -> DataFrame:
-    """`parse_lines` for broker messages."""
-    return parse_lines(decode_payload(messages), log_format)
+    """`parse_lines` for broker messages. Only those that mention a method are decoded."""
+    candidates = messages.where(_mentions(F.col("payload").cast("string"), log_format.methods))
+    return _requests_among(decode_payload(candidates), log_format)
 
 
 def inspect_lines(lines: DataFrame, log_format: LogFormat = LogFormat()) -> DataFrame:
@@ -68,7 +68,7 @@ def inspect_lines(lines: DataFrame, log_format: LogFormat = LogFormat()) -> Data
 
     Adds `field_count`, `counted` (whether the row is a request) and `reason`, which is null for a flawless line.
     """
-    mentions_method = _mentions(log_format.methods)
+    mentions_method = _mentions(F.col("line"), log_format.methods)
     reason = (
         F.when(F.col("line").isNull(), "null_payload")
         .when(~mentions_method, "no_method")
@@ -92,31 +92,33 @@ def inspect_messages(messages: DataFrame, log_format: LogFormat = LogFormat()) -
     return inspect_lines(messages.withColumn("line", utf8(F.col("payload"))), log_format)
 
 
-def _mentions(methods: Sequence[str]) -> Column:
-    return reduce(or_, [F.col("line").contains(method) for method in methods])
+def _mentions(text: Column, methods: Sequence[str]) -> Column:
+    return reduce(or_, [text.contains(method) for method in methods])
 
 
-def _field(position: int) -> Column:
-    return strip(F.get("fields", position))
+def _requests_among(candidates: DataFrame, log_format: LogFormat) -> DataFrame:
+    requests = _split(candidates, log_format).where(F.col("ts").isNotNull())
+    return requests.withColumns(_request_values(log_format)).drop("fields")
 
 
 def _split(lines: DataFrame, log_format: LogFormat) -> DataFrame:
     """Add `fields`, and `ts` where there are enough fields and the time is real."""
     split = with_column_once(lines, "fields", F.split("line", rf"\Q{log_format.delimiter}\E"))
-    time = _field(log_format.time)
-    usable = time.rlike(_TIME_SHAPE) & (F.array_size("fields") >= log_format.min_fields)
-    return with_column_once(split, "ts", F.try_to_timestamp(F.when(usable, time), F.lit(TIME_PATTERN)))
+    time = F.get("fields", log_format.time)
+    usable = has_shape(time, _TIME_SHAPE) & (F.array_size("fields") >= log_format.min_fields)
+    return with_column_once(split, "ts", F.try_to_timestamp(F.when(usable, strip(time)), F.lit(TIME_PATTERN)))
 
 
 def _request_values(log_format: LogFormat) -> dict[str, Column]:
-    request = _field(log_format.request)
+    field = partial(F.get, "fields")
+    request = strip(field(log_format.request))
     return {
-        "ip": _field(log_format.ip),
+        "ip": strip(field(log_format.ip)),
         "method": null_if_empty(F.substring_index(request, " ", 1)),
-        "path": null_if_empty(F.regexp_extract(request, r"\A[^ ]++ ++([^ ]++)", 1)),
-        "status": to_integer(_field(log_format.status)),
-        "device_id": _field(log_format.device),
-        "latency": to_finite_double(_field(log_format.latency)),
-        "agent": _field(log_format.agent),
-        "backend_times": _field(log_format.backend),
+        "path": F.get(F.split(request, " +", 3), 1),
+        "status": to_integer(field(log_format.status)),
+        "device_id": strip(field(log_format.device)),
+        "latency": to_finite_double(field(log_format.latency)),
+        "agent": strip(field(log_format.agent)),
+        "backend_times": strip(field(log_format.backend)),
     }

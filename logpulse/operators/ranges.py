@@ -26,6 +26,7 @@ _CONTROLS_AND_SPACE = "".join(map(chr, range(0x21)))
 _FIRST_SINGLE_ADDRESS_BLOCK = 2**ADDRESS_BITS
 # Sorting happens within regions of this many address bits, never over the whole file.
 _REGION_BITS = 20
+_MAX_TASKS = 64
 
 
 def load_ip_ranges(lines: DataFrame, home: str = HOME_COUNTRY) -> DataFrame:
@@ -35,19 +36,14 @@ def load_ip_ranges(lines: DataFrame, home: str = HOME_COUNTRY) -> DataFrame:
 
 def parse_range_lines(lines: DataFrame) -> DataFrame:
     """(line_no, ip_begin, ip_end, country, province) of each line with five fields and two integer bounds."""
-    fields = F.col("fields")
-    split = with_column_once(lines, "fields", F.split(F.btrim("line", F.lit(_CONTROLS_AND_SPACE)), " "))
-    return (
-        split.where(F.array_size(fields) >= 5)
-        .select(
-            "line_no",
-            to_integer(F.get(fields, 0), "bigint").alias("ip_begin"),
-            to_integer(F.get(fields, 1), "bigint").alias("ip_end"),
-            F.get(fields, 2).alias("country"),
-            F.get(fields, 4).alias("province"),
-        )
-        .dropna(subset=["ip_begin", "ip_end"])
+    fields = F.split(F.btrim("line", F.lit(_CONTROLS_AND_SPACE)), " ")
+    values = F.struct(
+        to_integer(F.get(fields, 0), "bigint", padded=False).alias("ip_begin"),
+        to_integer(F.get(fields, 1), "bigint", padded=False).alias("ip_end"),
+        F.get(fields, 2).alias("country"),
+        F.get(fields, 4).alias("province"),
     )
+    return with_column_once(lines, "values", values).select("line_no", "values.*").dropna()
 
 
 def label_ranges(ranges: DataFrame, home: str = HOME_COUNTRY) -> DataFrame:
@@ -73,22 +69,26 @@ def winning_pieces(ranges: DataFrame) -> DataFrame:
     and ends on the end of one.
     """
     ranges = _within_address_space(ranges)
-    region_starts = ranges.sparkSession.range(0, LAST_ADDRESS, 2**_REGION_BITS, 1)
+    spark = ranges.sparkSession
+    region_starts = spark.range(0, LAST_ADDRESS, 2**_REGION_BITS, 1)
+    # The number of tasks is fixed, because these few bytes turn into much work. The rows then stay where they are.
     cuts = (
         ranges.select(F.explode(F.array("ip_begin", F.col("ip_end") + 1)).alias("ip_begin"))
         .where(F.col("ip_begin") <= LAST_ADDRESS)
         .union(region_starts)
+        .withColumn("region", _region("ip_begin"))
+        .repartition(min(spark.sparkContext.defaultParallelism, _MAX_TASKS), "region")
         .distinct()
     )
     block_winners = _blocks_making_up(ranges).groupBy("block").agg(F.min("line_no").alias("line_no"))
-    in_region = Window.partitionBy(_region("ip_begin")).orderBy("ip_begin")
+    next_cut = F.lead("ip_begin").over(Window.partitionBy("region").orderBy("ip_begin"))
     region_end = F.col("ip_begin").bitwiseOR(2**_REGION_BITS - 1)
     return (
         _blocks_holding(cuts, "ip_begin")
         .join(block_winners, "block", "left")
-        .groupBy("ip_begin")
+        .groupBy("region", "ip_begin")
         .agg(F.min("line_no").alias("line_no"))
-        .withColumn("ip_end", F.coalesce(F.lead("ip_begin").over(in_region) - 1, region_end))
+        .withColumn("ip_end", F.coalesce(next_cut - 1, region_end))
         .join(ranges.select("line_no", "location", "is_foreign"), "line_no")
         .select("ip_begin", "ip_end", "line_no", "location", "is_foreign")
     )

@@ -24,19 +24,19 @@ def filter_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the broker's messages into a typed request table."""
-    return load_requests(inputs.messages(spark, data_dir), new_folder(spark, "requests"))
+    return load_requests(inputs.messages_to_parse(spark, data_dir), new_folder(spark, "requests"))
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside every message that is skipped, rejected or only partly readable, and say why."""
-    stored = quarantine(inputs.messages(spark, data_dir), new_folder(spark, "quarantine"))
+    stored = quarantine(inputs.messages_to_parse(spark, data_dir), new_folder(spark, "quarantine"))
     return stored.select(*MESSAGE_KEY, "reason", "field_count", "counted")
 
 
 def handle_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each message's agent with a Python handler, recording the messages on which it fails."""
     results = run_handler(
-        inputs.messages(spark, data_dir),
+        inputs.messages_to_parse(spark, data_dir),
         consumer="monitor",
         failures_path=new_folder(spark, "handler_failures"),
         handler=agent_pairs_handler(),

@@ -82,7 +82,7 @@ def hourly_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_file_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the five reports by log time from the collected files, and show them side by side."""
-    lines, index = inputs.log_files(spark, data_dir), inputs.range_index(spark, data_dir)
+    lines, index = inputs.lines_to_parse(spark, data_dir), inputs.range_index(spark, data_dir)
     tables = backfill_reports(lines, new_folder(spark, "backfill"), index)
     return minute_overview(tables.read()).select(
         "time", "pv_minute", "errs_minute", "uv_minute", "pen99th", "pen50th", "abnormal_ips", "locations"
@@ -91,17 +91,17 @@ def log_file_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitoring points of the collected log files, one row each."""
-    return points_by_log_time(inputs.log_files(spark, data_dir))
+    return points_by_log_time(inputs.lines_to_parse(spark, data_dir))
 
 
 def metric_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write ready-to-send bodies of monitoring points from the collected log files to an outbox."""
-    return publish(payloads_by_log_time(inputs.log_files(spark, data_dir)), new_folder(spark, "outbox"))
+    return publish(payloads_by_log_time(inputs.lines_to_parse(spark, data_dir)), new_folder(spark, "outbox"))
 
 
 def report_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the five reports into a database twice, as a replay would, and total what it then holds per minute."""
-    computed = reports_by_arrival(inputs.messages(spark, data_dir), inputs.range_index(spark, data_dir))
+    computed = reports_by_arrival(inputs.messages_to_parse(spark, data_dir), inputs.range_index(spark, data_dir))
     reports = dict(zip(computed, run_together(spark, [partial(materialize, rows) for rows in computed.values()])))
     database = session_database(spark)
     database.load(reports)

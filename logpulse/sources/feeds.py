@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.sources.datasets import MESSAGE_SCHEMA, dataset_path
+from logpulse.sources.datasets import MESSAGE_SCHEMA, dataset_path, parsing_tasks, spread
 
 
 def kafka_feed(
@@ -65,7 +65,8 @@ def archive_feed(
 
 def dataset_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the `log_messages` of a data folder."""
-    return archive_feed(spark, dataset_path(data_dir, "log_messages"))
+    name = "log_messages"
+    return spread(archive_feed(spark, dataset_path(data_dir, name)), parsing_tasks(spark, data_dir, name))
 
 
 def log_file_feed(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:

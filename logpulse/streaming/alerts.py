@@ -38,7 +38,7 @@ class ErrorRateAlerts(WindowedStreamJob):
         self._rates = KeyedTable(spark, f"{folder}/error_rates", _WINDOW_SCHEMA, key, "window_end")
         self.alerts = KeyedTable(spark, f"{folder}/alerts", f"{_WINDOW_SCHEMA}, change string", key, "window_end")
 
-    def aggregate(self, messages: DataFrame) -> DataFrame:
+    def prepare(self, messages: DataFrame) -> DataFrame:
         return (
             parse_messages(messages, self._log_format)
             .groupBy(self._window)

@@ -23,10 +23,12 @@ class LogTimeCounters(StreamJob):
         schema = "time timestamp, " + ", ".join(f"{name} bigint" for name in self._totals)
         self.counters = KeyedTable(spark, f"{folder}/counters", schema, ["time"])
 
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        return parse_messages(messages, self._log_format).select("received_at", "ts", "status")
+
     def update(self, batch: DataFrame, label: str) -> None:
         added = (
-            parse_messages(batch, self._log_format)
-            .withColumn("requests", F.lit(1))
+            batch.withColumn("requests", F.lit(1))
             .groupBy(minute_of("ts").alias("time"))
             .agg(*[total.alias(name) for name, total in self._totals.items()])
         )

@@ -23,6 +23,9 @@ class OffsetLedger(StreamJob):
         schema = "topic string, partition_id bigint, processed_offset bigint, resume_offset bigint"
         self.entries = KeyedTable(spark, f"{folder}/offsets", schema, PARTITION_KEY)
 
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        return messages.select(*MESSAGE_KEY)
+
     def update(self, batch: DataFrame, label: str) -> None:
         highest = [F.max(name).alias(name) for name in ("processed_offset", "resume_offset")]
         self.entries.accumulate(partition_offsets(batch), highest, label)
@@ -39,6 +42,9 @@ class MessageArchive(StreamJob):
         super().__init__(spark, folder)
         self.messages = Table(spark, f"{folder}/archive", MESSAGE_SCHEMA, "received_at")
 
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        return messages.select(*self.messages.schema.names)
+
     def update(self, batch: DataFrame, label: str) -> None:
         periods = periods_of(batch, "received_at")
         if periods:
@@ -55,7 +61,7 @@ class MessageVolume(WindowedStreamJob):
         schema = "time timestamp, messages bigint, null_payloads bigint, payload_bytes bigint"
         self.windows = KeyedTable(spark, f"{folder}/message_volume", schema, ["time"])
 
-    def aggregate(self, messages: DataFrame) -> DataFrame:
+    def prepare(self, messages: DataFrame) -> DataFrame:
         return message_volume(messages, self._seconds)
 
     def update(self, batch: DataFrame, label: str) -> None:
@@ -77,9 +83,12 @@ class SilentHosts(StreamJob):
         schema = "host string, first_ts timestamp, last_ts timestamp, heard_again timestamp"
         self._spells = Table(spark, f"{folder}/host_activity", schema)
 
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        heard = F.col("received_at")
+        return messages.select(shipping_host().alias("host"), heard.alias("first_ts"), heard.alias("last_ts"))
+
     def update(self, batch: DataFrame, label: str) -> None:
-        heard = batch.select(shipping_host(), "received_at", "received_at")
-        spells = spell_slots(self._spells.read().drop("heard_again").union(heard), "host", self._max_gap)
+        spells = spell_slots(self._spells.read().drop("heard_again").unionByName(batch), "host", self._max_gap)
         heard_again = F.lead("first_ts").over(Window.partitionBy("host").orderBy("first_ts"))
         self._spells.replace(spells.drop("slot").distinct().withColumn("heard_again", heard_again), label)
 

@@ -20,9 +20,13 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    @abstractmethod
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        """The streaming part of the job: what it makes of the messages before a batch is written."""
+
     @abstractmethod
     def update(self, batch: DataFrame, label: str) -> None:
-        """Apply one batch."""
+        """Apply one batch of prepared rows."""
 
     def start(self, messages: DataFrame, interval: str = "60 seconds") -> StreamingQuery:
         """Follow the feed from where the last run stopped, with a batch every `interval`."""
@@ -34,7 +38,8 @@ class StreamJob(ABC):
         return self
 
     def _writer(self, messages: DataFrame) -> DataStreamWriter:
-        return messages.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint").foreachBatch(self._apply)
+        writer = self.prepare(messages).writeStream
+        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").foreachBatch(self._apply)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         # Batch ids start again from 0 under a new checkpoint, so the label names the query as well.
@@ -43,7 +48,7 @@ class StreamJob(ABC):
 
 
 class WindowedStreamJob(StreamJob):
-    """A job whose windows are aggregated in Spark's state store; `update` receives the windows that changed.
+    """A job that aggregates windows of `received_at` in Spark's state store; `update` gets those that changed.
 
     The state is one small row per window, whatever the traffic. By default no message is too late. With
     `max_lateness`, such as '2 hours', older windows leave the state and messages for them are dropped.
@@ -53,14 +58,10 @@ class WindowedStreamJob(StreamJob):
         super().__init__(spark, folder)
         self._max_lateness = max_lateness
 
-    @abstractmethod
-    def aggregate(self, messages: DataFrame) -> DataFrame:
-        """The streaming aggregation over windows of `received_at`."""
-
     def _writer(self, messages: DataFrame) -> DataStreamWriter:
         if self._max_lateness:
             messages = messages.withWatermark("received_at", self._max_lateness)
-        return super()._writer(self.aggregate(messages)).outputMode("update")
+        return super()._writer(messages).outputMode("update")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as windows:

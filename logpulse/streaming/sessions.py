@@ -37,6 +37,10 @@ class VisitorSessions(StreamJob):
         schema = "device_id string, first_ts timestamp, last_ts timestamp, ip string, requests bigint, errors bigint"
         self._parts = KeyedTable(spark, f"{folder}/session_addresses", schema, [*_SESSION, "ip"])
 
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        requests = parse_messages(messages, self._log_format)
+        return requests.where(is_identified("device_id")).select("device_id", "ip", "ts", "status")
+
     def update(self, batch: DataFrame, label: str) -> None:
         with cached(self._fragments(batch)) as new:
             nearby = self._parts.read().where(self._within_reach(periods_of(new, "first_ts")))
@@ -48,12 +52,10 @@ class VisitorSessions(StreamJob):
         totals = [F.sum("requests").alias("requests"), F.sum("errors").alias("errors"), F.count("*").alias("ips")]
         return self._parts.read().groupBy(*_SESSION).agg(*totals)
 
-    def _fragments(self, messages: DataFrame) -> DataFrame:
+    def _fragments(self, requests: DataFrame) -> DataFrame:
         """Requests of one slot are never further apart than the gap, so they can be merged without ordering them."""
         return (
-            parse_messages(messages, self._log_format)
-            .where(is_identified("device_id"))
-            .groupBy("device_id", "ip", window_start("ts", self._max_gap).alias("slot"))
+            requests.groupBy("device_id", "ip", window_start("ts", self._max_gap).alias("slot"))
             .agg(
                 F.min("ts").alias("first_ts"),
                 F.max("ts").alias("last_ts"),

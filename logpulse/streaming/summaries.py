@@ -34,7 +34,7 @@ class ApproximateLatency(WindowedStreamJob):
         schema = "time timestamp, latencies bigint, " + ", ".join(f"{name} double" for name in self._fractions)
         self.minutes = KeyedTable(spark, f"{folder}/approximate_latency", schema, ["time"])
 
-    def aggregate(self, messages: DataFrame) -> DataFrame:
+    def prepare(self, messages: DataFrame) -> DataFrame:
         estimates = F.percentile_approx("seconds", [float(p) for p in self._fractions.values()], self._accuracy)
         return (
             with_column_once(parse_messages(messages, self._log_format), "seconds", F.col("latency"))
@@ -77,10 +77,13 @@ class HeavyHitters(StreamJob):
         self._log_format = log_format
         self.summary = Table(spark, f"{folder}/heavy_hitters", "dimension string, item string, requests bigint")
 
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        requests = parse_messages(messages, self._log_format)
+        return requests.select(*[F.col(name).cast("string") for name in self._dimensions])
+
     def update(self, batch: DataFrame, label: str) -> None:
         items = (
-            parse_messages(batch, self._log_format)
-            .select(*[F.col(name).cast("string") for name in self._dimensions], F.lit("").alias(self._ALL))
+            batch.withColumn(self._ALL, F.lit(""))
             .unpivot([], [*self._dimensions, self._ALL], "dimension", "item")
             .where(F.col("item").isNotNull())
             .withColumn("requests", F.lit(1))

@@ -27,9 +27,11 @@ class Watchlist(StreamJob):
         self._tally = Table(spark, f"{folder}/tallies/ip", "time timestamp, ip string, requests bigint, batch string")
         self.entries = KeyedTable(spark, f"{folder}/watchlist", WATCHLIST_SCHEMA, ["ip"])
 
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        return parse_messages(messages, self._settings.log_format).select("received_at", "ip")
+
     def update(self, batch: DataFrame, label: str) -> None:
-        requests = parse_messages(batch, self._settings.log_format)
-        with cached(window_counts(requests, ["ip"], "received_at")) as counts:
+        with cached(window_counts(batch, ["ip"], "received_at")) as counts:
             periods = periods_of(counts, "time")
             if not periods:
                 return

@@ -42,6 +42,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry[:-1] for entry in listing.split(prefix)[1:])
 
 
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def create_empty_file(spark: SparkSession, location: str) -> None:
     """Create an empty file, and fail if it exists."""
     file_system, path = _resolve(spark, location)
