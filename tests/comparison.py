@@ -41,11 +41,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same column names, column types and rows."""
-    table = actual.toArrow()
-    assert _columns(table) == _columns(expected)
-    assert_same_rows(table, expected)
+    assert _columns(actual) == _columns(expected), (_columns(actual), _columns(expected))
+    assert_same_rows(actual, expected)
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

@@ -1,13 +1,14 @@
 """The Spark session and data folders that all tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from logpulse.workspace import SHARED_FOLDER_SETTING
+from tests.samples import odd_datasets, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -17,10 +18,11 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # A zone far from both UTC and the service's, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = SparkSession.builder.master("local[*]").config(conf=SparkConf().setAll(settings.items())).getOrCreate()
+    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get(SHARED_FOLDER_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
@@ -31,3 +33,28 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> str:
+    """A data folder of made-up, deliberately odd rows."""
+    return write_data_folder(tmp_path_factory.mktemp("odd"), **odd_datasets())
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Runs the Spark work of all selected cases of a parametrized test at once, as small jobs leave most cores idle.
+
+    `side_by_side(node, work)` returns `work(**parameters)` for the case `node`.
+    """
+    futures = {}
+    pool = ThreadPoolExecutor(4)
+
+    def outcome(node, work):
+        for case in request.session.items:
+            if case.function is node.function and case.nodeid not in futures:
+                futures[case.nodeid] = pool.submit(work, **case.callspec.params)
+        return futures[node.nodeid].result()
+
+    yield outcome
+    pool.shutdown(cancel_futures=True)
