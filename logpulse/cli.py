@@ -75,7 +75,7 @@ def _monitor(spark: SparkSession, options: argparse.Namespace) -> None:
         settings.reports,
         index=_index(spark, options),
         receiver=_receiver(spark, options),
-        database=ReportDatabase(spark, settings.jdbc_url, settings.jdbc_properties) if settings.jdbc_url else None,
+        database=_database(spark, settings),
     )
     if options.once:
         monitor.catch_up(_feed(spark, options))
@@ -84,10 +84,11 @@ def _monitor(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    settings = options.settings
     lines = read_log_folder(spark, options.log_files)
-    backfill_reports(lines, options.output, _index(spark, options), options.settings.reports)
+    backfill_reports(lines, options.output, _index(spark, options), settings.reports, _database(spark, settings))
     if options.push:
-        _receiver(spark, options).deliver(payloads_by_log_time(lines, options.settings.reports))
+        _receiver(spark, options).deliver(payloads_by_log_time(lines, settings.reports))
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -118,3 +119,7 @@ def _index(spark: SparkSession, options: argparse.Namespace) -> RangeIndex | Non
 def _receiver(spark: SparkSession, options: argparse.Namespace) -> Receiver:
     url = options.settings.metrics_url
     return http_receiver(url) if url else FolderReceiver(spark, f"{options.output}/metrics")
+
+
+def _database(spark: SparkSession, settings: Settings) -> ReportDatabase | None:
+    return ReportDatabase(spark, settings.jdbc_url, settings.jdbc_properties) if settings.jdbc_url else None

@@ -1,19 +1,18 @@
 """Spikes in server errors or slow requests, and the parts of the traffic that account for them.
 
-A spike is a minute whose share of bad requests is far above that of the calm minutes; nearby spikes form one
-incident. Every combination of route, host, location and app version is a candidate cause, and so is "all traffic".
-The cause is the candidate whose rise above its own calm rate best explains the incident, by likelihood ratio less a
-penalty for each attribute it names. Its requests are then set aside and the rest is searched again, so the causes
-of one incident do not overlap.
+A spike is a minute whose share of bad requests is far above that of the calm minutes, and nearby spikes form one
+incident. An incident's traffic can be divided in sixteen ways: not at all, by route, by route and host, and so on.
+A part is a cause if its rate of bad requests rose significantly above its own calm rate. The division whose causes
+have the highest likelihood ratio in total wins, after a penalty for each cause and attribute that it has to name.
+So an outage of everything is one row, a chronically slow host is not blamed, and causes never overlap.
 """
 
-from functools import reduce
-from operator import and_
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logpulse.functions.clock import MINUTE, minute_of
+from logpulse.functions.clock import MINUTE, minute_of, window_start
 from logpulse.functions.requests import agent_value, is_server_error, route_of, shipping_host
 from logpulse.operators.geolocation import RangeIndex
 from logpulse.operators.joins import Lookup
@@ -21,49 +20,35 @@ from logpulse.operators.ordering import spell_slots
 from logpulse.workspace import materialize
 
 ATTRIBUTES = ("route", "host", "location", "app_version")
+SIGNALS = ("server_errors", "slow_requests")
 SLOW_SECONDS = 1.0
 MIN_LIFT = 2.0
 # A log-likelihood ratio that chance reaches about once in 30,000 tries.
 MIN_EVIDENCE = 8.0
-ATTRIBUTE_PENALTY = 3.0
+ATTRIBUTE_PENALTY = 2.0
 MAX_PAUSE = 5 * MINUTE
 
-_INCIDENT = ["signal", "first_minute", "last_minute"]
-# A candidate's calm rate is drawn towards the overall one with the weight of this many requests.
+_BOUNDS = ["first_minute", "last_minute"]
+# A part's calm rate is drawn towards the overall one with the weight of this many requests.
 _PRIOR_REQUESTS = 20
 
 
-def explain_incidents(
-    requests: DataFrame, index: RangeIndex, slow_seconds: float = SLOW_SECONDS, top_causes: int = 3
-) -> DataFrame:
-    """One row per incident and cause, by `rank`. An attribute is null where the cause does not depend on it.
+def explain_incidents(requests: DataFrame, index: RangeIndex, slow_seconds: float = SLOW_SECONDS) -> DataFrame:
+    """One row per incident, spiking `signal` and cause. An attribute is null where the cause does not depend on it.
 
-    `signal` is 'server_errors' or 'slow_requests'. The cause had `bad_requests` among its `requests`, where
-    `expected_bad` would have been usual, and `explained_share` is its part of the incident's excess.
+    A cause had `bad_requests` among its `requests`, where `expected_bad` would have been usual. `explained_share`
+    is its part of the whole incident's excess, and `rank` orders an incident's causes by that.
     """
     cells = _cells(requests, index, slow_seconds)
-    cells = Lookup(_incident_minutes(cells)).attach(cells, ["signal", "time"])
-    cells = materialize(cells.groupBy(*_INCIDENT, "calm_rate", "excess", *ATTRIBUTES).agg(*_totals()))
-    causes = []
-    for rank in range(1, top_causes + 1):
-        best = Lookup(_best_causes(cells).where(F.lit(rank == 1) | (F.col("evidence") >= MIN_EVIDENCE)))
-        causes.append(best.rows.withColumn("rank", F.lit(rank)))
-        if not best.count:
-            break
-        cells = best.attach(cells, _INCIDENT).where(~_is_explained()).select(*cells.columns)
-    return reduce(lambda earlier, later: earlier.union(later), causes).select(
-        *_INCIDENT,
-        "rank",
-        *[F.col(f"cause_{name}").alias(name) for name in (*ATTRIBUTES, "requests")],
-        "bad_requests",
-        "expected_bad",
-        "explained_share",
-        "evidence",
-    )
+    incidents = materialize(_incidents(cells))
+    starts = F.sequence(F.unix_seconds("first_minute"), F.unix_seconds("last_minute"), F.lit(MINUTE))
+    minutes = incidents.select(*_BOUNDS, F.explode(F.transform(starts, F.timestamp_seconds)).alias("time")).distinct()
+    parts = _parts(Lookup(minutes).attach(cells, ["time"]))
+    return _causes(Lookup(incidents).attach(parts, [*_BOUNDS, "signal"]).where(F.col("calm_rate").isNotNull()))
 
 
 def _cells(requests: DataFrame, index: RangeIndex, slow_seconds: float) -> DataFrame:
-    """(time, attributes..., requests, signal, bad)."""
+    """(time, attributes..., requests, signals...)."""
     described = requests.select(
         "ip",
         minute_of("ts").alias("time"),
@@ -73,92 +58,103 @@ def _cells(requests: DataFrame, index: RangeIndex, slow_seconds: float) -> DataF
         is_server_error().alias("server_errors"),
         (F.col("latency") > slow_seconds).alias("slow_requests"),
     )
-    signals = ["server_errors", "slow_requests"]
-    counts = (
+    return materialize(
         index.with_location(described)
         .groupBy("time", *ATTRIBUTES)
-        .agg(F.count("*").alias("requests"), *[F.count_if(signal).alias(signal) for signal in signals])
+        .agg(F.count("*").alias("requests"), *[F.count_if(signal).alias(signal) for signal in SIGNALS])
     )
-    return materialize(counts).unpivot(["time", *ATTRIBUTES, "requests"], signals, "signal", "bad")
 
 
-def _incident_minutes(cells: DataFrame) -> DataFrame:
-    """One row per signal and minute of an incident, with its bounds, its `excess` and the signal's `calm_rate`."""
+def _incidents(cells: DataFrame) -> DataFrame:
+    """(first_minute, last_minute, signal, calm_rate) for each incident and each signal that spikes in it."""
     by_signal = Window.partitionBy("signal")
 
     def rate_where(condition: Column) -> Column:
         bad, requests = (F.sum(F.when(condition, F.col(name))).over(by_signal) for name in ("bad", "requests"))
         return (bad + 0.5) / (requests + 1)
 
-    def is_spike(usual: Column) -> Column:
-        return (F.col("bad") >= F.col("requests") * usual * MIN_LIFT) & (_evidence(usual) >= MIN_EVIDENCE)
-
     # The overall rate includes the incidents, so it only serves to find the calm minutes.
-    minutes = materialize(
-        cells.groupBy("signal", "time")
-        .agg(*_totals())
+    spikes = materialize(
+        _by_signal(cells.groupBy("time").agg(*_totals()))
         .withColumn("overall_rate", rate_where(F.lit(True)))
-        .withColumn("calm_rate", rate_where(_evidence(F.col("overall_rate")) < MIN_EVIDENCE / 2))
+        .withColumn("calm_rate", rate_where(_evidence("overall_rate") < MIN_EVIDENCE / 2))
+        .where(_is_raised("calm_rate"))
     )
-    spikes = minutes.where(is_spike(F.col("calm_rate"))).withColumns(dict.fromkeys(("first_ts", "last_ts"), F.col("time")))
-    starts = F.sequence(F.unix_seconds("first_minute"), F.unix_seconds("last_minute"), F.lit(MINUTE))
-    excess = F.sum(F.col("bad") - F.col("requests") * F.col("calm_rate")).over(Window.partitionBy(*_INCIDENT))
+    moments = spikes.select(F.col("time").alias("first_ts"), F.col("time").alias("last_ts"))
     return (
-        spell_slots(spikes, "signal", MAX_PAUSE)
-        .select("signal", F.col("first_ts").alias("first_minute"), F.col("last_ts").alias("last_minute"))
+        spikes.withColumn("slot", window_start("time", MAX_PAUSE))
+        .join(spell_slots(moments, [], MAX_PAUSE), "slot")
+        .select(F.col("first_ts").alias("first_minute"), F.col("last_ts").alias("last_minute"), "signal", "calm_rate")
         .distinct()
-        .withColumn("time", F.explode(F.transform(starts, F.timestamp_seconds)))
-        .join(minutes, ["signal", "time"])
-        .select(*_INCIDENT, "time", "calm_rate", excess.alias("excess"))
     )
 
 
-def _best_causes(cells: DataFrame) -> DataFrame:
-    """Each incident's best candidate. Cells outside all incidents have null bounds and supply the calm rates."""
-    fixed = [*_INCIDENT, "calm_rate", "excess"]
-    subsets = [[name for bit, name in enumerate(ATTRIBUTES) if mask >> bit & 1] for mask in range(2 ** len(ATTRIBUTES))]
+def _parts(cells: DataFrame) -> DataFrame:
+    """The counts of every part of every `division` in each incident, beside the same part's counts in calm times."""
+    divisions = [subset for size in range(len(ATTRIBUTES) + 1) for subset in combinations(ATTRIBUTES, size)]
     is_calm = F.col("first_minute").isNull()
-    calm_bad, calm_requests = (
-        F.sum(F.when(is_calm, F.col(name)).otherwise(0)).over(Window.partitionBy("signal", *ATTRIBUTES))
-        for name in ("bad", "requests")
+    in_calm_times = {
+        f"calm_{name}": F.sum(F.when(is_calm, F.col(name)).otherwise(0)).over(Window.partitionBy(*ATTRIBUTES))
+        for name in ("requests", *SIGNALS)
+    }
+    parts = (
+        cells.groupBy(*_BOUNDS, *ATTRIBUTES)
+        .agg(*_totals())
+        .groupingSets([[*_BOUNDS, *division] for division in divisions], *_BOUNDS, *ATTRIBUTES)
+        .agg(*_totals(), F.grouping_id().alias("division"))
+        .withColumns(in_calm_times)
+        .where(~is_calm)
     )
+    calm_bad = F.coalesce(*[F.when(F.col("signal") == signal, F.col(f"calm_{signal}")) for signal in SIGNALS])
+    return _by_signal(parts).withColumn("calm_bad", calm_bad)
+
+
+def _causes(parts: DataFrame) -> DataFrame:
+    incident = Window.partitionBy(*_BOUNDS, "signal")
     named = sum(F.col(name).isNotNull().cast("int") for name in ATTRIBUTES)
-    expected = F.col("requests") * F.col("usual")
-    share = F.try_divide(F.col("bad") - expected, "excess")
+    is_all_traffic = named == 0
+    usual = (F.col("calm_bad") + F.col("calm_rate") * _PRIOR_REQUESTS) / (F.col("calm_requests") + _PRIOR_REQUESTS)
+    merit = _evidence("usual") - F.when(is_all_traffic, 0).otherwise(MIN_EVIDENCE + named * ATTRIBUTE_PENALTY)
+    excess = F.col("bad") - F.col("expected_bad")
     return (
-        cells.groupingSets([[*fixed, *subset] for subset in subsets], *fixed, *ATTRIBUTES)
-        .agg(*_totals())
-        .withColumn("usual", (calm_bad + F.col("calm_rate") * _PRIOR_REQUESTS) / (calm_requests + _PRIOR_REQUESTS))
-        .where(~is_calm)
-        .withColumn("evidence", _evidence(F.col("usual")) - named * ATTRIBUTE_PENALTY)
-        .withColumn("place", F.row_number().over(Window.partitionBy(*_INCIDENT).orderBy(F.desc("evidence"), *ATTRIBUTES)))
+        parts.withColumn("usual", usual)
+        .withColumns({"merit": merit, "expected_bad": F.col("requests") * F.col("usual")})
+        .where(is_all_traffic | (_is_raised("usual") & (F.col("merit") > 0)))
+        .withColumn("whole_excess", F.max(F.when(is_all_traffic, excess)).over(incident))
+        .withColumn("division_merit", F.sum("merit").over(Window.partitionBy(*_BOUNDS, "signal", "division")))
+        .withColumn("place", F.dense_rank().over(incident.orderBy(F.desc("division_merit"), "division")))
         .where(F.col("place") == 1)
         .select(
-            *_INCIDENT,
-            *[F.col(name).alias(f"cause_{name}") for name in (*ATTRIBUTES, "requests")],
+            *_BOUNDS,
+            "signal",
+            F.row_number().over(incident.orderBy(excess.desc(), *ATTRIBUTES)).alias("rank"),
+            *ATTRIBUTES,
+            "requests",
             F.col("bad").alias("bad_requests"),
-            expected.alias("expected_bad"),
-            F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)).alias("explained_share"),
-            "evidence",
+            "expected_bad",
+            F.least(F.abs(F.try_divide(excess, "whole_excess")), F.lit(1.0)).alias("explained_share"),
+            _evidence("usual").alias("evidence"),
         )
     )
 
 
-def _is_explained() -> Column:
-    """Whether a cell belongs to the cause that is joined onto it."""
-    matches = [F.coalesce(f"cause_{name}", name) == F.col(name) for name in ATTRIBUTES]
-    return reduce(and_, matches, F.col("evidence").isNotNull())
+def _is_raised(usual: str) -> Column:
+    return (F.col("bad") >= F.col("requests") * F.col(usual) * MIN_LIFT) & (_evidence(usual) >= MIN_EVIDENCE)
 
 
-def _evidence(usual: Column) -> Column:
+def _evidence(usual: str) -> Column:
     """The binomial log-likelihood ratio for a rate of bad requests above `usual`, or 0 if it is not above."""
-    bad, requests = F.col("bad"), F.col("requests")
+    bad, requests, rate = F.col("bad"), F.col("requests"), F.col(usual)
 
-    def term(count: Column, rate: Column) -> Column:
-        return F.when(count > 0, count * F.log(count / (requests * rate))).otherwise(0.0)
+    def term(count: Column, share: Column) -> Column:
+        return F.when(count > 0, count * F.log(count / (requests * share))).otherwise(0.0)
 
-    return F.when(bad > requests * usual, term(bad, usual) + term(requests - bad, 1 - usual)).otherwise(0.0)
+    return F.when(bad > requests * rate, term(bad, rate) + term(requests - bad, 1 - rate)).otherwise(0.0)
 
 
 def _totals() -> list[Column]:
-    return [F.sum("requests").alias("requests"), F.sum("bad").alias("bad")]
+    return [F.sum(name).alias(name) for name in ("requests", *SIGNALS)]
+
+
+def _by_signal(counts: DataFrame) -> DataFrame:
+    return counts.unpivot([name for name in counts.columns if name not in SIGNALS], list(SIGNALS), "signal", "bad")

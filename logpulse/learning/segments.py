@@ -12,6 +12,7 @@ FEATURES = ("log_requests", "log_devices", "error_share", "post_share")
 
 # A deviation this small is floating-point noise around a constant.
 _NO_SPREAD = 1e-12
+_FEW_POINTS = 200
 
 
 def client_features(requests: DataFrame) -> DataFrame:
@@ -28,13 +29,23 @@ def client_features(requests: DataFrame) -> DataFrame:
 def behaviour_segments(requests: DataFrame, segments: int = 8, seed: int = 1) -> DataFrame:
     """`client_features` with each address's `segment`, numbered from 0. Equal features give equal segments."""
     clients = materialize(client_features(requests))
-    moments = clients.agg(*[F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES]).first()
-    if all((deviation or 0) < _NO_SPREAD for _, deviation in moments):
+    moments = clients.agg(
+        F.count_distinct(*FEATURES).alias("kinds"),
+        *[F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES],
+    ).first()
+    if moments.kinds < 2:
         return clients.withColumn("segment", F.lit(0))
-    standardised = F.array(*[_standardised(name, *moments[name]) for name in FEATURES])
-    points = clients.withColumn("features", array_to_vector(standardised))
-    model = KMeans(k=segments, predictionCol="segment", maxIter=20, tol=0.02, seed=seed).fit(points)
-    return model.transform(points).drop("features")
+    point = array_to_vector(F.array(*[_standardised(name, *moments[name]) for name in FEATURES]))
+    # The fit fails if seeding finds fewer than k centres, and among few points a seeding step may find only one.
+    model = KMeans(
+        k=min(segments, moments.kinds),
+        initSteps=segments if moments.kinds < _FEW_POINTS else 2,
+        weightCol="count",
+        predictionCol="segment",
+        tol=0.02,
+        seed=seed,
+    ).fit(clients.groupBy(*FEATURES).count().withColumn("features", point))
+    return model.transform(clients.withColumn("features", point)).drop("features")
 
 
 def _standardised(name: str, mean: float, deviation: float) -> Column:

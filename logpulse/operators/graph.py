@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.operators.joins import Lookup
+from logpulse.operators.joins import Lookup, union_all
 from logpulse.workspace import materialize
 
 # This module's functions travel with the tasks, so executors need no copy of the package.
@@ -26,67 +26,68 @@ EDGES_IN_MEMORY = 500_000
 STEPS_BETWEEN_SPLITS = 12
 
 
-def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
-    """(node, component) for every node with an edge. A component is named after an arbitrary one of its nodes.
+def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> Lookup:
+    """(node, component) for every node of `edges`, which should be cheap to read twice.
 
     Each pass gives the nodes fresh pseudo-random priorities and merges each into the first-ranked node that it is
     known to be connected with. That shrinks even a long chain by a constant factor, so the number of passes is
-    logarithmic (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    logarithmic (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). A component is named
+    after an arbitrary one of its nodes.
     """
-    edges = materialize(edges.select("node", "neighbour"))
     merges = []
     for seed in itertools.count():
-        merges.append(Lookup(_leaders(edges, seed, edges_in_memory)))
-        contracted = _follow(_follow(edges, "node", merges[-1]), "neighbour", merges[-1])
+        leaders = Lookup(_leaders(edges, seed, edges_in_memory))
+        merges.append(leaders)
+        contracted = _follow(_follow(edges, "node", "neighbour", leaders), "neighbour", "node", leaders)
         edges = materialize(contracted.where(F.col("node") != F.col("neighbour")).distinct())
         if edges.isEmpty():
             break
-    final = reduce(lambda later, earlier: Lookup(_follow(earlier.rows, "leader", later)), reversed(merges))
-    return final.rows.select(F.col("member").alias("node"), F.col("leader").alias("component"))
+    return reduce(lambda later, earlier: Lookup(_follow(earlier.rows, "node", "component", later)), reversed(merges))
 
 
-def nearest_sources(
-    edges: DataFrame,
-    sources: DataFrame,
-    edges_in_memory: int = EDGES_IN_MEMORY,
-    steps_between_splits: int = STEPS_BETWEEN_SPLITS,
-) -> DataFrame:
+def nearest_sources(edges: DataFrame, sources: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
     """(node, distance, source) for every node connected to one of `sources` (node). Ties go to the least source.
 
-    The search advances one edge per Spark job. So that a long chain does not cost a job per link, the unreached
-    rest is split into components now and then, and those of at most `edges_in_memory` edges are finished in tasks.
+    Components of at most `edges_in_memory` edges are searched to their end inside tasks. In larger ones the search
+    advances one edge per Spark job, and what is still unreached is split into components again now and then, so
+    that a long chain does not cost a job per link.
     """
-    both_ways = F.stack(F.lit(2), "node", "neighbour", "neighbour", "node").alias("node", "neighbour")
-    arcs = materialize(edges.select(both_ways))
+    arcs = edges.select(F.stack(F.lit(2), "node", "neighbour", "neighbour", "node").alias("node", "neighbour"))
     frontier = Lookup(sources.select("node", F.lit(0).alias("distance"), F.col("node").alias("source")).distinct())
-    found = behind = frontier.rows
-    for step in itertools.count(1):
-        reached = (
+    found = frontier.rows
+    while frontier.count:
+        finished, arcs = _finish_small_components(arcs, found, frontier, edges_in_memory)
+        if arcs.isEmpty():
+            return found.union(finished)
+        frontier, reached = _advance(arcs, frontier)
+        found = materialize(found.union(finished).union(reached))
+    return found
+
+
+def _advance(arcs: DataFrame, frontier: Lookup) -> tuple[Lookup, DataFrame]:
+    """Take up to `STEPS_BETWEEN_SPLITS` steps. Returns the new frontier, and all nodes reached on the way."""
+    layers = [frontier.rows]
+    while frontier.count and len(layers) <= STEPS_BETWEEN_SPLITS:
+        adjacent = (
             frontier.attach(arcs, ["node"])
             .where(F.col("source").isNotNull())
-            .groupBy(F.col("neighbour").alias("node"), F.lit(step).alias("distance"))
-            .agg(F.min("source").alias("source"))
+            .groupBy(F.col("neighbour").alias("node"))
+            .agg((F.min("distance") + 1).alias("distance"), F.min("source").alias("source"))
         )
-        # An edge leads one step back at most, so the nodes found earlier need no checking.
-        behind, frontier = frontier.rows, Lookup(reached.join(behind.union(frontier.rows), "node", "left_anti"))
-        if not frontier.count:
-            return found
-        found = found.union(frontier.rows)
-        if step % steps_between_splits == 0:
-            finished, arcs = _finish_small_components(arcs, found, frontier, edges_in_memory)
-            found = materialize(found.union(finished))
+        # An edge leads one step back at most, so the earlier layers need no checking.
+        frontier = Lookup(adjacent.join(union_all(layers[-2:]), "node", "left_anti"))
+        layers.append(frontier.rows)
+    return frontier, union_all(layers[1:])
 
 
-def _follow(rows: DataFrame, column: str, merges: Lookup) -> DataFrame:
-    """Replace the nodes in `column` by their leaders."""
-    others = [name for name in rows.columns if name != column]
-    joined = merges.attach(rows.withColumnsRenamed({"member": "_member", column: "member"}), ["member"])
-    kept = [F.col("_member").alias(name) if name == "member" else name for name in others]
-    return joined.select(*kept, F.coalesce("leader", "member").alias(column)).select(*rows.columns)
+def _follow(pairs: DataFrame, kept: str, replaced: str, leaders: Lookup) -> DataFrame:
+    """Of two columns of nodes, keep one and replace the other's nodes by their leaders."""
+    joined = leaders.attach(pairs.select(F.col(kept).alias("kept"), F.col(replaced).alias("node")), ["node"])
+    return joined.select(F.col("kept").alias(kept), F.coalesce("component", "node").alias(replaced))
 
 
 def _leaders(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFrame:
-    """(member, leader): the first-ranked node that shares a component with `member` within any chunk of edges."""
+    """(node, component): the first-ranked node that is connected with `node` within any one chunk of edges."""
 
     def lead_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return map(_local_leaders, _chunks(batches, edges_in_memory))
@@ -94,9 +95,9 @@ def _leaders(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFrame:
     priorities = {f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("node", "neighbour")}
     return (
         edges.withColumns(priorities)
-        .mapInPandas(lead_chunks, "member string, leader string, priority bigint")
-        .groupBy("member")
-        .agg(F.min_by("leader", F.struct("priority", "leader")).alias("leader"))
+        .mapInPandas(lead_chunks, "node string, leader string, priority bigint")
+        .groupBy("node")
+        .agg(F.min_by("leader", F.struct("priority", "leader")).alias("component"))
     )
 
 
@@ -122,7 +123,7 @@ def _local_leaders(chunk: pd.DataFrame) -> pd.DataFrame:
         np.minimum.at(leader, np.maximum(leader[left], leader[right]), np.minimum(leader[left], leader[right]))
         while (leader != leader[leader]).any():
             leader = leader[leader]
-    return pd.DataFrame({"member": nodes.index, "leader": nodes.index[leader], "priority": nodes.to_numpy()[leader]})
+    return pd.DataFrame({"node": nodes.index, "leader": nodes.index[leader], "priority": nodes.to_numpy()[leader]})
 
 
 def _finish_small_components(
@@ -131,8 +132,8 @@ def _finish_small_components(
     """Search the small components of the unreached graph to their end. Returns their nodes, and the arcs left."""
     reached = Lookup(found.select(F.col("node").alias("neighbour"), F.lit(True).alias("reached")))
     ahead = materialize(reached.attach(arcs, ["neighbour"]).where(F.col("reached").isNull()).drop("reached"))
-    labelled = Lookup(connected_components(ahead, edges_in_memory)).attach(ahead, ["node"])
-    labelled = materialize(frontier.attach(labelled, ["node"]))
+    components = connected_components(ahead, edges_in_memory)
+    labelled = materialize(frontier.attach(components.attach(ahead, ["node"]), ["node"]))
     sizes = labelled.groupBy("component").agg(F.count("*").alias("size"), F.count("source").alias("entries"))
     reachable = Lookup(sizes).attach(labelled, ["component"]).where(F.col("entries") > 0)
     is_small = F.col("size") <= edges_in_memory

@@ -1,6 +1,7 @@
-"""Joins that stay balanced when one key holds a large part of the rows."""
+"""Unions, and joins that stay balanced when one key holds a large part of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,11 @@ SALTS = 1024
 _BYTES_PER_CELL = 16
 
 
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more DataFrames with the same column names."""
+    return reduce(lambda merged, part: merged.unionByName(part), parts)
+
+
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join that compares `keys` as `groupBy` does: null matches null."""
     aliases = {key: f"_right_{key}" for key in keys}

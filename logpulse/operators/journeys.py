@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logpulse.functions.clock import MINUTE, SERVICE_ZONE, day_of, seconds_between, window_start
 from logpulse.functions.requests import FIRST_ERROR_STATUS, is_error, is_identified, route_of
+from logpulse.operators.joins import Lookup
 from logpulse.operators.ordering import with_next
+from logpulse.workspace import materialize
 
 SESSION_GAP = 30 * MINUTE
 EXIT = "(exit)"
@@ -42,12 +44,14 @@ def route_transitions(requests: DataFrame, max_gap: int = SESSION_GAP) -> DataFr
         .select("request_id", "ts", "device_id", route_of("path").alias("route"))
         .distinct()
     )
-    return (
+    transitions = materialize(
         _with_next_request(steps, ["device_id"], "route")
         .groupBy("route", F.when(_next_within(max_gap), F.col("next.route")).otherwise(EXIT).alias("next_route"))
         .agg(F.count("*").alias("transitions"))
-        .withColumn("share", F.col("transitions") / F.sum("transitions").over(Window.partitionBy("route")))
     )
+    totals = Lookup(transitions.groupBy("route").agg(F.sum("transitions").alias("total")))
+    share = F.col("transitions") / F.col("total")
+    return totals.attach(transitions, ["route"]).select(*transitions.columns, share.alias("share"))
 
 
 def _with_next_request(requests: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

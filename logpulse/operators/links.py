@@ -37,7 +37,7 @@ def device_links(requests: DataFrame, max_devices: int = MAX_DEVICES_PER_ADDRESS
 
 def ip_device_clusters(requests: DataFrame, max_devices: int = MAX_DEVICES_PER_ADDRESS) -> DataFrame:
     """(ip, cluster, cluster_ips, cluster_devices). A cluster is named after its least address."""
-    nodes = connected_components(_edges(device_links(requests, max_devices)))
+    nodes = connected_components(_edges(materialize(device_links(requests, max_devices)))).rows
     is_address = F.col("node").startswith(_ADDRESS)
     clusters = nodes.groupBy("component").agg(
         F.min(F.when(is_address, _text("node"))).alias("cluster"),

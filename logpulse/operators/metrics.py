@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logpulse.operators.joins import union_all
 from logpulse.operators.traffic import errors_by_status
 from logpulse.operators.windows import fill_idle_windows
 
@@ -39,30 +40,32 @@ def metric_points(report: DataFrame, job: str, metrics: Mapping[str, str]) -> Da
     return wide.unpivot(["time", "job"], list(metrics.values()), "metric", "value")
 
 
-def report_points(reports: Mapping[str, DataFrame], status_counts: DataFrame | None, minutes: DataFrame) -> DataFrame:
-    """The points of whichever reports are given.
+def report_points(
+    reports: Mapping[str, DataFrame], status_counts: DataFrame | None, minutes: DataFrame
+) -> DataFrame | None:
+    """The points of whichever reports are given. None if that is only `uv_province`, which has no points.
 
     `status_counts` goes with `requests_minute` and adds a point per error code seen. `minutes` are the minutes that
     the reports cover; each gets a count of abnormal addresses even if there are none.
     """
-    points = metric_points(minutes.withColumn("none", F.lit(0)), "", {"none": "none"}).limit(0)
+    points = []
     if "requests_minute" in reports:
         per_code = errors_by_status(status_counts).select(
             "time",
-            F.lit("requests"),
-            F.concat(F.lit(ERROR_CODE_PREFIX), F.col("status").cast("string")),
-            F.col("errors").cast("double"),
+            F.lit("requests").alias("job"),
+            F.concat(F.lit(ERROR_CODE_PREFIX), F.col("status").cast("string")).alias("metric"),
+            F.col("errors").cast("double").alias("value"),
         )
-        points = points.union(metric_points(reports["requests_minute"], "requests", SUMMARY_METRICS)).union(per_code)
+        points += [metric_points(reports["requests_minute"], "requests", SUMMARY_METRICS), per_code]
     if "latency" in reports:
         names = {name: name for name in reports["latency"].columns if name != "time"}
-        points = points.union(metric_points(reports["latency"], "latency", names))
+        points.append(metric_points(reports["latency"], "latency", names))
     if "uv_day" in reports:
-        points = points.union(metric_points(reports["uv_day"], "visitors", VISITOR_METRICS))
+        points.append(metric_points(reports["uv_day"], "visitors", VISITOR_METRICS))
     if "abnormal_ip" in reports:
         counts = reports["abnormal_ip"].groupBy("time").agg(F.count("*").alias("abnormal_ips"))
-        points = points.union(metric_points(fill_idle_windows(counts, minutes), "abnormal", ABNORMAL_METRICS))
-    return points
+        points.append(metric_points(fill_idle_windows(counts, minutes), "abnormal", ABNORMAL_METRICS))
+    return union_all(points) if points else None
 
 
 def metric_payloads(points: DataFrame, labels: PointLabels = PointLabels()) -> DataFrame:

@@ -59,8 +59,8 @@ def consumer_lag_history(commits: DataFrame, messages: DataFrame) -> DataFrame:
         {"log_end": MAX},
     )
     # The oldest unread message is the same whenever one asks; before it has arrived, nothing is waiting.
-    oldest_unread = _totals_from_offset(
-        _consumed_positions(commits), "committed_offset", messages, {"received_at": MIN}
+    oldest_unread = _totals_from(
+        _consumed_positions(commits), "committed_offset", messages, "msg_offset", {"received_at": MIN}
     ).select("commit_id", "received_at")
     waited = F.greatest(seconds_between("received_at", "committed_at"), F.lit(0.0))
     return with_log_end.join(oldest_unread, "commit_id").select(
@@ -70,18 +70,17 @@ def consumer_lag_history(commits: DataFrame, messages: DataFrame) -> DataFrame:
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """One row per run of absent offsets between two present ones, with the arrival times on either side."""
-    present = messages.select(*MESSAGE_KEY, "received_at").distinct()
-    first_missing, last_missing = F.col("msg_offset") + 1, F.col("next.msg_offset") - 1
+    first_missing, last_missing = F.col("last") + 1, F.col("next.first") - 1
     return (
-        with_next(present, PARTITION_KEY, ["msg_offset"], _block("msg_offset"), ["msg_offset", "received_at"])
-        .where(last_missing > F.col("msg_offset"))
+        with_next(_unbroken_stretches(messages), PARTITION_KEY, ["first"], _block("first"), ["first", "first_at"])
+        .where(last_missing > F.col("last"))
         .select(
             *PARTITION_KEY,
             first_missing.alias("first_missing"),
             last_missing.alias("last_missing"),
-            (last_missing - F.col("msg_offset")).alias("missing"),
-            F.col("received_at").alias("before_at"),
-            F.col("next.received_at").alias("after_at"),
+            (last_missing - F.col("last")).alias("missing"),
+            F.col("last_at").alias("before_at"),
+            F.col("next.first_at").alias("after_at"),
         )
     )
 
@@ -101,11 +100,16 @@ def offset_rewinds(commits: DataFrame, messages: DataFrame) -> DataFrame:
     ends = materialize(rewinds).select(
         "*", F.stack(F.lit(2), "to_offset", F.lit(1), "from_offset", F.lit(-1)).alias("end", "sign")
     )
-    stored = messages.select(*MESSAGE_KEY).distinct().withColumn("messages", F.lit(1))
+    # Whole bitmaps are counted from an end's own one on, and the bits below the end are then taken off again.
+    bitmaps = materialize(_offset_bitmaps(messages).select(*PARTITION_KEY, "word", "bits"))
+    counts = bitmaps.select(*PARTITION_KEY, "word", F.bit_count("bits").alias("messages"))
+    below_end = F.bit_count(F.col("bits").bitwiseAND(F.bitwise_not(_shifted_to("end", -1))))
+    from_end_on = F.col("messages") - F.coalesce(below_end, F.lit(0))
     return (
-        _totals_from_offset(ends, "end", stored, {"messages": SUM})
+        _totals_from(ends.withColumn("word", _word("end")), "word", counts, "word", {"messages": SUM})
+        .join(bitmaps, [*PARTITION_KEY, "word"], "left")
         .groupBy(*rewinds.columns)
-        .agg(F.coalesce(F.sum(F.col("sign") * F.col("messages")), F.lit(0)).alias("replayed_messages"))
+        .agg(F.coalesce(F.sum(F.col("sign") * from_end_on), F.lit(0)).alias("replayed_messages"))
     )
 
 
@@ -145,13 +149,9 @@ def start_positions(commits: DataFrame, messages: DataFrame, start: str = "earli
 
 def with_backlog(positions: DataFrame, messages: DataFrame) -> DataFrame:
     """Add to `start_positions` the `messages` and `payload_bytes` left to read, each message counting once."""
-    stored = (
-        messages.select(*MESSAGE_KEY, F.octet_length("payload").alias("payload_bytes"))
-        .distinct()
-        .withColumn("messages", F.lit(1))
-    )
+    stored = messages.select(*MESSAGE_KEY, F.lit(1).alias("messages"), F.octet_length("payload").alias("payload_bytes"))
     totals = {"messages": SUM, "payload_bytes": SUM}
-    return _totals_from_offset(materialize(positions), "start_offset", stored, totals).fillna(0, list(totals))
+    return _totals_from(materialize(positions), "start_offset", stored, "msg_offset", totals).fillna(0, list(totals))
 
 
 def unread_messages(messages: DataFrame, positions: DataFrame, consumer_group: str) -> DataFrame:
@@ -179,16 +179,58 @@ def _block(counter: str) -> Column:
     return F.shiftright(counter, _BLOCK_BITS)
 
 
-def _totals_from_offset(probes: DataFrame, offset: str, messages: DataFrame, totals: Mapping[str, Total]) -> DataFrame:
-    """Add to each probe the `totals` of its partition's messages at or after its `offset`."""
-    return totals_as_of(
-        probes.withColumn("backwards", F.bitwise_not(offset)),
-        messages.withColumn("backwards", F.bitwise_not("msg_offset")),
-        PARTITION_KEY,
-        "backwards",
-        _block("backwards"),
-        totals,
-    ).drop("backwards")
+def _word(offset: str) -> Column:
+    """The number of the bitmap, of 64 consecutive offsets each, that holds `offset`."""
+    return F.shiftright(offset, 6)
+
+
+def _shifted_to(offset: str, bits: int) -> Column:
+    """`bits` moved up to the place of `offset` in its bitmap."""
+    return F.call_function("shiftleft", F.lit(bits).cast("long"), F.col(offset).bitwiseAND(63).cast("int"))
+
+
+def _offset_bitmaps(messages: DataFrame) -> DataFrame:
+    """One row per 64 offsets: which are present (`bits`), and the first and last of them with their arrival times.
+
+    Copies vanish and the rows shrink up to 64-fold before they are shuffled.
+    """
+    return messages.groupBy(*PARTITION_KEY, _word("msg_offset").alias("word")).agg(
+        F.bit_or(_shifted_to("msg_offset", 1)).alias("bits"),
+        F.min("msg_offset").alias("first"),
+        F.max("msg_offset").alias("last"),
+        F.min_by("received_at", "msg_offset").alias("first_at"),
+        F.max_by("received_at", "msg_offset").alias("last_at"),
+    )
+
+
+def _unbroken_stretches(messages: DataFrame) -> DataFrame:
+    """Stretches (first, last, first_at, last_at) without holes that together hold all messages.
+
+    A bitmap without a hole is one stretch. Only the messages of the others are looked at one by one.
+    """
+    columns = [*PARTITION_KEY, "first", "last", "first_at", "last_at"]
+    bitmaps = materialize(_offset_bitmaps(messages))
+    has_hole = F.bit_count("bits") <= F.col("last") - F.col("first")
+    broken = Lookup(bitmaps.where(has_hole).select(*PARTITION_KEY, "word", "bits"))
+    located = messages.select(*MESSAGE_KEY, "received_at", _word("msg_offset").alias("word"))
+    singles = (
+        broken.attach(located, [*PARTITION_KEY, "word"])
+        .where(F.col("bits").isNotNull())
+        .select(*PARTITION_KEY, "msg_offset", "msg_offset", "received_at", "received_at")
+        .toDF(*columns)
+    )
+    return bitmaps.where(~has_hole).select(*columns).union(singles.distinct())
+
+
+def _totals_from(
+    probes: DataFrame, start: str, events: DataFrame, position: str, totals: Mapping[str, Total]
+) -> DataFrame:
+    """Add to each probe the `totals` of its partition's events at or after its `start`. Copies count once."""
+    once = events.groupBy(*PARTITION_KEY, F.bitwise_not(position).alias("backwards")).agg(
+        *[F.max(name).alias(name) for name in totals]
+    )
+    probes = probes.withColumn("backwards", F.bitwise_not(start))
+    return totals_as_of(probes, once, PARTITION_KEY, "backwards", _block("backwards"), totals).drop("backwards")
 
 
 def _for_every_group(partitions: DataFrame, commits: DataFrame) -> DataFrame:

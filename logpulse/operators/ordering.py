@@ -83,22 +83,21 @@ def totals_as_of(
     return running_totals(both, keys, position, block, totals).where("_is_probe").drop("_is_probe")
 
 
-def spell_slots(intervals: DataFrame, key: str, max_gap: int) -> DataFrame:
+def spell_slots(intervals: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
     """Chain a key's intervals (first_ts, last_ts) into spells in which no gap exceeds `max_gap` seconds.
 
     Intervals that start in the same slot of `max_gap` seconds always share a spell, so they are merged before
-    anything is sorted. Returns (key, slot, first_ts, last_ts): each occupied slot with the bounds of its spell.
+    anything is sorted. Returns (keys..., slot, first_ts, last_ts): each occupied slot with the bounds of its spell.
     """
-    slots = intervals.groupBy(key, window_start("first_ts", max_gap).alias("slot")).agg(
+    slots = intervals.groupBy(*keys, window_start("first_ts", max_gap).alias("slot")).agg(
         F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
     )
-    in_order = Window.partitionBy(key).orderBy("slot")
+    in_order = Window.partitionBy(*keys).orderBy("slot")
     reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    spell = Window.partitionBy(key, "spell")
+    spell = Window.partitionBy(*keys, "spell")
     return (
         slots.withColumn("after_gap", seconds_between(reached, "first_ts") > max_gap)
         .withColumn("spell", F.count_if("after_gap").over(in_order))
-        .select(
-            key, "slot", F.min("first_ts").over(spell).alias("first_ts"), F.max("last_ts").over(spell).alias("last_ts")
-        )
+        .withColumns({"first_ts": F.min("first_ts").over(spell), "last_ts": F.max("last_ts").over(spell)})
+        .select(*slots.columns)
     )

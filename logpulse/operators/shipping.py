@@ -1,14 +1,12 @@
 """The way of log lines from the web hosts to the broker: merging feeds, delays and losses."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logpulse.functions.clock import MINUTE, hour_of, minute_of, seconds_between
 from logpulse.functions.requests import shipping_host
 from logpulse.functions.text import strip, utf8
-from logpulse.operators.joins import Lookup
+from logpulse.operators.joins import Lookup, union_all
 from logpulse.operators.parsing import LogFormat, decode_payload, inspect_lines
 from logpulse.operators.percentiles import percentiles
 from logpulse.operators.traffic import requests_where
@@ -47,7 +45,7 @@ def file_lines(lines: DataFrame) -> DataFrame:
 
 def union_logs(first: DataFrame, *others: DataFrame) -> DataFrame:
     """Merge feeds with the same columns, all tables or all streams. Duplicates stay."""
-    return reduce(lambda merged, feed: merged.unionByName(feed), others, first)
+    return union_all([first, *others])
 
 
 def arrival_delay_by_host(requests: DataFrame, allowed_delay: int = ALLOWED_DELAY) -> DataFrame:

@@ -14,7 +14,7 @@ from logpulse.operators.visitors import WEEK_DAYS
 VISITOR_SKETCH_SCHEMA = "time timestamp, sketch binary"
 LATENCY_SKETCH_SCHEMA = "time timestamp, sketch map<double, bigint>"
 
-# 2^15 registers take 16 KB and have a standard error of 0.57%, so 3% lies five standard errors out.
+# 2^15 registers take 32 KB and have a standard error of 0.57%, so 3% lies five standard errors out.
 VISITOR_PRECISION = 15
 # Latencies share a bucket only if they lie within this factor of each other.
 LATENCY_BUCKET_GROWTH = 1.009

@@ -100,7 +100,8 @@ def monitor_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the monitor in mid-stream and restart it, then total its reports per day."""
     folder = new_folder(spark, "recovery_drill")
     receiver = FolderReceiver(spark, f"{folder}/metrics")
-    monitor = recovery_drill(inputs.messages(spark, data_dir), folder, inputs.range_index(spark, data_dir), receiver)
+    messages = inputs.messages_to_parse(spark, data_dir)
+    monitor = recovery_drill(messages, folder, inputs.range_index(spark, data_dir), receiver)
     return (
         minute_overview(monitor.tables.read())
         .groupBy(day_of("time").alias("day"))

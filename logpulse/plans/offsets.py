@@ -17,6 +17,13 @@ def resume_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.with_backlog(offsets.start_positions(inputs.commits(spark, data_dir), messages), messages)
 
 
+def unread_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that the consumer group 'monitor' is handed when it restarts."""
+    messages = inputs.messages(spark, data_dir)
+    positions = offsets.start_positions(inputs.commits(spark, data_dir), messages)
+    return offsets.unread_messages(messages, positions, "monitor")
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each consumer group's current backlog in every partition."""
     return offsets.consumer_lag(inputs.commits(spark, data_dir), inputs.messages(spark, data_dir))

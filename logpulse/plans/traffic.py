@@ -1,6 +1,6 @@
 """Plans that count requests and errors over stored data, and that deliver such counts after the fact."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from logpulse.functions.clock import MINUTE
 from logpulse.jobs.backfill import backfill_reports, payloads_by_log_time, points_by_log_time, reports_by_arrival
 from logpulse.learning.forecast import backtest_last_week, forecast_error
 from logpulse.operators import health, load, traffic, windows
+from logpulse.operators.joins import union_all
 from logpulse.operators.reports import minute_overview
 from logpulse.plans import inputs
 from logpulse.session import run_together
@@ -117,8 +118,5 @@ def report_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
         database.read(name).select(F.lit(name).alias("report"), "time", value.cast("double").alias("value"))
         for name, value in totalled.items()
     ]
-    return (
-        reduce(lambda left, right: left.union(right), held)
-        .groupBy("report", "time")
-        .agg(F.count("*").alias("row_count"), F.sum("value").alias("total"))
-    )
+    per_minute = union_all(held).groupBy("report", "time")
+    return per_minute.agg(F.count("*").alias("row_count"), F.sum("value").alias("total"))

@@ -1,5 +1,7 @@
 """The monitor's settings, and the `key = value` file that holds them."""
 
+import re
+import zoneinfo
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from pathlib import Path
@@ -72,7 +74,7 @@ def parse_settings(text: str) -> Settings:
             log_format=setting("splitColumns", _log_format),
             fractions=setting("percentileNums", _fractions),
             threshold=setting("abnormalVisitThreshold", _count),
-            zone=setting("timeZone", default=SERVICE_ZONE),
+            zone=setting("timeZone", _zone, SERVICE_ZONE),
             labels=PointLabels(endpoint=setting("endpoint", default=PointLabels.endpoint)),
         ),
         by_location=setting("aggregateProvinceFlag", _flag),
@@ -115,6 +117,12 @@ def _flag(text: str) -> bool:
     return text.lower() == "true"
 
 
+def _zone(text: str) -> str:
+    if not re.fullmatch(r"[+-](0\d|1[0-4]):[0-5]\d", text) and text not in zoneinfo.available_timezones():
+        raise ValueError("must be an offset like +08:00 or a zone like Europe/Berlin")
+    return text
+
+
 def _log_format(text: str) -> LogFormat:
     names = ("ip", "request", "status", "device", "latency")
     positions = [_count(item) for item in _items(text)]

@@ -71,7 +71,8 @@ class ReportDatabase:
         with self._connect() as connection:
             try:
                 self._create_tables(connection, reports, staging)
-                run_together(self._spark, [partial(self._stage, name, reports[name], staging[name]) for name in reports])
+                writes = [partial(self._stage, name, rows, staging[name]) for name, rows in reports.items()]
+                run_together(self._spark, writes)
                 _transact(connection, [sql for name in reports for sql in self._swap(name, reports[name], staging)])
             finally:
                 created = _table_names(connection) & set(staging.values())

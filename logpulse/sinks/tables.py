@@ -68,9 +68,9 @@ class Table:
         """Add `rows` to the table."""
         self._write(rows, "append", label, span)
 
-    def replace(self, rows: DataFrame, label: str = "") -> None:
+    def replace(self, rows: DataFrame, label: str = "", span: Period | None = None) -> None:
         """Make `rows` the table's whole content. They may be computed from the table itself."""
-        self._write(rows, "replace", label, None)
+        self._write(rows, "replace", label, span)
 
     def read(self, during: Sequence[Period] | None = None) -> DataFrame:
         """The table's rows, or only those whose time lies in one of the periods `during`."""
@@ -151,11 +151,9 @@ class KeyedTable(Table):
             rows = rows.withColumn("_deleted", F.lit(False)).unionByName(deletions, allowMissingColumns=True)
         self.append(rows, label, span)
 
-    def accumulate(
-        self, changes: DataFrame, combine: Sequence[Column], label: str, during: Sequence[Period] | None = None
-    ) -> None:
+    def accumulate(self, changes: DataFrame, combine: Sequence[Column], label: str, span: Period | None = None) -> None:
         """Fold one row of `changes` per key into the stored row, by the aggregates `combine`, once per `label`."""
-        span = span_of(during or [])
+        during = [span] if span else None
         if not self._current(during):
             self.upsert(changes, label, span)
             return

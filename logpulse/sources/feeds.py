@@ -1,5 +1,7 @@
 """Live feeds of log messages. Every feed has the columns of `MESSAGE_SCHEMA` and a settable cap on intake."""
 
+import json
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +43,14 @@ def kafka_options(
     )
 
 
+def kafka_start(positions: DataFrame, consumer_group: str) -> str:
+    """One group's `start_positions` as the `start` of `kafka_feed`: a JSON text with one number per partition."""
+    offsets = defaultdict(dict)
+    for row in positions.where(F.col("consumer_group") == consumer_group).collect():
+        offsets[row.topic][str(row.partition_id)] = row.start_offset
+    return json.dumps(offsets, sort_keys=True)
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Give the Kafka connector's records the columns of a message."""
     return records.select(

@@ -1,25 +1,23 @@
-"""A recovery drill, which shows on real messages and storage that the monitor survives its worst moment to stop."""
+"""A recovery drill, which shows on real messages and storage that the monitor survives a stop in mid-stream."""
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logpulse.operators.geolocation import RangeIndex
+from logpulse.periods import Period
 from logpulse.sinks.receivers import Receiver
 from logpulse.sources.datasets import MESSAGE_KEY
 from logpulse.sources.feeds import archive_feed
 from logpulse.streaming.monitor import TrafficMonitor
-from logpulse.workspace import list_names
-
-_MIN_FILES = 8
 
 
 class _InterruptedMonitor(TrafficMonitor):
-    """Stops after the writes of its first batch, before Spark has recorded that batch as done."""
+    """Stops after the writes of its first batch, before either the ledger or Spark has recorded its progress."""
 
     interrupted = False
 
-    def update(self, batch: DataFrame, label: str) -> None:
-        super().update(batch, label)
+    def _record_progress(self, inspected: DataFrame, span: Period | None, label: str) -> None:
         self.interrupted = True
         raise InterruptedError("planned stop of the recovery drill")
 
@@ -33,14 +31,15 @@ def recovery_drill(
     """
     spark = messages.sparkSession
     inbox = f"{folder}/inbox"
-    messages.repartition(max(2 * messages.rdd.getNumPartitions(), _MIN_FILES), *MESSAGE_KEY).write.parquet(inbox)
-    files = sum(name.endswith(".parquet") for name in list_names(spark, inbox))
-    feed = archive_feed(spark, inbox, max_files_per_batch=(files + 1) // 2)
+    in_first_half = F.xxhash64(*MESSAGE_KEY) < 0
 
+    messages.where(in_first_half).write.parquet(inbox)
     first_run = _InterruptedMonitor(spark, folder, index=index, receiver=receiver)
     try:
-        first_run.catch_up(feed)
+        first_run.catch_up(archive_feed(spark, inbox))
     except StreamingQueryException:
         if not first_run.interrupted:
             raise
-    return TrafficMonitor(spark, folder, index=index, receiver=receiver).catch_up(feed)
+
+    messages.where(~in_first_half).write.parquet(inbox, mode="append")
+    return TrafficMonitor(spark, folder, index=index, receiver=receiver).catch_up(archive_feed(spark, inbox))

@@ -9,7 +9,7 @@ from logpulse.operators.offsets import partition_offsets
 from logpulse.operators.ordering import spell_slots
 from logpulse.operators.traffic import message_volume
 from logpulse.operators.windows import fill_idle_windows
-from logpulse.periods import periods_of, span_of, windows_in, with_newly_covered
+from logpulse.periods import Period, periods_of, span_of, windows_in, with_newly_covered
 from logpulse.sinks.tables import KeyedTable, Table
 from logpulse.sources.datasets import MESSAGE_KEY, MESSAGE_SCHEMA, PARTITION_KEY
 from logpulse.streaming.job import StreamJob, WindowedStreamJob
@@ -21,14 +21,19 @@ class OffsetLedger(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "topic string, partition_id bigint, processed_offset bigint, resume_offset bigint"
-        self.entries = KeyedTable(spark, f"{folder}/offsets", schema, PARTITION_KEY)
+        self.entries = Table(spark, f"{folder}/offsets", schema)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return messages.select(*MESSAGE_KEY)
 
     def update(self, batch: DataFrame, label: str) -> None:
+        self.advance(batch, label)
+
+    def advance(self, messages: DataFrame, label: str, span: Period | None = None) -> None:
+        """Record `messages` as processed, and with them the `span` of time that they cover."""
         highest = [F.max(name).alias(name) for name in ("processed_offset", "resume_offset")]
-        self.entries.accumulate(partition_offsets(batch), highest, label)
+        both = self.entries.read().unionByName(partition_offsets(messages))
+        self.entries.replace(both.groupBy(*PARTITION_KEY).agg(*highest), label, span)
 
 
 class MessageArchive(StreamJob):
@@ -66,7 +71,8 @@ class MessageVolume(WindowedStreamJob):
 
     def update(self, batch: DataFrame, label: str) -> None:
         periods = with_newly_covered(periods_of(batch, "time"), self.windows.span_before(label), self._seconds)
-        unreported = windows_in(self.spark, periods, self._seconds).join(self.windows.read(periods), "time", "left_anti")
+        every_window = windows_in(self.spark, periods, self._seconds)
+        unreported = every_window.join(self.windows.read(periods), "time", "left_anti")
         due = unreported.union(batch.select("time")).distinct()
         self.windows.upsert(fill_idle_windows(batch, due), label, span_of(periods))
 
@@ -88,7 +94,7 @@ class SilentHosts(StreamJob):
         return messages.select(shipping_host().alias("host"), heard.alias("first_ts"), heard.alias("last_ts"))
 
     def update(self, batch: DataFrame, label: str) -> None:
-        spells = spell_slots(self._spells.read().drop("heard_again").unionByName(batch), "host", self._max_gap)
+        spells = spell_slots(self._spells.read().drop("heard_again").unionByName(batch), ["host"], self._max_gap)
         heard_again = F.lead("first_ts").over(Window.partitionBy("host").orderBy("first_ts"))
         self._spells.replace(spells.drop("slot").distinct().withColumn("heard_again", heard_again), label)
 

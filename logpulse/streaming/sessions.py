@@ -76,7 +76,7 @@ class VisitorSessions(StreamJob):
         return reduce(or_, tests, F.lit(False))
 
     def _merge(self, parts: DataFrame) -> DataFrame:
-        bounds = spell_slots(parts, "device_id", self._max_gap)
+        bounds = spell_slots(parts, ["device_id"], self._max_gap)
         slotted = parts.withColumn("slot", window_start("first_ts", self._max_gap)).drop("first_ts", "last_ts")
         return (
             join_salted(slotted, bounds, ["device_id", "slot"])

@@ -23,7 +23,7 @@ class ApproximateLatency(WindowedStreamJob):
         spark: SparkSession,
         folder: str,
         fractions: Iterable[float] = STANDARD_FRACTIONS,
-        accuracy: int = 1_000,
+        accuracy: int = 2_000,
         log_format: LogFormat = LogFormat(),
         max_lateness: str | None = None,
     ):

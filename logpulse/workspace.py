@@ -36,8 +36,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(path):
         return []
     apache = spark._jvm.org.apache
+    entries = apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
     # Rendered as one text in the JVM, because fetching the entries one by one costs several calls each.
-    listing = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path)))
+    listing = apache.commons.lang3.ArrayUtils.toString(entries)
     prefix = f"{file_system.makeQualified(path).toString()}/"
     return sorted(entry[:-1] for entry in listing.split(prefix)[1:])
 
