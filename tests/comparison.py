@@ -1,5 +1,7 @@
 """Comparing Spark results with DuckDB's and with plain Python values."""
 
+import contextlib
+import io
 import math
 
 import duckdb
@@ -47,6 +49,12 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert_same_rows(actual, expected)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 

@@ -34,7 +34,7 @@ ODD_TIMES = [
 ]
 ODD_STATUSES = ["-", "", "2OO", "000", "+404", "-500", "404.0", "2147483648", "600", "399", "\x0b404", "４０４"]
 ODD_NUMBERS = ["-", "", "NaN", "Infinity", "1e999", "0,120", "-0.001", "1.2e-2", ".5", "5.", "1d", "0.1, 0.2", "0.1, -"]
-ODD_REQUESTS = ["PUT /TARGET HTTP/1.1", "HEAD /h HTTP/1.1", "get /a HTTP/1.1", "GET", "GET   /a   HTTP/1.1", "GET\t/a", ""]
+ODD_REQUESTS = ["PUT /TARGET HTTP/1.1", "HEAD /h HTTP/1.1", "get /a", "GET", "GET   /a   HTTP/1.1", "GET\t/a", ""]
 ODD_AGENTS = ["", "os/ os/Late appversion/1/2", "xos/No OS/No os/Yes\tappversion/3", "/ plain", "os/鸿 appversion/"]
 PATHS = ["/a/12/7?x=1", "/a/3/4", "12/a", "/a/1x", "/A", "/", "", "/a//5/", "/帮助", "/\U0001f600", "/～", "?q=/1"]
 
@@ -80,7 +80,9 @@ def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
 def deliver(inbox: Path, messages: list[tuple]) -> None:
     """Add one file of messages to a feed's folder."""
     inbox.mkdir(exist_ok=True)
-    pq.write_table(arrow_table("log_messages", messages), inbox / f"delivery-{len(list(inbox.iterdir()))}.parquet")
+    unfinished = inbox / ".writing"
+    pq.write_table(arrow_table("log_messages", messages), unfinished)
+    unfinished.rename(inbox / f"delivery-{len(list(inbox.iterdir()))}.parquet")
 
 
 def write_data_folder(folder: Path, **datasets: list[tuple]) -> str:
@@ -101,7 +103,8 @@ def odd_datasets(seed: int = 7) -> dict[str, list[tuple]]:
         "offset_commits": _commits(chance, messages),
         "request_history": history,
         "ip_verdicts": [
-            (number, chance.choice(history)[2], chance.choice([True, False, False, None]), at(0)) for number in range(40)
+            (number, chance.choice(history)[2], chance.choice([True, False, False, None]), at(0))
+            for number in range(40)
         ],
         "ip_range_lines": _range_lines(chance),
         "ip_range_lines_next": _range_lines(chance),
@@ -222,7 +225,8 @@ def _range_lines(chance: random.Random) -> list[tuple]:
         return f"{begin} {begin + chance.choice([-3, 0, 1, 7, 40, 127])} {place}"
 
     lines = [line() for _ in range(40)]
-    lines += [lines[0], "", " \t", "# a b c d e", "1 2 short row", "1\t2\tAvel\t-\tx", "1  2 Avel - x", "1.0.0.0 9 a b c"]
+    lines += [lines[0], "", " \t", "# a b c d e", "1 2 short row", "1\t2\tAvel\t-\tx", "1  2 Avel - x"]
+    lines += ["1.0.0.0 9 Dotted - x"]
     lines += ["-9 +5 Low - x", f"\x01 {2**32 - 2**21 - 9} {2**40} High - x\r", f"0 {2**64} Huge - x", "3 4\t Tab - x"]
     lines += [f"{2**20 - 2} {2**20 - 1} Seam - x", f"{2**20} {2**22} Seam - x", f"{2**33} {2**34} Beyond - x"]
     return list(zip(chance.sample(range(1, 500), len(lines)), lines))
