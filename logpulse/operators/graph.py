@@ -137,7 +137,10 @@ def _finish_small_components(
     sizes = labelled.groupBy("component").agg(F.count("*").alias("size"), F.count("source").alias("entries"))
     reachable = Lookup(sizes).attach(labelled, ["component"]).where(F.col("entries") > 0)
     is_small = F.col("size") <= edges_in_memory
-    finished = reachable.where(is_small).groupBy("component").applyInPandas(_search, found.schema)
+    # Most components are tiny, so they are searched in bundles of about a twentieth of what fits.
+    bundles = 1 + 20 * labelled.count() // edges_in_memory
+    bundled = reachable.where(is_small).withColumn("bundle", F.pmod(F.xxhash64("component"), F.lit(bundles)))
+    finished = bundled.groupBy("bundle").applyInPandas(_search, found.schema)
     return finished, materialize(reachable.where(~is_small).select("node", "neighbour"))
 
 

@@ -21,6 +21,7 @@ PROCESSED = "processed"
 READER_KEY = ["consumer_group", *PARTITION_KEY]
 
 _BLOCK_BITS = 16
+_CELL_BITS = 9
 _GROUP_BUCKETS = 16
 
 
@@ -48,8 +49,9 @@ def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
 
 def consumer_lag_history(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """The backlog at every 'consumed' commit, in messages and in seconds, given what had arrived by then."""
+    positions = _consumed_positions(commits)
     with_log_end = totals_as_of(
-        _consumed_positions(commits),
+        positions,
         messages.select(
             *PARTITION_KEY, F.col("received_at").alias("committed_at"), (F.col("msg_offset") + 1).alias("log_end")
         ),
@@ -57,10 +59,11 @@ def consumer_lag_history(commits: DataFrame, messages: DataFrame) -> DataFrame:
         "committed_at",
         minute_of("committed_at"),
         {"log_end": MAX},
+        cell=F.unix_seconds("committed_at"),
     )
     # The oldest unread message is the same whenever one asks; before it has arrived, nothing is waiting.
     oldest_unread = _totals_from(
-        _consumed_positions(commits), "committed_offset", messages, "msg_offset", {"received_at": MIN}
+        _backwards(positions, "committed_offset"), _backwards(messages, "msg_offset"), {"received_at": MIN}
     ).select("commit_id", "received_at")
     waited = F.greatest(seconds_between("received_at", "committed_at"), F.lit(0.0))
     return with_log_end.join(oldest_unread, "commit_id").select(
@@ -97,16 +100,15 @@ def offset_rewinds(commits: DataFrame, messages: DataFrame) -> DataFrame:
         F.col("next.committed_offset").alias("to_offset"),
     ).where(F.col("to_offset") < F.col("from_offset"))
     # What lies between two offsets is what lies from the lower one on, less what lies from the higher one on.
-    ends = materialize(rewinds).select(
-        "*", F.stack(F.lit(2), "to_offset", F.lit(1), "from_offset", F.lit(-1)).alias("end", "sign")
-    )
+    both_ends = F.stack(F.lit(2), "to_offset", F.lit(1), "from_offset", F.lit(-1)).alias("end", "sign")
+    ends = materialize(rewinds).select("*", both_ends).withColumn("word", _word("end"))
     # Whole bitmaps are counted from an end's own one on, and the bits below the end are then taken off again.
     bitmaps = materialize(_offset_bitmaps(messages).select(*PARTITION_KEY, "word", "bits"))
     counts = bitmaps.select(*PARTITION_KEY, "word", F.bit_count("bits").alias("messages"))
     below_end = F.bit_count(F.col("bits").bitwiseAND(F.bitwise_not(_shifted_to("end", -1))))
     from_end_on = F.col("messages") - F.coalesce(below_end, F.lit(0))
     return (
-        _totals_from(ends.withColumn("word", _word("end")), "word", counts, "word", {"messages": SUM})
+        _totals_from(_backwards(ends, "word"), _backwards(counts, "word"), {"messages": SUM}, merge=False)
         .join(bitmaps, [*PARTITION_KEY, "word"], "left")
         .groupBy(*rewinds.columns)
         .agg(F.coalesce(F.sum(F.col("sign") * from_end_on), F.lit(0)).alias("replayed_messages"))
@@ -149,9 +151,10 @@ def start_positions(commits: DataFrame, messages: DataFrame, start: str = "earli
 
 def with_backlog(positions: DataFrame, messages: DataFrame) -> DataFrame:
     """Add to `start_positions` the `messages` and `payload_bytes` left to read, each message counting once."""
-    stored = messages.select(*MESSAGE_KEY, F.lit(1).alias("messages"), F.octet_length("payload").alias("payload_bytes"))
+    stored = messages.select(*MESSAGE_KEY, F.octet_length("payload").alias("payload_bytes")).distinct()
+    events = _backwards(stored.withColumn("messages", F.lit(1)), "msg_offset")
     totals = {"messages": SUM, "payload_bytes": SUM}
-    return _totals_from(materialize(positions), "start_offset", stored, "msg_offset", totals).fillna(0, list(totals))
+    return _totals_from(_backwards(materialize(positions), "start_offset"), events, totals).fillna(0, list(totals))
 
 
 def unread_messages(messages: DataFrame, positions: DataFrame, consumer_group: str) -> DataFrame:
@@ -222,15 +225,14 @@ def _unbroken_stretches(messages: DataFrame) -> DataFrame:
     return bitmaps.where(~has_hole).select(*columns).union(singles.distinct())
 
 
-def _totals_from(
-    probes: DataFrame, start: str, events: DataFrame, position: str, totals: Mapping[str, Total]
-) -> DataFrame:
-    """Add to each probe the `totals` of its partition's events at or after its `start`. Copies count once."""
-    once = events.groupBy(*PARTITION_KEY, F.bitwise_not(position).alias("backwards")).agg(
-        *[F.max(name).alias(name) for name in totals]
-    )
-    probes = probes.withColumn("backwards", F.bitwise_not(start))
-    return totals_as_of(probes, once, PARTITION_KEY, "backwards", _block("backwards"), totals).drop("backwards")
+def _backwards(rows: DataFrame, counter: str) -> DataFrame:
+    return rows.withColumn("backwards", F.bitwise_not(counter))
+
+
+def _totals_from(probes: DataFrame, events: DataFrame, totals: Mapping[str, Total], merge: bool = True) -> DataFrame:
+    """Add to each probe the `totals` of its partition's events at or after it. Both sides come from `_backwards`."""
+    cell = F.shiftright("backwards", _CELL_BITS) if merge else None
+    return totals_as_of(probes, events, PARTITION_KEY, "backwards", _block("backwards"), totals, cell).drop("backwards")
 
 
 def _for_every_group(partitions: DataFrame, commits: DataFrame) -> DataFrame:

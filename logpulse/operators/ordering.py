@@ -7,13 +7,15 @@ the order, such as a ten-minute window of a timestamp or the high bits of an off
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logpulse.functions.clock import seconds_between, window_start
-from logpulse.operators.joins import join_groups
+from logpulse.operators.joins import Lookup, join_groups
 
 
 class Total(NamedTuple):
@@ -72,14 +74,29 @@ def running_totals(
 
 
 def totals_as_of(
-    probes: DataFrame, events: DataFrame, keys: Sequence[str], position: str, block: Column, totals: Mapping[str, Total]
+    probes: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    block: Column,
+    totals: Mapping[str, Total],
+    cell: Column | None = None,
 ) -> DataFrame:
     """Add to each probe the `totals` of its key's events at or before its `position`, null if there are none.
 
-    This answers an inequality join with one sort of both sides, never pairing a probe with its events.
+    This answers an inequality join with one sort of both sides, never pairing a probe with its events. Where events
+    far outnumber probes, pass a `cell`, which is a much finer kind of block: the events of a cell that no probe
+    separates are then merged before they are shuffled.
     """
-    merged = events.groupBy(*keys, position).agg(*[total.aggregate(name).alias(name) for name, total in totals.items()])
-    both = probes.withColumn("_is_probe", F.lit(True)).unionByName(merged, allowMissingColumns=True)
+    aggregates = [total.aggregate(name).alias(name) for name, total in totals.items()]
+    stops = None if cell is None else _stops(probes, keys, position, cell)
+    if stops and stops.fits_broadcast:
+        merged = _merged_between(stops, events.withColumn("_cell", cell), [*keys, "_cell"], position, aggregates)
+    else:
+        merged = events.groupBy(*keys, position).agg(*aggregates)
+    both = probes.withColumn("_is_probe", F.lit(True)).unionByName(
+        merged.select(*keys, position, *totals), allowMissingColumns=True
+    )
     return running_totals(both, keys, position, block, totals).where("_is_probe").drop("_is_probe")
 
 
@@ -101,3 +118,21 @@ def spell_slots(intervals: DataFrame, keys: Sequence[str], max_gap: int) -> Data
         .withColumns({"first_ts": F.min("first_ts").over(spell), "last_ts": F.max("last_ts").over(spell)})
         .select(*slots.columns)
     )
+
+
+def _stops(probes: DataFrame, keys: Sequence[str], position: str, cell: Column) -> Lookup:
+    """Each probed position as `_stop`, with the one before it in its cell as `_previous_stop`."""
+    previous = F.lag(position).over(Window.partitionBy(*keys, cell).orderBy(position))
+    place = [F.col(key).alias(f"_stop_{key}") for key in (*keys, "_cell")]
+    probed = probes.select(*keys, position).distinct().withColumn("_cell", cell)
+    return Lookup(probed.select(*place, F.col(position).alias("_stop"), previous.alias("_previous_stop")))
+
+
+def _merged_between(
+    stops: Lookup, events: DataFrame, place: Sequence[str], position: str, aggregates: Sequence[Column]
+) -> DataFrame:
+    at = F.col(position)
+    is_next_stop = (at <= F.col("_stop")) & F.coalesce(at > F.col("_previous_stop"), F.lit(True))
+    on = reduce(and_, [F.col(name).eqNullSafe(F.col(f"_stop_{name}")) for name in place], is_next_stop)
+    stretches = stops.attach(events, [*place, position], on).groupBy(*place, "_stop")
+    return stretches.agg(F.max(position).alias(position), *aggregates)

@@ -40,8 +40,9 @@ def test_running_totals_carry_over_blocks(spark, rows, total):
     assert_same_rows(found, expected)
 
 
-def test_totals_as_of_equal_the_inequality_join(spark, rows):
-    probes = [(key, position) for key in ("hot", "absent") for position in range(-520, 520, 13)]
+@pytest.mark.parametrize("cell_bits", [None, 2, 7])
+def test_totals_as_of_equal_the_inequality_join(spark, rows, cell_bits):
+    probes = [(key, position) for key in ("hot", "absent", None) for position in range(-520, 520, 13)]
 
     def total(key, position):
         values = [row[2] for row in rows if row[0] == key and row[1] <= position and row[2] is not None]
@@ -54,6 +55,7 @@ def test_totals_as_of_equal_the_inequality_join(spark, rows):
         "position",
         F.shiftright("position", 5),
         {"value": SUM},
+        cell=F.shiftright("position", cell_bits) if cell_bits else None,
     )
     assert_same_rows(found, [(*probe, total(*probe)) for probe in probes])
 
