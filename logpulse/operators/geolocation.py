@@ -7,6 +7,7 @@ from logpulse.functions.addresses import ip_number, network_of
 from logpulse.operators.columns import with_column_once
 from logpulse.operators.joins import BROADCAST_BYTES, Lookup
 from logpulse.operators.ranges import winning_pieces
+from logpulse.session import in_background
 
 UNKNOWN_LOCATION = "unknown"
 
@@ -23,13 +24,11 @@ class RangeIndex:
 
     The ranges are cut into disjoint pieces, so a lookup never multiplies rows, and filed under the high bits of the
     addresses they cover, so a lookup is a hash join. While the index fits `broadcast_bytes`, the located table is
-    not shuffled at all.
+    not shuffled at all. It is compiled in the background, so a job can do other work until its first lookup.
     """
 
     def __init__(self, ranges: DataFrame, broadcast_bytes: int = BROADCAST_BYTES):
-        buckets = F.sequence(F.shiftright("ip_begin", _BUCKET_BITS), F.shiftright("ip_end", _BUCKET_BITS))
-        pieces = winning_pieces(ranges).withColumnRenamed("line_no", "range_line_no")
-        self._pieces = Lookup(pieces.withColumn("ip_bucket", F.explode(buckets)), broadcast_bytes)
+        self._pieces = in_background(ranges.sparkSession, lambda: Lookup(_filed_pieces(ranges), broadcast_bytes))
 
     def geolocate(self, rows: DataFrame, ip_column: str = "ip") -> DataFrame:
         """Add `ip_num` and the winning range's `range_line_no`, `location` and `is_foreign`, null without a match."""
@@ -37,7 +36,7 @@ class RangeIndex:
         in_piece = (F.shiftright(number, _BUCKET_BITS) == F.col("ip_bucket")) & number.between(
             F.col("ip_begin"), F.col("ip_end")
         )
-        located = self._pieces.attach(encode_ips(rows, ip_column), ["ip_num"], in_piece)
+        located = self._pieces.result().attach(encode_ips(rows, ip_column), ["ip_num"], in_piece)
         return located.drop("ip_bucket", "ip_begin", "ip_end")
 
     def with_location(self, rows: DataFrame, name: str = "location") -> DataFrame:
@@ -67,3 +66,9 @@ def unlocated_networks(requests: DataFrame, index: RangeIndex) -> DataFrame:
             F.max("ts").alias("last_seen"),
         )
     )
+
+
+def _filed_pieces(ranges: DataFrame) -> DataFrame:
+    buckets = F.sequence(F.shiftright("ip_begin", _BUCKET_BITS), F.shiftright("ip_end", _BUCKET_BITS))
+    pieces = winning_pieces(ranges).withColumnRenamed("line_no", "range_line_no")
+    return pieces.withColumn("ip_bucket", F.explode(buckets))

@@ -1,7 +1,5 @@
 """Plans about the address-range file and the places that traffic comes from."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +7,6 @@ from logpulse.jobs.location_report import LocationReport
 from logpulse.operators import geolocation, health, ranges
 from logpulse.operators.windows import window_counts
 from logpulse.plans import inputs
-from logpulse.session import run_together
 from logpulse.sinks.tables import publish
 from logpulse.workspace import new_folder
 
@@ -62,8 +59,8 @@ def location_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily traffic by location, restate it under the range file's next edition and show what moved."""
-    editions = ("ip_range_lines", "ip_range_lines_next")
-    old, new = run_together(spark, [partial(inputs.range_index, spark, data_dir, edition) for edition in editions])
+    edition = "ip_range_lines_next"
+    old, new = inputs.range_index(spark, data_dir), inputs.range_index(spark, data_dir, edition)
     report = LocationReport(spark, new_folder(spark, "location_report"))
     report.build(inputs.history(spark, data_dir), old)
-    return report.restate(old, new, edition=editions[1])
+    return report.restate(old, new, edition)

@@ -1,7 +1,8 @@
 """The Spark session that the command line uses, and helpers for running work on any session."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The default encoding of timestamps has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets a task hold a day of per-minute sketches before it falls back to sorting its input.
@@ -19,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_overriding = threading.Lock()
+
 
 def build_session(name: str = "logpulse") -> SparkSession:
     """Return the active session, or start one with the recommended settings."""
@@ -41,11 +45,28 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
-    """Submit independent Spark actions side by side, wait for all of them and raise the first failure.
+@contextmanager
+def overridden(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
+    """Change one setting of the session for the length of a `with` block."""
+    with _overriding:
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, str(value))
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, before)
+
 
-    The threads inherit the caller's job group, so stopping a streaming query cancels them too.
-    """
-    with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+def in_background(spark: SparkSession, action: Callable[[], object]) -> Future:
+    """Start a Spark action on its own thread. It inherits the caller's job group, and is cancelled with it."""
+    thread = ThreadPoolExecutor(1)
+    future = thread.submit(inheritable_thread_target(spark)(action))
+    thread.shutdown(wait=False)
+    return future
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
+    """Run independent Spark actions side by side, wait for all of them and raise the first failure."""
+    futures = [in_background(spark, action) for action in actions]
+    wait(futures)
     return [future.result() for future in futures]

@@ -4,9 +4,12 @@ from abc import ABC, abstractmethod
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from logpulse.session import cached
+from logpulse.session import cached, overridden
+
+# Every partition of the state writes files in every batch, and a batch changes only a few windows.
+STATE_PARTITIONS = 4
 
 
 class StreamJob(ABC):
@@ -16,6 +19,8 @@ class StreamJob(ABC):
     Every write carries the batch's label, so the second attempt completes the first and repeats nothing.
     """
 
+    _output_mode = "append"
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -30,16 +35,16 @@ class StreamJob(ABC):
 
     def start(self, messages: DataFrame, interval: str = "60 seconds") -> StreamingQuery:
         """Follow the feed from where the last run stopped, with a batch every `interval`."""
-        return self._writer(messages).trigger(processingTime=interval).start()
+        return self._launch(messages, processingTime=interval)
 
     def catch_up(self, messages: DataFrame) -> Self:
         """Process everything that the feed holds beyond the last run, and stop."""
-        self._writer(messages).trigger(availableNow=True).start().awaitTermination()
+        self._launch(messages, availableNow=True).awaitTermination()
         return self
 
-    def _writer(self, messages: DataFrame) -> DataStreamWriter:
-        writer = self.prepare(messages).writeStream
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").foreachBatch(self._apply)
+    def _launch(self, messages: DataFrame, **trigger) -> StreamingQuery:
+        writer = self.prepare(messages).writeStream.outputMode(self._output_mode).trigger(**trigger)
+        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").foreachBatch(self._apply).start()
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         # Batch ids start again from 0 under a new checkpoint, so the label names the query as well.
@@ -54,14 +59,17 @@ class WindowedStreamJob(StreamJob):
     `max_lateness`, such as '2 hours', older windows leave the state and messages for them are dropped.
     """
 
+    _output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str, max_lateness: str | None = None):
         super().__init__(spark, folder)
         self._max_lateness = max_lateness
 
-    def _writer(self, messages: DataFrame) -> DataStreamWriter:
+    def _launch(self, messages: DataFrame, **trigger) -> StreamingQuery:
         if self._max_lateness:
             messages = messages.withWatermark("received_at", self._max_lateness)
-        return super()._writer(messages).outputMode("update")
+        with overridden(messages.sparkSession, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
+            return super()._launch(messages, **trigger)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as windows:
