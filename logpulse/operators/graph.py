@@ -22,7 +22,7 @@ from logpulse.workspace import materialize
 # This module's functions travel with the tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-EDGES_IN_MEMORY = 500_000
+EDGES_IN_MEMORY = 100_000
 STEPS_BETWEEN_SPLITS = 12
 
 

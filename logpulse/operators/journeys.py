@@ -1,11 +1,9 @@
 """What a visitor does next: after an error, and after each route. A request that was stored twice counts once."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.functions.clock import MINUTE, SERVICE_ZONE, day_of, seconds_between, window_start
+from logpulse.functions.clock import MINUTE, SERVICE_ZONE, day_of, seconds_between
 from logpulse.functions.requests import FIRST_ERROR_STATUS, is_error, is_identified, route_of
 from logpulse.operators.joins import Lookup
 from logpulse.operators.ordering import with_next
@@ -14,7 +12,7 @@ from logpulse.workspace import materialize
 SESSION_GAP = 30 * MINUTE
 EXIT = "(exit)"
 
-_BLOCK_SECONDS = 10 * MINUTE
+_IN_ORDER = ["ts", "request_id"]
 
 
 def retries_after_errors(requests: DataFrame, max_wait: int = MINUTE, zone: str = SERVICE_ZONE) -> DataFrame:
@@ -26,7 +24,7 @@ def retries_after_errors(requests: DataFrame, max_wait: int = MINUTE, zone: str
     )
     retried = _next_within(max_wait)
     return (
-        _with_next_request(calls, ["device_id", "method", "path"], "status")
+        with_next(calls, ["device_id", "method", "path"], _IN_ORDER, ["ts", "status"])
         .where(is_error())
         .groupBy(day_of("ts", zone).alias("day"), "status")
         .agg(
@@ -45,7 +43,7 @@ def route_transitions(requests: DataFrame, max_gap: int = SESSION_GAP) -> DataFr
         .distinct()
     )
     transitions = materialize(
-        _with_next_request(steps, ["device_id"], "route")
+        with_next(steps, ["device_id"], _IN_ORDER, ["ts", "route"])
         .groupBy("route", F.when(_next_within(max_gap), F.col("next.route")).otherwise(EXIT).alias("next_route"))
         .agg(F.count("*").alias("transitions"))
     )
@@ -54,9 +52,5 @@ def route_transitions(requests: DataFrame, max_gap: int = SESSION_GAP) -> DataFr
     return totals.attach(transitions, ["route"]).select(*transitions.columns, share.alias("share"))
 
 
-def _with_next_request(requests: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    return with_next(requests, keys, ["ts", "request_id"], window_start("ts", _BLOCK_SECONDS), ["ts", value])
-
-
 def _next_within(seconds: int) -> Column:
     return seconds_between("ts", "next.ts") <= seconds

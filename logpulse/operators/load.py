@@ -71,7 +71,7 @@ def peak_concurrency(requests: DataFrame) -> DataFrame:
         .agg(F.sum("in_flight").alias("in_flight"), F.sum("ending").alias("ending"))
     )
     return (
-        running_totals(seconds, [], "second", hour_of("second"), {"in_flight": SUM})
+        running_totals(seconds, [], ["second"], {"in_flight": SUM})
         .groupBy(hour_of("second").alias("hour"))
         .agg(
             F.sum("ending").alias("requests"),

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.functions.clock import minute_of, seconds_between
+from logpulse.functions.clock import seconds_between
 from logpulse.operators.joins import Lookup
 from logpulse.operators.ordering import MAX, MIN, SUM, Total, totals_as_of, with_next
 from logpulse.sources.datasets import MESSAGE_KEY, PARTITION_KEY
@@ -20,7 +20,6 @@ CONSUMED = "consumed"
 PROCESSED = "processed"
 READER_KEY = ["consumer_group", *PARTITION_KEY]
 
-_BLOCK_BITS = 16
 _CELL_BITS = 9
 _GROUP_BUCKETS = 16
 
@@ -57,7 +56,6 @@ def consumer_lag_history(commits: DataFrame, messages: DataFrame) -> DataFrame:
         ),
         PARTITION_KEY,
         "committed_at",
-        minute_of("committed_at"),
         {"log_end": MAX},
         cell=F.unix_seconds("committed_at"),
     )
@@ -75,7 +73,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     """One row per run of absent offsets between two present ones, with the arrival times on either side."""
     first_missing, last_missing = F.col("last") + 1, F.col("next.first") - 1
     return (
-        with_next(_unbroken_stretches(messages), PARTITION_KEY, ["first"], _block("first"), ["first", "first_at"])
+        with_next(_unbroken_stretches(messages), PARTITION_KEY, ["first"], ["first", "first_at"])
         .where(last_missing > F.col("last"))
         .select(
             *PARTITION_KEY,
@@ -90,9 +88,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 
 def offset_rewinds(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """One row per commit that moved a consumer backwards, with the number of stored messages it will read again."""
-    steps = with_next(
-        _consumed_positions(commits), READER_KEY, ["commit_id"], _block("commit_id"), ["commit_id", "committed_offset"]
-    )
+    steps = with_next(_consumed_positions(commits), READER_KEY, ["commit_id"], ["commit_id", "committed_offset"])
     rewinds = steps.select(
         "next.commit_id",
         *READER_KEY,
@@ -178,10 +174,6 @@ def _consumed_positions(commits: DataFrame) -> DataFrame:
     return commits.where((F.col("kind") == CONSUMED) & F.col("committed_offset").isNotNull()).drop("kind")
 
 
-def _block(counter: str) -> Column:
-    return F.shiftright(counter, _BLOCK_BITS)
-
-
 def _word(offset: str) -> Column:
     """The number of the bitmap, of 64 consecutive offsets each, that holds `offset`."""
     return F.shiftright(offset, 6)
@@ -232,7 +224,7 @@ def _backwards(rows: DataFrame, counter: str) -> DataFrame:
 def _totals_from(probes: DataFrame, events: DataFrame, totals: Mapping[str, Total], merge: bool = True) -> DataFrame:
     """Add to each probe the `totals` of its partition's events at or after it. Both sides come from `_backwards`."""
     cell = F.shiftright("backwards", _CELL_BITS) if merge else None
-    return totals_as_of(probes, events, PARTITION_KEY, "backwards", _block("backwards"), totals, cell).drop("backwards")
+    return totals_as_of(probes, events, PARTITION_KEY, "backwards", totals, cell).drop("backwards")
 
 
 def _for_every_group(partitions: DataFrame, commits: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
 """Ordered calculations that do not sort a whole key in one task.
 
 A plain window puts all rows of a key into one task, and in access logs one address, device or broker partition can
-hold a third of the data. The operators here cut each key's rows into consecutive blocks, work inside the blocks in
-parallel and connect them through one or two rows per block. `block` is any expression that never decreases along
-the order, such as a ten-minute window of a timestamp or the high bits of an offset.
+hold a third of the data. The operators here sort the rows across the cluster instead, cut them into blocks of equal
+size, work inside the blocks in parallel and connect them through one or two rows per block.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -16,6 +15,10 @@ from pyspark.sql import functions as F
 
 from logpulse.functions.clock import seconds_between, window_start
 from logpulse.operators.joins import Lookup, join_groups
+from logpulse.workspace import materialize
+
+# A block has at most 2^16 rows.
+BLOCK_BITS = 16
 
 
 class Total(NamedTuple):
@@ -30,30 +33,30 @@ MIN = Total(F.min, F.least)
 MAX = Total(F.max, F.greatest)
 
 
-def with_next(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, values: Sequence[str]
-) -> DataFrame:
+def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Add `next`, a struct of `values` from the key's following row. It is null for the key's last row."""
-    following = F.lead(F.struct(*values))
-    in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
-    linked = rows.withColumn("_block", block).withColumns(
-        {"next": following.over(in_block), "_opens_block": F.row_number().over(in_block) == 1}
+    key, wanted = F.struct(*keys), F.struct(*values)
+    in_block = Window.partitionBy("_block").orderBy("_row")
+    linked = _in_blocks(rows, [*keys, *order]).withColumn(
+        "_following", F.lead(F.struct(key.alias("key"), wanted.alias("values"))).over(in_block)
+    )
+    opens_block, closes_block = F.col("_row") == F.shiftleft("_block", BLOCK_BITS), F.col("_following").isNull()
+    inside = linked.where(~closes_block).withColumn(
+        "next", F.when(F.col("_following.key") == key, F.col("_following.values"))
     )
-    closes_block = F.col("next").isNull()
-    across_blocks = (
-        linked.where(closes_block | F.col("_opens_block"))
-        .withColumn("_beyond", following.over(Window.partitionBy(*keys).orderBy(*order)))
+    across = (
+        linked.where(opens_block | closes_block)
+        .withColumn("next", F.lead(wanted).over(Window.partitionBy(*keys).orderBy("_row")))
         .where(closes_block)
-        .select(*rows.columns, F.col("_beyond").alias("next"))
     )
-    return linked.where(~closes_block).select(*rows.columns, "next").unionByName(across_blocks)
+    return inside.unionByName(across).select(*rows.columns, "next")
 
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], position: str, block: Column, totals: Mapping[str, Total]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Total]
 ) -> DataFrame:
-    """Replace each column of `totals` by its total over the key's rows up to and including this `position`."""
-    blocked = rows.withColumn("_block", block)
+    """Replace each column of `totals` by its total over the key's rows up to and including this one."""
+    blocked = _in_blocks(rows, [*keys, *order])
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         blocked.groupBy(*keys, "_block")
@@ -64,7 +67,7 @@ def running_totals(
             *[total.aggregate(name).over(earlier_blocks).alias(f"_carried_{name}") for name, total in totals.items()],
         )
     )
-    so_far = Window.partitionBy(*keys, "_block").orderBy(position)
+    so_far = Window.partitionBy("_block", *keys).orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
     within = blocked.withColumns({name: total.aggregate(name).over(so_far) for name, total in totals.items()})
     return (
         join_groups(within, carried, [*keys, "_block"])
@@ -78,15 +81,14 @@ def totals_as_of(
     events: DataFrame,
     keys: Sequence[str],
     position: str,
-    block: Column,
     totals: Mapping[str, Total],
     cell: Column | None = None,
 ) -> DataFrame:
     """Add to each probe the `totals` of its key's events at or before its `position`, null if there are none.
 
     This answers an inequality join with one sort of both sides, never pairing a probe with its events. Where events
-    far outnumber probes, pass a `cell`, which is a much finer kind of block: the events of a cell that no probe
-    separates are then merged before they are shuffled.
+    far outnumber probes, pass a `cell` that coarsens the position, such as its whole second. The events of a cell
+    that no probe separates are then merged before they are shuffled.
     """
     aggregates = [total.aggregate(name).alias(name) for name, total in totals.items()]
     stops = None if cell is None else _stops(probes, keys, position, cell)
@@ -94,10 +96,10 @@ def totals_as_of(
         merged = _merged_between(stops, events.withColumn("_cell", cell), [*keys, "_cell"], position, aggregates)
     else:
         merged = events.groupBy(*keys, position).agg(*aggregates)
-    both = probes.withColumn("_is_probe", F.lit(True)).unionByName(
-        merged.select(*keys, position, *totals), allowMissingColumns=True
-    )
-    return running_totals(both, keys, position, block, totals).where("_is_probe").drop("_is_probe")
+    # The hash puts probes after the events of their position, and lets the sort split many probes at one position.
+    marked = probes.withColumn("_probe", F.xxhash64(*probes.columns))
+    both = marked.unionByName(merged.select(*keys, position, *totals), allowMissingColumns=True)
+    return running_totals(both, keys, [position, "_probe"], totals).where(F.col("_probe").isNotNull()).drop("_probe")
 
 
 def spell_slots(intervals: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
@@ -120,6 +122,12 @@ def spell_slots(intervals: DataFrame, keys: Sequence[str], max_gap: int) -> Data
     )
 
 
+def _in_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add a `_row` number that rises along `order`, and its `_block`. The numbers are stored, so they cannot change."""
+    numbered = materialize(rows.orderBy(*order).withColumn("_row", F.monotonically_increasing_id()))
+    return numbered.withColumn("_block", F.shiftright("_row", BLOCK_BITS))
+
+
 def _stops(probes: DataFrame, keys: Sequence[str], position: str, cell: Column) -> Lookup:
     """Each probed position as `_stop`, with the one before it in its cell as `_previous_stop`."""
     previous = F.lag(position).over(Window.partitionBy(*keys, cell).orderBy(position))

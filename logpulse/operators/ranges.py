@@ -76,7 +76,7 @@ def winning_pieces(ranges: DataFrame) -> DataFrame:
         ranges.select(F.explode(F.array("ip_begin", F.col("ip_end") + 1)).alias("ip_begin"))
         .where(F.col("ip_begin") <= LAST_ADDRESS)
         .union(region_starts)
-        .withColumn("region", _region("ip_begin"))
+        .withColumn("region", F.shiftright("ip_begin", _REGION_BITS))
         .repartition(min(spark.sparkContext.defaultParallelism, _MAX_TASKS), "region")
         .distinct()
     )
@@ -105,7 +105,7 @@ def flatten_ranges(ranges: DataFrame) -> DataFrame:
         .where(F.col("step") != 0)
     )
     return (
-        with_next(borders, ["location"], ["at"], _region("at"), ["at"])
+        with_next(borders, ["location"], ["at"], ["at"])
         .where(F.col("step") == 1)
         .select(F.col("at").alias("ip_begin"), (F.col("next.at") - 1).alias("ip_end"), "location")
     )
@@ -151,10 +151,6 @@ def _size() -> Column:
     return F.col("ip_end") - F.col("ip_begin") + 1
 
 
-def _region(address: str) -> Column:
-    return F.shiftright(address, _REGION_BITS)
-
-
 def _within_address_space(ranges: DataFrame) -> DataFrame:
     """Clip ranges to the addresses that exist, and drop those that then contain nothing."""
     clipped = {"ip_begin": F.greatest("ip_begin", F.lit(0)), "ip_end": F.least("ip_end", F.lit(LAST_ADDRESS))}

@@ -1,11 +1,9 @@
 """An alert on the share of server errors in a sliding window."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logpulse.functions.clock import DAY
 from logpulse.functions.requests import is_server_error
-from logpulse.operators.ordering import with_next
 from logpulse.operators.parsing import LogFormat, parse_messages
 from logpulse.periods import Period, periods_of, span_of
 from logpulse.sinks.tables import KeyedTable
@@ -68,10 +66,7 @@ class ErrorRateAlerts(WindowedStreamJob):
 
 
 def _changes(windows: DataFrame, was_firing: bool) -> DataFrame:
-    """The windows whose state differs from that of the nearest earlier one."""
-    backwards = windows.withColumn("age", -F.unix_seconds("window_end"))
-    return (
-        with_next(backwards, [], ["age"], F.floor(F.col("age") / DAY), ["firing"])
-        .where(F.col("firing") != F.coalesce("next.firing", F.lit(was_firing)))
-        .select(*windows.columns, F.when(F.col("firing"), "raised").otherwise("cleared").alias("change"))
-    )
+    """The windows whose state differs from that of the nearest earlier one. There is one row per slide at most."""
+    before = F.lag("firing", default=was_firing).over(Window.orderBy("window_end"))
+    change = F.when(F.col("firing") != before, F.when(F.col("firing"), "raised").otherwise("cleared"))
+    return windows.withColumn("change", change).where(F.col("change").isNotNull())

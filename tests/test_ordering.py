@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from logpulse.operators import ordering
 from logpulse.operators.joins import Lookup, join_salted
 from logpulse.operators.ordering import MAX, MIN, SUM, running_totals, spell_slots, totals_as_of, with_next
 from tests.comparison import assert_same_rows, rows_of
@@ -23,20 +24,36 @@ def rows() -> list[tuple]:
     ]
 
 
-@pytest.mark.parametrize("bits", [0, 4, 20])
-def test_next_row_crosses_blocks(spark, rows, bits):
-    table = frame(spark, SCHEMA, rows)
-    linked = with_next(table, ["key"], ["position"], F.shiftright("position", bits), ["position", "value"])
+@pytest.fixture(autouse=True)
+def small_blocks(monkeypatch):
+    monkeypatch.setattr(ordering, "BLOCK_BITS", 4)
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """A session that neither merges small partitions nor broadcasts by itself."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.mark.parametrize("bits", [0, 4, 16])
+def test_next_row_crosses_blocks(many_tasks, rows, bits, monkeypatch):
+    monkeypatch.setattr(ordering, "BLOCK_BITS", bits)
+    table = frame(many_tasks, SCHEMA, rows)
+    linked = with_next(table, ["key"], ["position"], ["position", "value"])
     in_order = Window.partitionBy("key").orderBy("position")
     expected = table.select("*", F.lead("position").over(in_order), F.lead("value").over(in_order))
     assert_same_rows(linked.select(*table.columns, "next.*").toDF(*"abcde"), expected)
 
 
 @pytest.mark.parametrize("total", [SUM, MIN, MAX], ids=["sum", "min", "max"])
-def test_running_totals_carry_over_blocks(spark, rows, total):
-    table = frame(spark, SCHEMA, rows + rows[:50])
-    expected = table.withColumn("value", total.aggregate("value").over(Window.partitionBy("key").orderBy("position")))
-    found = running_totals(table, ["key"], "position", F.shiftright("position", 4), {"value": total})
+def test_running_totals_carry_over_blocks(many_tasks, rows, total):
+    table = frame(many_tasks, SCHEMA, rows + rows[:50])
+    so_far = Window.partitionBy("key").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    expected = table.withColumn("value", total.aggregate("value").over(so_far))
+    found = running_totals(table, ["key"], ["position"], {"value": total})
     assert_same_rows(found, expected)
 
 
@@ -53,7 +70,6 @@ def test_totals_as_of_equal_the_inequality_join(spark, rows, cell_bits):
         frame(spark, SCHEMA, rows),
         ["key"],
         "position",
-        F.shiftright("position", 5),
         {"value": SUM},
         cell=F.shiftright("position", cell_bits) if cell_bits else None,
     )
@@ -75,11 +91,8 @@ def test_lookup_gives_the_same_rows_on_both_sides_of_its_size_limit(spark, rows)
         assert_same_rows(lookup.attach(table, ["key"]), table.join(names, "key", "left"))
 
 
-def test_salted_join_spreads_one_key_evenly(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    one_key = session.range(8_000).withColumn("key", F.lit(0).cast("long"))
-    joined = join_salted(one_key, session.range(3).select(F.col("id").alias("key"), F.lit(1).alias("found")), ["key"])
+def test_salted_join_spreads_one_key_evenly(many_tasks):
+    one_key = many_tasks.range(8_000).withColumn("key", F.floor(F.col("id") / 8_000))
+    joined = join_salted(one_key, many_tasks.range(3).selectExpr("id AS key", "1 AS found"), ["key"])
     per_task = [count for _, count in rows_of(joined.groupBy(F.spark_partition_id()).agg(F.sum("found")))]
     assert sum(per_task) == 8_000 and max(per_task) < 2_000
