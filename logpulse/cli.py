@@ -13,7 +13,7 @@ from logpulse.session import build_session
 from logpulse.settings import Settings, SettingsError, read_settings
 from logpulse.sinks.database import ReportDatabase
 from logpulse.sinks.receivers import FolderReceiver, Receiver, http_receiver
-from logpulse.sources.feeds import archive_feed, kafka_feed, log_file_feed
+from logpulse.sources.feeds import archive_feed, kafka_feed, log_file_feed, with_heartbeat
 from logpulse.sources.text_files import read_log_folder, read_range_file
 from logpulse.streaming.monitor import LogTimeMonitor, TrafficMonitor
 
@@ -44,7 +44,9 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--messages", help="read this Parquet file or folder of messages instead of the broker")
     source.add_argument("--log-files", help="read text files arriving as FOLDER/HOST/FILE instead of the broker")
     monitor.add_argument("--by-log-time", action="store_true", help="count by log time instead of by arrival")
-    monitor.add_argument("--once", action="store_true", help="catch up with the feed and stop")
+    pace = monitor.add_mutually_exclusive_group()
+    pace.add_argument("--once", action="store_true", help="catch up with the feed and stop")
+    pace.add_argument("--heartbeat", action="store_true", help="report idle minutes of arrival as they pass")
     monitor.set_defaults(command=_monitor)
 
     backfill = commands.add_parser("backfill", parents=[reporting], help="rebuild reports from collected log files")
@@ -77,10 +79,11 @@ def _monitor(spark: SparkSession, options: argparse.Namespace) -> None:
         receiver=_receiver(spark, options),
         database=_database(spark, settings),
     )
+    feed = _feed(spark, options)
     if options.once:
-        monitor.catch_up(_feed(spark, options))
+        monitor.catch_up(feed)
     else:
-        monitor.start(_feed(spark, options)).awaitTermination()
+        monitor.start(with_heartbeat(feed) if options.heartbeat else feed).awaitTermination()
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
+from logpulse.filesystem import create_empty_file, list_names
 from logpulse.periods import Period, falls_in, span_of
 from logpulse.session import cached
-from logpulse.workspace import create_empty_file, list_names
 
 COMPACT_AFTER_COMMITS = 200
 MARKERS_PER_FOLDER = 1_000

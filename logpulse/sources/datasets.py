@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logpulse.workspace import stored_bytes
+from logpulse.filesystem import stored_bytes
 
 SCHEMAS = {
     "log_messages": (

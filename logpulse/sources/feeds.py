@@ -4,9 +4,10 @@ import json
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logpulse.filesystem import is_file
 from logpulse.sources.datasets import MESSAGE_SCHEMA, dataset_path, parsing_tasks, spread
 
 
@@ -67,10 +68,12 @@ def archive_feed(
     spark: SparkSession, path: str, max_files_per_batch: int | None = None, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the messages in a Parquet file, or in a folder that Parquet files arrive in."""
-    parent, slash, name = path.rstrip("/").rpartition("/")
+    if is_file(spark, path):
+        # A file stream accepts a single file only if it is named by a pattern.
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
     caps = _given({"maxFilesPerTrigger": max_files_per_batch, "maxBytesPerTrigger": max_bytes_per_batch})
-    # A file stream accepts a single file only if it is named by a pattern.
-    return spark.readStream.schema(MESSAGE_SCHEMA).options(**caps).parquet(f"{parent}{slash}{{{name}}}")
+    return spark.readStream.schema(MESSAGE_SCHEMA).options(**caps).parquet(path)
 
 
 def dataset_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,5 +98,19 @@ def log_file_feed(spark: SparkSession, folder: str, max_files_per_batch: int | N
     )
 
 
+def with_heartbeat(messages: DataFrame) -> DataFrame:
+    """Add a row every second that has the current time as `received_at` and nothing else.
+
+    A silent feed triggers no batch. With a heartbeat, the monitor reports idle minutes as they pass, not only once
+    traffic is back.
+    """
+    beats = messages.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
+    return messages.unionByName(beats.select(F.col("timestamp").alias("received_at")), allowMissingColumns=True)
+
+
+def is_heartbeat() -> Column:
+    return F.col("topic").isNull()
+
+
 def _given(options: dict[str, object]) -> dict[str, str]:
     return {name: str(value) for name, value in options.items() if value is not None}

@@ -6,6 +6,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logpulse.filesystem import resolve
 from logpulse.session import is_single_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -25,41 +26,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
     rows.write.parquet(folder)
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Return the sorted names in `folder`, or none if it does not exist."""
-    file_system, path = _resolve(spark, folder)
-    if not file_system.exists(path):
-        return []
-    apache = spark._jvm.org.apache
-    entries = apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
-    # Rendered as one text in the JVM, because fetching the entries one by one costs several calls each.
-    listing = apache.commons.lang3.ArrayUtils.toString(entries)
-    prefix = f"{file_system.makeQualified(path).toString()}/"
-    return sorted(entry[:-1] for entry in listing.split(prefix)[1:])
-
-
-def stored_bytes(spark: SparkSession, location: str) -> int:
-    """The size of a file, or of all files below a folder."""
-    file_system, path = _resolve(spark, location)
-    return file_system.getContentSummary(path).getLength()
-
-
-def create_empty_file(spark: SparkSession, location: str) -> None:
-    """Create an empty file, and fail if it exists."""
-    file_system, path = _resolve(spark, location)
-    file_system.create(path, False).close()
-
-
-def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
-
-
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:

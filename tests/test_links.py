@@ -7,7 +7,8 @@ import pytest
 
 from logpulse.operators.graph import connected_components, nearest_sources
 from logpulse.operators.links import abuse_link_distance, ip_device_clusters
-from tests.comparison import rows_of
+from logpulse.plans import abuse
+from tests.comparison import rows_of, sql_rows
 from tests.samples import at, frame
 
 EDGES = "node string, neighbour string"
@@ -80,3 +81,25 @@ def test_suspicion_spreads_from_current_verdicts_only(spark, requests):
     verdicts = frame(spark, "ip_verdicts", [(number, *verdict, at(0)) for number, verdict in enumerate(judged)])
     distances = abuse_link_distance(requests, verdicts)
     assert rows_of(distances) == [("a", 0, "a"), ("b", 1, "a"), ("c", 0, "c"), ("e", 1, "c")]
+
+
+def test_stored_traffic_agrees_with_the_plain_search(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    pairs = """FROM (SELECT DISTINCT ip, device_id FROM history
+                     WHERE ip NOT IN ('-', '') AND device_id NOT IN ('-', ''))
+               QUALIFY count(*) OVER (PARTITION BY ip) <= 50"""
+    judged = "SELECT ip FROM ip_verdicts QUALIFY verdict_id = max(verdict_id) OVER (PARTITION BY ip) AND abusive"
+    links = [(ip, ("device", device)) for ip, device in sql_rows(data_dir, "history", pairs)]
+    addresses = {ip for ip, _ in links}
+
+    reached = search(links, addresses & {ip for (ip,) in sql_rows(data_dir, "history", judged)})
+    distances = [(ip, steps // 2, source) for ip, (steps, source) in reached.items() if ip in addresses]
+    assert rows_of(abuse.abuse_link_distance(spark, data_dir)) == sorted(distances)
+
+    groups = {node: {node} for link in links for node in link}
+    for ip, device in links:
+        merged = groups[ip] | groups[device]
+        groups.update(dict.fromkeys(merged, merged))
+    members = {ip: groups[ip] & addresses for ip in addresses}
+    clusters = [(ip, min(ips), len(ips), len(groups[ip] - ips)) for ip, ips in members.items()]
+    assert rows_of(abuse.ip_device_clusters(spark, data_dir)) == sorted(clusters)

@@ -1,7 +1,8 @@
 """The monitor on a few minutes around midnight, whose reports can be worked out by hand."""
 
+import queue
 from collections import Counter
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from unittest.mock import Mock
 
 import pytest
@@ -14,7 +15,7 @@ from logpulse.operators.windows import window_counts
 from logpulse.plans import live
 from logpulse.settings import ReportSettings
 from logpulse.sinks.database import in_process_database
-from logpulse.sources.feeds import archive_feed
+from logpulse.sources.feeds import archive_feed, with_heartbeat
 from logpulse.streaming.ingest import MessageArchive, MessageVolume
 from logpulse.streaming.monitor import LogTimeMonitor, TrafficMonitor
 from tests.comparison import assert_same_rows, rows_of, sql_rows
@@ -91,6 +92,22 @@ def test_untimely_requests_are_set_aside_whole(spark, tmp_path):
     assert rows_of(monitor.rejects.read()) == [(*messages[1], "late", False), (*messages[3], "future_dated", False)]
 
 
+def test_a_heartbeat_reports_idle_minutes_while_the_feed_is_silent(spark, tmp_path):
+    five_minutes_ago = (datetime.now(UTC) - at(0).replace(tzinfo=UTC)).total_seconds() - 300
+    deliveries = queue.Queue()
+    monitor = TrafficMonitor(spark, str(tmp_path), reports=["requests_minute"], receiver=Mock(deliver=deliveries.put))
+    feed = with_heartbeat(feed_of(spark, tmp_path, [message(0, five_minutes_ago, log_line())]))
+    query = monitor.start(feed, "1 second")
+    try:
+        for _ in range(2):
+            deliveries.get(timeout=120)
+    finally:
+        query.stop()
+    first, *later = [requests for _, requests, *_ in rows_of(monitor.tables["requests_minute"].read())]
+    assert first == 1 and len(later) >= 5 and not any(later)
+    assert monitor.rejects.read().isEmpty()
+
+
 def test_traffic_by_location_needs_ranges(spark, tmp_path):
     with pytest.raises(ValueError, match="uv_province"):
         TrafficMonitor(spark, str(tmp_path), reports=["uv_province"])
