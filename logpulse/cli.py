@@ -46,7 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     monitor.add_argument("--by-log-time", action="store_true", help="count by log time instead of by arrival")
     pace = monitor.add_mutually_exclusive_group()
     pace.add_argument("--once", action="store_true", help="catch up with the feed and stop")
-    pace.add_argument("--heartbeat", action="store_true", help="report idle minutes of arrival as they pass")
+    pace.add_argument("--heartbeat", action="store_true", help="report idle minutes as they pass")
     monitor.set_defaults(command=_monitor)
 
     backfill = commands.add_parser("backfill", parents=[reporting], help="rebuild reports from collected log files")

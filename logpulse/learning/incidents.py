@@ -27,6 +27,8 @@ MIN_LIFT = 2.0
 MIN_EVIDENCE = 8.0
 ATTRIBUTE_PENALTY = 2.0
 MAX_PAUSE = 5 * MINUTE
+# More causes than this that hold most of the traffic between them are just a long way of saying "everything".
+FEW_CAUSES = 3
 
 _BOUNDS = ["first_minute", "last_minute"]
 # A part's calm rate is drawn towards the overall one with the weight of this many requests.
@@ -116,12 +118,16 @@ def _causes(parts: DataFrame) -> DataFrame:
     usual = (F.col("calm_bad") + F.col("calm_rate") * _PRIOR_REQUESTS) / (F.col("calm_requests") + _PRIOR_REQUESTS)
     merit = _evidence("usual") - F.when(is_all_traffic, 0).otherwise(MIN_EVIDENCE + named * ATTRIBUTE_PENALTY)
     excess = F.col("bad") - F.col("expected_bad")
+    division = Window.partitionBy(*_BOUNDS, "signal", "division")
+    is_minority = F.sum("requests").over(division) <= F.col("whole_traffic") / 2
+    is_specific = is_minority | (F.count("*").over(division) <= FEW_CAUSES)
     return (
         parts.withColumn("usual", usual)
         .withColumns({"merit": merit, "expected_bad": F.col("requests") * F.col("usual")})
         .where(is_all_traffic | (_is_raised("usual") & (F.col("merit") > 0)))
         .withColumn("whole_excess", F.max(F.when(is_all_traffic, excess)).over(incident))
-        .withColumn("division_merit", F.sum("merit").over(Window.partitionBy(*_BOUNDS, "signal", "division")))
+        .withColumn("whole_traffic", F.max("requests").over(incident))
+        .withColumn("division_merit", F.when(is_specific, F.sum("merit").over(division)))
         .withColumn("place", F.dense_rank().over(incident.orderBy(F.desc("division_merit"), "division")))
         .where(F.col("place") == 1)
         .select(
