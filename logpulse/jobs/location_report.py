@@ -26,20 +26,20 @@ class LocationReport:
         located = index.with_location(self._addresses.read())
         self.table.replace(located.groupBy(*_KEY).agg(F.sum("requests").alias("requests")))
 
-    def restate(self, old: RangeIndex, new: RangeIndex, edition: str) -> DataFrame:
-        """Move the report from the `old` ranges to the `new` ones, once per `edition`, without rereading requests.
+    def restate(self, old: RangeIndex, new: RangeIndex) -> DataFrame:
+        """Move the report from the `old` ranges to the `new` ones, without rereading the requests.
 
-        Returns the moves: (day, old_location, new_location, requests, ips). Rows that fall to zero are deleted.
+        Only the rows that traffic moves into or out of are written, and those that fall to zero are deleted.
+        Returns the moves: (day, old_location, new_location, requests, ips).
         """
         located = new.with_location(old.with_location(self._addresses.read(), "old_location"), "new_location")
-        moves = materialize(
-            located.where(F.col("old_location") != F.col("new_location"))
-            .groupBy("day", "old_location", "new_location")
-            .agg(F.sum("requests").alias("requests"), F.count("*").alias("ips"))
+        flows = materialize(
+            located.groupBy("day", "old_location", "new_location").agg(
+                F.sum("requests").alias("requests"), F.count("*").alias("ips")
+            )
         )
-        out_and_in = F.stack(F.lit(2), "old_location", -F.col("requests"), "new_location", "requests")
-        changes = moves.select("day", out_and_in.alias("location", "requests"))
-        stored = self.table.read().join(changes, _KEY, "left_semi")
-        restated = stored.unionByName(changes).groupBy(*_KEY).agg(F.sum("requests").alias("requests"))
-        self.table.upsert(restated.where(F.col("requests") != 0), edition, instead_of=stored)
+        moves = flows.where(F.col("old_location") != F.col("new_location"))
+        affected = moves.select("day", F.explode(F.array("old_location", "new_location")).alias("location")).distinct()
+        totals = flows.groupBy("day", F.col("new_location").alias("location")).agg(F.sum("requests").alias("requests"))
+        self.table.upsert(totals.join(affected, _KEY, "left_semi"), instead_of=affected)
         return moves

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from logpulse.operators.abuse import abnormal_ips
 from logpulse.operators.geolocation import RangeIndex, traffic_by_location
 from logpulse.operators.percentiles import named_fractions
-from logpulse.operators.sketches import running_daily_visitors, visitor_sketches
+from logpulse.operators.sketches import running_daily_visitors
 from logpulse.operators.traffic import SUMMARY_CODES, latency_percentiles, request_summary
-from logpulse.operators.windows import fill_idle_windows, window_counts
+from logpulse.operators.windows import fill_idle_windows
 from logpulse.settings import ReportSettings
 
 # The request columns that are tallied per minute, with their types.
@@ -50,14 +50,6 @@ def report_schemas(fractions: Iterable[float]) -> dict[str, str]:
     }
 
 
-def report_inputs(requests: DataFrame, reports: Iterable[str] = REPORTS) -> dict[str, DataFrame]:
-    """The tallies and sketches that `reports` need, by the minute of the requests' `time`."""
-    return {
-        name: visitor_sketches(requests, "time") if name == SKETCHES else window_counts(requests, [name], "time")
-        for name in {name for report in reports for name in REPORTS[report].inputs}
-    }
-
-
 def build_report(
     name: str, inputs: Mapping[str, DataFrame], minutes: DataFrame, settings: ReportSettings, index: RangeIndex | None
 ) -> DataFrame:

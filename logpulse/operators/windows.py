@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logpulse.functions.clock import MINUTE, SERVICE_ZONE, day_of, window_start, windows_of_day
+from logpulse.workspace import materialize
 
 
 def window_counts(
@@ -28,6 +29,19 @@ def window_counts(
     return requests.groupBy(window_start(time_column, seconds).alias("time"), *keys).agg(F.count("*").alias("requests"))
 
 
+def stored_tallies(
+    requests: DataFrame, columns: Sequence[str], time_column: str = "ts", seconds: int = MINUTE
+) -> dict[str, DataFrame]:
+    """The `window_counts` by each of `columns`, counted in a single pass over `requests` and stored for reuse."""
+    dimension = F.coalesce(*[F.when(F.grouping(column) == 0, column) for column in columns])
+    counts = materialize(
+        requests.withColumn("time", window_start(time_column, seconds))
+        .groupingSets([["time", column] for column in columns], "time", *columns)
+        .agg(F.count("*").alias("requests"), dimension.alias("dimension"))
+    )
+    return {column: counts.where(F.col("dimension") == column).select("time", column, "requests") for column in columns}
+
+
 def fill_idle_windows(report: DataFrame, windows: DataFrame) -> DataFrame:
     """Return a row of counts for each `time` in `windows`, with zeros where `report` has none."""
     counts = [F.coalesce(name, F.lit(0)).alias(name) for name in report.columns if name != "time"]

@@ -59,8 +59,7 @@ def location_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily traffic by location, restate it under the range file's next edition and show what moved."""
-    edition = "ip_range_lines_next"
-    old, new = inputs.range_index(spark, data_dir), inputs.range_index(spark, data_dir, edition)
+    old, new = inputs.range_index(spark, data_dir), inputs.range_index(spark, data_dir, "ip_range_lines_next")
     report = LocationReport(spark, new_folder(spark, "location_report"))
     report.build(inputs.history(spark, data_dir), old)
-    return report.restate(old, new, edition)
+    return report.restate(old, new)

@@ -35,10 +35,8 @@ def error_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, errors by code and exact visitors per minute of log time, from raw messages."""
-    requests = materialize(inputs.message_requests(spark, data_dir).select("ts", "status", "device_id"))
-    return traffic.request_summary(
-        windows.window_counts(requests, ["status"]), windows.window_counts(requests, ["device_id"])
-    )
+    tallies = windows.stored_tallies(inputs.message_requests(spark, data_dir), ["status", "device_id"])
+    return traffic.request_summary(tallies["status"], tallies["device_id"])
 
 
 def fill_idle_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets a task hold a day of per-minute sketches before it falls back to sorting its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # A batch of the monitor needs more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from logpulse.filesystem import is_file
 from logpulse.sources.datasets import MESSAGE_SCHEMA, dataset_path, parsing_tasks, spread
 
+# Keeps a job that starts on a large backlog from taking all of it as one batch.
+BYTES_PER_BATCH = 32 * 2**30
+
 
 def kafka_feed(
     spark: SparkSession,
@@ -65,21 +68,21 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def archive_feed(
-    spark: SparkSession, path: str, max_files_per_batch: int | None = None, max_bytes_per_batch: int | None = None
+    spark: SparkSession, path: str, max_files_per_batch: int | None = None, max_bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """Stream the messages in a Parquet file, or in a folder that Parquet files arrive in."""
+    """Stream the messages in a Parquet file, or a folder of them. A cap on files replaces the one on bytes."""
     if is_file(spark, path):
         # A file stream accepts a single file only if it is named by a pattern.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    caps = _given({"maxFilesPerTrigger": max_files_per_batch, "maxBytesPerTrigger": max_bytes_per_batch})
+    caps = _intake_cap(max_files_per_batch, max_bytes_per_batch)
     return spark.readStream.schema(MESSAGE_SCHEMA).options(**caps).parquet(path)
 
 
-def dataset_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def dataset_feed(spark: SparkSession, data_dir: str, max_bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Stream the `log_messages` of a data folder."""
-    name = "log_messages"
-    return spread(archive_feed(spark, dataset_path(data_dir, name)), parsing_tasks(spark, data_dir, name))
+    feed = archive_feed(spark, dataset_path(data_dir, "log_messages"), max_bytes_per_batch=max_bytes_per_batch)
+    return spread(feed, parsing_tasks(spark, data_dir, "log_messages"))
 
 
 def log_file_feed(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
@@ -87,7 +90,7 @@ def log_file_feed(spark: SparkSession, folder: str, max_files_per_batch: int | N
 
     A line is received when its file was written. It has no offset, so it leaves no trace in the offset ledger.
     """
-    reader = spark.readStream.options(**_given({"maxFilesPerTrigger": max_files_per_batch}))
+    reader = spark.readStream.options(**_intake_cap(max_files_per_batch, BYTES_PER_BATCH))
     return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
         F.lit("files").alias("topic"),
         F.lit(0).cast("bigint").alias("partition_id"),
@@ -112,5 +115,9 @@ def is_heartbeat() -> Column:
     return F.col("topic").isNull()
 
 
+def _intake_cap(max_files: int | None, max_bytes: int) -> dict[str, str]:
+    return {"maxFilesPerTrigger": str(max_files)} if max_files else {"maxBytesPerTrigger": str(max_bytes)}
+
+
 def _given(options: dict[str, object]) -> dict[str, str]:
     return {name: str(value) for name, value in options.items() if value is not None}
