@@ -1,4 +1,4 @@
-"""The command line: run the monitor, backfill its reports or run one of the ready-made plans."""
+"""The command line: run the monitor or another streaming job, backfill the reports, or run a ready-made plan."""
 
 import argparse
 from collections.abc import Sequence
@@ -15,6 +15,8 @@ from logpulse.sinks.database import ReportDatabase
 from logpulse.sinks.receivers import FolderReceiver, Receiver, http_receiver
 from logpulse.sources.feeds import archive_feed, kafka_feed, log_file_feed, with_heartbeat
 from logpulse.sources.text_files import read_log_folder, read_range_file
+from logpulse.streaming.catalog import STREAM_JOBS
+from logpulse.streaming.job import StreamJob
 from logpulse.streaming.monitor import LogTimeMonitor, TrafficMonitor
 
 
@@ -22,11 +24,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run a command. Wrong arguments or settings end it with a usage message before Spark is started."""
     parser = _parser()
     options = parser.parse_args(arguments)
-    if "settings" in options and options.settings.by_location and not options.ranges:
-        parser.error("aggregateProvinceFlag = true needs --ranges")
-    if options.command is _monitor and not (options.messages or options.log_files):
-        if not (options.settings.brokers and options.settings.topics):
-            parser.error("give --messages or --log-files, or set brokers and topics")
+    if problem := _contradiction(options):
+        parser.error(problem)
     options.command(spark or build_session(), options)
 
 
@@ -34,34 +33,64 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="logpulse", description="Access-log monitoring on Apache Spark.")
     commands = parser.add_subparsers(required=True)
 
-    reporting = argparse.ArgumentParser(add_help=False)
-    reporting.add_argument("settings", type=_settings, help="a key = value settings file")
-    reporting.add_argument("--output", required=True, help="shared folder for the reports and the checkpoint")
-    reporting.add_argument("--ranges", help="the address-range text file")
-
-    monitor = commands.add_parser("monitor", parents=[reporting], help="keep the per-minute reports from a feed")
-    source = monitor.add_mutually_exclusive_group()
-    source.add_argument("--messages", help="read this Parquet file or folder of messages instead of the broker")
-    source.add_argument("--log-files", help="read text files arriving as FOLDER/HOST/FILE instead of the broker")
+    monitor = commands.add_parser("monitor", help="keep the per-minute reports from a feed")
+    _add_job_arguments(monitor, with_ranges=True)
+    _add_feed_arguments(monitor)
     monitor.add_argument("--by-log-time", action="store_true", help="count by log time instead of by arrival")
-    pace = monitor.add_mutually_exclusive_group()
-    pace.add_argument("--once", action="store_true", help="catch up with the feed and stop")
-    pace.add_argument("--heartbeat", action="store_true", help="report idle minutes as they pass")
+    monitor.add_argument("--heartbeat", action="store_true", help="report idle minutes as they pass")
     monitor.set_defaults(command=_monitor)
 
-    backfill = commands.add_parser("backfill", parents=[reporting], help="rebuild reports from collected log files")
+    stream = commands.add_parser("stream", help="run one of the other streaming jobs over a feed")
+    stream.add_argument("job", choices=STREAM_JOBS)
+    _add_job_arguments(stream, with_ranges=False)
+    _add_feed_arguments(stream)
+    stream.set_defaults(command=_stream)
+
+    backfill = commands.add_parser("backfill", help="rebuild reports from collected log files")
+    _add_job_arguments(backfill, with_ranges=True)
     backfill.add_argument("--log-files", required=True, help="text files laid out as FOLDER/HOST/FILE")
     backfill.add_argument("--push", action="store_true", help="also deliver the monitoring points")
     backfill.set_defaults(command=_backfill)
 
-    run = commands.add_parser("run", help="run a ready-made plan over a data folder")
-    run.add_argument("plan", choices=sorted(all_plans()), metavar="PLAN", help="one of: %(choices)s")
+    run = commands.add_parser(
+        "run",
+        help="run a ready-made plan over a data folder",
+        epilog="plans:\n" + "\n".join(f"  {name}: {plan.__doc__}" for name, plan in all_plans().items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    run.add_argument("plan", choices=all_plans(), metavar="PLAN", help="one of the plans below")
     run.add_argument("data_dir", help="the folder that holds the datasets as NAME.parquet")
     run.add_argument("--output", help="write the result to this new Parquet folder instead of showing its first rows")
     run.set_defaults(command=_run)
     return parser
 
 
+def _add_job_arguments(command: argparse.ArgumentParser, with_ranges: bool) -> None:
+    command.add_argument("settings", type=_settings, help="a key = value settings file")
+    command.add_argument("--output", required=True, help="shared folder for this job's tables and checkpoint")
+    if with_ranges:
+        command.add_argument("--ranges", help="the address-range text file")
+
+
+def _add_feed_arguments(command: argparse.ArgumentParser) -> None:
+    source = command.add_mutually_exclusive_group()
+    source.add_argument("--messages", help="read this Parquet file or folder of messages instead of the broker")
+    source.add_argument("--log-files", help="read text files arriving as FOLDER/HOST/FILE instead of the broker")
+    command.add_argument("--once", action="store_true", help="catch up with the feed and stop")
+
+
+def _contradiction(options: argparse.Namespace) -> str | None:
+    if "ranges" in options and options.settings.by_location and not options.ranges:
+        return "aggregateProvinceFlag = true needs --ranges"
+    if "heartbeat" in options and options.heartbeat and options.once:
+        return "--heartbeat needs a monitor that keeps running, not --once"
+    if "messages" in options:
+        has_broker = options.settings.brokers and options.settings.topics
+        if not (options.messages or options.log_files or has_broker):
+            return "give --messages or --log-files, or set brokers and topics"
+    return None
+
+
 def _settings(path: str) -> Settings:
     try:
         return read_settings(path)
@@ -80,10 +109,19 @@ def _monitor(spark: SparkSession, options: argparse.Namespace) -> None:
         database=_database(spark, settings),
     )
     feed = _feed(spark, options)
-    if options.once:
-        monitor.catch_up(feed)
+    _follow(monitor, with_heartbeat(feed) if options.heartbeat else feed, options.once)
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    job = STREAM_JOBS[options.job](spark, options.output, options.settings.reports)
+    _follow(job, _feed(spark, options), options.once)
+
+
+def _follow(job: StreamJob, feed: DataFrame, once: bool) -> None:
+    if once:
+        job.catch_up(feed)
     else:
-        monitor.start(with_heartbeat(feed) if options.heartbeat else feed).awaitTermination()
+        job.start(feed).awaitTermination()
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:

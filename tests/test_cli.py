@@ -9,8 +9,9 @@ from logpulse.cli import main
 from logpulse.settings import ReportSettings, SettingsError, parse_settings
 from logpulse.sinks.receivers import FolderReceiver
 from logpulse.sinks.report_tables import ReportTables
+from logpulse.streaming.catalog import STREAM_JOBS
 from tests.comparison import rows_of
-from tests.samples import at, log_line
+from tests.samples import at, deliver, log_line, message
 
 SHIPPED = (resources.files("logpulse") / "conf" / "monitor.properties").read_text()
 
@@ -53,6 +54,8 @@ def test_wrong_settings_are_refused(line):
         ("run no_such_plan data", ""),
         ("monitor {settings}", ""),
         ("monitor {settings} --output out", ""),
+        ("stream alerts {settings} --output out", ""),
+        ("monitor {settings} --output out --messages in --once --heartbeat", ""),
         ("monitor {settings}.missing --output out --messages in", ""),
         ("monitor {settings} --output out --messages in", "percentileNums = 2"),
         ("monitor {settings} --output out --messages in", "aggregateProvinceFlag = true"),
@@ -93,3 +96,21 @@ def test_monitor_over_text_files(spark, tmp_path, text_inputs):
 def test_a_plan_runs_by_name(spark, tmp_path, odd_data):
     main(["run", "partition_offsets", odd_data, "--output", f"{tmp_path}/out"], spark)
     assert spark.read.parquet(f"{tmp_path}/out").count() == 3
+
+
+@pytest.mark.parametrize("job", STREAM_JOBS)
+def test_a_streaming_job_runs_by_name(job, spark, request, side_by_side, tmp_path_factory):
+    def work(job):
+        folder = tmp_path_factory.mktemp(job)
+        (folder / "settings").write_text(SHIPPED)
+        deliver(folder / "in", [message(0, 0, log_line())])
+        main(["stream", job, f"{folder}/settings", f"--messages={folder}/in", f"--output={folder}", "--once"], spark)
+        return folder
+
+    assert any(side_by_side(request.node, work).glob("*/_commits/0/*"))
+
+
+def test_help_says_what_each_plan_is_for(capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "--help"])
+    assert "top_ips_hourly: The ten busiest addresses of every hour." in capsys.readouterr().out
