@@ -22,11 +22,13 @@ from logpulse.workspace import materialize
 # This module's functions travel with the tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-EDGES_IN_MEMORY = 100_000
+# How many edges a task usually works on at once, and how many it may hold if that saves many Spark jobs.
+EDGES_PER_TASK = 100_000
+EDGES_IN_MEMORY = 2_000_000
 STEPS_BETWEEN_SPLITS = 12
 
 
-def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> Lookup:
+def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_PER_TASK) -> Lookup:
     """(node, component) for every node of `edges`, which should be cheap to read twice.
 
     Each pass gives the nodes fresh pseudo-random priorities and merges each into the first-ranked node that it is
@@ -48,19 +50,21 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
 def nearest_sources(edges: DataFrame, sources: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
     """(node, distance, source) for every node connected to one of `sources` (node). Ties go to the least source.
 
-    Components of at most `edges_in_memory` edges are searched to their end inside tasks. In larger ones the search
-    advances one edge per Spark job, and what is still unreached is split into components again now and then, so
-    that a long chain does not cost a job per link.
+    Small components are searched to their end inside tasks. In large ones the search advances one edge per Spark
+    job, which soon exhausts all but long chains. So the unreached rest is split into components again now and then,
+    and those of at most `edges_in_memory` edges are finished in tasks as well.
     """
     arcs = edges.select(F.stack(F.lit(2), "node", "neighbour", "neighbour", "node").alias("node", "neighbour"))
     frontier = Lookup(sources.select("node", F.lit(0).alias("distance"), F.col("node").alias("source")).distinct())
     found = frontier.rows
+    small = min(EDGES_PER_TASK, edges_in_memory)
     while frontier.count:
-        finished, arcs = _finish_small_components(arcs, found, frontier, edges_in_memory)
+        finished, arcs = _finish_small_components(arcs, found, frontier, small)
         if arcs.isEmpty():
             return found.union(finished)
         frontier, reached = _advance(arcs, frontier)
         found = materialize(found.union(finished).union(reached))
+        small = edges_in_memory
     return found
 
 

@@ -29,8 +29,8 @@ def join_salted(rows: DataFrame, other: DataFrame, keys: Sequence[str], on: Colu
     """Left-join `other` onto `rows`, spreading each key's rows over up to `SALTS` tasks.
 
     Only the combinations of key and salt that occur are looked up, so `other` is not copied for every salt. The
-    salt is a hash of the row, so a retried task routes its rows as before. `on` replaces equality of `keys` by
-    another condition on them.
+    salt is a hash of the row, so a retried task routes its rows as before. `rows` is read twice and must be the
+    same both times. `on` replaces equality of `keys` by another condition on them.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)))
     answers = salted.select(*keys, "_salt").distinct().join(other, list(keys) if on is None else on)
