@@ -118,6 +118,7 @@ def _chunks(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame
 
 
 def _local_leaders(chunk: pd.DataFrame) -> pd.DataFrame:
+    """Union-find over one chunk. Nodes are numbered by priority, so a component's lowest number is its leader."""
     ends = pd.concat([chunk["node"], chunk["neighbour"]])
     priorities = np.concatenate([chunk["node_priority"], chunk["neighbour_priority"]])
     nodes = pd.Series(priorities, index=ends)[~ends.duplicated().to_numpy()].sort_values()
@@ -149,6 +150,7 @@ def _finish_small_components(
 
 
 def _search(arcs: pd.DataFrame) -> pd.DataFrame:
+    """Breadth-first search of whole components, from the frontier nodes that their arcs start at."""
     neighbours = defaultdict(list)
     for node, neighbour in zip(arcs["node"], arcs["neighbour"]):
         neighbours[node].append(neighbour)
