@@ -8,30 +8,30 @@ HOUR = 3_600
 DAY = 86_400
 # A day on which the clocks go back.
 LONGEST_DAY = DAY + HOUR
+WEEK_DAYS = 7
 MICROS = 1_000_000
 
 # The zone in which the service's day runs from midnight to midnight.
 SERVICE_ZONE = "+08:00"
 
 
-def window_start(instant: Column | str, seconds: int) -> Column:
-    """The start of the tumbling window of the given length that holds `instant`."""
+def window_start(instant: Column | str, seconds: int, zone: str | None = None) -> Column:
+    """The start of the tumbling window that holds `instant`. Windows follow the clock of `zone`, or else of UTC."""
     epoch = F.unix_seconds(instant)
-    return F.timestamp_seconds(epoch - F.pmod(epoch, F.lit(seconds)))
+    return F.timestamp_seconds(epoch - F.pmod(_wall_clock(instant, zone) if zone else epoch, F.lit(seconds)))
 
 
 def minute_of(instant: Column | str) -> Column:
     return window_start(instant, MINUTE)
 
 
-def hour_of(instant: Column | str) -> Column:
-    return window_start(instant, HOUR)
+def hour_of(instant: Column | str, zone: str | None = None) -> Column:
+    return window_start(instant, HOUR, zone)
 
 
 def day_of(instant: Column | str, zone: str = SERVICE_ZONE) -> Column:
     """The calendar date of `instant` in `zone`."""
-    wall_clock = F.unix_seconds(F.from_utc_timestamp(instant, zone))
-    return F.date_from_unix_date(F.floor(wall_clock / DAY).cast("int"))
+    return F.date_from_unix_date(F.floor(_wall_clock(instant, zone) / DAY).cast("int"))
 
 
 def monday_of(day: Column | str) -> Column:
@@ -58,3 +58,7 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
 
 def plus_seconds(instant: Column | str, seconds: int) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) + seconds * MICROS)
+
+
+def _wall_clock(instant: Column | str, zone: str) -> Column:
+    return F.unix_seconds(F.from_utc_timestamp(instant, zone))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from logpulse.functions.clock import HOUR
+from logpulse.functions.clock import SERVICE_ZONE, hour_of
 from logpulse.operators.sketches import (
     LATENCY_SKETCH_SCHEMA,
     VISITOR_SKETCH_SCHEMA,
@@ -12,14 +12,14 @@ from logpulse.operators.sketches import (
 from logpulse.sinks.tables import KeyedTable
 
 
-def store_visitor_sketches(requests: DataFrame, path: str) -> DataFrame:
+def store_visitor_sketches(requests: DataFrame, path: str, zone: str = SERVICE_ZONE) -> DataFrame:
     """Store a visitor sketch for each hour of `requests`, replacing that hour's old one, and return all stored."""
-    return _store(visitor_sketches(requests, seconds=HOUR), path, VISITOR_SKETCH_SCHEMA)
+    return _store(visitor_sketches(requests, hour_of("ts", zone)), path, VISITOR_SKETCH_SCHEMA)
 
 
-def store_latency_sketches(requests: DataFrame, path: str) -> DataFrame:
+def store_latency_sketches(requests: DataFrame, path: str, zone: str = SERVICE_ZONE) -> DataFrame:
     """Store a latency sketch for each hour of `requests`, replacing that hour's old one, and return all stored."""
-    return _store(latency_sketches(requests, HOUR), path, LATENCY_SKETCH_SCHEMA)
+    return _store(latency_sketches(requests, hour_of("ts", zone)), path, LATENCY_SKETCH_SCHEMA)
 
 
 def _store(sketches: DataFrame, path: str, schema: str) -> DataFrame:

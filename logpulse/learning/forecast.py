@@ -8,9 +8,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logpulse.functions.clock import HOUR, SERVICE_ZONE, day_of, day_start, seconds_between, windows_of_day
-from logpulse.operators.visitors import WEEK_DAYS
-from logpulse.operators.windows import fill_idle_windows, window_counts, windows_of_active_days
+from logpulse.functions.clock import HOUR, SERVICE_ZONE, WEEK_DAYS, day_of, day_start, seconds_between, windows_of_day
+from logpulse.operators.windows import fill_idle_windows, hourly_counts, windows_of_active_days
 from logpulse.workspace import materialize
 
 _CLIPPED_SHARE = 0.15
@@ -45,7 +44,7 @@ def forecast_hours(hourly: DataFrame, first_day: date, days: int = WEEK_DAYS, zo
 
 def backtest_last_week(requests: DataFrame, zone: str = SERVICE_ZONE) -> DataFrame:
     """(hour, actual, forecast) for the seven days ending with the latest request, learned from the days before."""
-    hourly = materialize(window_counts(requests, seconds=HOUR))
+    hourly = materialize(hourly_counts(requests, zone))
     last_day = hourly.agg(F.max(day_of("time", zone))).first()[0]
     if last_day is None:
         forecasts = hourly.select("time", F.lit(0.0).alias("forecast"))

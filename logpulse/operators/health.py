@@ -5,14 +5,13 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logpulse.functions.clock import SERVICE_ZONE, day_of, day_start, hour_of, monday_of
+from logpulse.functions.clock import SERVICE_ZONE, WEEK_DAYS, day_of, day_start, hour_of, monday_of
 from logpulse.functions.requests import agent_value, is_error, is_server_error, or_missing, route_of
 from logpulse.functions.text import finite, to_finite_double
 from logpulse.operators.columns import with_column_once
 from logpulse.operators.geolocation import RangeIndex
 from logpulse.operators.joins import join_groups
 from logpulse.operators.percentiles import STANDARD_FRACTIONS, named_fractions, percentiles
-from logpulse.operators.visitors import WEEK_DAYS
 from logpulse.workspace import materialize
 
 
@@ -22,7 +21,7 @@ def traffic_rollups(requests: DataFrame, zone: str = SERVICE_ZONE) -> DataFrame:
     The requests are reduced to hourly counts once; only those are repeated for the four grains.
     """
     keys = ["grain", "period_start"]
-    hourly = requests.withColumn("hour", hour_of("ts"))
+    hourly = requests.withColumn("hour", hour_of("ts", zone))
     devices = hourly.groupBy("hour", "device_id").agg(_requests(), _errors())
     totals = (
         _in_every_grain(devices, zone)

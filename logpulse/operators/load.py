@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logpulse.functions.clock import HOUR, SERVICE_ZONE, day_start, hour_of, seconds_between
+from logpulse.functions.clock import HOUR, SERVICE_ZONE, WEEK_DAYS, day_start, hour_of, seconds_between
 from logpulse.functions.text import finite
 from logpulse.operators.ordering import SUM, running_totals
-from logpulse.operators.visitors import WEEK_DAYS
-from logpulse.operators.windows import fill_idle_windows, window_counts, windows_of_active_days
+from logpulse.operators.windows import fill_idle_windows, hourly_counts, window_counts, windows_of_active_days
 
 MIN_BASELINE_DAYS = 3
 UNUSUAL_FACTOR = 2
@@ -21,7 +20,7 @@ def traffic_against_baseline(requests: DataFrame, zone: str = SERVICE_ZONE) -> D
 
     `state` is 'high', 'low' or 'normal', and null while fewer than three of those days had traffic.
     """
-    hours = fill_idle_windows(window_counts(requests, seconds=HOUR), windows_of_active_days(requests, "ts", HOUR, zone))
+    hours = fill_idle_windows(hourly_counts(requests, zone), windows_of_active_days(requests, "ts", HOUR, zone))
     clock_hour = seconds_between(day_start("day", zone), "time")
     week_before = Window.partitionBy(clock_hour).orderBy(F.unix_date("day")).rangeBetween(-WEEK_DAYS, -1)
     days = F.array_size("earlier")

@@ -64,7 +64,7 @@ def build_report(
         case "abnormal_ip":
             return abnormal_ips(inputs["ip"], settings.threshold)
         case "uv_province":
-            # The column `uv` of this table has always held requests, not visitors.
+            # Despite its name, the column `uv` of this table holds requests, not visitors.
             located = traffic_by_location(inputs["ip"], index)
             return located.select("time", F.col("location").alias("province"), F.col("requests").alias("uv"))
     raise ValueError(f"unknown report {name!r}")

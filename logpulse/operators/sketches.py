@@ -6,10 +6,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logpulse.functions.clock import MINUTE, SERVICE_ZONE, day_of, window_start
+from logpulse.functions.clock import SERVICE_ZONE, WEEK_DAYS, day_of
 from logpulse.functions.text import finite
 from logpulse.operators.percentiles import STANDARD_FRACTIONS, named_fractions
-from logpulse.operators.visitors import WEEK_DAYS
 
 VISITOR_SKETCH_SCHEMA = "time timestamp, sketch binary"
 LATENCY_SKETCH_SCHEMA = "time timestamp, sketch map<double, bigint>"
@@ -20,13 +19,11 @@ VISITOR_PRECISION = 15
 LATENCY_BUCKET_GROWTH = 1.009
 
 
-def visitor_sketches(
-    requests: DataFrame, time_column: str = "ts", seconds: int = MINUTE, precision: int = VISITOR_PRECISION
-) -> DataFrame:
-    """(time, sketch): a HyperLogLog sketch of each window's device ids."""
+def visitor_sketches(requests: DataFrame, window: Column, precision: int = VISITOR_PRECISION) -> DataFrame:
+    """(time, sketch): a HyperLogLog sketch of the device ids in each `window`, such as `minute_of("ts")`."""
     # Hashed first, because the sketch would skip the empty id, which is a visitor like any other.
     sketch = F.hll_sketch_agg(F.xxhash64("device_id"), precision)
-    return requests.groupBy(window_start(time_column, seconds).alias("time")).agg(sketch.alias("sketch"))
+    return requests.groupBy(window.alias("time")).agg(sketch.alias("sketch"))
 
 
 def running_daily_visitors(sketches: DataFrame, windows: DataFrame, zone: str = SERVICE_ZONE) -> DataFrame:
@@ -62,7 +59,7 @@ def visitor_rollup(sketches: DataFrame, zone: str = SERVICE_ZONE) -> DataFrame:
     )
 
 
-def latency_sketches(requests: DataFrame, seconds: int) -> DataFrame:
+def latency_sketches(requests: DataFrame, window: Column) -> DataFrame:
     """(time, sketch): each window's finite latencies of 0 or more, counted in logarithmic buckets.
 
     A sketch maps a bucket's lower bound to its count. It needs about 260 buckets per power of ten, whatever the
@@ -73,7 +70,7 @@ def latency_sketches(requests: DataFrame, seconds: int) -> DataFrame:
     lower_bound = F.coalesce(F.exp(F.floor(F.log("latency") / width) * width), F.lit(0.0))
     return (
         requests.where(finite(F.col("latency")) >= 0)
-        .groupBy(window_start("ts", seconds).alias("time"), lower_bound.alias("bound"))
+        .groupBy(window.alias("time"), lower_bound.alias("bound"))
         .count()
         .groupBy("time")
         .agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("bound", "count")))).alias("sketch"))

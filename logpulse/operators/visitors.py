@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logpulse.functions.clock import MINUTE, SERVICE_ZONE, day_of
+from logpulse.functions.clock import MINUTE, SERVICE_ZONE, WEEK_DAYS, day_of
 from logpulse.functions.requests import is_identified
 from logpulse.operators.windows import fill_idle_windows, window_counts, windows_of_active_days
 
-WEEK_DAYS = 7
-
 
 def running_visitors(device_counts: DataFrame, windows: DataFrame, zone: str = SERVICE_ZONE) -> DataFrame:
     """(day, time, uv_minute, uv) for each `time` in `windows`, which must include those of the tally.

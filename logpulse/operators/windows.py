@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.functions.clock import MINUTE, SERVICE_ZONE, day_of, window_start, windows_of_day
+from logpulse.functions.clock import MINUTE, SERVICE_ZONE, day_of, hour_of, window_start, windows_of_day
 from logpulse.workspace import materialize
 
 
@@ -29,6 +29,11 @@ def window_counts(
     return requests.groupBy(window_start(time_column, seconds).alias("time"), *keys).agg(F.count("*").alias("requests"))
 
 
+def hourly_counts(requests: DataFrame, zone: str = SERVICE_ZONE) -> DataFrame:
+    """(time, requests) per hour of the clock in `zone`, so that no hour straddles two of its days."""
+    return requests.groupBy(hour_of("ts", zone).alias("time")).agg(F.count("*").alias("requests"))
+
+
 def stored_tallies(
     requests: DataFrame, columns: Sequence[str], time_column: str = "ts", seconds: int = MINUTE
 ) -> dict[str, DataFrame]:

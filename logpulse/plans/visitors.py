@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logpulse.functions.clock import MINUTE
+from logpulse.functions.clock import MINUTE, minute_of
 from logpulse.jobs.hourly_summaries import store_visitor_sketches
 from logpulse.jobs.visitor_registry import VisitorRegistry
 from logpulse.operators import journeys, sketches, traffic, visitors
@@ -20,7 +20,7 @@ def running_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated running visitor count for every minute of each stored day."""
     history = inputs.history(spark, data_dir)
     minutes = windows_of_active_days(history, "ts", MINUTE)
-    return sketches.running_daily_visitors(sketches.visitor_sketches(history), minutes)
+    return sketches.running_daily_visitors(sketches.visitor_sketches(history, minute_of("ts")), minutes)
 
 
 def running_daily_visitors_exact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,9 +97,11 @@ class Table:
         return span_of(commit.span for commit in self.commits() if commit.label != label)
 
     def superseded_folders(self) -> list[str]:
-        """The folders that new readers no longer need. Expiring them is left to the owner of the storage."""
-        commits = self.commits()
-        return [self._folder(commit) for commit in commits[: _last_replacement(commits)]]
+        """The replaced and the abandoned folders. Expiring them is left to the owner of the storage."""
+        in_progress_from = f"{self.path}/commit={len(self.commits()):010d}"
+        needed = {self._folder(commit) for commit in self._current()}
+        folders = [f"{self.path}/{name}" for name in list_names(self.spark, self.path) if name.startswith("commit=")]
+        return [folder for folder in folders if folder < in_progress_from and folder not in needed]
 
     def _write(self, rows: DataFrame, mode: str, label: str, span: Period | None) -> None:
         earlier = self.commits()

@@ -24,9 +24,13 @@ def _over_requests(job: type[StreamJob]) -> JobFactory:
     return lambda spark, folder, settings: job(spark, folder, log_format=settings.log_format)
 
 
+def _approximate_latency(spark: SparkSession, folder: str, settings: ReportSettings) -> StreamJob:
+    return ApproximateLatency(spark, folder, settings.fractions, log_format=settings.log_format)
+
+
 STREAM_JOBS: dict[str, JobFactory] = {
     "alerts": _over_requests(ErrorRateAlerts),
-    "approximate-latency": _over_requests(ApproximateLatency),
+    "approximate-latency": _approximate_latency,
     "archive": _over_messages(MessageArchive),
     "counters": _over_requests(LogTimeCounters),
     "heavy-hitters": _over_requests(HeavyHitters),

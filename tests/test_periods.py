@@ -5,6 +5,8 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from logpulse.functions.clock import HOUR, day_of, minute_of
+from logpulse.operators.health import traffic_rollups
+from logpulse.operators.load import traffic_against_baseline
 from logpulse.operators.windows import windows_of_active_days
 from logpulse.periods import MAX_PERIODS, Period, falls_in, merge_periods, periods_of, with_newly_covered
 from tests.comparison import rows_of
@@ -47,3 +49,13 @@ def test_days_follow_the_clock_changes_of_their_zone(spark):
     instants = frame(spark, "ts timestamp", [(datetime(2024, 3, 31, 12),), (datetime(2024, 10, 27, 12),)])
     hours = windows_of_active_days(instants, "ts", HOUR, "Europe/Berlin").groupBy("day").count()
     assert rows_of(hours) == [(date(2024, 3, 31), 23), (date(2024, 10, 27), 25)]
+
+
+def test_hours_follow_a_zone_that_is_half_an_hour_off(spark):
+    eleven, midnight = datetime(2024, 3, 5, 17, 30), datetime(2024, 3, 5, 18, 30)
+    rows = [(minute, datetime(2024, 3, 5, 18, minute), "ip", "GET", "/", 200, "d", 0.1) for minute in (29, 30, 31)]
+    requests, expected = frame(spark, "request_history", rows), [(eleven, 1), (midnight, 2)]
+    hours = traffic_against_baseline(requests, "Asia/Kolkata").where("requests > 0").select("hour", "requests")
+    assert rows_of(hours) == expected
+    rollups = traffic_rollups(requests, "Asia/Kolkata").where("grain = 'hour'").select("period_start", "requests")
+    assert rows_of(rollups) == expected

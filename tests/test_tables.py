@@ -30,8 +30,10 @@ def test_an_unfinished_write_is_invisible_and_can_be_repeated(spark, tmp_path, m
         crash.setattr(tables, "create_empty_file", Mock(side_effect=InterruptedError))
         table.append(rows, "batch")
     assert rows_of(table.read()) == []
+    assert table.superseded_folders() == []
     table.append(rows, "batch")
     assert rows_of(table.read()) == [("a", 1)]
+    assert len(table.superseded_folders()) == 1
 
 
 def test_replacing_removes_no_file_and_disturbs_no_reader(spark, tmp_path):
