@@ -7,8 +7,6 @@ uses another definition and holds each group's distinct values in one task's mem
 
 from collections.abc import Iterable, Mapping, Sequence
 from decimal import Decimal
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,20 +41,13 @@ def percentiles(
         .where(F.col("_count") > 0)
         .withColumn("_band", _band(F.col("_value")))
     )
-    ranks = {name: _ranks(p) for name, p in fractions.items()}
-    wanted = _bands_holding(histogram, keys, [rank for lower, upper, _ in ranks.values() for rank in (lower, upper)])
-    ranked = join_groups(histogram, wanted, [*keys, "_band"]).withColumn(
-        "_through", F.col("_below") + F.sum("_count").over(Window.partitionBy(*keys, "_band").orderBy("_value"))
-    )
-
-    def value_at(rank: Column) -> Column:
-        return F.min(F.when(F.col("_through") >= rank, F.col("_value")))
-
-    return ranked.groupBy(*keys, "observations").agg(
-        *[
-            (value_at(lower) + part * (value_at(upper) - value_at(lower))).alias(name)
-            for name, (lower, upper, part) in ranks.items()
-        ]
+    wanted = _bands_holding(histogram, keys, fractions.values())
+    through = F.col("_skipped") + F.sum("_count").over(Window.partitionBy(*keys).orderBy("_value"))
+    return (
+        join_groups(histogram, wanted, [*keys, "_band"])
+        .withColumn("_through", through)
+        .groupBy(*keys, "observations")
+        .agg(*[_interpolated(fraction).alias(name) for name, fraction in fractions.items()])
     )
 
 
@@ -66,24 +57,28 @@ def _band(value: Column) -> Column:
     return F.coalesce(F.signum(value).cast("long") * magnitude, F.lit(0))
 
 
-def _ranks(fraction: float) -> tuple[Column, Column, Column]:
-    """The two ranks that a percentile lies between, and how far it lies from the lower one."""
-    count = F.col("observations")
-    exact = (count + 1) * float(fraction)
-    whole = F.floor(exact)
-    return F.greatest(F.least(whole, count), F.lit(1)), F.least(whole + 1, count), exact - whole
+def _ranks(fraction: float) -> tuple[str, str, str]:
+    """As SQL, the two ranks that a percentile lies between, and how far it lies from the lower one."""
+    exact = f"(observations + 1) * {float(fraction)!r}D"
+    lower, upper = f"greatest(least(floor({exact}), observations), 1)", f"least(floor({exact}) + 1, observations)"
+    return lower, upper, f"({exact} - floor({exact}))"
+
+
+def _interpolated(fraction: float) -> Column:
+    *ranks, part = _ranks(fraction)
+    lower, upper = (f"min(CASE WHEN _through >= {rank} THEN _value END)" for rank in ranks)
+    return F.expr(f"{lower} + {part} * ({upper} - {lower})")
 
 
-def _bands_holding(histogram: DataFrame, keys: Sequence[str], ranks: Sequence[Column]) -> DataFrame:
-    """The bands in which one of `ranks` falls, with the group's `observations` and the number `_below` the band."""
+def _bands_holding(histogram: DataFrame, keys: Sequence[str], fractions: Iterable[float]) -> DataFrame:
+    """The bands that hold a wanted rank, with the group's `observations` and those `_skipped` in lower bands."""
     so_far = Window.partitionBy(*keys).orderBy("_band")
     whole_group = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    first_rank, last_rank = F.col("_below") + 1, F.col("_below") + F.col("_size")
+    ranks = [rank for fraction in fractions for rank in _ranks(fraction)[:2]]
     return (
         histogram.groupBy(*keys, "_band")
         .agg(F.sum("_count").alias("_size"))
-        .withColumns(
-            {"_below": F.sum("_size").over(so_far) - F.col("_size"), "observations": F.sum("_size").over(whole_group)}
-        )
-        .where(reduce(or_, [rank.between(first_rank, last_rank) for rank in ranks]))
+        .withColumns({"_last_rank": F.sum("_size").over(so_far), "observations": F.sum("_size").over(whole_group)})
+        .where(" OR ".join(f"({rank} > _last_rank - _size AND {rank} <= _last_rank)" for rank in ranks))
+        .withColumn("_skipped", F.col("_last_rank") - F.sum("_size").over(so_far))
     )
