@@ -36,7 +36,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         raise ValueError(f"the default verdict must be {ALLOW} or {BLOCK}")
     host, path = (F.regexp_extract(whole_text("url"), _HOST_AND_PATH, group) for group in (1, 2))
     located = pages.withColumns({"host": lower_ascii(host), "path": path})
-    target = F.concat("host", "path")
+    # With a dot in front, a rule's own host ends like each of its subdomains.
+    target = F.concat(F.lit("."), "host", "path")
     targets = materialize(located.select(target.alias("target")).distinct())
     own_tokens = F.array_union(F.regexp_extract_all("target", F.lit(_TOKEN), 0), F.array(F.lit(_ANY_TOKEN)))
     tokens = targets.select("target", F.explode(own_tokens).alias("token"))
@@ -69,7 +70,7 @@ def _rule_tokens(rules: DataFrame) -> DataFrame:
     """(rule, verdict, pattern, token) for each token that every URL fitting the rule must have; null if none."""
     host, path, verdict = lower_ascii(F.col("host")), whole_text("path"), F.col("verdict")
     unknown = F.raise_error(F.concat(F.lit("unknown verdict: "), verdict))
-    pattern = F.concat(F.lit(r"(?s)^(?:[^/]*\.)?"), _as_regex(host, "[^/]*"), F.lit("(?![^/])"), _as_regex(path, ".*"))
+    pattern = F.format_string(r"(?s)^(?>[^/]*?\.%s(?![^/]))(?>%s)", _as_regex(host, "[^/]"), _as_regex(path, "."))
     return rules.where((F.col("host") != "") & verdict.isNotNull()).select(
         F.concat(host, path).alias("rule"),
         F.when(verdict.isin(ALLOW, BLOCK), verdict).otherwise(unknown).alias("verdict"),
@@ -78,6 +79,7 @@ def _rule_tokens(rules: DataFrame) -> DataFrame:
     )
 
 
-def _as_regex(part: Column, wildcard: str) -> Column:
+def _as_regex(part: Column, any_character: str) -> Column:
+    """The inside of an atomic group. Each wildcard opens another one, so that no URL can make a rule backtrack."""
     escaped = F.regexp_replace(part, r"[\p{Punct}&&[^*]]", r"\\$0")
-    return F.replace(escaped, F.lit("*"), F.lit(wildcard))
+    return F.replace(escaped, F.lit("*"), F.lit(f")(?>{any_character}*?"))
