@@ -1,170 +1,71 @@
-"""Connected components and nearest sources in an undirected graph, given as edges (node, neighbour) of text ids.
+"""Nearest sources in an undirected graph, by one distributed method for graphs of any size and shape.
 
-Every pass is written to shared storage, so a lost executor costs one pass at most, and every join goes through a
-`Lookup`, so a node with a third of all edges is spread over many tasks.
-"""
+Every round passes the labels found so far one arc further, as a breadth-first search does. Alone, that would take a
+round for every link of a chain. So each round also bypasses a random share of the nodes that have few neighbours,
+which shrinks chains and trees geometrically (Miller and Reif, "Parallel tree contraction", 1985), and drops the arcs
+of nodes whose label is final. The bypassed nodes get their labels from their neighbours afterwards, last round first.
 
-import itertools
-import sys
-from collections import defaultdict
-from collections.abc import Iterator
-from functools import reduce
+Each round is stored, so a lost executor costs one round at most. Joins are between stored tables, which adaptive
+execution splits at a hub, and a hub's neighbours are never paired.
+"""
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.operators.joins import Lookup, union_all
 from logpulse.workspace import materialize
 
-# This module's functions travel with the tasks, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# Bypassing a node links its neighbours. This many suffice for chains that are a few nodes wide, and add few arcs.
+_MAX_BYPASSED_DEGREE = 8
 
-# How many edges a task usually works on at once, and how many it may hold if that saves many Spark jobs.
-EDGES_PER_TASK = 100_000
-EDGES_IN_MEMORY = 2_000_000
-STEPS_BETWEEN_SPLITS = 12
 
+def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """(node, distance, source) for every node that `edges` (node, neighbour) connect to one of `sources` (node).
 
-def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_PER_TASK) -> Lookup:
-    """(node, component) for every node of `edges`, which should be cheap to read twice.
-
-    Each pass gives the nodes fresh pseudo-random priorities and merges each into the first-ranked node that it is
-    known to be connected with. That shrinks even a long chain by a constant factor, so the number of passes is
-    logarithmic (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). A component is named
-    after an arbitrary one of its nodes.
-    """
-    merges = []
-    for seed in itertools.count():
-        leaders = Lookup(_leaders(edges, seed, edges_in_memory))
-        merges.append(leaders)
-        contracted = _follow(_follow(edges, "node", "neighbour", leaders), "neighbour", "node", leaders)
-        edges = materialize(contracted.where(F.col("node") != F.col("neighbour")).distinct())
-        if edges.isEmpty():
-            break
-    return reduce(lambda later, earlier: Lookup(_follow(earlier.rows, "node", "component", later)), reversed(merges))
-
-
-def nearest_sources(edges: DataFrame, sources: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
-    """(node, distance, source) for every node connected to one of `sources` (node). Ties go to the least source.
-
-    Small components are searched to their end inside tasks. In large ones the search advances one edge per Spark
-    job, which soon exhausts all but long chains. So the unreached rest is split into components again now and then,
-    and those of at most `edges_in_memory` edges are finished in tasks as well.
+    Ties go to the least source.
     """
-    arcs = edges.select(F.stack(F.lit(2), "node", "neighbour", "neighbour", "node").alias("node", "neighbour"))
-    frontier = Lookup(sources.select("node", F.lit(0).alias("distance"), F.col("node").alias("source")).distinct())
-    found = frontier.rows
-    small = min(EDGES_PER_TASK, edges_in_memory)
-    while frontier.count:
-        finished, arcs = _finish_small_components(arcs, found, frontier, small)
-        if arcs.isEmpty():
-            return found.union(finished)
-        frontier, reached = _advance(arcs, frontier)
-        found = materialize(found.union(finished).union(reached))
-        small = edges_in_memory
-    return found
-
-
-def _advance(arcs: DataFrame, frontier: Lookup) -> tuple[Lookup, DataFrame]:
-    """Take up to `STEPS_BETWEEN_SPLITS` steps. Returns the new frontier, and all nodes reached on the way."""
-    layers = [frontier.rows]
-    while frontier.count and len(layers) <= STEPS_BETWEEN_SPLITS:
-        adjacent = (
-            frontier.attach(arcs, ["node"])
-            .where(F.col("source").isNotNull())
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg((F.min("distance") + 1).alias("distance"), F.min("source").alias("source"))
-        )
-        # An edge leads one step back at most, so the earlier layers need no checking.
-        frontier = Lookup(adjacent.join(union_all(layers[-2:]), "node", "left_anti"))
-        layers.append(frontier.rows)
-    return frontier, union_all(layers[1:])
-
-
-def _follow(pairs: DataFrame, kept: str, replaced: str, leaders: Lookup) -> DataFrame:
-    """Of two columns of nodes, keep one and replace the other's nodes by their leaders."""
-    joined = leaders.attach(pairs.select(F.col(kept).alias("kept"), F.col(replaced).alias("node")), ["node"])
-    return joined.select(F.col("kept").alias(kept), F.coalesce("component", "node").alias(replaced))
-
-
-def _leaders(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFrame:
-    """(node, component): the first-ranked node that is connected with `node` within any one chunk of edges."""
-
-    def lead_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return map(_local_leaders, _chunks(batches, edges_in_memory))
-
-    priorities = {f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("node", "neighbour")}
-    return (
-        edges.withColumns(priorities)
-        .mapInPandas(lead_chunks, "node string, leader string, priority bigint")
-        .groupBy("node")
-        .agg(F.min_by("leader", F.struct("priority", "leader")).alias("component"))
-    )
-
-
-def _chunks(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
-    held = []
-    for batch in batches:
-        held.append(batch)
-        while sum(map(len, held)) >= size:
-            rows = pd.concat(held)
-            yield rows.iloc[:size]
-            held = [rows.iloc[size:]]
-    if any(map(len, held)):
-        yield pd.concat(held)
-
-
-def _local_leaders(chunk: pd.DataFrame) -> pd.DataFrame:
-    """Union-find over one chunk. Nodes are numbered by priority, so a component's lowest number is its leader."""
-    ends = pd.concat([chunk["node"], chunk["neighbour"]])
-    priorities = np.concatenate([chunk["node_priority"], chunk["neighbour_priority"]])
-    nodes = pd.Series(priorities, index=ends)[~ends.duplicated().to_numpy()].sort_values()
-    left, right = nodes.index.get_indexer(ends).reshape(2, -1)
-    leader = np.arange(len(nodes))
-    while (leader[left] != leader[right]).any():
-        np.minimum.at(leader, np.maximum(leader[left], leader[right]), np.minimum(leader[left], leader[right]))
-        while (leader != leader[leader]).any():
-            leader = leader[leader]
-    return pd.DataFrame({"node": nodes.index, "leader": nodes.index[leader], "priority": nodes.to_numpy()[leader]})
-
-
-def _finish_small_components(
-    arcs: DataFrame, found: DataFrame, frontier: Lookup, edges_in_memory: int
-) -> tuple[DataFrame, DataFrame]:
-    """Search the small components of the unreached graph to their end. Returns their nodes, and the arcs left."""
-    reached = Lookup(found.select(F.col("node").alias("neighbour"), F.lit(True).alias("reached")))
-    ahead = materialize(reached.attach(arcs, ["neighbour"]).where(F.col("reached").isNull()).drop("reached"))
-    components = connected_components(ahead, edges_in_memory)
-    labelled = materialize(frontier.attach(components.attach(ahead, ["node"]), ["node"]))
-    sizes = labelled.groupBy("component").agg(F.count("*").alias("size"), F.count("source").alias("entries"))
-    reachable = Lookup(sizes).attach(labelled, ["component"]).where(F.col("entries") > 0)
-    is_small = F.col("size") <= edges_in_memory
-    # Most components are tiny, so they are searched in bundles of about a twentieth of what fits.
-    bundles = 1 + 20 * labelled.count() // edges_in_memory
-    bundled = reachable.where(is_small).withColumn("bundle", F.pmod(F.xxhash64("component"), F.lit(bundles)))
-    finished = bundled.groupBy("bundle").applyInPandas(_search, found.schema)
-    return finished, materialize(reachable.where(~is_small).select("node", "neighbour"))
-
-
-def _search(arcs: pd.DataFrame) -> pd.DataFrame:
-    """Breadth-first search of whole components, from the frontier nodes that their arcs start at."""
-    neighbours = defaultdict(list)
-    for node, neighbour in zip(arcs["node"], arcs["neighbour"]):
-        neighbours[node].append(neighbour)
-    entries = arcs[arcs["source"].notna()]
-    frontier = dict(zip(entries["node"], entries["source"]))
-    distance = int(entries["distance"].iloc[0])
-    found = {}
-    while frontier:
-        distance += 1
-        reached = {}
-        for node, source in frontier.items():
-            for neighbour in neighbours[node]:
-                if neighbour not in found:
-                    reached[neighbour] = min(source, reached.get(neighbour, source))
-        found.update({node: (node, distance, source) for node, source in reached.items()})
-        frontier = reached
-    return pd.DataFrame(found.values(), columns=["node", "distance", "source"])
+    both_ways = edges.select(F.stack(F.lit(2), "node", "neighbour", "neighbour", "node").alias("node", "neighbour"))
+    arcs = _shortest(both_ways.withColumn("length", F.lit(1).cast("bigint")))
+    at_source = F.struct(F.lit(0).cast("bigint").alias("distance"), F.col("node").alias("source"))
+    labels = materialize(sources.select("node", at_source.alias("label"), F.lit(True).alias("changed")).distinct())
+    bypassed = []
+    while (frontier := labels.where("changed").agg(F.min("label.distance")).first()[0]) is not None:
+        exits = _exits_of_bypassed(arcs, seed=len(bypassed))
+        bypassed.append(exits)
+        shortcuts = _shortcuts(exits)
+        # Whatever a later round offers is further away than this round's nearest news.
+        final = labels.where(F.col("label.distance") <= frontier)
+        gone = final.select("node").union(exits.select("node"))
+        left = arcs.join(gone, "node", "left_anti").join(gone.toDF("neighbour"), "neighbour", "left_anti")
+        labels = _passed_on(labels, arcs.unionByName(shortcuts))
+        arcs = _shortest(left.unionByName(shortcuts))
+    for exits in reversed(bypassed):
+        labels = _passed_on(labels, exits.toDF("neighbour", "node", "length"))
+    return labels.select("node", "label.distance", "label.source")
+
+
+def _shortest(arcs: DataFrame) -> DataFrame:
+    """(node, neighbour, length) without loops, and with only the shortest of parallel arcs."""
+    proper = arcs.where(F.col("node") != F.col("neighbour"))
+    return materialize(proper.groupBy("node", "neighbour").agg(F.min("length").alias("length")))
+
+
+def _exits_of_bypassed(arcs: DataFrame, seed: int) -> DataFrame:
+    """The arcs from the thin nodes that draw a lower lot than all their neighbours, so that no two are adjacent."""
+    own_lot, other_lot = (F.xxhash64(F.lit(seed), end) for end in ("node", "neighbour"))
+    is_bypassed = (F.count("*") <= _MAX_BYPASSED_DEGREE) & F.bool_and(own_lot < other_lot)
+    chosen = arcs.groupBy("node").agg(is_bypassed.alias("bypassed")).where("bypassed")
+    return materialize(arcs.join(materialize(chosen), "node", "left_semi"))
+
+
+def _shortcuts(exits: DataFrame) -> DataFrame:
+    through = exits.toDF("via", "node", "to_via").join(exits.withColumnRenamed("node", "via"), "via")
+    return through.select("node", "neighbour", (F.col("to_via") + F.col("length")).alias("length"))
+
+
+def _passed_on(labels: DataFrame, arcs: DataFrame) -> DataFrame:
+    """(node, label, changed) after every label has been offered to the other end of its node's arcs."""
+    further = F.struct((F.col("label.distance") + F.col("length")).alias("distance"), "label.source")
+    offers = arcs.join(labels, "node").select("neighbour", further, F.lit(True))
+    held = labels.withColumn("changed", F.lit(False))
+    best = held.union(offers).groupBy("node").agg(F.min(F.struct("label", "changed")).alias("best"))
+    return materialize(best.select("node", "best.*"))

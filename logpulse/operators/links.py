@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from logpulse.functions.requests import is_identified
 from logpulse.operators.abuse import current_verdicts
-from logpulse.operators.graph import connected_components, nearest_sources
+from logpulse.operators.components import connected_components
+from logpulse.operators.graph import nearest_sources
 from logpulse.operators.joins import Lookup
 from logpulse.workspace import materialize
 
@@ -37,15 +38,18 @@ def device_links(requests: DataFrame, max_devices: int = MAX_DEVICES_PER_ADDRESS
 
 def ip_device_clusters(requests: DataFrame, max_devices: int = MAX_DEVICES_PER_ADDRESS) -> DataFrame:
     """(ip, cluster, cluster_ips, cluster_devices). A cluster is named after its least address."""
-    nodes = connected_components(_edges(materialize(device_links(requests, max_devices)))).rows
+    # Addresses sort before devices, so a component is named after its least address, which has no row of its own.
+    members = connected_components(_edges(device_links(requests, max_devices)))
     is_address = F.col("node").startswith(_ADDRESS)
-    clusters = nodes.groupBy("component").agg(
-        F.min(F.when(is_address, _text("node"))).alias("cluster"),
-        F.count_if(is_address).alias("cluster_ips"),
-        F.count_if(~is_address).alias("cluster_devices"),
+    clusters = Lookup(
+        members.groupBy("component").agg(
+            _text("component").alias("cluster"),
+            (F.count_if(is_address) + 1).alias("cluster_ips"),
+            F.count_if(~is_address).alias("cluster_devices"),
+        )
     )
-    addresses = nodes.where(is_address).select(_text("node").alias("ip"), "component")
-    return Lookup(clusters).attach(addresses, ["component"]).drop("component")
+    addresses = members.where(is_address).union(clusters.rows.select("component", "component"))
+    return clusters.attach(addresses.select(_text("node").alias("ip"), "component"), ["component"]).drop("component")
 
 
 def abuse_link_distance(

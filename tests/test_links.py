@@ -2,10 +2,12 @@
 
 import random
 from collections import defaultdict
+from unittest.mock import patch
 
 import pytest
 
-from logpulse.operators.graph import connected_components, nearest_sources
+from logpulse.operators import graph
+from logpulse.operators.components import connected_components
 from logpulse.operators.links import abuse_link_distance, ip_device_clusters
 from logpulse.plans import abuse
 from tests.comparison import rows_of, sql_rows
@@ -31,32 +33,33 @@ def search(edges, sources) -> dict:
 
 @pytest.fixture(scope="module")
 def edges() -> list[tuple[str, str]]:
-    """A chain of 600 links, a hub at one end of it and some small random components."""
+    """A chain of 3,000 links, a hub at one end of it, a long ladder and some small random components."""
     chance = random.Random(2)
-    chain = [f"c{number}" for number in chance.sample(range(601), 601)]
-    graph = [*zip(chain, chain[1:]), ("start", chain[0]), *[("start", f"leaf{number}") for number in range(400)]]
-    graph += [(f"r{chance.randrange(200)}", f"r{chance.randrange(200)}") for _ in range(110)]
-    chance.shuffle(graph)
-    return graph
+    chain = [f"c{number}" for number in chance.sample(range(3_001), 3_001)]
+    found = [*zip(chain, chain[1:]), ("start", chain[0]), *[("start", f"leaf{number}") for number in range(1_500)]]
+    found += [(f"{side}{rung}", f"{side}{rung + 1}") for rung in range(150) for side in ("left", "right")]
+    found += [(f"left{rung}", f"right{rung}") for rung in range(150)]
+    found += [(f"r{chance.randrange(200)}", f"r{chance.randrange(200)}") for _ in range(160)]
+    chance.shuffle(found)
+    return found
 
 
-def test_components_are_found_from_small_chunks(spark, edges):
+def test_components_are_named_after_their_least_node(spark, edges):
+    components = dict(rows_of(connected_components(frame(spark, EDGES, edges))))
     members = defaultdict(set)
-    for node, component in rows_of(connected_components(frame(spark, EDGES, edges), edges_in_memory=100).rows):
-        members[component].add(node)
-    assert set().union(*members.values()) == {node for edge in edges for node in edge}
+    for node in {node for edge in edges for node in edge}:
+        members[components.get(node, node)].add(node)
     for component, nodes in members.items():
-        assert nodes == search(edges, [component]).keys()
+        assert nodes == search(edges, [component]).keys() and component == min(nodes)
 
 
-def test_a_component_too_large_for_a_task_is_searched_stepwise_until_its_rest_fits(spark, edges):
-    sources = ["leaf7", "leaf3", "r1", "r2", "r3", "alone"]
-    found = nearest_sources(
-        frame(spark, EDGES, edges).coalesce(1),
-        frame(spark, "node string", [(source,) for source in sources]),
-        edges_in_memory=1_500,
-    )
+def test_a_hub_and_a_chain_of_thousands_are_searched_in_few_rounds(spark, edges):
+    sources = ["leaf7", "leaf3", "left0", "right2", "r1", "r2", "r3", "alone"]
+    starts = frame(spark, "node string", [(source,) for source in sources])
+    with patch.object(graph, "_shortcuts", wraps=graph._shortcuts) as rounds:
+        found = graph.nearest_sources(frame(spark, EDGES, edges), starts)
     assert {node: (distance, source) for node, distance, source in rows_of(found)} == search(edges, sources)
+    assert rounds.call_count <= 25
 
 
 @pytest.fixture(scope="module")
