@@ -12,7 +12,6 @@ FEATURES = ("log_requests", "log_devices", "error_share", "post_share")
 
 # A deviation this small is floating-point noise around a constant.
 _NO_SPREAD = 1e-12
-_FEW_POINTS = 200
 
 
 def client_features(requests: DataFrame) -> DataFrame:
@@ -39,7 +38,7 @@ def behaviour_segments(requests: DataFrame, segments: int = 8, seed: int = 1) ->
     # The fit fails if seeding finds fewer than k centres, and among few points a seeding step may find only one.
     model = KMeans(
         k=min(segments, moments.kinds),
-        initSteps=segments if moments.kinds < _FEW_POINTS else 2,
+        initSteps=segments,
         weightCol="count",
         predictionCol="segment",
         tol=0.02,
