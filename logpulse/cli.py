@@ -1,20 +1,23 @@
-"""The command line: run the monitor or another streaming job, backfill the reports, or run a ready-made plan."""
+"""The command line: run the monitor or another streaming job, backfill or expire the reports, or run a plan."""
 
 import argparse
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logpulse.jobs.backfill import backfill_reports, payloads_by_log_time
+from logpulse.functions.clock import WEEK_DAYS
+from logpulse.jobs.backfill import backfill_reports
+from logpulse.jobs.expiry import expire_reports
 from logpulse.operators.geolocation import RangeIndex
 from logpulse.operators.ranges import load_ip_ranges
 from logpulse.plans import all_plans
 from logpulse.session import build_session
 from logpulse.settings import Settings, SettingsError, read_settings
-from logpulse.sinks.database import ReportDatabase
-from logpulse.sinks.receivers import FolderReceiver, Receiver, http_receiver
-from logpulse.sources.feeds import archive_feed, kafka_feed, log_file_feed, with_heartbeat
+from logpulse.sinks.report_tables import ReportTables
+from logpulse.sources.feeds import log_file_feed, with_heartbeat
 from logpulse.sources.text_files import read_log_folder, read_range_file
+from logpulse.streaming import assembly
 from logpulse.streaming.catalog import STREAM_JOBS
 from logpulse.streaming.job import StreamJob
 from logpulse.streaming.monitor import LogTimeMonitor, TrafficMonitor
@@ -38,6 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_feed_arguments(monitor)
     monitor.add_argument("--by-log-time", action="store_true", help="count by log time instead of by arrival")
     monitor.add_argument("--heartbeat", action="store_true", help="report idle minutes as they pass")
+    monitor.add_argument("--checkpoint", help="keep the checkpoint in this folder instead of OUTPUT/checkpoint")
     monitor.set_defaults(command=_monitor)
 
     stream = commands.add_parser("stream", help="run one of the other streaming jobs over a feed")
@@ -52,6 +56,12 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--push", action="store_true", help="also deliver the monitoring points")
     backfill.set_defaults(command=_backfill)
 
+    expire = commands.add_parser("expire", help="fold old minutes into hours, and print the folders that can go")
+    _add_job_arguments(expire, with_ranges=False)
+    expire.add_argument("--keep-days", type=int, default=WEEK_DAYS, help="how many days keep their minutes")
+    expire.add_argument("--today", type=date.fromisoformat, required=True, help="the last of them, as YYYY-MM-DD")
+    expire.set_defaults(command=_expire)
+
     run = commands.add_parser(
         "run",
         help="run a ready-made plan over a data folder",
@@ -99,22 +109,23 @@ def _settings(path: str) -> Settings:
 
 
 def _monitor(spark: SparkSession, options: argparse.Namespace) -> None:
-    settings = options.settings
-    monitor = (LogTimeMonitor if options.by_log_time else TrafficMonitor)(
-        spark,
-        options.output,
-        settings.reports,
-        index=_index(spark, options),
-        receiver=_receiver(spark, options),
-        database=_database(spark, settings),
+    kind = LogTimeMonitor if options.by_log_time else TrafficMonitor
+    monitor = assembly.configured_monitor(
+        spark, options.output, options.settings, kind, index=_index(spark, options), checkpoint=options.checkpoint
     )
-    feed = _feed(spark, options)
+    if options.log_files:
+        feed = log_file_feed(spark, options.log_files, options.settings.max_files_per_batch)
+    else:
+        feed = assembly.monitor_feed(monitor, options.settings, options.messages)
     _follow(monitor, with_heartbeat(feed) if options.heartbeat else feed, options.once)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    job = STREAM_JOBS[options.job](spark, options.output, options.settings.reports)
-    _follow(job, _feed(spark, options), options.once)
+    if options.log_files:
+        feed = log_file_feed(spark, options.log_files, options.settings.max_files_per_batch)
+    else:
+        feed = assembly.message_feed(spark, options.settings, options.messages)
+    _follow(STREAM_JOBS[options.job](spark, options.output, options.settings.reports), feed, options.once)
 
 
 def _follow(job: StreamJob, feed: DataFrame, once: bool) -> None:
@@ -125,11 +136,17 @@ def _follow(job: StreamJob, feed: DataFrame, once: bool) -> None:
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
-    settings = options.settings
-    lines = read_log_folder(spark, options.log_files)
-    backfill_reports(lines, options.output, _index(spark, options), settings.reports, _database(spark, settings))
-    if options.push:
-        _receiver(spark, options).deliver(payloads_by_log_time(lines, settings.reports))
+    settings, folder = options.settings, options.output
+    receiver = assembly.configured_receiver(spark, folder, settings) if options.push else None
+    lines, database = read_log_folder(spark, options.log_files), assembly.configured_database(spark, settings)
+    backfill_reports(lines, folder, _index(spark, options), settings.reports, database, receiver)
+
+
+def _expire(spark: SparkSession, options: argparse.Namespace) -> None:
+    reports = options.settings.reports
+    tables = ReportTables(spark, options.output, reports.fractions)
+    for folder in expire_reports(tables, options.keep_days, options.today, reports.zone):
+        print(folder)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -140,27 +157,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
-def _feed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    settings = options.settings
-    if options.messages:
-        return archive_feed(spark, options.messages, settings.max_files_per_batch)
-    if options.log_files:
-        return log_file_feed(spark, options.log_files, settings.max_files_per_batch)
-    return kafka_feed(
-        spark, settings.brokers, settings.topics, settings.start, settings.max_messages_per_batch, settings.min_tasks
-    )
-
-
 def _index(spark: SparkSession, options: argparse.Namespace) -> RangeIndex | None:
     if not options.settings.by_location:
         return None
     return RangeIndex(load_ip_ranges(read_range_file(spark, options.ranges)))
-
-
-def _receiver(spark: SparkSession, options: argparse.Namespace) -> Receiver:
-    url = options.settings.metrics_url
-    return http_receiver(url) if url else FolderReceiver(spark, f"{options.output}/metrics")
-
-
-def _database(spark: SparkSession, settings: Settings) -> ReportDatabase | None:
-    return ReportDatabase(spark, settings.jdbc_url, settings.jdbc_properties) if settings.jdbc_url else None

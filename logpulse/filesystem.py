@@ -1,5 +1,8 @@
 """The few file operations that Spark's DataFrame API lacks, on whatever storage the session can reach."""
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -8,10 +11,9 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
-def stored_bytes(spark: SparkSession, location: str) -> int:
-    """The size of a file, or of all files below a folder."""
+def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = resolve(spark, location)
-    return file_system.getContentSummary(path).getLength()
+    return file_system.exists(path)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -28,13 +30,37 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry[:-1] for entry in listing.split(f"{entries[0].getParent().toString()}/")[1:])
 
 
-def create_empty_file(spark: SparkSession, location: str) -> None:
-    """Create an empty file, and fail if it exists."""
+def read_text(spark: SparkSession, location: str) -> str:
     file_system, path = resolve(spark, location)
-    file_system.create(path, False).close()
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def create_text_file(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small file, which readers see whole or not at all."""
+    unfinished = f"{location}.{uuid.uuid4().hex}"
+    file_system, path = resolve(spark, unfinished)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(text.encode())
+    rename(spark, unfinished, location)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder, and fail if `target` exists."""
+    (file_system, old), (_, new) = resolve(spark, source), resolve(spark, target)
+    if file_system.exists(new):
+        raise FileExistsError(target)
+    if not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
+def remove(spark: SparkSession, own_location: str) -> None:
+    """Remove a file or folder that the caller has itself created in this run."""
+    file_system, path = resolve(spark, own_location)
+    file_system.delete(path, True)
 
 
 def resolve(spark: SparkSession, location: str):
     """The Hadoop file system that holds `location`, and the location as a path in it."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

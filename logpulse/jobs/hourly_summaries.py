@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from logpulse.functions.clock import SERVICE_ZONE, hour_of
+from logpulse.functions.clock import DAY, SERVICE_ZONE, WEEK_DAYS, hour_of
 from logpulse.operators.sketches import (
     LATENCY_SKETCH_SCHEMA,
     VISITOR_SKETCH_SCHEMA,
     latency_sketches,
     visitor_sketches,
 )
-from logpulse.sinks.tables import KeyedTable
+from logpulse.sinks.tables import Table
 
 
 def store_visitor_sketches(requests: DataFrame, path: str, zone: str = SERVICE_ZONE) -> DataFrame:
@@ -23,6 +23,6 @@ def store_latency_sketches(requests: DataFrame, path: str, zone: str = SERVICE_Z
 
 
 def _store(sketches: DataFrame, path: str, schema: str) -> DataFrame:
-    table = KeyedTable(sketches.sparkSession, path, schema, ["time"])
+    table = Table(sketches.sparkSession, path, schema, ["time"], time_column="time", partition_seconds=WEEK_DAYS * DAY)
     table.upsert(sketches)
     return table.read()

@@ -1,4 +1,4 @@
-"""Loading stored messages into tables: the requests, the flawed messages and a handler's failures."""
+"""Loading stored messages into tables: the requests, the flawed messages, the lost lines and a handler's failures."""
 
 from collections.abc import Callable
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logpulse.operators.handlers import Handler, failures, handled, map_payload
 from logpulse.operators.parsing import LogFormat, inspect_messages, parse_messages
+from logpulse.operators.shipping import compare_lines, lost_lines, reconciliation_by_hour
 from logpulse.sinks.tables import publish
 from logpulse.sources.datasets import MESSAGE_KEY
 from logpulse.workspace import materialize
@@ -25,6 +26,13 @@ def quarantine(messages: DataFrame, path: str, log_format: LogFormat = LogFormat
     return publish(flawed.select(*messages.columns, "reason", "field_count", "counted"), path)
 
 
+def reconcile(files: DataFrame, messages: DataFrame, lost_path: str, log_format: LogFormat = LogFormat()) -> DataFrame:
+    """Make the lines that never reached the broker the table at `lost_path`, and return the hourly counts."""
+    compared = materialize(compare_lines(files, messages, log_format))
+    publish(lost_lines(files, compared), lost_path)
+    return reconciliation_by_hour(compared)
+
+
 def run_handler(
     messages: DataFrame,
     consumer: str,

@@ -9,7 +9,7 @@ from logpulse.operators.reports import report_schemas
 from logpulse.operators.shipping import ALLOWED_DELAY, arrival_delay
 from logpulse.operators.traffic import latency_percentiles
 from logpulse.operators.windows import window_counts
-from logpulse.sinks.tables import KeyedTable
+from logpulse.sinks.tables import Table
 
 
 def latency_counts_by_lateness(requests: DataFrame, allowed_delay: int = ALLOWED_DELAY) -> DataFrame:
@@ -23,7 +23,7 @@ class LatencyReport:
 
     def __init__(self, spark: SparkSession, path: str, fractions: tuple[float, ...] = STANDARD_FRACTIONS):
         self._fractions = fractions
-        self.table = KeyedTable(spark, path, report_schemas(fractions)["latency"], ["time"])
+        self.table = Table(spark, path, report_schemas(fractions)["latency"], ["time"], time_column="time")
 
     def publish(self, counts: DataFrame) -> None:
         """Publish the percentiles of the requests that arrived in time."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logpulse.functions.clock import SERVICE_ZONE, day_of
 from logpulse.operators.geolocation import RangeIndex
-from logpulse.sinks.tables import KeyedTable, Table
+from logpulse.sinks.tables import Table
 from logpulse.workspace import materialize
 
 _KEY = ["day", "location"]
@@ -17,7 +17,7 @@ class LocationReport:
     def __init__(self, spark: SparkSession, folder: str, zone: str = SERVICE_ZONE):
         self._zone = zone
         self._addresses = Table(spark, f"{folder}/daily_addresses", "day date, ip string, requests bigint")
-        self.table = KeyedTable(spark, f"{folder}/daily_locations", "day date, location string, requests bigint", _KEY)
+        self.table = Table(spark, f"{folder}/daily_locations", "day date, location string, requests bigint", _KEY)
 
     def build(self, requests: DataFrame, index: RangeIndex) -> None:
         """Make the report from `requests` under the ranges of `index`."""
@@ -29,7 +29,7 @@ class LocationReport:
     def restate(self, old: RangeIndex, new: RangeIndex) -> DataFrame:
         """Move the report from the `old` ranges to the `new` ones, without rereading the requests.
 
-        Only the rows that traffic moves into or out of are written, and those that fall to zero are deleted.
+        Only the rows that traffic moves into or out of change, and those that fall to zero are deleted.
         Returns the moves: (day, old_location, new_location, requests, ips).
         """
         located = new.with_location(old.with_location(self._addresses.read(), "old_location"), "new_location")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.sinks.tables import KeyedTable
+from logpulse.sinks.tables import Label, Table
 
 _SCHEMA = (
     "device_id string, first_seen timestamp, last_seen timestamp, requests bigint, last_ip string, "
@@ -15,7 +15,7 @@ class VisitorRegistry:
     """One row per device id in the `table` at `path`. Traffic comes in named deliveries, each of which counts once."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, _SCHEMA, ["device_id"])
+        self.table = Table(spark, path, _SCHEMA, ["device_id"])
 
     def merge(self, requests: DataFrame, delivery: str) -> None:
         """Insert or update the visitors of `requests`, unless a delivery of this name was merged before."""
@@ -30,7 +30,7 @@ class VisitorRegistry:
             F.col("ip").alias("last_ip"),
         )
         visitors = sightings.groupBy("device_id").agg(*_history(), F.lit(1).alias("deliveries"), source)
-        self.table.accumulate(visitors, [*_history(), F.sum("deliveries").alias("deliveries"), source], delivery)
+        self.table.accumulate(visitors, [*_history(), F.sum("deliveries").alias("deliveries"), source], Label(delivery))
 
     def changes_by(self, delivery: str) -> DataFrame:
         """The registry, with the `change` that the latest `delivery` made: 'inserted', 'updated' or 'unchanged'."""

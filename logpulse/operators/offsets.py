@@ -18,6 +18,7 @@ from logpulse.workspace import materialize
 
 CONSUMED = "consumed"
 PROCESSED = "processed"
+STARTS = ("earliest", "latest")
 READER_KEY = ["consumer_group", *PARTITION_KEY]
 
 _CELL_BITS = 9
@@ -111,38 +112,42 @@ def offset_rewinds(commits: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def start_positions(commits: DataFrame, messages: DataFrame, start: str = "earliest") -> DataFrame:
-    """Where each consumer group restarts in each partition: (..., basis, start_offset, was_reset).
+def current_entries(commits: DataFrame) -> DataFrame:
+    """The latest commit of every ledger entry."""
+    latest = F.max_by(F.struct(*commits.columns), "commit_id").alias("latest")
+    return commits.groupBy(*READER_KEY, "kind").agg(latest).select("latest.*")
 
-    A group goes on after its processed offset, else at its consumed one. If it has consumed nothing, `start`
-    decides between the 'earliest' and the 'latest' offset. An offset outside the log moves to the nearer end.
-    """
-    if start not in ("earliest", "latest"):
-        raise ValueError(f"start must be 'earliest' or 'latest', got {start!r}")
-    current = commits.groupBy(*READER_KEY).agg(
+
+def current_values(commits: DataFrame) -> DataFrame:
+    """(consumer_group, topic, partition_id, consumed, processed)."""
+    return commits.groupBy(*READER_KEY).agg(
         *[
             F.max_by("committed_offset", F.when(F.col("kind") == kind, F.col("commit_id"))).alias(kind)
             for kind in (CONSUMED, PROCESSED)
         ]
     )
-    fresh, finished = F.col(CONSUMED).isNull(), F.col(PROCESSED).isNotNull()
-    basis = F.when(fresh, start).when(finished, PROCESSED).otherwise(CONSUMED)
-    wanted = (
-        F.when(fresh, F.col("log_start" if start == "earliest" else "log_end"))
-        .when(finished, F.col(PROCESSED) + 1)
-        .otherwise(F.col(CONSUMED))
-    )
-    start_offset = F.least(F.greatest(wanted, "log_start"), "log_end")
-    return (
-        _for_every_group(_log_bounds(messages), commits)
-        .join(current, READER_KEY, "left")
-        .select(
-            *READER_KEY,
-            basis.alias("basis"),
-            start_offset.alias("start_offset"),
-            (start_offset != wanted).alias("was_reset"),
-        )
-    )
+
+
+def start_positions(commits: DataFrame, messages: DataFrame, start: str = "earliest") -> DataFrame:
+    """Where each consumer group restarts in each partition: (..., basis, start_offset, was_reset).
+
+    A group goes on after its processed offset, else at its consumed one. If it has consumed nothing, `start`
+    decides between the 'earliest' and the 'latest' offset. An offset outside the log moves to the nearer end.
+    """
+    readers = _for_every_group(_log_bounds(messages), commits).join(current_values(commits), READER_KEY, "left")
+    return _positions(readers, start).drop("skipped_offsets")
+
+
+def group_positions(commits: DataFrame, group: str, messages: DataFrame | None, start: str = "earliest") -> DataFrame:
+    """The `start_positions` of one group, known or not, with the `skipped_offsets` that are gone from the log.
+
+    Without `messages` the log's bounds are unknown, so the ledger's partitions and offsets are taken as they are.
+    """
+    own = current_values(commits.where(F.col("consumer_group") == group))
+    if messages is None:
+        return _positions(own.withColumns(dict.fromkeys(("log_start", "log_end"), F.lit(None))), start)
+    partitions = _log_bounds(messages).withColumn("consumer_group", F.lit(group))
+    return _positions(partitions.join(own, READER_KEY, "left"), start)
 
 
 def with_backlog(positions: DataFrame, messages: DataFrame) -> DataFrame:
@@ -160,6 +165,26 @@ def unread_messages(messages: DataFrame, positions: DataFrame, consumer_group: s
     return starts.attach(messages, PARTITION_KEY).where(unread).select(*messages.columns)
 
 
+def _positions(readers: DataFrame, start: str) -> DataFrame:
+    if start not in STARTS:
+        raise ValueError(f"start must be 'earliest' or 'latest', got {start!r}")
+    fresh, finished = F.col(CONSUMED).isNull(), F.col(PROCESSED).isNotNull()
+    basis = F.when(fresh, start).when(finished, PROCESSED).otherwise(CONSUMED)
+    wanted = (
+        F.when(fresh, F.col("log_start" if start == "earliest" else "log_end"))
+        .when(finished, F.col(PROCESSED) + 1)
+        .otherwise(F.col(CONSUMED))
+    )
+    start_offset = F.least(F.greatest(wanted, "log_start"), "log_end")
+    return readers.select(
+        *READER_KEY,
+        basis.alias("basis"),
+        start_offset.alias("start_offset"),
+        (start_offset != wanted).alias("was_reset"),
+        (F.col("log_start") - F.least(wanted, "log_start")).alias("skipped_offsets"),
+    )
+
+
 def _log_bounds(messages: DataFrame) -> DataFrame:
     return messages.groupBy(*PARTITION_KEY).agg(
         F.min("msg_offset").alias("log_start"), (F.max("msg_offset") + 1).alias("log_end")

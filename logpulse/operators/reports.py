@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logpulse.operators.abuse import abnormal_ips
@@ -89,3 +89,33 @@ def minute_overview(reports: Mapping[str, DataFrame]) -> DataFrame:
         .join(located, "time", "left")
         .fillna(0, ["abnormal_ips", "locations", "location_requests"])
     )
+
+
+def archive_schema(fractions: Iterable[float]) -> str:
+    """The columns of `fold_minutes`."""
+    counters = ["minutes", "requests", "errors", "abnormal_rows", "peak_pv", "peak_uv"]
+    return f"time timestamp, {', '.join(f'{name} bigint' for name in counters)}, peak_{_highest(fractions)} double"
+
+
+def fold_minutes(reports: Mapping[str, DataFrame], window: Column, fractions: Iterable[float]) -> DataFrame:
+    """The totals and peaks of each `window`, over its minutes that have a request."""
+    slowest = _highest(fractions)
+    return (
+        minute_overview(reports)
+        .where(F.col("pv_minute") > 0)
+        .groupBy(window.alias("time"))
+        .agg(
+            F.count("*").alias("minutes"),
+            F.sum("pv_minute").alias("requests"),
+            F.sum("errs_minute").alias("errors"),
+            F.sum("abnormal_ips").alias("abnormal_rows"),
+            F.max("pv_minute").alias("peak_pv"),
+            F.max("uv_minute").alias("peak_uv"),
+            F.max(slowest).alias(f"peak_{slowest}"),
+        )
+    )
+
+
+def _highest(fractions: Iterable[float]) -> str:
+    [name] = named_fractions([max(fractions)])
+    return name

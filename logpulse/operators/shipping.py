@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from logpulse.functions.clock import MINUTE, hour_of, minute_of, seconds_between
 from logpulse.functions.requests import shipping_host
 from logpulse.functions.text import strip, utf8
+from logpulse.operators.columns import with_column_once
 from logpulse.operators.joins import Lookup, union_all
 from logpulse.operators.parsing import LogFormat, decode_payload, inspect_lines
 from logpulse.operators.percentiles import percentiles
@@ -86,29 +87,43 @@ def arrival_versus_log_time(requests: DataFrame) -> DataFrame:
     )
 
 
-def compare_lines(files: DataFrame, messages: DataFrame) -> DataFrame:
-    """(host, line, file_lines, stream_lines, lost, extra) for each distinct text of each host that has files.
+def compare_lines(files: DataFrame, messages: DataFrame, log_format: LogFormat = LogFormat()) -> DataFrame:
+    """(host, hour, digest, file_lines, stream_lines, lost, extra) for each distinct text of each host that has files.
 
-    A redelivered message counts once, while a line sent again under a new offset counts as extra.
+    A text travels as its SHA-256 `digest`. `hour` is that of its log time, and null if it is no request. A redelivered
+    message counts once, while a line sent again under a new offset counts as extra.
     """
+
+    def digested(lines: DataFrame, in_file: bool, *keys: str) -> DataFrame:
+        hour = F.when(F.col("counted"), hour_of("ts"))
+        inspected = inspect_lines(_with_digest(lines), log_format)
+        return inspected.select(*keys, "host", hour.alias("hour"), "digest", F.lit(in_file).alias("in_file"))
+
     hosts = Lookup(files.select("host").distinct().withColumn("has_files", F.lit(True)))
     keyed = messages.where(F.col("payload").isNotNull()).withColumn("host", utf8(F.col("msg_key")))
-    shipped = decode_payload(hosts.attach(keyed, ["host"]).where("has_files")).select(*MESSAGE_KEY, "host", "line")
-    both = files.select("host", "line", F.lit(True).alias("in_file")).unionByName(
-        shipped.distinct().select("host", "line", F.lit(False).alias("in_file"))
-    )
+    shipped = digested(decode_payload(hosts.attach(keyed, ["host"]).where("has_files")), False, *MESSAGE_KEY)
     surplus = F.col("file_lines") - F.col("stream_lines")
     return (
-        both.groupBy("host", strip(F.col("line")).alias("line"))
+        digested(files, True)
+        .unionByName(shipped.distinct().drop(*MESSAGE_KEY))
+        .groupBy("host", "hour", "digest")
         .agg(F.count_if("in_file").alias("file_lines"), F.count_if(~F.col("in_file")).alias("stream_lines"))
         .withColumns({"lost": F.greatest(surplus, F.lit(0)), "extra": F.greatest(-surplus, F.lit(0))})
     )
 
 
-def reconciliation_by_hour(compared: DataFrame, log_format: LogFormat = LogFormat()) -> DataFrame:
-    """Total `compare_lines` per host and hour of log time. Lines that are no requests fall under a null hour."""
-    return (
-        inspect_lines(compared, log_format)
-        .groupBy("host", F.when(F.col("counted"), hour_of("ts")).alias("hour"))
-        .agg(*[F.sum(name).alias(name) for name in ("file_lines", "stream_lines", "lost", "extra")])
-    )
+def lost_lines(files: DataFrame, compared: DataFrame) -> DataFrame:
+    """(host, line, lost): the texts that `compare_lines` found missing from the broker, fetched from the files."""
+    lost = Lookup(compared.where(F.col("lost") > 0).select("host", "digest", "lost"))
+    found = lost.attach(_with_digest(files.select("host", "line")), ["host", "digest"])
+    return found.where(F.col("lost").isNotNull()).select("host", "line", "lost").distinct()
+
+
+def reconciliation_by_hour(compared: DataFrame) -> DataFrame:
+    """Total `compare_lines` per host and hour."""
+    totals = [F.sum(name).alias(name) for name in ("file_lines", "stream_lines", "lost", "extra")]
+    return compared.groupBy("host", "hour").agg(*totals)
+
+
+def _with_digest(lines: DataFrame) -> DataFrame:
+    return with_column_once(lines, "line", strip(F.col("line"))).withColumn("digest", F.unhex(F.sha2("line", 256)))

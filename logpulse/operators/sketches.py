@@ -1,7 +1,7 @@
 """Small summaries of visitors and latencies that can be merged later without rereading the requests."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,11 +19,13 @@ VISITOR_PRECISION = 15
 LATENCY_BUCKET_GROWTH = 1.009
 
 
-def visitor_sketches(requests: DataFrame, window: Column, precision: int = VISITOR_PRECISION) -> DataFrame:
-    """(time, sketch): a HyperLogLog sketch of the device ids in each `window`, such as `minute_of("ts")`."""
+def visitor_sketches(
+    requests: DataFrame, window: Column, precision: int = VISITOR_PRECISION, keys: Sequence[str] = ()
+) -> DataFrame:
+    """(time, keys..., sketch): a HyperLogLog sketch of the device ids in each `window`, such as `minute_of("ts")`."""
     # Hashed first, because the sketch would skip the empty id, which is a visitor like any other.
     sketch = F.hll_sketch_agg(F.xxhash64("device_id"), precision)
-    return requests.groupBy(window.alias("time")).agg(sketch.alias("sketch"))
+    return requests.groupBy(window.alias("time"), *keys).agg(sketch.alias("sketch"))
 
 
 def running_daily_visitors(sketches: DataFrame, windows: DataFrame, zone: str = SERVICE_ZONE) -> DataFrame:

@@ -35,16 +35,20 @@ def hourly_counts(requests: DataFrame, zone: str = SERVICE_ZONE) -> DataFrame:
 
 
 def stored_tallies(
-    requests: DataFrame, columns: Sequence[str], time_column: str = "ts", seconds: int = MINUTE
+    requests: DataFrame,
+    columns: Sequence[str],
+    time_column: str = "ts",
+    seconds: int = MINUTE,
+    keys: Sequence[str] = (),
 ) -> dict[str, DataFrame]:
-    """The `window_counts` by each of `columns`, counted in a single pass over `requests` and stored for reuse."""
+    """The `window_counts` by `keys` and each of `columns`, counted in a single pass and stored for reuse."""
     dimension = F.coalesce(*[F.when(F.grouping(column) == 0, column) for column in columns])
     counts = materialize(
         requests.withColumn("time", window_start(time_column, seconds))
-        .groupingSets([["time", column] for column in columns], "time", *columns)
+        .groupingSets([["time", *keys, column] for column in columns], "time", *keys, *columns)
         .agg(F.count("*").alias("requests"), dimension.alias("dimension"))
     )
-    return {column: counts.where(F.col("dimension") == column).select("time", column, "requests") for column in columns}
+    return {name: counts.where(F.col("dimension") == name).select("time", *keys, name, "requests") for name in columns}
 
 
 def fill_idle_windows(report: DataFrame, windows: DataFrame) -> DataFrame:

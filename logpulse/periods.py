@@ -24,6 +24,10 @@ class Period(NamedTuple):
     def overlaps(self, other: "Period") -> bool:
         return self.first <= other.last and other.first <= self.last
 
+    def within(self, other: "Period") -> "Period | None":
+        """The part of this period that lies in `other`, if any."""
+        return Period(max(self.first, other.first), min(self.last, other.last)) if self.overlaps(other) else None
+
     def widened(self, before: int = 0, after: int = 0) -> "Period":
         return Period(self.first - before, self.last + after)
 

@@ -1,15 +1,13 @@
 """Plans that turn messages and log files into requests, and check what happened to them on the way."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from logpulse.jobs.ingest import load_requests, quarantine, run_handler
+from logpulse.jobs.ingest import load_requests, quarantine, reconcile, run_handler
 from logpulse.operators import parsing, shipping
 from logpulse.operators.handlers import AGENT_PAIRS_TYPE, agent_pairs_handler
 from logpulse.plans import inputs
-from logpulse.sinks.tables import publish
 from logpulse.sources.datasets import MESSAGE_KEY
-from logpulse.workspace import materialize, new_folder
+from logpulse.workspace import new_folder
 
 
 def decode_payload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,19 +22,19 @@ def filter_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the broker's messages into a typed request table."""
-    return load_requests(inputs.messages_to_parse(spark, data_dir), new_folder(spark, "requests"))
+    return load_requests(inputs.messages(spark, data_dir), new_folder(spark, "requests"))
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside every message that is skipped, rejected or only partly readable, and say why."""
-    stored = quarantine(inputs.messages_to_parse(spark, data_dir), new_folder(spark, "quarantine"))
+    stored = quarantine(inputs.messages(spark, data_dir), new_folder(spark, "quarantine"))
     return stored.select(*MESSAGE_KEY, "reason", "field_count", "counted")
 
 
 def handle_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each message's agent with a Python handler, recording the messages on which it fails."""
     results = run_handler(
-        inputs.messages_to_parse(spark, data_dir),
+        inputs.messages(spark, data_dir),
         consumer="monitor",
         failures_path=new_folder(spark, "handler_failures"),
         handler=agent_pairs_handler(),
@@ -64,6 +62,5 @@ def arrival_versus_log_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_stream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the lines lost or doubled between the hosts' files and the broker, and store the lost for resending."""
-    compared = materialize(shipping.compare_lines(inputs.log_files(spark, data_dir), inputs.messages(spark, data_dir)))
-    publish(compared.where(F.col("lost") > 0).select("host", "line", "lost"), new_folder(spark, "lost_lines"))
-    return shipping.reconciliation_by_hour(compared)
+    files, messages = inputs.log_files(spark, data_dir), inputs.messages(spark, data_dir)
+    return reconcile(files, messages, new_folder(spark, "lost_lines"))

@@ -5,31 +5,31 @@ from pyspark.sql import DataFrame, SparkSession
 from logpulse.operators.geolocation import RangeIndex
 from logpulse.operators.parsing import parse_lines, parse_messages
 from logpulse.operators.ranges import load_ip_ranges
-from logpulse.sources.datasets import read_dataset, read_for_parsing
+from logpulse.sources.datasets import read_dataset
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "log_messages")
 
 
-def messages_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "log_messages")
+def message_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_messages(messages(spark, data_dir))
 
 
-def message_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_messages(messages_to_parse(spark, data_dir))
+def incident_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_messages(read_dataset(spark, data_dir, "incident_messages"))
 
 
-def log_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "log_files")
+def api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_dataset(spark, data_dir, "api_requests")
 
 
-def lines_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "log_files")
+def log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_dataset(spark, data_dir, "log_files")
 
 
 def file_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_lines(lines_to_parse(spark, data_dir))
+    return parse_lines(log_files(spark, data_dir))
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:

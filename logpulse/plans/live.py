@@ -1,5 +1,6 @@
 """Plans that read the stored messages as a stream, run a streaming job to their end and return what it wrote."""
 
+from dataclasses import replace
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,17 +8,20 @@ from pyspark.sql import functions as F
 
 from logpulse import cli
 from logpulse.functions.clock import day_of
+from logpulse.jobs.backfill import backfill_reports
 from logpulse.operators.percentiles import named_fractions
 from logpulse.operators.reports import minute_overview
 from logpulse.plans import inputs
-from logpulse.settings import read_settings
+from logpulse.settings import parse_settings, read_settings
+from logpulse.sinks.database import session_connection
 from logpulse.sinks.receivers import FolderReceiver
 from logpulse.sinks.report_tables import ReportTables
 from logpulse.sources.datasets import MESSAGE_KEY, dataset_path
 from logpulse.sources.feeds import dataset_feed
 from logpulse.streaming.alerts import ErrorRateAlerts
+from logpulse.streaming.assembly import configured_monitor, monitor_feed
 from logpulse.streaming.counters import LogTimeCounters
-from logpulse.streaming.drill import recovery_drill
+from logpulse.streaming.drill import feed_in_halves, recovery_drill
 from logpulse.streaming.ingest import MessageArchive, MessageVolume, OffsetLedger, SilentHosts
 from logpulse.streaming.monitor import LogTimeMonitor, TrafficMonitor
 from logpulse.streaming.sessions import VisitorSessions
@@ -100,8 +104,9 @@ def monitor_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the monitor in mid-stream and restart it, then total its reports per day."""
     folder = new_folder(spark, "recovery_drill")
     receiver = FolderReceiver(spark, f"{folder}/metrics")
-    messages = inputs.messages_to_parse(spark, data_dir)
-    monitor = recovery_drill(messages, folder, inputs.range_index(spark, data_dir), receiver)
+    index = inputs.range_index(spark, data_dir)
+    feed = feed_in_halves(spark, dataset_path(data_dir, "log_messages"))
+    monitor = recovery_drill(feed, folder, index=index, receiver=receiver)
     return (
         minute_overview(monitor.tables.read())
         .groupBy(day_of("time").alias("day"))
@@ -118,6 +123,30 @@ def monitor_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def monitor_resume_from_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start the audit group's monitor without a checkpoint, work off its backlog into a database, and commit."""
+    folder = new_folder(spark, "audit")
+    url, properties = session_connection(spark)
+    shipped = parse_settings((resources.files("logpulse") / "conf" / "audit.properties").read_text("utf-8"))
+    settings = replace(shipped, jdbc_url=url, jdbc_properties=properties)
+    monitor = configured_monitor(spark, folder, settings, index=inputs.range_index(spark, data_dir))
+    monitor.group.adopt(inputs.commits(spark, data_dir))
+    monitor.catch_up(monitor_feed(monitor, settings, dataset_path(data_dir, "log_messages")))
+    return monitor.group.report()
+
+
+def monitor_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop a monitor by log time midway, backfill the collected files into its reports, and let it finish."""
+    folder = new_folder(spark, "merged")
+    sinks = {"index": inputs.range_index(spark, data_dir), "receiver": FolderReceiver(spark, f"{folder}/metrics")}
+    feed = feed_in_halves(spark, dataset_path(data_dir, "log_messages"))
+    LogTimeMonitor(spark, folder, allowed_delay=None, **sinks).catch_up(feed, max_batches=1)
+    backfill_reports(inputs.log_files(spark, data_dir), folder, **sinks)
+    monitor = LogTimeMonitor(spark, folder, allowed_delay=None, **sinks).catch_up(feed)
+    exact = ["time", "pv_minute", "errs_minute", "uv_minute", "pen99th", "pen50th", "abnormal_ips"]
+    return minute_overview(monitor.tables.read()).select(*exact, "uv_day", "location_requests")
+
+
 def offset_commit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record after each batch how far every partition has been processed."""
     return OffsetLedger(spark, new_folder(spark, "ledger")).catch_up(dataset_feed(spark, data_dir)).entries.read()

@@ -6,14 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logpulse.functions.clock import MINUTE
-from logpulse.jobs.backfill import backfill_reports, payloads_by_log_time, points_by_log_time, reports_by_arrival
+from logpulse.jobs.backfill import (
+    backfill_from_requests,
+    backfill_reports,
+    payloads_by_log_time,
+    points_by_log_time,
+    reports_by_arrival,
+)
+from logpulse.jobs.expiry import expire_reports, report_history
 from logpulse.learning.forecast import backtest_last_week, forecast_error
 from logpulse.operators import health, load, traffic, windows
 from logpulse.operators.joins import union_all
 from logpulse.operators.reports import minute_overview
 from logpulse.plans import inputs
 from logpulse.session import run_together
-from logpulse.sinks.database import session_database
+from logpulse.sinks.database import ReportDatabase, session_connection
 from logpulse.sinks.tables import publish
 from logpulse.workspace import materialize, new_folder
 
@@ -41,9 +48,8 @@ def request_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_idle_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests for every minute of each stored day, so that outages show as zeros."""
-    history = inputs.history(spark, data_dir)
-    minutes = windows.windows_of_active_days(history, "ts", MINUTE)
-    return windows.fill_idle_windows(windows.window_counts(history), minutes)
+    counts = materialize(windows.window_counts(inputs.history(spark, data_dir)))
+    return windows.fill_idle_windows(counts, windows.windows_of_active_days(counts, "time", MINUTE))
 
 
 def message_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,27 +87,35 @@ def hourly_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_file_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the five reports by log time from the collected files, and show them side by side."""
-    lines, index = inputs.lines_to_parse(spark, data_dir), inputs.range_index(spark, data_dir)
+    lines, index = inputs.log_files(spark, data_dir), inputs.range_index(spark, data_dir)
     tables = backfill_reports(lines, new_folder(spark, "backfill"), index)
     return minute_overview(tables.read()).select(
         "time", "pv_minute", "errs_minute", "uv_minute", "pen99th", "pen50th", "abnormal_ips", "locations"
     )
 
 
+def report_history_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the reports of all stored requests, fold the minutes before the last week into hours, and list both."""
+    history, index = inputs.history(spark, data_dir), inputs.range_index(spark, data_dir)
+    tables = backfill_from_requests(history, new_folder(spark, "report_history"), index)
+    expire_reports(tables)
+    return report_history(tables)
+
+
 def metric_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitoring points of the collected log files, one row each."""
-    return points_by_log_time(inputs.lines_to_parse(spark, data_dir))
+    return points_by_log_time(inputs.log_files(spark, data_dir))
 
 
 def metric_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write ready-to-send bodies of monitoring points from the collected log files to an outbox."""
-    return publish(payloads_by_log_time(inputs.lines_to_parse(spark, data_dir)), new_folder(spark, "outbox"))
+    return publish(payloads_by_log_time(inputs.log_files(spark, data_dir)), new_folder(spark, "outbox"))
 
 
 def report_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the five reports into a database twice, as a replay would, and total what it then holds per minute."""
-    database = session_database(spark)
-    computed = reports_by_arrival(inputs.messages_to_parse(spark, data_dir), inputs.range_index(spark, data_dir))
+    database = ReportDatabase(spark, *session_connection(spark))
+    computed = reports_by_arrival(inputs.messages(spark, data_dir), inputs.range_index(spark, data_dir))
     reports = dict(zip(computed, run_together(spark, [partial(materialize, rows) for rows in computed.values()])))
     database.load(reports)
     database.load(reports)

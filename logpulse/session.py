@@ -1,7 +1,7 @@
 """The Spark session that the command line uses, and helpers for running work on any session."""
 
-import threading
-from collections.abc import Callable, Iterable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 
@@ -23,8 +23,6 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_overriding = threading.Lock()
-
 
 def build_session(name: str = "logpulse") -> SparkSession:
     """Return the active session, or start one with the recommended settings."""
@@ -47,16 +45,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def overridden(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
-    """Change one setting of the session for the length of a `with` block."""
-    with _overriding:
-        before = spark.conf.get(setting)
-        spark.conf.set(setting, str(value))
-        try:
-            yield
-        finally:
-            spark.conf.set(setting, before)
+def in_own_session(rows: DataFrame, settings: Mapping[str, object]) -> DataFrame:
+    """The same table or stream in a copy of its session with other `settings`. The original session is not changed."""
+    spark, view = rows.sparkSession, f"logpulse_{uuid.uuid4().hex}"
+    session = spark.newSession()
+    defaults = session.conf.getAll
+    changed = {name: value for name, value in spark.conf.getAll.items() if defaults.get(name) != value}
+    for name, value in (changed | dict(settings)).items():
+        session.conf.set(name, str(value))
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def in_background(spark: SparkSession, action: Callable[[], object]) -> Future:

@@ -9,8 +9,10 @@ from pathlib import Path
 from logpulse.functions.clock import SERVICE_ZONE
 from logpulse.operators.abuse import REQUEST_LIMIT
 from logpulse.operators.metrics import PointLabels
+from logpulse.operators.offsets import STARTS
 from logpulse.operators.parsing import LogFormat
 from logpulse.operators.percentiles import STANDARD_FRACTIONS
+from logpulse.sources.feeds import MESSAGES_PER_BATCH
 
 _REQUIRED = object()
 
@@ -38,9 +40,11 @@ class Settings:
     by_location: bool
     brokers: str | None
     topics: tuple[str, ...]
+    group: str | None
     start: str
+    fail_on_data_loss: bool
     min_tasks: int | None
-    max_messages_per_batch: int | None
+    max_messages_per_batch: int
     max_files_per_batch: int | None
     metrics_url: str | None
     jdbc_url: str | None = field(repr=False)
@@ -56,10 +60,15 @@ def read_settings(path: str | Path) -> Settings:
 
 
 def parse_settings(text: str) -> Settings:
-    """Check the text of a settings file. Blank lines and those starting with # or ! are skipped."""
+    """Check the text of a settings file. Blank lines and those starting with # or ! are skipped.
+
+    A key that means nothing is refused, because a misspelt one would silently leave its default in force.
+    """
     entries = _entries(text)
+    known = {key for key in entries if key.startswith("jdbc.")}
 
     def setting(key: str, convert: Callable[[str], object] = str, default: object = _REQUIRED):
+        known.add(key)
         if not entries.get(key):
             if default is _REQUIRED:
                 raise SettingsError(f"the setting {key} is missing")
@@ -69,7 +78,7 @@ def parse_settings(text: str) -> Settings:
         except ValueError as error:
             raise SettingsError(f"{key} = {entries[key]}: {error}") from error
 
-    return Settings(
+    settings = Settings(
         reports=ReportSettings(
             log_format=setting("splitColumns", _log_format),
             fractions=setting("percentileNums", _fractions),
@@ -80,14 +89,19 @@ def parse_settings(text: str) -> Settings:
         by_location=setting("aggregateProvinceFlag", _flag),
         brokers=setting("brokers", default=None),
         topics=setting("topics", _items, ()),
-        start=setting("startingOffsets", default="earliest"),
-        min_tasks=setting("numberOfReceivers", _count, None),
-        max_messages_per_batch=setting("maxMessagesPerBatch", _count, None),
-        max_files_per_batch=setting("maxFilesPerBatch", _count, None),
+        group=setting("group", default=None),
+        start=setting("startingOffsets", _start, "earliest"),
+        fail_on_data_loss=setting("failOnDataLoss", _flag, False),
+        min_tasks=setting("numberOfReceivers", _positive, None),
+        max_messages_per_batch=setting("maxMessagesPerBatch", _positive, MESSAGES_PER_BATCH),
+        max_files_per_batch=setting("maxFilesPerBatch", _positive, None),
         metrics_url=setting("metricsUrl", default=None),
         jdbc_url=setting("jdbcUrl", default=None),
         jdbc_properties={key.removeprefix("jdbc."): value for key, value in entries.items() if key.startswith("jdbc.")},
     )
+    if unknown := sorted(entries.keys() - known):
+        raise SettingsError(f"unknown settings: {', '.join(unknown)}")
+    return settings
 
 
 def _entries(text: str) -> dict[str, str]:
@@ -111,6 +125,18 @@ def _count(text: str) -> int:
     return int(text)
 
 
+def _positive(text: str) -> int:
+    if int(text) < 1:
+        raise ValueError("must be at least 1")
+    return int(text)
+
+
+def _start(text: str) -> str:
+    if text not in STARTS:
+        raise ValueError(f"must be {' or '.join(STARTS)}")
+    return text
+
+
 def _flag(text: str) -> bool:
     if text.lower() not in ("true", "false"):
         raise ValueError("must be true or false")

@@ -2,13 +2,18 @@
 
 The executors write each report to a staging table in parallel. One transaction then replaces the loaded minutes in
 the real tables. So readers never see half a load, and neither a repeated load nor a retried task adds duplicates.
+
+Times are stored in UTC. They cross the connection as text and numbers, because JDBC would shift a timestamp by the
+JVM's zone, in which two minutes share one reading when the clocks go back.
 """
 
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +21,10 @@ from pyspark.sql import functions as F
 from logpulse.operators.reports import REPORTS
 from logpulse.session import is_single_machine, run_together
 
-URL_SETTING = "spark.logpulse.jdbcUrl"
+URL_SETTING, DRIVER_SETTING = "spark.logpulse.jdbcUrl", "spark.logpulse.jdbcDriver"
+
+_IN_PROCESS_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
+_TIME_PARTS = ("YEAR", "MONTH", "DAY", "HOUR", "MINUTE")
 
 
 @dataclass(frozen=True)
@@ -27,6 +35,7 @@ class Dialect:
     types: Mapping[str, str]
     identity: str
     table_options: str = ""
+    parallel_inserts: bool = True
 
 
 DIALECTS = {
@@ -40,12 +49,13 @@ DIALECTS = {
         quote='"',
         types={"timestamp": "TIMESTAMP", "bigint": "BIGINT", "double": "DOUBLE", "string": "CLOB"},
         identity="BIGINT GENERATED ALWAYS AS IDENTITY PRIMARY KEY",
+        parallel_inserts=False,
     ),
 }
 
 
 class ReportDatabase:
-    """The database at a JDBC `url`. `properties` holds the login and any other connection properties."""
+    """The database at a JDBC `url`. `properties` holds the login, the `driver` class and whatever else it needs."""
 
     def __init__(
         self,
@@ -79,8 +89,31 @@ class ReportDatabase:
                 _transact(connection, [f"DROP TABLE {table}" for table in created])
 
     def read(self, report: str) -> DataFrame:
-        """A report's table as it stands in the database."""
-        return self._spark.read.jdbc(self._url, report, properties=self._properties)
+        """A report's table as it stands in the database. Each connection reads one stretch of its time."""
+        time = self._quoted("time")
+        parts = ", ".join(f"{part}({time}) AS utc_{part}" for part in _TIME_PARTS)
+        source = f"(SELECT {report}.*, {parts} FROM {report}) AS dated"
+        cuts = [f"{time} >= '{cut.isoformat(' ', 'seconds')}'" for cut in self._cuts(report)]
+        stretches = [f"{start} AND NOT ({end})" for start, end in pairwise(["1 = 1", *cuts, "1 = 0"])]
+        rows = self._spark.read.jdbc(self._url, source, predicates=stretches, properties=self._properties)
+        names = [f"utc_{part}" for part in _TIME_PARTS]
+        return rows.withColumn("time", F.make_timestamp(*names, F.lit(0), F.lit("UTC"))).drop(*names)
+
+    def table_names(self) -> set[str]:
+        with self._connect() as connection:
+            return _table_names(connection)
+
+    def _cuts(self, report: str) -> list[datetime]:
+        """The instants that cut a report's time into one equal stretch per connection."""
+        ends = ", ".join(f"{part}({end}({self._quoted('time')}))" for end in ("MIN", "MAX") for part in _TIME_PARTS)
+        with self._connect() as connection, closing(connection.createStatement()) as statement:
+            row = statement.executeQuery(f"SELECT {ends} FROM {report}")
+            row.next()
+            values = [row.getInt(place + 1) for place in range(2 * len(_TIME_PARTS))]
+        if not any(values):
+            return []
+        first, last = datetime(*values[: len(_TIME_PARTS)]), datetime(*values[len(_TIME_PARTS) :])
+        return [first + (last - first) * step / self._connections for step in range(1, self._connections)]
 
     def _create_tables(self, connection, reports: Mapping[str, DataFrame], staging: Mapping[str, str]) -> None:
         existing = _table_names(connection)
@@ -88,7 +121,8 @@ class ReportDatabase:
         statements = []
         for name, rows in reports.items():
             columns = [(column, self._dialect.types[kind]) for column, kind in rows.dtypes]
-            statements += self._create(staging[name], [*columns, ("row_key", "CHAR(64)"), identity], "time", "row_key")
+            staged = dict(columns) | {"time": "CHAR(19)", "row_key": "CHAR(64)"}
+            statements += self._create(staging[name], [*staged.items(), identity], "row_key")
             if name not in existing:
                 several_per_minute = len(REPORTS[name].key) > 1
                 statements += self._create(name, [*columns, identity] if several_per_minute else columns, "time")
@@ -103,18 +137,22 @@ class ReportDatabase:
 
     def _stage(self, name: str, rows: DataFrame, table: str) -> None:
         key = F.concat_ws(" ", F.unix_seconds("time"), *REPORTS[name].key[1:])
-        staged = rows.withColumn("row_key", F.sha2(key, 256)).repartition(self._connections, "row_key")
+        in_utc = F.timestamp_add("SECOND", F.unix_seconds("time"), F.lit("1970-01-01").cast("timestamp_ntz"))
+        keyed = rows.withColumns({"row_key": F.sha2(key, 256), "time": in_utc.cast("string")})
+        staged = keyed.repartition(self._connections if self._dialect.parallel_inserts else 1, "row_key")
         staged.write.option("batchsize", self._batch_size).jdbc(self._url, table, "append", self._properties)
 
     def _swap(self, name: str, rows: DataFrame, staging: Mapping[str, str]) -> list[str]:
         time, row_id, row_key = map(self._quoted, ("time", "id", "row_key"))
+        parsed_time = f"TIMESTAMP(SUBSTR(staged.{time}, 1, 10), SUBSTR(staged.{time}, 12))"
         columns = ", ".join(map(self._quoted, rows.columns))
+        values = ", ".join(parsed_time if column == "time" else self._quoted(column) for column in rows.columns)
         # The summary has a row for every minute of a load, also where this report no longer has one.
         covering = {staging[name], staging.get("requests_minute", staging[name])}
         first_copy = f"SELECT MIN(other.{row_id}) FROM {staging[name]} other WHERE other.{row_key} = staged.{row_key}"
         return [
-            *[f"DELETE FROM {name} WHERE {time} IN (SELECT {time} FROM {table})" for table in covering],
-            f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {staging[name]} staged "
+            *[f"DELETE FROM {name} WHERE {time} IN (SELECT {parsed_time} FROM {table} staged)" for table in covering],
+            f"INSERT INTO {name} ({columns}) SELECT {values} FROM {staging[name]} staged "
             f"WHERE staged.{row_id} <= ({first_copy})",
         ]
 
@@ -124,34 +162,48 @@ class ReportDatabase:
     @contextmanager
     def _connect(self) -> Iterator:
         java = self._spark._jvm.java
+        if driver := self._properties.get("driver"):
+            # Spark's registry also finds a class in the application's own jars, which DriverManager does not see.
+            self._spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(driver)
         properties = java.util.Properties()
         for name, value in self._properties.items():
             properties.setProperty(name, value)
         with closing(java.sql.DriverManager.getConnection(self._url, properties)) as connection:
             connection.setAutoCommit(False)
-            yield connection
+            try:
+                yield connection
+            finally:
+                connection.rollback()
+
 
+def session_connection(spark: SparkSession) -> tuple[str, dict[str, str]]:
+    """The URL and properties of the database that the session names, or else of a new in-process one.
 
-def session_database(spark: SparkSession) -> ReportDatabase:
-    """The database that the session names in `spark.logpulse.jdbcUrl`, or else a new in-process one."""
-    url = spark.conf.get(URL_SETTING, None)
-    return ReportDatabase(spark, url) if url else in_process_database(spark)
+    The session's settings are `spark.logpulse.jdbcUrl` and, where the class must be named, `spark.logpulse.jdbcDriver`.
+    """
+    url, driver = spark.conf.get(URL_SETTING, None), spark.conf.get(DRIVER_SETTING, None)
+    return (url, {"driver": driver} if driver else {}) if url else _in_process_connection(spark)
 
 
 def in_process_database(spark: SparkSession) -> ReportDatabase:
     """A new, empty Derby database in the memory of this process. Only a single-machine session can reach it."""
+    return ReportDatabase(spark, *_in_process_connection(spark))
+
+
+def _in_process_connection(spark: SparkSession) -> tuple[str, dict[str, str]]:
     if not is_single_machine(spark):
         raise RuntimeError(f"executors cannot reach an in-process database; name a shared one in {URL_SETTING}")
     # Derby would otherwise leave a log file in the working directory.
     spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return ReportDatabase(spark, f"jdbc:derby:memory:reports_{uuid.uuid4().hex};create=true", connections_per_report=1)
+    return f"jdbc:derby:memory:reports_{uuid.uuid4().hex};create=true", {"driver": _IN_PROCESS_DRIVER}
 
 
 def _table_names(connection) -> set[str]:
     names = set()
     with closing(connection.getMetaData().getTables(connection.getCatalog(), None, "%", None)) as tables:
         while tables.next():
-            names.add(tables.getString("TABLE_NAME").lower())
+            if tables.getString("TABLE_TYPE") == "TABLE":
+                names.add(tables.getString("TABLE_NAME").lower())
     return names
 
 

@@ -1,179 +1,250 @@
-"""Parquet tables whose writes are atomic and can be repeated safely.
+"""Parquet folders, partitioned by time, whose writes are atomic and can be repeated safely.
 
-Every write goes to a new folder, TABLE/commit=ID, and counts from the moment an empty marker for it appears in
-TABLE/_commits. So a job that dies halfway leaves nothing visible, and nothing is ever overwritten or removed. A
-write may carry a `label`, such as a micro-batch's id, which makes a second write with that label do nothing. It may
-also state the `span` of time that its rows lie in, which lets readers of other periods skip it.
+A `Log` is only appended to. A `Table` is changed by writing the touched partitions anew and then naming the current
+folder of every partition in a small version file. Either way a write is staged and renamed into place, so a job that
+dies halfway leaves nothing half visible, and work on a few minutes costs the same however long the history is. Like
+Spark's own checkpoints, this needs storage with atomic renames.
 
-A table has one writer at a time and any number of readers.
+There is one writer at a time and any number of readers. An object removes only folders that it wrote itself; what
+earlier runs left behind is listed for the owner of the storage.
 """
 
-import itertools
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from logpulse.filesystem import create_empty_file, list_names
+from logpulse import filesystem
+from logpulse.functions.clock import DAY, HOUR
 from logpulse.periods import Period, falls_in, span_of
 from logpulse.session import cached
 
-COMPACT_AFTER_COMMITS = 200
-MARKERS_PER_FOLDER = 1_000
+# A reader may lag this many versions behind before the folders that it reads are removed.
+KEPT_VERSIONS = 30
 
+# Partitions start at the service's midnight, so that expiring whole days rewrites nothing.
+_SECONDS_AHEAD_OF_UTC = 8 * HOUR
+_PARTITION = "_partition"
 
-class Commit(NamedTuple):
-    """One finished write. Ids sort in the order of writing."""
 
-    id: str
-    mode: str
-    span: Period | None
-    label: str
+class Label(NamedTuple):
+    """Names a write, so that a second attempt at it does nothing. A writer's batches come in rising order."""
 
-    @classmethod
-    def from_marker(cls, name: str) -> "Commit":
-        commit_id, mode, first, last, label = name.split("_", 4)
-        return cls(commit_id, mode, Period(int(first), int(last)) if first else None, unquote(label))
+    writer: str
+    batch: int = 0
 
-    @property
-    def marker(self) -> str:
-        first, last = self.span or ("", "")
-        return f"{self.id}_{self.mode}_{first}_{last}_{quote(self.label, safe='')}"
+    def __str__(self) -> str:
+        return f"{quote(self.writer, safe='')}-{self.batch}"
 
 
-class Table:
-    """A table that is appended to or replaced as a whole. `time_column` is the column that spans refer to."""
+class _Partitioned:
+    """Rows in folders PATH/NUMBER/NAME, where NUMBER counts stretches of `partition_seconds` of the `time_column`."""
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: StructType | str,
-        time_column: str = "time",
+        time_column: str | None = None,
+        partition_seconds: int = DAY,
         file_format: str = "parquet",
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.time_column = time_column
+        self._time_column = time_column
+        self._seconds = partition_seconds
         self._file_format = file_format
-        self._stored_fields = list(self.schema)
-        self._full_marker_folders: dict[int, list[Commit]] = {}
-
-    def append(self, rows: DataFrame, label: str = "", span: Period | None = None) -> None:
-        """Add `rows` to the table."""
-        self._write(rows, "append", label, span)
 
-    def replace(self, rows: DataFrame, label: str = "", span: Period | None = None) -> None:
-        """Make `rows` the table's whole content. They may be computed from the table itself."""
-        self._write(rows, "replace", label, span)
+    def _extent(self, number: int) -> Period:
+        first = number * self._seconds - _SECONDS_AHEAD_OF_UTC
+        return Period(first, first + self._seconds - 1)
+
+    def _number_of_row(self) -> Column:
+        return F.floor((F.unix_seconds(self._time_column) + _SECONDS_AHEAD_OF_UTC) / self._seconds)
+
+    def _overlapping(self, numbers: Iterable[int], during: Sequence[Period] | None) -> list[int]:
+        return [number for number in numbers if during is None or any(map(self._extent(number).overlaps, during))]
+
+    def _stored_folders(self, during: Sequence[Period] | None = None) -> list[str]:
+        numbers = [int(name) for name in filesystem.list_names(self.spark, self.path) if not name.startswith("_")]
+        partitions = [f"{self.path}/{number}" for number in self._overlapping(numbers, during)]
+        return [f"{folder}/{name}" for folder in partitions for name in filesystem.list_names(self.spark, folder)]
+
+    def _scan(self, folders: Sequence[str], during: Sequence[Period] | None = None) -> DataFrame:
+        rows = self.spark.read.format(self._file_format).schema(self.schema).load(list(folders))
+        if not folders:
+            return rows.limit(0)
+        return rows if during is None else rows.where(falls_in(self._time_column, during))
+
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[dict[int, str]]:
+        """Write `rows` out of sight, and give the folder of each partition for renaming."""
+        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
+        typed = rows.selectExpr(*[f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema])
+        try:
+            if self._time_column:
+                numbered = typed.withColumn(_PARTITION, self._number_of_row())
+                numbered.write.save(staging, self._file_format, partitionBy=_PARTITION)
+                names = [name for name in filesystem.list_names(self.spark, staging) if name.startswith(_PARTITION)]
+                yield {int(name.partition("=")[2]): f"{staging}/{name}" for name in names}
+            else:
+                typed.write.save(staging, self._file_format)
+                yield {0: staging}
+        finally:
+            filesystem.remove(self.spark, staging)
+
+
+class Log(_Partitioned):
+    """Rows that are only ever added. A folder's name tells its write's label and the time that its rows lie in."""
+
+    def __init__(self, *arguments, **options):
+        super().__init__(*arguments, **options)
+        self._own: set[str] = set()
+
+    def append(self, rows: DataFrame, label: Label, during: Sequence[Period] = ()) -> None:
+        """Add `rows`, whose times lie in the periods `during`. A repeated label adds only what is still missing."""
+        with self._staged(rows) as staged:
+            for number, folder in staged.items():
+                extent = self._extent(number)
+                first, last = span_of(period.within(extent) for period in during) or extent
+                target = f"{self.path}/{number}/{first}_{last}_{label}"
+                if not filesystem.exists(self.spark, target):
+                    filesystem.rename(self.spark, folder, target)
+                    self._own.add(target)
 
     def read(self, during: Sequence[Period] | None = None) -> DataFrame:
-        """The table's rows, or only those whose time lies in one of the periods `during`."""
-        return self._scan(self._current(during), during).select(*self.schema.names)
-
-    def read_with_commit(self) -> DataFrame:
-        """The table's rows, each with the id of the `commit` that wrote it."""
-        return self._scan(self._current(), None)
-
-    def commits(self) -> list[Commit]:
-        """All finished writes, oldest first. Only the latest folder of markers is listed anew on every call."""
-        commits = []
-        for number in itertools.count():
-            found = self._full_marker_folders.get(number) or [
-                Commit.from_marker(name) for name in list_names(self.spark, f"{self.path}/_commits/{number}")
-            ]
-            commits += found
-            if len(found) < MARKERS_PER_FOLDER:
-                return commits
-            self._full_marker_folders[number] = found
-
-    def span_before(self, label: str) -> Period | None:
-        """The time covered by all writes except the one with this label, so a replay sees what the first try saw."""
-        return span_of(commit.span for commit in self.commits() if commit.label != label)
-
-    def superseded_folders(self) -> list[str]:
-        """The replaced and the abandoned folders. Expiring them is left to the owner of the storage."""
-        in_progress_from = f"{self.path}/commit={len(self.commits()):010d}"
-        needed = {self._folder(commit) for commit in self._current()}
-        folders = [f"{self.path}/{name}" for name in list_names(self.spark, self.path) if name.startswith("commit=")]
-        return [folder for folder in folders if folder < in_progress_from and folder not in needed]
-
-    def _write(self, rows: DataFrame, mode: str, label: str, span: Period | None) -> None:
-        earlier = self.commits()
-        if label and any(commit.label == label for commit in earlier):
-            return
-        commit = Commit(f"{len(earlier):010d}-{uuid.uuid4().hex[:12]}", mode, span, label)
-        columns = [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self._stored_fields]
-        rows.selectExpr(*columns).write.format(self._file_format).save(self._folder(commit))
-        create_empty_file(self.spark, f"{self.path}/_commits/{len(earlier) // MARKERS_PER_FOLDER}/{commit.marker}")
-
-    def _current(self, during: Sequence[Period] | None = None) -> list[Commit]:
-        commits = self.commits()
-        return [
-            commit
-            for commit in commits[_last_replacement(commits) :]
-            if during is None or commit.span is None or any(commit.span.overlaps(period) for period in during)
-        ]
-
-    def _scan(self, commits: Sequence[Commit], during: Sequence[Period] | None) -> DataFrame:
-        schema = StructType([*self._stored_fields, StructField("commit", StringType())])
-        if not commits:
-            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
-        reader = self.spark.read.format(self._file_format).schema(schema).option("basePath", self.path)
-        rows = reader.load([self._folder(commit) for commit in commits])
-        return rows if during is None else rows.where(falls_in(self.time_column, during))
-
-    def _folder(self, commit: Commit) -> str:
-        return f"{self.path}/commit={commit.id}"
-
-
-class KeyedTable(Table):
-    """A table with one row per key. A write holds only the rows that change, and readers take each key's latest."""
+        """All rows, or only those whose time lies in one of the periods `during`."""
+        folders = self._stored_folders(during)
+        wanted = [folder for folder in folders if during is None or any(map(_span_in_name(folder).overlaps, during))]
+        return self._scan(wanted, during)
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str], time_column: str = "time"
-    ):
-        super().__init__(spark, path, schema, time_column)
+    def free_storage(self, before: int) -> list[str]:
+        """Remove this object's own folders that end before that second. Returns such folders of earlier runs."""
+        expired = {folder for folder in self._stored_folders() if _span_in_name(folder).last < before}
+        for folder in expired & self._own:
+            filesystem.remove(self.spark, folder)
+        return sorted(expired - self._own)
+
+
+class _Version(NamedTuple):
+    """What a table consists of: each partition's folder name, each writer's last batch and the time written so far."""
+
+    number: int
+    folders: dict[int, str]
+    batches: dict[str, int]
+    span: Period | None
+
+
+class Table(_Partitioned):
+    """Rows that can be replaced, by period or by `key`. A `time_column` must be part of the key."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str] = (), **options):
+        super().__init__(spark, path, schema, **options)
         self.key = list(key)
-        self._stored_fields.append(StructField("_deleted", BooleanType()))
+        # The paths that this object wrote, each with the last version that needs it.
+        self._own: dict[str, int] = {}
 
-    def upsert(
-        self, rows: DataFrame, label: str = "", span: Period | None = None, instead_of: DataFrame | None = None
-    ) -> None:
-        """Insert or update `rows`. In the same commit, delete the keys of `instead_of` that `rows` does not have."""
-        if len(self._current()) >= COMPACT_AFTER_COMMITS:
-            self.replace(self.read())
-        if instead_of is not None:
-            deletions = instead_of.select(*self.key, F.lit(True).alias("_deleted"))
-            rows = rows.withColumn("_deleted", F.lit(False)).unionByName(deletions, allowMissingColumns=True)
-        self.append(rows, label, span)
-
-    def accumulate(self, changes: DataFrame, combine: Sequence[Column], label: str, span: Period | None = None) -> None:
-        """Fold one row of `changes` per key into the stored row, by the aggregates `combine`, once per `label`."""
-        during = [span] if span else None
-        if not self._current(during):
-            self.upsert(changes, label, span)
-            return
+    def read(self, during: Sequence[Period] | None = None) -> DataFrame:
+        """All rows, or only those whose time lies in one of the periods `during`."""
+        version = self._latest()
+        return self._scan(self._paths(version, self._overlapping(version.folders, during)), during)
+
+    def span(self) -> Period | None:
+        """The time that all writes so far have covered."""
+        return self._latest().span
+
+    def replace(self, rows: DataFrame, label: Label | None = None, span: Period | None = None) -> None:
+        """Make `rows` the whole content, and count `span` as covered. The rows may be computed from the table."""
+        self._rewrite(self._latest().folders, lambda _: rows, label, span)
+
+    def replace_during(self, periods: Sequence[Period], rows: DataFrame | None = None) -> None:
+        """Make `rows`, or nothing, the content of `periods`, and leave all other times as they are."""
+
+        def outside_and_new(stored: DataFrame) -> DataFrame:
+            outside = stored.where(~falls_in(self._time_column, periods))
+            return outside if rows is None else outside.union(rows.select(*self.schema.names))
+
+        self._rewrite(self._overlapping(self._latest().folders, periods), outside_and_new, None, span_of(periods))
+
+    def upsert(self, rows: DataFrame, label: Label | None = None, instead_of: DataFrame | None = None) -> None:
+        """Insert or update `rows`. In the same write, delete the keys of `instead_of` that `rows` does not have."""
+        with cached(rows.select(*self.schema.names)) as new:
+            keys = new.select(*self.key)
+            if instead_of is not None:
+                keys = keys.union(instead_of.select(*self.key))
+            self._rewrite_keys(keys, lambda stored: stored.join(keys, self.key, "left_anti").unionByName(new), label)
+
+    def accumulate(self, changes: DataFrame, combine: Sequence[Column], label: Label) -> None:
+        """Fold `changes` into the stored rows of their keys, by the aggregates `combine`."""
         with cached(changes.select(*self.schema.names)) as new:
-            stored = self.read(during).join(new, self.key, "left_semi")
-            self.upsert(stored.unionByName(new).groupBy(*self.key).agg(*combine), label, span)
 
-    def read(self, during: Sequence[Period] | None = None) -> DataFrame:
-        commits = self._current(during)
-        rows = self._scan(commits, during)
-        if len(commits) > 1:
-            latest_first = Window.partitionBy(*self.key).orderBy(F.desc("commit"), "_deleted")
-            rows = rows.withColumn("_age", F.row_number().over(latest_first)).where("_age = 1")
-        return rows.where("NOT _deleted").select(*self.schema.names)
+            def folded(stored: DataFrame) -> DataFrame:
+                changed = stored.join(new, self.key, "left_semi").unionByName(new).groupBy(*self.key).agg(*combine)
+                return stored.join(new, self.key, "left_anti").unionByName(changed)
+
+            self._rewrite_keys(new, folded, label)
 
-    def _write(self, rows: DataFrame, mode: str, label: str, span: Period | None) -> None:
-        marked = rows if "_deleted" in rows.columns else rows.withColumn("_deleted", F.lit(False))
-        super()._write(marked, mode, label, span)
+    def free_storage(self) -> list[str]:
+        """Remove this object's own superseded folders at once. Returns the superseded folders of earlier runs."""
+        version = self._latest()
+        self._remove_own_before(version.number)
+        return sorted(set(self._stored_folders()) - set(self._paths(version, version.folders)))
+
+    def _rewrite_keys(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], label: Label | None) -> None:
+        if not self._time_column:
+            self._rewrite([0], change, label, None)
+            return
+        second = F.unix_seconds(self._time_column)
+        found = keys.groupBy(self._number_of_row()).agg(F.min(second), F.max(second)).collect()
+        self._rewrite([row[0] for row in found], change, label, span_of(Period(*row[1:]) for row in found))
+
+    def _rewrite(
+        self, numbers: Iterable[int], change: Callable[[DataFrame], DataFrame], label: Label | None, span: Period | None
+    ) -> None:
+        """Replace the partitions `numbers` by what `change` makes of their rows."""
+        old, touched = self._latest(), set(numbers)
+        if label and old.batches.get(label.writer, -1) >= label.batch:
+            return
+        name = uuid.uuid4().hex
+        with self._staged(change(self._scan(self._paths(old, touched)))) as staged:
+            for number, folder in staged.items():
+                filesystem.rename(self.spark, folder, f"{self.path}/{number}/{name}")
+                self._own[f"{self.path}/{number}/{name}"] = old.number
+        untouched = {number: folder for number, folder in old.folders.items() if number not in touched}
+        folders = untouched | dict.fromkeys(staged, name)
+        batches = old.batches | ({label.writer: label.batch} if label else {})
+        self._commit(_Version(old.number + 1, folders, batches, span_of([old.span, span])))
+
+    def _commit(self, version: _Version) -> None:
+        file = f"{self.path}/_versions/{version.number:010d}.json"
+        filesystem.create_text_file(self.spark, file, json.dumps(version._asdict()))
+        needed = [file, *self._own.keys() & self._paths(version, version.folders)]
+        self._own |= dict.fromkeys(needed, version.number)
+        self._remove_own_before(version.number - KEPT_VERSIONS)
+
+    def _latest(self) -> _Version:
+        folder = f"{self.path}/_versions"
+        names = [name for name in filesystem.list_names(self.spark, folder) if name.endswith(".json")]
+        if not names:
+            return _Version(0, {}, {}, None)
+        stored = _Version(**json.loads(filesystem.read_text(self.spark, f"{folder}/{names[-1]}")))
+        folders = {int(number): name for number, name in stored.folders.items()}
+        return stored._replace(folders=folders, span=stored.span and Period(*stored.span))
+
+    def _paths(self, version: _Version, numbers: Iterable[int]) -> list[str]:
+        return [f"{self.path}/{number}/{version.folders[number]}" for number in numbers if number in version.folders]
+
+    def _remove_own_before(self, version: int) -> None:
+        for path in [path for path, needed_until in self._own.items() if needed_until < version]:
+            filesystem.remove(self.spark, path)
+            del self._own[path]
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
@@ -183,5 +254,6 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
-def _last_replacement(commits: Sequence[Commit]) -> int:
-    return max((index for index, commit in enumerate(commits) if commit.mode == "replace"), default=0)
+def _span_in_name(folder: str) -> Period:
+    first, last, _ = folder.rpartition("/")[2].split("_", 2)
+    return Period(int(first), int(last))

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logpulse.filesystem import stored_bytes
-
+MESSAGE_SCHEMA = (
+    "topic string, partition_id bigint, msg_offset bigint, received_at timestamp, msg_key binary, payload binary"
+)
 SCHEMAS = {
-    "log_messages": (
-        "topic string, partition_id bigint, msg_offset bigint, received_at timestamp, msg_key binary, payload binary"
-    ),
+    "log_messages": MESSAGE_SCHEMA,
+    "incident_messages": MESSAGE_SCHEMA,
     "log_files": "host string, file_name string, line_no bigint, line string",
     "offset_commits": (
         "commit_id bigint, consumer_group string, topic string, partition_id bigint, kind string, "
@@ -17,19 +17,15 @@ SCHEMAS = {
         "request_id bigint, ts timestamp, ip string, method string, path string, status int, device_id string, "
         "latency double"
     ),
+    "api_requests": "request_id bigint, ts timestamp, method string, path string",
     "ip_verdicts": "verdict_id bigint, ip string, abusive boolean, reviewed_at timestamp",
     "ip_range_lines": "line_no bigint, line string",
     "ip_range_lines_next": "line_no bigint, line string",
 }
 
-MESSAGE_SCHEMA = SCHEMAS["log_messages"]
 PARTITION_KEY = ["topic", "partition_id"]
 MESSAGE_KEY = [*PARTITION_KEY, "msg_offset"]
 
-# Spark gives a scan task at least this many bytes by default, but far fewer are worth a task of parsing.
-_BYTES_PER_SCAN_TASK = 4 * 2**20
-_BYTES_PER_PARSING_TASK = 256 * 2**10
-
 
 def dataset_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -38,19 +34,3 @@ def dataset_path(data_dir: str, name: str) -> str:
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one dataset with its declared schema, so that no job is spent on inferring it."""
     return spark.read.schema(SCHEMAS[name]).parquet(dataset_path(data_dir, name))
-
-
-def parsing_tasks(spark: SparkSession, data_dir: str, name: str) -> int | None:
-    """Over how many tasks to spread a dataset that is too small to keep the cores busy. None for any other."""
-    size, cores = stored_bytes(spark, dataset_path(data_dir, name)), spark.sparkContext.defaultParallelism
-    tasks = min(size // _BYTES_PER_PARSING_TASK, cores)
-    return tasks if tasks >= 2 * (1 + size // _BYTES_PER_SCAN_TASK) else None
-
-
-def spread(rows: DataFrame, tasks: int | None) -> DataFrame:
-    return rows.repartition(tasks) if tasks else rows
-
-
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`read_dataset` for jobs that go on to parse every line."""
-    return spread(read_dataset(spark, data_dir, name), parsing_tasks(spark, data_dir, name))

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logpulse.filesystem import is_file
-from logpulse.sources.datasets import MESSAGE_SCHEMA, dataset_path, parsing_tasks, spread
+from logpulse.sources.datasets import MESSAGE_SCHEMA, dataset_path
 
-# Keeps a job that starts on a large backlog from taking all of it as one batch.
+# These keep a job that starts on a large backlog from taking all of it as one batch.
 BYTES_PER_BATCH = 32 * 2**30
+MESSAGES_PER_BATCH = 50_000_000
 
 
 def kafka_feed(
@@ -19,20 +20,27 @@ def kafka_feed(
     brokers: str,
     topics: Sequence[str],
     start: str = "earliest",
-    max_messages_per_batch: int | None = None,
+    max_messages_per_batch: int = MESSAGES_PER_BATCH,
     min_tasks: int | None = None,
+    fail_on_data_loss: bool = False,
 ) -> DataFrame:
     """Stream all partitions of `topics`. Needs Spark's Kafka connector on the class path.
 
-    `start` applies to a first run only: 'earliest', 'latest' or the connector's JSON of offsets. An offset that the
-    broker no longer holds does not stop the stream; reading goes on from what is left.
+    `start` applies to a first run only: 'earliest', 'latest' or the connector's JSON of offsets. Unless
+    `fail_on_data_loss`, an offset that the broker no longer holds does not stop the stream; reading goes on from
+    what is left.
     """
-    options = kafka_options(brokers, topics, start, max_messages_per_batch, min_tasks)
+    options = kafka_options(brokers, topics, start, max_messages_per_batch, min_tasks, fail_on_data_loss)
     return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
 
 def kafka_options(
-    brokers: str, topics: Sequence[str], start: str, max_messages_per_batch: int | None, min_tasks: int | None
+    brokers: str,
+    topics: Sequence[str],
+    start: str,
+    max_messages_per_batch: int,
+    min_tasks: int | None,
+    fail_on_data_loss: bool = False,
 ) -> dict[str, str]:
     """The connector options behind `kafka_feed`."""
     return _given(
@@ -40,19 +48,22 @@ def kafka_options(
             "kafka.bootstrap.servers": brokers,
             "subscribe": ",".join(topics),
             "startingOffsets": start,
-            "failOnDataLoss": "false",
+            "failOnDataLoss": str(fail_on_data_loss).lower(),
             "maxOffsetsPerTrigger": max_messages_per_batch,
             "minPartitions": min_tasks,
         }
     )
 
 
-def kafka_start(positions: DataFrame, consumer_group: str) -> str:
-    """One group's `start_positions` as the `start` of `kafka_feed`: a JSON text with one number per partition."""
+def kafka_start(positions: DataFrame, consumer_group: str) -> str | None:
+    """One group's `start_positions` as the `start` of `kafka_feed`, or None if it has none.
+
+    It is a JSON text with one number per partition. The connector refuses it unless it names every partition.
+    """
     offsets = defaultdict(dict)
     for row in positions.where(F.col("consumer_group") == consumer_group).collect():
         offsets[row.topic][str(row.partition_id)] = row.start_offset
-    return json.dumps(offsets, sort_keys=True)
+    return json.dumps(offsets, sort_keys=True) if offsets else None
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -81,8 +92,7 @@ def archive_feed(
 
 def dataset_feed(spark: SparkSession, data_dir: str, max_bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Stream the `log_messages` of a data folder."""
-    feed = archive_feed(spark, dataset_path(data_dir, "log_messages"), max_bytes_per_batch=max_bytes_per_batch)
-    return spread(feed, parsing_tasks(spark, data_dir, "log_messages"))
+    return archive_feed(spark, dataset_path(data_dir, "log_messages"), max_bytes_per_batch=max_bytes_per_batch)
 
 
 def log_file_feed(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:

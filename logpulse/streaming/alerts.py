@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logpulse.functions.clock import HOUR
 from logpulse.functions.requests import is_server_error
 from logpulse.operators.parsing import LogFormat, parse_messages
 from logpulse.periods import Period, periods_of, span_of
-from logpulse.sinks.tables import KeyedTable
+from logpulse.sinks.tables import Label, Table
 from logpulse.streaming.job import WindowedStreamJob
 
 _WINDOW_SCHEMA = "window_end timestamp, requests bigint, server_errors bigint, error_rate double, firing boolean"
@@ -32,9 +33,9 @@ class ErrorRateAlerts(WindowedStreamJob):
         self._max_rate = max_rate
         self._window = F.window("received_at", length, slide)
         self._log_format = log_format
-        key = ["window_end"]
-        self._rates = KeyedTable(spark, f"{folder}/error_rates", _WINDOW_SCHEMA, key, "window_end")
-        self.alerts = KeyedTable(spark, f"{folder}/alerts", f"{_WINDOW_SCHEMA}, change string", key, "window_end")
+        by_window = {"key": ["window_end"], "time_column": "window_end"}
+        self._rates = Table(spark, f"{folder}/error_rates", _WINDOW_SCHEMA, **by_window)
+        self.alerts = Table(spark, f"{folder}/alerts", f"{_WINDOW_SCHEMA}, change string", **by_window)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return (
@@ -46,23 +47,26 @@ class ErrorRateAlerts(WindowedStreamJob):
             .withColumn("firing", F.col("error_rate") > self._max_rate)
         )
 
-    def update(self, batch: DataFrame, label: str) -> None:
+    def update(self, batch: DataFrame, label: Label) -> None:
         changed = span_of(periods_of(batch, "window_end"))
-        self._rates.upsert(batch, label, changed)
-        whole = span_of([changed, self._rates.span_before(label)])
+        self._rates.upsert(batch, label)
+        whole = self._rates.span()
         earlier, affected = Period(whole.first, changed.first - 1), Period(changed.first, whole.last)
-        alerts = _changes(self._rates.read([affected]), self._firing_after(earlier))
-        self.alerts.upsert(alerts, label, affected, instead_of=self.alerts.read([affected]))
+        self.alerts.replace_during([affected], _changes(self._rates.read([affected]), self._firing_after(earlier)))
 
     def windows(self) -> DataFrame:
         """Every window with its rate, whether the alert is `firing`, and the `change` that it brings, if any."""
         return self._rates.read().join(self.alerts.read().select("window_end", "change"), "window_end", "left")
 
     def _firing_after(self, period: Period) -> bool:
-        """The state in which the last alert of `period` left things."""
-        if period.first > period.last:
-            return False
-        return bool(self.alerts.read([period]).agg(F.max_by("firing", "window_end")).first()[0])
+        """The state in the last window of `period`. The search goes back only as far as it has to."""
+        last, reach = period.last, HOUR
+        while last >= period.first:
+            recent = self._rates.read([Period(last - reach + 1, last)])
+            if (firing := recent.agg(F.max_by("firing", "window_end")).first()[0]) is not None:
+                return firing
+            last, reach = last - reach, 24 * reach
+        return False
 
 
 def _changes(windows: DataFrame, was_firing: bool) -> DataFrame:

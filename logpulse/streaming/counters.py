@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from logpulse.functions.clock import minute_of
 from logpulse.operators.parsing import LogFormat, parse_messages
 from logpulse.operators.traffic import requests_where, status_counters
-from logpulse.sinks.tables import KeyedTable
+from logpulse.sinks.tables import Label, Table
 from logpulse.streaming.job import StreamJob
 
 
@@ -21,12 +21,12 @@ class LogTimeCounters(StreamJob):
             "arrived_later": requests_where(minute_of("received_at") > minute_of("ts")),
         }
         schema = "time timestamp, " + ", ".join(f"{name} bigint" for name in self._totals)
-        self.counters = KeyedTable(spark, f"{folder}/counters", schema, ["time"])
+        self.counters = Table(spark, f"{folder}/counters", schema, ["time"], time_column="time")
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return parse_messages(messages, self._log_format).select("received_at", "ts", "status")
 
-    def update(self, batch: DataFrame, label: str) -> None:
+    def update(self, batch: DataFrame, label: Label) -> None:
         added = (
             batch.withColumn("requests", F.lit(1))
             .groupBy(minute_of("ts").alias("time"))

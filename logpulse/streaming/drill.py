@@ -1,15 +1,17 @@
 """A recovery drill, which shows on real messages and storage that the monitor survives a stop in mid-stream."""
 
+import math
+
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.operators.geolocation import RangeIndex
 from logpulse.periods import Period
-from logpulse.sinks.receivers import Receiver
-from logpulse.sources.datasets import MESSAGE_KEY
+from logpulse.sinks.tables import Label
+from logpulse.sources.datasets import MESSAGE_KEY, MESSAGE_SCHEMA
 from logpulse.sources.feeds import archive_feed
 from logpulse.streaming.monitor import TrafficMonitor
+from logpulse.workspace import new_folder
 
 
 class _InterruptedMonitor(TrafficMonitor):
@@ -17,29 +19,33 @@ class _InterruptedMonitor(TrafficMonitor):
 
     interrupted = False
 
-    def _record_progress(self, inspected: DataFrame, span: Period | None, label: str) -> None:
+    def _record_progress(self, inspected: DataFrame, span: Period | None, label: Label) -> None:
         self.interrupted = True
         raise InterruptedError("planned stop of the recovery drill")
 
 
-def recovery_drill(
-    messages: DataFrame, folder: str, index: RangeIndex | None = None, receiver: Receiver | None = None
-) -> TrafficMonitor:
-    """Feed `messages` to a monitor in two halves, stop it after the first, restart it and return it when it is done.
+def feed_in_halves(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the stored messages at `path` in two batches, so that a job can be stopped between them.
 
-    The halves are dealt by offset, not by time, so the stop cuts through every minute. `folder` must be new.
+    A stream cannot stop inside a file, so a lone file is first split into two. Several files are read where they are.
     """
-    spark = messages.sparkSession
-    inbox = f"{folder}/inbox"
-    in_first_half = F.xxhash64(*MESSAGE_KEY) < 0
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    files = len(messages.inputFiles())
+    if files == 1:
+        path = new_folder(spark, "halves")
+        messages.repartitionByRange(2, F.xxhash64(*MESSAGE_KEY)).write.parquet(path)
+    return archive_feed(spark, path, max_files_per_batch=math.ceil(files / 2))
+
+
+def recovery_drill(feed: DataFrame, folder: str, **options) -> TrafficMonitor:
+    """Stop a monitor with these `options` in the first batch of `feed`, restart it and return it when it is done.
 
-    messages.where(in_first_half).write.parquet(inbox)
-    first_run = _InterruptedMonitor(spark, folder, index=index, receiver=receiver)
+    `folder` must be new.
+    """
+    first_run = _InterruptedMonitor(feed.sparkSession, folder, **options)
     try:
-        first_run.catch_up(archive_feed(spark, inbox))
+        first_run.catch_up(feed)
     except StreamingQueryException:
         if not first_run.interrupted:
             raise
-
-    messages.where(~in_first_half).write.parquet(inbox, mode="append")
-    return TrafficMonitor(spark, folder, index=index, receiver=receiver).catch_up(archive_feed(spark, inbox))
+    return TrafficMonitor(feed.sparkSession, folder, **options).catch_up(feed)

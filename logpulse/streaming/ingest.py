@@ -9,8 +9,8 @@ from logpulse.operators.offsets import partition_offsets
 from logpulse.operators.ordering import spell_slots
 from logpulse.operators.traffic import message_volume
 from logpulse.operators.windows import fill_idle_windows
-from logpulse.periods import Period, periods_of, span_of, windows_in, with_newly_covered
-from logpulse.sinks.tables import KeyedTable, Table
+from logpulse.periods import Period, periods_of, windows_in, with_newly_covered
+from logpulse.sinks.tables import Label, Log, Table
 from logpulse.sources.datasets import MESSAGE_KEY, MESSAGE_SCHEMA, PARTITION_KEY
 from logpulse.streaming.job import StreamJob, WindowedStreamJob
 
@@ -26,10 +26,10 @@ class OffsetLedger(StreamJob):
     def prepare(self, messages: DataFrame) -> DataFrame:
         return messages.select(*MESSAGE_KEY)
 
-    def update(self, batch: DataFrame, label: str) -> None:
+    def update(self, batch: DataFrame, label: Label) -> None:
         self.advance(batch, label)
 
-    def advance(self, messages: DataFrame, label: str, span: Period | None = None) -> None:
+    def advance(self, messages: DataFrame, label: Label, span: Period | None = None) -> None:
         """Record `messages` as processed, and with them the `span` of time that they cover."""
         highest = [F.max(name).alias(name) for name in ("processed_offset", "resume_offset")]
         both = self.entries.read().unionByName(partition_offsets(messages))
@@ -45,16 +45,16 @@ class MessageArchive(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.messages = Table(spark, f"{folder}/archive", MESSAGE_SCHEMA, "received_at")
+        self.messages = Log(spark, f"{folder}/archive", MESSAGE_SCHEMA, "received_at")
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return messages.select(*self.messages.schema.names)
 
-    def update(self, batch: DataFrame, label: str) -> None:
+    def update(self, batch: DataFrame, label: Label) -> None:
         periods = periods_of(batch, "received_at")
         if periods:
             unseen = batch.distinct().join(self.messages.read(periods), MESSAGE_KEY, "left_anti")
-            self.messages.append(unseen, label, span_of(periods))
+            self.messages.append(unseen, label, periods)
 
 
 class MessageVolume(WindowedStreamJob):
@@ -64,17 +64,17 @@ class MessageVolume(WindowedStreamJob):
         super().__init__(spark, folder, max_lateness)
         self._seconds = seconds
         schema = "time timestamp, messages bigint, null_payloads bigint, payload_bytes bigint"
-        self.windows = KeyedTable(spark, f"{folder}/message_volume", schema, ["time"])
+        self.windows = Table(spark, f"{folder}/message_volume", schema, ["time"], time_column="time")
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return message_volume(messages, self._seconds)
 
-    def update(self, batch: DataFrame, label: str) -> None:
-        periods = with_newly_covered(periods_of(batch, "time"), self.windows.span_before(label), self._seconds)
+    def update(self, batch: DataFrame, label: Label) -> None:
+        periods = with_newly_covered(periods_of(batch, "time"), self.windows.span(), self._seconds)
         every_window = windows_in(self.spark, periods, self._seconds)
         unreported = every_window.join(self.windows.read(periods), "time", "left_anti")
         due = unreported.union(batch.select("time")).distinct()
-        self.windows.upsert(fill_idle_windows(batch, due), label, span_of(periods))
+        self.windows.upsert(fill_idle_windows(batch, due), label)
 
 
 class SilentHosts(StreamJob):
@@ -93,7 +93,7 @@ class SilentHosts(StreamJob):
         heard = F.col("received_at")
         return messages.select(shipping_host().alias("host"), heard.alias("first_ts"), heard.alias("last_ts"))
 
-    def update(self, batch: DataFrame, label: str) -> None:
+    def update(self, batch: DataFrame, label: Label) -> None:
         spells = spell_slots(self._spells.read().drop("heard_again").unionByName(batch), ["host"], self._max_gap)
         heard_again = F.lead("first_ts").over(Window.partitionBy("host").orderBy("first_ts"))
         self._spells.replace(spells.drop("slot").distinct().withColumn("heard_again", heard_again), label)

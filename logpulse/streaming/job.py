@@ -1,12 +1,16 @@
 """What all streaming jobs share: a folder, a checkpoint in it, and batches that can be replayed safely."""
 
+import math
 from abc import ABC, abstractmethod
 from typing import Self
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from logpulse.session import cached, overridden
+from logpulse.filesystem import list_names
+from logpulse.session import cached, in_own_session
+from logpulse.sinks.tables import Label
 
 # Every partition of the state writes files in every batch, and a batch changes only a few windows.
 STATE_PARTITIONS = 4
@@ -21,35 +25,52 @@ class StreamJob(ABC):
 
     _output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, checkpoint: str | None = None):
         self.spark = spark
         self.folder = folder
+        self._checkpoint = checkpoint or f"{folder}/checkpoint"
+        self._batches_left = math.inf
 
     @abstractmethod
     def prepare(self, messages: DataFrame) -> DataFrame:
         """The streaming part of the job: what it makes of the messages before a batch is written."""
 
     @abstractmethod
-    def update(self, batch: DataFrame, label: str) -> None:
+    def update(self, batch: DataFrame, label: Label) -> None:
         """Apply one batch of prepared rows."""
 
+    def has_checkpoint(self) -> bool:
+        """Whether an earlier run has recorded a position in its feed."""
+        return bool(list_names(self.spark, f"{self._checkpoint}/offsets"))
+
     def start(self, messages: DataFrame, interval: str = "60 seconds") -> StreamingQuery:
         """Follow the feed from where the last run stopped, with a batch every `interval`."""
+        self._batches_left = math.inf
         return self._launch(messages, processingTime=interval)
 
-    def catch_up(self, messages: DataFrame) -> Self:
-        """Process everything that the feed holds beyond the last run, and stop."""
-        self._launch(messages, availableNow=True).awaitTermination()
+    def catch_up(self, messages: DataFrame, max_batches: float = math.inf) -> Self:
+        """Process everything that the feed holds beyond the last run, or `max_batches` of it, and stop."""
+        self._batches_left = max_batches
+        try:
+            self._launch(messages, availableNow=True).awaitTermination()
+        except StreamingQueryException:
+            if self._batches_left >= 0:
+                raise
         return self
 
     def _launch(self, messages: DataFrame, **trigger) -> StreamingQuery:
         writer = self.prepare(messages).writeStream.outputMode(self._output_mode).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").foreachBatch(self._apply).start()
+        return writer.option("checkpointLocation", self._checkpoint).foreachBatch(self._take).start()
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
+        self._batches_left -= 1
+        if self._batches_left < 0:
+            raise InterruptedError("this batch is left for the next run")
         # Batch ids start again from 0 under a new checkpoint, so the label names the query as well.
-        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.update(batch, f"{query_id}-{batch_id}")
+        self._apply(batch, Label(self.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id))
+
+    def _apply(self, batch: DataFrame, label: Label) -> None:
+        self.update(batch, label)
 
 
 class WindowedStreamJob(StreamJob):
@@ -68,11 +89,10 @@ class WindowedStreamJob(StreamJob):
     def _launch(self, messages: DataFrame, **trigger) -> StreamingQuery:
         if self._max_lateness:
             messages = messages.withWatermark("received_at", self._max_lateness)
-        with overridden(messages.sparkSession, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
-            return super()._launch(messages, **trigger)
+        return super()._launch(in_own_session(messages, {"spark.sql.shuffle.partitions": STATE_PARTITIONS}), **trigger)
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+    def _apply(self, batch: DataFrame, label: Label) -> None:
         with cached(batch) as windows:
             # The state advances only if the batch is read in full, even on a replay that has nothing left to write.
             if windows.count():
-                super()._apply(windows, batch_id)
+                super()._apply(windows, label)

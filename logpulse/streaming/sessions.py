@@ -4,10 +4,10 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.functions.clock import window_start
+from logpulse.functions.clock import HOUR, seconds_between, window_start
 from logpulse.functions.requests import is_error, is_identified
 from logpulse.operators.joins import join_salted
 from logpulse.operators.journeys import SESSION_GAP
@@ -15,7 +15,7 @@ from logpulse.operators.ordering import spell_slots
 from logpulse.operators.parsing import LogFormat, parse_messages
 from logpulse.periods import Period, periods_of
 from logpulse.session import cached
-from logpulse.sinks.tables import KeyedTable
+from logpulse.sinks.tables import Label, Table
 from logpulse.streaming.job import StreamJob
 
 _SESSION = ["device_id", "first_ts", "last_ts"]
@@ -26,6 +26,7 @@ class VisitorSessions(StreamJob):
 
     The stored table has one row per session and address, so that addresses stay countable when sessions merge and
     no row grows with a session. Spark's own session windows would need a watermark, which drops late requests.
+    Sessions are filed under the hour in which they end, and a batch opens only the hours within its reach.
     """
 
     def __init__(
@@ -35,17 +36,24 @@ class VisitorSessions(StreamJob):
         self._max_gap = max_gap
         self._log_format = log_format
         schema = "device_id string, first_ts timestamp, last_ts timestamp, ip string, requests bigint, errors bigint"
-        self._parts = KeyedTable(spark, f"{folder}/session_addresses", schema, [*_SESSION, "ip"])
+        by_last_hour = {"time_column": "last_ts", "partition_seconds": HOUR}
+        self._parts = Table(spark, f"{folder}/session_addresses", schema, [*_SESSION, "ip"], **by_last_hour)
+        self._longest = Table(spark, f"{folder}/longest_session", "seconds bigint")
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         requests = parse_messages(messages, self._log_format)
         return requests.where(is_identified("device_id")).select("device_id", "ip", "ts", "status")
 
-    def update(self, batch: DataFrame, label: str) -> None:
+    def update(self, batch: DataFrame, label: Label) -> None:
         with cached(self._fragments(batch)) as new:
-            nearby = self._parts.read().where(self._within_reach(periods_of(new, "first_ts")))
-            with cached(nearby.join(new.select("device_id").distinct(), "device_id", "left_semi")) as old:
-                self._parts.upsert(self._merge(old.unionByName(new)), label, instead_of=old)
+            nearby = self._within_reach(periods_of(new, "first_ts"))
+            with (
+                cached(nearby.join(new.select("device_id").distinct(), "device_id", "left_semi")) as old,
+                cached(self._merge(old.unionByName(new))) as merged,
+            ):
+                lengths = merged.select(F.ceil(seconds_between("first_ts", "last_ts")).alias("seconds"))
+                self._longest.replace(self._longest.read().union(lengths).agg(F.max("seconds").alias("seconds")), label)
+                self._parts.upsert(merged, label, instead_of=old)
 
     def sessions(self) -> DataFrame:
         """(device_id, first_ts, last_ts, requests, errors, ips), open sessions included."""
@@ -65,15 +73,17 @@ class VisitorSessions(StreamJob):
             .drop("slot")
         )
 
-    def _within_reach(self, starts: Sequence[Period]) -> Column:
-        """Whether a stored session lies close enough to join a fragment that starts in one of these periods."""
+    def _within_reach(self, starts: Sequence[Period]) -> DataFrame:
+        """The stored sessions that lie close enough to join a fragment that starts in one of these periods."""
         reaches = [period.widened(before=self._max_gap, after=2 * self._max_gap) for period in starts]
+        longest = self._longest.read().agg(F.max("seconds")).first()[0] or 0
         tests = [
             (F.col("last_ts") >= F.timestamp_seconds(F.lit(first)))
             & (F.col("first_ts") <= F.timestamp_seconds(F.lit(last)))
             for first, last in reaches
         ]
-        return reduce(or_, tests, F.lit(False))
+        ending_near = self._parts.read([reach.widened(after=longest) for reach in reaches])
+        return ending_near.where(reduce(or_, tests, F.lit(False)))
 
     def _merge(self, parts: DataFrame) -> DataFrame:
         bounds = spell_slots(parts, ["device_id"], self._max_gap)

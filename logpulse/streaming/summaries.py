@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logpulse.operators.columns import with_column_once
+from logpulse.operators.joins import SALTS
 from logpulse.operators.parsing import LogFormat, parse_messages
 from logpulse.operators.percentiles import STANDARD_FRACTIONS, named_fractions
-from logpulse.sinks.tables import KeyedTable, Table
+from logpulse.sinks.tables import Label, Table
 from logpulse.streaming.job import StreamJob, WindowedStreamJob
 
 
@@ -32,7 +33,7 @@ class ApproximateLatency(WindowedStreamJob):
         self._accuracy = accuracy
         self._log_format = log_format
         schema = "time timestamp, latencies bigint, " + ", ".join(f"{name} double" for name in self._fractions)
-        self.minutes = KeyedTable(spark, f"{folder}/approximate_latency", schema, ["time"])
+        self.minutes = Table(spark, f"{folder}/approximate_latency", schema, ["time"], time_column="time")
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         estimates = F.percentile_approx("seconds", [float(p) for p in self._fractions.values()], self._accuracy)
@@ -48,7 +49,7 @@ class ApproximateLatency(WindowedStreamJob):
             )
         )
 
-    def update(self, batch: DataFrame, label: str) -> None:
+    def update(self, batch: DataFrame, label: Label) -> None:
         self.minutes.upsert(batch, label)
 
 
@@ -81,27 +82,24 @@ class HeavyHitters(StreamJob):
         requests = parse_messages(messages, self._log_format)
         return requests.select(*[F.col(name).cast("string") for name in self._dimensions])
 
-    def update(self, batch: DataFrame, label: str) -> None:
+    def update(self, batch: DataFrame, label: Label) -> None:
         items = (
             batch.withColumn(self._ALL, F.lit(""))
             .unpivot([], [*self._dimensions, self._ALL], "dimension", "item")
             .where(F.col("item").isNotNull())
             .withColumn("requests", F.lit(1))
         )
-        # Up to spark.sql.optimizer.windowGroupLimitThreshold, every task applies the limit before the shuffle.
+        leaders = (
+            items.unionByName(self.summary.read()).groupBy("dimension", "item").agg(F.sum("requests").alias("requests"))
+        )
+        # The leaders are found within salts first, so no task sees all items of a dimension.
         by_dimension = Window.partitionBy("dimension")
-        rank = F.row_number().over(by_dimension.orderBy(F.desc("requests"), "item"))
+        for group in (Window.partitionBy("dimension", F.pmod(F.xxhash64("item"), F.lit(SALTS))), by_dimension):
+            rank = F.row_number().over(group.orderBy(F.desc("requests"), "item"))
+            leaders = leaders.withColumn("rank", rank).where(F.col("rank") <= self._counters + 1)
         overflow = F.max(F.when(F.col("rank") > self._counters, F.col("requests")).otherwise(0)).over(by_dimension)
-        merged = (
-            items.unionByName(self.summary.read())
-            .groupBy("dimension", "item")
-            .agg(F.sum("requests").alias("requests"))
-            .withColumn("rank", rank)
-            .where(F.col("rank") <= self._counters + 1)
-            .withColumn("requests", F.col("requests") - overflow)
-            .where(F.col("requests") > 0)
-        )
-        self.summary.replace(merged, label)
+        lowered = leaders.withColumn("requests", F.col("requests") - overflow)
+        self.summary.replace(lowered.where(F.col("requests") > 0), label)
 
     def above(self, share: float = 0.005) -> DataFrame:
         """(dimension, item, requests) of every item that may hold more than `share` of all requests."""

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from logpulse.operators.parsing import parse_messages
 from logpulse.operators.traffic import requests_where
 from logpulse.operators.windows import window_counts
-from logpulse.periods import periods_of, span_of
+from logpulse.periods import periods_of
 from logpulse.session import cached
 from logpulse.settings import ReportSettings
-from logpulse.sinks.tables import KeyedTable, Table
+from logpulse.sinks.tables import Label, Log, Table
 from logpulse.streaming.job import StreamJob
 
 WATCHLIST_SCHEMA = (
@@ -24,28 +24,29 @@ class Watchlist(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, settings: ReportSettings = ReportSettings()):
         super().__init__(spark, folder)
         self._settings = settings
-        self._tally = Table(spark, f"{folder}/tallies/ip", "time timestamp, ip string, requests bigint, batch string")
-        self.entries = KeyedTable(spark, f"{folder}/watchlist", WATCHLIST_SCHEMA, ["ip"])
+        schema = "time timestamp, ip string, requests bigint, batch string"
+        self._tally = Log(spark, f"{folder}/tallies/ip", schema, "time")
+        self.entries = Table(spark, f"{folder}/watchlist", WATCHLIST_SCHEMA, ["ip"])
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return parse_messages(messages, self._settings.log_format).select("received_at", "ip")
 
-    def update(self, batch: DataFrame, label: str) -> None:
+    def update(self, batch: DataFrame, label: Label) -> None:
         with cached(window_counts(batch, ["ip"], "received_at")) as counts:
             periods = periods_of(counts, "time")
             if not periods:
                 return
-            self._tally.append(counts.withColumn("batch", F.lit(label)), label, span_of(periods))
+            self._tally.append(counts.withColumn("batch", F.lit(str(label))), label, periods)
         changes = self._offence_changes(self._tally.read(periods), label).groupBy("ip").agg(*_record())
         self.entries.accumulate(changes, _record(), label)
 
-    def _offence_changes(self, tally: DataFrame, label: str) -> DataFrame:
+    def _offence_changes(self, tally: DataFrame, label: Label) -> DataFrame:
         """What this batch adds to each offence. A minute that already was one adds only its new requests."""
-        frequency, added = F.col("frequency"), F.col("added")
+        frequency, added, in_batch = F.col("frequency"), F.col("added"), F.col("batch") == str(label)
         known = frequency - added > self._settings.threshold
         return (
             tally.groupBy("time", "ip")
-            .agg(F.sum("requests").alias("frequency"), requests_where(F.col("batch") == label).alias("added"))
+            .agg(F.sum("requests").alias("frequency"), requests_where(in_batch).alias("added"))
             .where((frequency > self._settings.threshold) & (added > 0))
             .withColumns(
                 {

@@ -1,6 +1,8 @@
 """The command line and its settings file."""
 
+import re
 from importlib import resources
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -21,6 +23,12 @@ def test_shipped_settings_are_the_defaults():
     assert settings.reports == ReportSettings() and not settings.by_location
 
 
+def test_every_documented_setting_is_known():
+    settings = parse_settings(re.sub(r"(?m)^# (?=[\w.]+ = )", "", SHIPPED))
+    assert settings.group == "monitor" and settings.jdbc_properties.keys() == {"driver", "user"}
+    assert settings.max_messages_per_batch == parse_settings(SHIPPED).max_messages_per_batch
+
+
 def test_database_logins_are_passed_on_but_never_shown():
     # The password is made up for the test.
     settings = parse_settings(SHIPPED + "jdbc.password = not=real\n")
@@ -40,6 +48,9 @@ def test_database_logins_are_passed_on_but_never_shown():
         "aggregateProvinceFlag = perhaps",
         "timeZone = Nowhere/Special",
         "no equals sign",
+        "metricsURL = http://monitoring.example/push",
+        "startingOffsets = banana",
+        "maxMessagesPerBatch = 0",
     ],
 )
 def test_wrong_settings_are_refused(line):
@@ -79,13 +90,18 @@ def text_inputs(tmp_path) -> list[str]:
     return [f"{tmp_path}/settings", *[f"{option}={tmp_path}/{name}" for option, name in names.items()]]
 
 
-def test_backfill_from_text_files(spark, tmp_path, text_inputs):
+def test_backfill_from_text_files_and_expiry(spark, tmp_path, text_inputs, capsys):
     main(["backfill", *text_inputs, "--push"], spark)
     located = ReportTables(spark, f"{tmp_path}/out")["uv_province"].read()
     assert rows_of(located) == [(at(0), "unknown", 1), (at(0), "东岭", 1)]
     points = FolderReceiver(spark, f"{tmp_path}/out/metrics").points()
     assert ("pv_min", 2.0) in rows_of(points.select("metric", "value"))
 
+    main(["expire", text_inputs[0], text_inputs[-1], "--today=2024-03-08"], spark)
+    tables, can_go = ReportTables(spark, f"{tmp_path}/out"), capsys.readouterr().out.splitlines()
+    assert tables["uv_province"].read().isEmpty() and rows_of(tables.archive.read().select("requests")) == [(2,)]
+    assert can_go and all(Path(folder).is_dir() for folder in can_go)
+
 
 def test_monitor_over_text_files(spark, tmp_path, text_inputs):
     main(["monitor", *text_inputs, "--once"], spark)
@@ -107,7 +123,7 @@ def test_a_streaming_job_runs_by_name(job, spark, request, side_by_side, tmp_pat
         main(["stream", job, f"{folder}/settings", f"--messages={folder}/in", f"--output={folder}", "--once"], spark)
         return folder
 
-    assert any(side_by_side(request.node, work).glob("*/_commits/0/*"))
+    assert any(side_by_side(request.node, work).glob("*/[0-9]*/*/*.parquet"))
 
 
 def test_help_says_what_each_plan_is_for(capsys):

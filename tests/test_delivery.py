@@ -3,16 +3,19 @@
 import io
 import json
 import uuid
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from logpulse.operators.metrics import metric_payloads, metric_points, parse_payloads
 from logpulse.plans import traffic
 from logpulse.plans.sql import plan_statements
-from logpulse.sinks.database import in_process_database
-from logpulse.sinks.receivers import FolderReceiver, http_receiver
+from logpulse.sinks.database import ReportDatabase, in_process_database
+from logpulse.sinks.receivers import CallbackReceiver, FolderReceiver, http_receiver
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.samples import at, frame
 
@@ -53,8 +56,42 @@ def test_a_failed_load_raises_and_changes_nothing(spark):
     with pytest.raises(Py4JJavaError):
         database.load({"requests_minute": frame(spark, SUMMARY, [(at(0), 2)]), "abnormal_ip": unknown_column})
     assert rows_of(database.read("requests_minute")) == [(at(0), 1)]
-    user_tables = database.read("SYS.SYSTABLES").where("TABLETYPE = 'T'").select("TABLENAME")
-    assert rows_of(user_tables) == [("ABNORMAL_IP",), ("REQUESTS_MINUTE",)]
+    assert database.table_names() == {"abnormal_ip", "requests_minute"}
+
+
+def test_times_survive_the_clock_changes_of_the_jvms_zone_and_are_read_in_parallel(spark):
+    zones, database = spark._jvm.java.util.TimeZone, in_process_database(spark)
+    skipped_hour, repeated_hour = datetime(2024, 3, 31, 2, 30), [datetime(2024, 10, 27, hour, 30) for hour in (0, 1)]
+    rows = [(time, 1) for time in (skipped_hour, datetime(2024, 7, 1), *repeated_hour)]
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Europe/Berlin"))
+    try:
+        for row in rows:
+            database.load({"requests_minute": frame(spark, SUMMARY, [row])})
+        stored = database.read("requests_minute")
+        assert rows_of(stored) == rows
+    finally:
+        zones.setDefault(before)
+    assert rows_of(stored) == rows and stored.select(F.spark_partition_id()).distinct().count() == 3
+
+
+def test_a_named_driver_class_is_loaded(spark):
+    with pytest.raises(Py4JJavaError, match="ClassNotFoundException: made.up.Driver"):
+        ReportDatabase(spark, "jdbc:mysql://database.example/logs", {"driver": "made.up.Driver"}).table_names()
+
+
+def test_bodies_are_spread_over_all_senders_and_joined_into_larger_arrays(spark, tmp_path):
+    folder = str(tmp_path)
+
+    def record(body):
+        Path(folder, f"{TaskContext.get().partitionId()}-{uuid.uuid4().hex}").write_text(body)
+
+    summary = frame(spark, SUMMARY, [(at(60 * minute), minute) for minute in range(300)])
+    bodies = metric_payloads(metric_points(summary, "requests", {"pv_minute": "pv_min"}))
+    CallbackReceiver(record, senders=6, bodies_per_call=40).deliver(bodies)
+    sent = {file.name: json.loads(file.read_text()) for file in tmp_path.iterdir()}
+    assert sorted(point["value"] for points in sent.values() for point in points) == list(range(300))
+    assert {name[0] for name in sent} == set("012345") and len(sent) <= 12 and max(map(len, sent.values())) == 40
 
 
 def test_bodies_are_posted_as_json(spark, tmp_path):

@@ -16,6 +16,7 @@ from logpulse.plans import live
 from logpulse.settings import ReportSettings
 from logpulse.sinks.database import in_process_database
 from logpulse.sources.feeds import archive_feed, with_heartbeat
+from logpulse.streaming import drill
 from logpulse.streaming.ingest import MessageArchive, MessageVolume
 from logpulse.streaming.monitor import LogTimeMonitor, TrafficMonitor
 from tests.comparison import assert_same_rows, rows_of, sql_rows
@@ -68,7 +69,7 @@ def test_five_reports_reach_the_tables_and_the_database(spark, tmp_path):
     for name, rows in expected.items():
         assert_same_rows(monitor.tables[name].read(), rows)
         assert_same_rows(database.read(name).drop("id"), rows)
-    assert len(monitor.ledger.entries.commits()) == 2
+    assert len(list(tmp_path.glob("offsets/_versions/*.json"))) == 2
 
 
 def test_offsets_wait_for_a_successful_delivery(spark, tmp_path):
@@ -130,6 +131,18 @@ def test_a_running_job_can_limit_lateness(spark, tmp_path):
     assert rows_of(job.windows.read().select("time", "messages")) == [(at(0), 1), (at(3_600), 0), (at(7_200), 2)]
 
 
+def test_a_stateful_job_never_touches_the_callers_settings(spark, tmp_path):
+    setting, seen = "spark.sql.shuffle.partitions", []
+
+    class Observed(MessageVolume):
+        def prepare(self, messages):
+            seen.append((spark.conf.get(setting), messages.sparkSession.conf.get(setting)))
+            return super().prepare(messages)
+
+    Observed(spark, str(tmp_path)).catch_up(feed_of(spark, tmp_path, MESSAGES))
+    assert seen == [("8", "4")] and len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 4
+
+
 def test_watermarked_counts_release_each_closed_window_once(spark, tmp_path):
     counts = window_counts(parse_messages(feed_of(spark, tmp_path, MESSAGES)), ["ip"], watermark="90 seconds")
     writer = counts.writeStream.option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True)
@@ -157,6 +170,14 @@ def test_overview_of_the_whole_monitor(unbroken_run, odd_data):
     assert_running_visitors(unbroken_run.select("time", "uv_day"), odd_data)
 
 
+def test_a_folder_is_fed_in_halves_without_being_copied(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(drill, "new_folder", None)
+    feed_of(spark, tmp_path, MESSAGES[:3], MESSAGES[3:6], MESSAGES[6:])
+    feed = drill.feed_in_halves(spark, f"{tmp_path}/inbox")
+    assert MessageArchive(spark, str(tmp_path)).catch_up(feed, max_batches=1).messages.read().count() == 6
+    assert rows_of(MessageArchive(spark, str(tmp_path)).catch_up(feed).messages.read()) == MESSAGES
+
+
 def test_recovery_drill_ends_like_an_unbroken_run(spark, unbroken_run, odd_data):
     days = {}
     for time, requests, errors, visitors, slowest, _, so_far, abnormal, _, located in rows_of(unbroken_run):

@@ -6,69 +6,107 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from logpulse import filesystem
+from logpulse.functions.clock import DAY
 from logpulse.periods import Period
 from logpulse.sinks import tables
-from logpulse.sinks.tables import KeyedTable, Table
+from logpulse.sinks.tables import Label, Log, Table
 from logpulse.workspace import new_folder
 from tests.comparison import rows_of
 from tests.samples import frame
 
 SCHEMA = "name string, total bigint"
+TIMED = "id bigint, time timestamp"
+
+
+def timed(spark, *seconds):
+    return frame(spark, "id bigint", [(second,) for second in seconds]).withColumn("time", F.timestamp_seconds("id"))
+
+
+def folders_of(rows) -> set[Path]:
+    return {Path(file).parent for file in rows.inputFiles()}
 
 
 def test_a_label_is_written_once(spark, tmp_path):
-    table = Table(spark, f"{tmp_path}/with space", SCHEMA)
-    assert rows_of(table.read()) == []
-    for label in ("day_1/a: 100%", "day_1/a: 100%", "day_2"):
-        table.append(frame(spark, SCHEMA, [("a", 1)]), label)
-    assert rows_of(table.read()) == [("a", 1), ("a", 1)]
+    log = Log(spark, f"{tmp_path}/with space", SCHEMA)
+    assert rows_of(log.read()) == []
+    for writer in ("day_1/a: 100%", "day_1/a: 100%", "day_2"):
+        log.append(frame(spark, SCHEMA, [("a", 1)]), Label(writer))
+    assert rows_of(log.read()) == [("a", 1), ("a", 1)]
+
+
+def test_an_append_that_stopped_between_two_days_is_completed(spark, tmp_path, monkeypatch):
+    log, rows = Log(spark, str(tmp_path), TIMED, "time"), timed(spark, 0, DAY)
+    steps = iter([filesystem.rename, Mock(side_effect=InterruptedError)])
+    with monkeypatch.context() as crash, pytest.raises(InterruptedError):
+        crash.setattr(filesystem, "rename", lambda *arguments: next(steps)(*arguments))
+        log.append(rows, Label("stream"))
+    log.append(rows, Label("stream"))
+    assert rows_of(log.read().select("id")) == [(0,), (DAY,)]
 
 
 def test_an_unfinished_write_is_invisible_and_can_be_repeated(spark, tmp_path, monkeypatch):
-    table, rows = Table(spark, str(tmp_path), SCHEMA), frame(spark, SCHEMA, [("a", 1)])
+    rows = frame(spark, SCHEMA, [("a", 1)])
     with monkeypatch.context() as crash, pytest.raises(InterruptedError):
-        crash.setattr(tables, "create_empty_file", Mock(side_effect=InterruptedError))
-        table.append(rows, "batch")
+        crash.setattr(filesystem, "create_text_file", Mock(side_effect=InterruptedError))
+        Table(spark, str(tmp_path), SCHEMA).replace(rows, Label("stream"))
+    table = Table(spark, str(tmp_path), SCHEMA)
     assert rows_of(table.read()) == []
-    assert table.superseded_folders() == []
-    table.append(rows, "batch")
+    table.replace(rows, Label("stream"))
     assert rows_of(table.read()) == [("a", 1)]
-    assert len(table.superseded_folders()) == 1
+    assert [Path(folder).exists() for folder in table.free_storage()] == [True]
 
 
-def test_replacing_removes_no_file_and_disturbs_no_reader(spark, tmp_path):
+def test_replacing_disturbs_no_recent_reader_and_removes_only_the_tables_own_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "KEPT_VERSIONS", 1)
+    Table(spark, str(tmp_path), SCHEMA).replace(frame(spark, SCHEMA, [("a", 0)]))
     table = Table(spark, str(tmp_path), SCHEMA)
-    table.append(frame(spark, SCHEMA, [("a", 1)]))
-    earlier = table.read()
-    table.replace(earlier.withColumn("total", F.col("total") + 1))
-    assert (rows_of(earlier), rows_of(table.read())) == ([("a", 1)], [("a", 2)])
-    assert [Path(folder).exists() for folder in table.superseded_folders()] == [True]
+    for total in range(4):
+        earlier = table.read()
+        table.replace(earlier.withColumn("total", F.col("total") + 1))
+        assert (rows_of(earlier), rows_of(table.read())) == ([("a", total)], [("a", total + 1)])
+    assert len(list(tmp_path.glob("0/*"))) == len(list(tmp_path.glob("_versions/*.json"))) == 3
+    [of_earlier_run] = table.free_storage()
+    assert rows_of(spark.read.parquet(of_earlier_run)) == [("a", 0)] and len(list(tmp_path.glob("0/*"))) == 2
 
 
 def test_upserts_insert_update_and_delete(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"])
+    table = Table(spark, str(tmp_path), SCHEMA, ["name"])
     table.upsert(frame(spark, SCHEMA, [("kept", 1), ("changed", 2), ("gone", 3)]))
     table.upsert(frame(spark, SCHEMA, [("changed", 20), ("new", 4)]), instead_of=table.read().where("total > 1"))
     assert rows_of(table.read()) == [("changed", 20), ("kept", 1), ("new", 4)]
 
 
-def test_a_long_history_is_compacted_and_still_knows_its_labels(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACT_AFTER_COMMITS", 3)
-    monkeypatch.setattr(tables, "MARKERS_PER_FOLDER", 2)
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"])
-    for label in "abcdea":
-        table.accumulate(frame(spark, SCHEMA, [("all", 1), (label, 1)]), [F.sum("total").alias("total")], label)
-    reopened = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"])
+def test_a_long_history_stays_compact_and_still_knows_its_labels(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "KEPT_VERSIONS", 1)
+    table = Table(spark, str(tmp_path), SCHEMA, ["name"])
+    for name, batch in zip("abcdeab", [0, 1, 2, 3, 4, 0, 1]):
+        changes = frame(spark, SCHEMA, [("all", 1), (name, 1)])
+        table.accumulate(changes, [F.sum("total").alias("total")], Label("stream" if batch else name, batch))
+    reopened = Table(spark, str(tmp_path), SCHEMA, ["name"])
     assert dict(rows_of(reopened.read())) == {"all": 5, **dict.fromkeys("abcde", 1)}
-    assert len({Path(file).parent for file in reopened.read().inputFiles()}) <= 3
+    assert len(folders_of(reopened.read())) == 1
+
+
+def test_a_change_rewrites_only_the_days_that_it_touches(spark, tmp_path):
+    table = Table(spark, str(tmp_path), TIMED, ["time"], time_column="time")
+    seconds = {day * DAY + second for day in range(-2, 28) for second in (0, 60)}
+    table.upsert(timed(spark, *seconds).coalesce(1))
+    before = folders_of(table.read())
+    table.upsert(timed(spark, -2 * DAY + 120, 20 * DAY))
+    table.replace_during([Period(5 * DAY + 60, 6 * DAY + 60)], timed(spark, 5 * DAY + 180))
+    assert (len(before), len(before - folders_of(table.read())), len(folders_of(table.read()) - before)) == (30, 4, 3)
+    assert len(folders_of(table.read([Period(0, 60)]))) == 1
+    wanted = seconds - {5 * DAY + 60, 6 * DAY, 6 * DAY + 60} | {-2 * DAY + 120, 5 * DAY + 180}
+    assert rows_of(table.read().select("id")) == [(second,) for second in sorted(wanted)]
 
 
 def test_reading_a_period_opens_only_the_writes_that_overlap_it(spark, tmp_path):
-    table = Table(spark, str(tmp_path), "id bigint, time timestamp")
+    log = Log(spark, str(tmp_path), TIMED, "time")
     for first in (0, 600):
-        rows = spark.range(first, first + 180, 60, 1).withColumn("time", F.timestamp_seconds("id"))
-        table.append(rows, span=Period(first, first + 120))
-    wanted = table.read([Period(300, 660)])
+        rows = timed(spark, first, first + 60, first + 120, -999 * DAY).coalesce(1)
+        log.append(rows, Label("stream", first), [Period(-999 * DAY, -999 * DAY), Period(first, first + 120)])
+    wanted = log.read([Period(300, 660)])
     assert rows_of(wanted.select("id")) == [(600,), (660,)]
     assert len(wanted.inputFiles()) == 1
 
