@@ -48,15 +48,22 @@ def route_health(requests: DataFrame, zone: str = SERVICE_ZONE) -> DataFrame:
 def location_health(requests: DataFrame, index: RangeIndex, zone: str = SERVICE_ZONE) -> DataFrame:
     """Requests, errors, addresses, visitors, share of the day's traffic and latency per day and location."""
     keys = ["day", "location"]
-    rows = index.with_location(requests.select("ts", "ip", "status", "device_id", "latency")).withColumn(
-        "day", day_of("ts", zone)
+    # One pass tallies both halves of the report. An address is then located once per tally row, not per request.
+    tallies = materialize(
+        index.with_location(
+            requests.withColumn("day", day_of("ts", zone))
+            .groupingSets([["day", "ip", "device_id"], ["day", "ip", "latency"]], "day", "ip", "device_id", "latency")
+            .agg(_requests(), _errors(), (F.grouping("device_id") == 0).alias("by_device"))
+        )
     )
+    sums = [F.sum(name).alias(name) for name in ("requests", "errors")]
     totals = (
-        rows.groupBy(*keys)
-        .agg(_requests(), _errors(), F.count_distinct("ip").alias("ips"), _visitors())
+        tallies.where("by_device")
+        .groupBy(*keys)
+        .agg(*sums, F.count_distinct("ip").alias("ips"), _visitors())
         .withColumn("share", F.col("requests") / F.sum("requests").over(Window.partitionBy("day")))
     )
-    return _with_latency(totals, rows, keys, (0.95,))
+    return _with_latency(totals, tallies.where(~F.col("by_device")), keys, (0.95,), weight="requests")
 
 
 def app_version_health(requests: DataFrame) -> DataFrame:
@@ -82,14 +89,17 @@ def app_version_health(requests: DataFrame) -> DataFrame:
 
 
 def slowest_requests(requests: DataFrame, per_route: int = 3, zone: str = SERVICE_ZONE) -> DataFrame:
-    """Each route's slowest requests of each day. Spark keeps only each task's leaders before it shuffles by route."""
+    """Each route's slowest requests of each day. Spark keeps only each task's leaders before it shuffles by route.
+
+    Copies of a request share their dense rank, so they are merged only among the leaders.
+    """
     slowest_first = Window.partitionBy("day", "route").orderBy(F.desc("latency"), "request_id")
     return (
         requests.where(finite(F.col("latency")).isNotNull())
         .select(day_of("ts", zone).alias("day"), route_of("path").alias("route"), "request_id", "status", "latency")
-        .distinct()
-        .select("day", "route", F.row_number().over(slowest_first).alias("rank"), "request_id", "status", "latency")
+        .select("day", "route", F.dense_rank().over(slowest_first).alias("rank"), "request_id", "status", "latency")
         .where(F.col("rank") <= per_route)
+        .distinct()
     )
 
 

@@ -1,5 +1,7 @@
 """What a visitor does next: after an error, and after each route. A request that was stored twice counts once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,14 +19,17 @@ _IN_ORDER = ["ts", "request_id"]
 
 def retries_after_errors(requests: DataFrame, max_wait: int = MINUTE, zone: str = SERVICE_ZONE) -> DataFrame:
     """Per day and error code, how many errors the same device `retried` in time, and how many it `recovered` from."""
+    call = ["device_id", "method", "path"]
     calls = (
         requests.where(is_identified("device_id") & F.col("method").isNotNull() & F.col("path").isNotNull())
-        .select("request_id", "ts", "device_id", "method", "path", "status")
-        .distinct()
+        .select("request_id", "ts", "status", *call)
+        .withColumn("call_hash", F.xxhash64(*call))
     )
+    # Only the calls that ever failed need ordering. A colliding hash merely lets another one through.
+    failing = Lookup(calls.where(is_error()).select("call_hash", F.lit(True).alias("failing")).distinct())
     retried = _next_within(max_wait)
     return (
-        with_next(calls, ["device_id", "method", "path"], _IN_ORDER, ["ts", "status"])
+        _with_next_request(failing.attach(calls, ["call_hash"]).where("failing"), call, "status")
         .where(is_error())
         .groupBy(day_of("ts", zone).alias("day"), "status")
         .agg(
@@ -37,13 +42,9 @@ def retries_after_errors(requests: DataFrame, max_wait: int = MINUTE, zone: str
 
 def route_transitions(requests: DataFrame, max_gap: int = SESSION_GAP) -> DataFrame:
     """How often visitors go from each route to each other one, or to '(exit)' if nothing follows within `max_gap`."""
-    steps = (
-        requests.where(is_identified("device_id"))
-        .select("request_id", "ts", "device_id", route_of("path").alias("route"))
-        .distinct()
-    )
+    steps = requests.where(is_identified("device_id")).withColumn("route", route_of("path"))
     transitions = materialize(
-        with_next(steps, ["device_id"], _IN_ORDER, ["ts", "route"])
+        _with_next_request(steps, ["device_id"], "route")
         .groupBy("route", F.when(_next_within(max_gap), F.col("next.route")).otherwise(EXIT).alias("next_route"))
         .agg(F.count("*").alias("transitions"))
     )
@@ -52,5 +53,11 @@ def route_transitions(requests: DataFrame, max_gap: int = SESSION_GAP) -> DataFr
     return totals.attach(transitions, ["route"]).select(*transitions.columns, share.alias("share"))
 
 
+def _with_next_request(requests: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each request once, with the `next` of its key. Copies are neighbours after the sort, and the last one stays."""
+    linked = with_next(requests.select(*keys, *_IN_ORDER, value), keys, _IN_ORDER, [*_IN_ORDER, value])
+    return linked.where(~F.col("next.request_id").eqNullSafe(F.col("request_id")))
+
+
 def _next_within(seconds: int) -> Column:
     return seconds_between("ts", "next.ts") <= seconds

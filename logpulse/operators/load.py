@@ -7,6 +7,7 @@ from logpulse.functions.clock import HOUR, SERVICE_ZONE, WEEK_DAYS, day_start, h
 from logpulse.functions.text import finite
 from logpulse.operators.ordering import SUM, running_totals
 from logpulse.operators.windows import fill_idle_windows, hourly_counts, window_counts, windows_of_active_days
+from logpulse.workspace import materialize
 
 MIN_BASELINE_DAYS = 3
 UNUSUAL_FACTOR = 2
@@ -20,7 +21,8 @@ def traffic_against_baseline(requests: DataFrame, zone: str = SERVICE_ZONE) -> D
 
     `state` is 'high', 'low' or 'normal', and null while fewer than three of those days had traffic.
     """
-    hours = fill_idle_windows(hourly_counts(requests, zone), windows_of_active_days(requests, "ts", HOUR, zone))
+    counts = materialize(hourly_counts(requests, zone))
+    hours = fill_idle_windows(counts, windows_of_active_days(counts, "time", HOUR, zone))
     clock_hour = seconds_between(day_start("day", zone), "time")
     week_before = Window.partitionBy(clock_hour).orderBy(F.unix_date("day")).rangeBetween(-WEEK_DAYS, -1)
     days = F.array_size("earlier")

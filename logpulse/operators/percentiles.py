@@ -31,7 +31,7 @@ def percentiles(
     """Return one row per group that has a finite `value`: its keys, `observations` and a column per fraction.
 
     `weight` names a column that says how many observations a row stands for. Values are counted into narrow bands
-    first. The band totals show where the wanted ranks lie, and only the distinct values of those bands are sorted.
+    first. The band totals show where the wanted ranks lie, and only those bands are sorted, each by itself.
     """
     if not fractions or not all(0 <= p <= 1 for p in fractions.values()):
         raise ValueError(f"percentile fractions must lie from 0 to 1, got {list(fractions.values())}")
@@ -42,7 +42,7 @@ def percentiles(
         .withColumn("_band", _band(F.col("_value")))
     )
     wanted = _bands_holding(histogram, keys, fractions.values())
-    through = F.col("_skipped") + F.sum("_count").over(Window.partitionBy(*keys).orderBy("_value"))
+    through = F.col("_skipped") + F.sum("_count").over(Window.partitionBy(*keys, "_band").orderBy("_value"))
     return (
         join_groups(histogram, wanted, [*keys, "_band"])
         .withColumn("_through", through)
@@ -80,5 +80,5 @@ def _bands_holding(histogram: DataFrame, keys: Sequence[str], fractions: Iterabl
         .agg(F.sum("_count").alias("_size"))
         .withColumns({"_last_rank": F.sum("_size").over(so_far), "observations": F.sum("_size").over(whole_group)})
         .where(" OR ".join(f"({rank} > _last_rank - _size AND {rank} <= _last_rank)" for rank in ranks))
-        .withColumn("_skipped", F.col("_last_rank") - F.sum("_size").over(so_far))
+        .withColumn("_skipped", F.col("_last_rank") - F.col("_size"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from logpulse.functions.clock import MINUTE, SERVICE_ZONE, WEEK_DAYS, day_of
 from logpulse.functions.requests import is_identified
 from logpulse.operators.windows import fill_idle_windows, window_counts, windows_of_active_days
+from logpulse.workspace import materialize
 
 
 def running_visitors(device_counts: DataFrame, windows: DataFrame, zone: str = SERVICE_ZONE) -> DataFrame:
@@ -14,26 +15,13 @@ def running_visitors(device_counts: DataFrame, windows: DataFrame, zone: str = S
     `uv_minute` counts the window's visitors and `uv` the day's visitors so far. A visitor adds to `uv` in the first
     of its windows, so the running count is a sum and no set of ids is ever held.
     """
-    first_of_day = F.min("time").over(Window.partitionBy("device_id", day_of("time", zone)))
-    per_window = (
-        device_counts.select("time", "device_id")
-        .distinct()
-        .withColumn("is_new", F.col("time") == first_of_day)
-        .groupBy("time")
-        .agg(F.count("*").alias("uv_minute"), F.count_if("is_new").alias("new"))
-    )
-    so_far = Window.partitionBy("day").orderBy("time")
-    return (
-        fill_idle_windows(per_window, windows)
-        .withColumn("day", day_of("time", zone))
-        .select("day", "time", "uv_minute", F.sum("new").over(so_far).alias("uv"))
-    )
+    return _running(_arrivals(device_counts, zone), windows, zone)
 
 
 def running_visitors_of_whole_days(requests: DataFrame, zone: str = SERVICE_ZONE) -> DataFrame:
     """`running_visitors` for every minute of every day that has a request."""
-    minutes = windows_of_active_days(requests, "ts", MINUTE, zone)
-    return running_visitors(window_counts(requests, ["device_id"]), minutes, zone)
+    arrivals = materialize(_arrivals(window_counts(requests, ["device_id"]), zone))
+    return _running(arrivals, windows_of_active_days(arrivals, "time", MINUTE, zone), zone)
 
 
 def active_visitors(requests: DataFrame, zone: str = SERVICE_ZONE) -> DataFrame:
@@ -76,6 +64,27 @@ def visitor_retention(requests: DataFrame, zone: str = SERVICE_ZONE) -> DataFram
     )
 
 
+def _arrivals(device_counts: DataFrame, zone: str) -> DataFrame:
+    """(time, uv_minute, new): each window's visitors, and those among them who are new that day."""
+    first_of_day = F.min("time").over(Window.partitionBy("device_id", day_of("time", zone)))
+    return (
+        device_counts.select("time", "device_id")
+        .distinct()
+        .withColumn("is_new", F.col("time") == first_of_day)
+        .groupBy("time")
+        .agg(F.count("*").alias("uv_minute"), F.count_if("is_new").alias("new"))
+    )
+
+
+def _running(arrivals: DataFrame, windows: DataFrame, zone: str) -> DataFrame:
+    so_far = Window.partitionBy("day").orderBy("time")
+    return (
+        fill_idle_windows(arrivals, windows)
+        .withColumn("day", day_of("time", zone))
+        .select("day", "time", "uv_minute", F.sum("new").over(so_far).alias("uv"))
+    )
+
+
 def _visit_days(requests: DataFrame, zone: str) -> DataFrame:
     """One row per device and day, which leaves even the busiest device no more rows than there are days."""
     return requests.select("device_id", day_of("ts", zone).alias("day")).distinct()

@@ -8,7 +8,7 @@ from logpulse.jobs.visitor_registry import VisitorRegistry
 from logpulse.operators import journeys, sketches, traffic, visitors
 from logpulse.operators.windows import window_counts, windows_of_active_days
 from logpulse.plans import inputs
-from logpulse.workspace import new_folder
+from logpulse.workspace import materialize, new_folder
 
 
 def unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,9 +18,8 @@ def unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated running visitor count for every minute of each stored day."""
-    history = inputs.history(spark, data_dir)
-    minutes = windows_of_active_days(history, "ts", MINUTE)
-    return sketches.running_daily_visitors(sketches.visitor_sketches(history, minute_of("ts")), minutes)
+    per_minute = materialize(sketches.visitor_sketches(inputs.history(spark, data_dir), minute_of("ts")))
+    return sketches.running_daily_visitors(per_minute, windows_of_active_days(per_minute, "time", MINUTE))
 
 
 def running_daily_visitors_exact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,9 +49,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert_same_rows(actual, expected)
 
 
-def physical_plan(rows: DataFrame) -> str:
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain()
+        rows.explain(mode=mode)
     return text.getvalue()
 
 

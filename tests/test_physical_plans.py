@@ -1,6 +1,12 @@
 """Properties of the physical plans that the jobs rely on for speed, and that an innocent edit could lose."""
 
-from logpulse.plans import abuse, offsets, performance, traffic
+import re
+
+import pytest
+from pyspark.sql import DataFrameWriter
+
+from logpulse.operators.shipping import compare_lines
+from logpulse.plans import abuse, geography, inputs, offsets, performance, traffic, visitors
 from tests.comparison import physical_plan
 
 
@@ -25,6 +31,40 @@ def test_percentiles_parse_their_input_once(spark, odd_data):
 
 
 def test_rankings_are_cut_before_they_are_shuffled(spark, odd_data):
-    for ranking in (abuse.top_ips_hourly, performance.slowest_requests):
-        lines = physical_plan(ranking(spark, odd_data)).splitlines()
-        assert any("WindowGroupLimit" in line and "Partial" in line for line in lines)
+    for ranking, shuffles_before in ((abuse.top_ips_hourly, 1), (performance.slowest_requests, 0)):
+        _, cut, below = physical_plan(ranking(spark, odd_data)).partition(", Partial")
+        assert cut and below.partition("FileScan")[0].count("Exchange") == shuffles_before
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        geography.location_health,
+        traffic.fill_idle_windows,
+        traffic.traffic_against_baseline,
+        visitors.route_transitions,
+        visitors.running_daily_visitors,
+        visitors.running_daily_visitors_exact,
+    ],
+)
+def test_the_requests_are_scanned_once_and_shuffled_once(plan, spark, odd_data, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", 1_000)
+    plans.append(physical_plan(plan(session, odd_data)))
+    [reading] = [text for text in plans if "request_history" in text]
+    assert reading.count("request_history") == 1
+    above_first_shuffle, _, below = reading.partition("request_history")[0].rpartition("Exchange")
+    assert "partial_" in below or "functions=[]" in below or "Exchange" not in above_first_shuffle
+
+
+def test_reconciliation_shuffles_digests_and_no_text(spark, odd_data):
+    compared = compare_lines(inputs.log_files(spark, odd_data), inputs.messages(spark, odd_data))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", physical_plan(compared, "formatted"))
+    assert len(shuffled) == 2 and not any(re.search(r"\b(line|payload)#", columns) for columns in shuffled)
