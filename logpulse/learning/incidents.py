@@ -1,10 +1,15 @@
 """Spikes in server errors or slow requests, and the parts of the traffic that account for them.
 
-A spike is a minute whose share of bad requests is far above that of the calm minutes, and nearby spikes form one
-incident. An incident's traffic can be divided in sixteen ways: not at all, by route, by route and host, and so on.
-A part is a cause if its rate of bad requests rose significantly above its own calm rate. The division whose causes
-have the highest likelihood ratio in total wins, after a penalty for each cause and attribute that it has to name.
-So an outage of everything is one row, a chronically slow host is not blamed, and causes never overlap.
+A part is all traffic, one route, one route on one host, and so on through all sixteen ways to combine the attributes.
+
+1. Every part is searched for spells of minutes in which it had far more bad requests than `baselines` expects.
+2. A spell is set aside if some of its traffic, picked out by one more attribute, stayed healthy. The trouble is then
+   narrower than this part. So an incident is service-wide only if nothing was spared.
+3. Each request is credited to the strongest remaining spell that holds it, and a spell is a cause only if what it
+   is credited with is still significant. So an attribute is named only where it explains more than the part without
+   it does, while different causes may overlap in time.
+
+Steps 2 and 3 run twice, because a spell that spanned two incidents looks different once it has lost one of them.
 """
 
 from itertools import combinations
@@ -12,155 +17,145 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logpulse.functions.clock import MINUTE, minute_of, window_start
-from logpulse.functions.requests import agent_value, is_server_error, route_of, shipping_host
+from logpulse.functions.clock import MINUTE, plus_seconds, seconds_between
+from logpulse.learning.baselines import ATTRIBUTES, evidence_above, expected_cells, log_likelihood
 from logpulse.operators.geolocation import RangeIndex
-from logpulse.operators.joins import Lookup
-from logpulse.operators.ordering import spell_slots
+from logpulse.operators.traffic import requests_where
 from logpulse.workspace import materialize
 
-ATTRIBUTES = ("route", "host", "location", "app_version")
-SIGNALS = ("server_errors", "slow_requests")
-SLOW_SECONDS = 1.0
 MIN_LIFT = 2.0
-# A log-likelihood ratio that chance reaches about once in 30,000 tries.
-MIN_EVIDENCE = 8.0
-ATTRIBUTE_PENALTY = 2.0
-MAX_PAUSE = 5 * MINUTE
-# More causes than this that hold most of the traffic between them are just a long way of saying "everything".
-FEW_CAUSES = 3
+# The log-likelihood ratio that a spell needs. Each attribute named multiplies the parts that chance can pick from.
+MIN_EVIDENCE, EVIDENCE_PER_ATTRIBUTE = 12.0, 3.0
+# Traffic counts as spared with this much evidence, if it is more than stray lines such as those of a wrong clock.
+SPARED_EVIDENCE, SPARED_SHARE = 6.0, 0.05
+MAX_PAUSE = 3 * MINUTE
 
-_BOUNDS = ["first_minute", "last_minute"]
-# A part's calm rate is drawn towards the overall one with the weight of this many requests.
-_PRIOR_REQUESTS = 20
+_PASSES = 2
+_COUNTS = ("requests", "bad", "expected")
+_SPELL = ["part", "first_minute", "last_minute"]
+# The shares of an attribute's values that are tried as the spared ones.
+_SPARED_GUESSES = (0.1, 0.5, 0.9)
 
 
-def explain_incidents(requests: DataFrame, index: RangeIndex, slow_seconds: float = SLOW_SECONDS) -> DataFrame:
-    """One row per incident, spiking `signal` and cause. An attribute is null where the cause does not depend on it.
+def explain_incidents(requests: DataFrame, index: RangeIndex) -> DataFrame:
+    """One row per cause: a `signal`, its minutes, and the attributes that it depends on. The others are null.
 
-    A cause had `bad_requests` among its `requests`, where `expected_bad` would have been usual. `explained_share`
-    is its part of the whole incident's excess, and `rank` orders an incident's causes by that.
+    A cause had `bad_requests` among its `requests`, where `expected_bad` would have been usual. `explained_share` is
+    its part of all bad requests in those minutes, and `evidence` the log-likelihood ratio against chance.
     """
-    cells = _cells(requests, index, slow_seconds)
-    incidents = materialize(_incidents(cells))
-    starts = F.sequence(F.unix_seconds("first_minute"), F.unix_seconds("last_minute"), F.lit(MINUTE))
-    minutes = incidents.select(*_BOUNDS, F.explode(F.transform(starts, F.timestamp_seconds)).alias("time")).distinct()
-    parts = _parts(Lookup(minutes).attach(cells, ["time"]))
-    return _causes(Lookup(incidents).attach(parts, [*_BOUNDS, "signal"]).where(F.col("calm_rate").isNotNull()))
-
-
-def _cells(requests: DataFrame, index: RangeIndex, slow_seconds: float) -> DataFrame:
-    """(time, attributes..., requests, signals...)."""
-    described = requests.select(
-        "ip",
-        minute_of("ts").alias("time"),
-        route_of("path").alias("route"),
-        shipping_host().alias("host"),
-        agent_value("appversion").alias("app_version"),
-        is_server_error().alias("server_errors"),
-        (F.col("latency") > slow_seconds).alias("slow_requests"),
-    )
-    return materialize(
-        index.with_location(described)
-        .groupBy("time", *ATTRIBUTES)
-        .agg(F.count("*").alias("requests"), *[F.count_if(signal).alias(signal) for signal in SIGNALS])
+    cells = expected_cells(requests, index)
+    memberships = cells.withColumn("part", F.explode(F.array(*map(_part_key, _divisions()))))
+    causes = materialize(_spells(memberships))
+    members = materialize(_during(memberships, _with_margins(causes)).select(*memberships.columns).distinct())
+    for _ in range(_PASSES):
+        unspared = causes.join(_with_spared_traffic(members, causes), _SPELL, "left_anti")
+        causes = materialize(_spells(_credited(members, unspared)))
+    per_minute = cells.groupBy("signal", "time").agg(F.sum("bad").alias("all_bad"))
+    return (
+        _by_minute(causes.select("*", "part.*"))
+        .join(per_minute, ["signal", "time"])
+        .groupBy("first_minute", "last_minute", "signal", *ATTRIBUTES, *_COUNTS, "evidence")
+        .agg((F.col("bad") / F.sum("all_bad")).alias("explained_share"))
+        .withColumnsRenamed({"bad": "bad_requests", "expected": "expected_bad"})
     )
 
 
-def _incidents(cells: DataFrame) -> DataFrame:
-    """(first_minute, last_minute, signal, calm_rate) for each incident and each signal that spikes in it."""
-    by_signal = Window.partitionBy("signal")
+def _divisions() -> list[tuple[str, ...]]:
+    return [named for size in range(len(ATTRIBUTES) + 1) for named in combinations(ATTRIBUTES, size)]
 
-    def rate_where(condition: Column) -> Column:
-        bad, requests = (F.sum(F.when(condition, F.col(name))).over(by_signal) for name in ("bad", "requests"))
-        return (bad + 0.5) / (requests + 1)
 
-    # The overall rate includes the incidents, so it only serves to find the calm minutes.
-    spikes = materialize(
-        _by_signal(cells.groupBy("time").agg(*_totals()))
-        .withColumn("overall_rate", rate_where(F.lit(True)))
-        .withColumn("calm_rate", rate_where(_evidence("overall_rate") < MIN_EVIDENCE / 2))
-        .where(_is_raised("calm_rate"))
+def _part_key(named: tuple[str, ...]) -> Column:
+    values = [(F.col(name) if name in named else F.lit(None).cast("string")).alias(name) for name in ATTRIBUTES]
+    return F.struct("signal", *values)
+
+
+def _spells(memberships: DataFrame) -> DataFrame:
+    """(part, first_minute, last_minute, counts..., evidence) for each significant run of a part's raised minutes."""
+    is_raised = F.col("bad") >= F.col("expected") * MIN_LIFT
+    in_order = Window.partitionBy("part").orderBy("time")
+    last_raised = F.max(F.when(is_raised, F.col("time"))).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    near_raised = F.coalesce(seconds_between(last_raised, "time") <= MAX_PAUSE, F.lit(False))
+    runs = (
+        memberships.groupBy("part", "time")
+        .agg(*_totals())
+        .withColumn("near_raised", near_raised)
+        .where(is_raised | F.col("near_raised"))
+        .withColumn("run", F.count_if(~F.col("near_raised")).over(in_order))
     )
-    moments = spikes.select(F.col("time").alias("first_ts"), F.col("time").alias("last_ts"))
+    named = sum(F.col("part")[name].isNotNull().cast("int") for name in ATTRIBUTES)
     return (
-        spikes.withColumn("slot", window_start("time", MAX_PAUSE))
-        .join(spell_slots(moments, [], MAX_PAUSE), "slot")
-        .select(F.col("first_ts").alias("first_minute"), F.col("last_ts").alias("last_minute"), "signal", "calm_rate")
-        .distinct()
+        _cores(runs)
+        .groupBy("part", "run")
+        .agg(F.min("time").alias("first_minute"), F.max("time").alias("last_minute"), *_totals())
+        .withColumn("evidence", evidence_above(F.col("expected") / F.col("requests")))
+        .where(is_raised & (F.col("evidence") >= MIN_EVIDENCE + named * EVIDENCE_PER_ATTRIBUTE))
+        .drop("run")
     )
 
 
-def _parts(cells: DataFrame) -> DataFrame:
-    """The counts of every part of every `division` in each incident, beside the same part's counts in calm times."""
-    divisions = [subset for size in range(len(ATTRIBUTES) + 1) for subset in combinations(ATTRIBUTES, size)]
-    is_calm = F.col("first_minute").isNull()
-    in_calm_times = {
-        f"calm_{name}": F.sum(F.when(is_calm, F.col(name)).otherwise(0)).over(Window.partitionBy(*ATTRIBUTES))
-        for name in ("requests", *SIGNALS)
-    }
-    parts = (
-        cells.groupBy(*_BOUNDS, *ATTRIBUTES)
-        .agg(*_totals())
-        .groupingSets([[*_BOUNDS, *division] for division in divisions], *_BOUNDS, *ATTRIBUTES)
-        .agg(*_totals(), F.grouping_id().alias("division"))
-        .withColumns(in_calm_times)
-        .where(~is_calm)
+def _cores(runs: DataFrame) -> DataFrame:
+    """Trim each run to the stretch that gains most over half of its average excess, which sheds noise at its ends."""
+    run = Window.partitionBy("part", "run")
+    so_far, excess = run.orderBy("time"), F.col("bad") - F.col("expected")
+    gain = excess - F.col("requests") * F.sum(excess).over(run) / F.sum("requests").over(run) / 2
+    lowest_start = F.min(F.struct((F.col("gained") - F.col("gain")).alias("before"), "time")).over(so_far)
+    stretch = F.struct(F.col("gained") - F.col("start.before"), F.col("start.time").alias("first"), "time")
+    return (
+        runs.withColumn("gain", gain)
+        .withColumn("gained", F.sum("gain").over(so_far))
+        .withColumn("start", lowest_start)
+        .withColumn("core", F.max(stretch).over(run))
+        .where(F.col("time").between(F.col("core.first"), F.col("core.time")))
     )
-    calm_bad = F.coalesce(*[F.when(F.col("signal") == signal, F.col(f"calm_{signal}")) for signal in SIGNALS])
-    return _by_signal(parts).withColumn("calm_bad", calm_bad)
-
-
-def _causes(parts: DataFrame) -> DataFrame:
-    incident = Window.partitionBy(*_BOUNDS, "signal")
-    named = sum(F.col(name).isNotNull().cast("int") for name in ATTRIBUTES)
-    is_all_traffic = named == 0
-    usual = (F.col("calm_bad") + F.col("calm_rate") * _PRIOR_REQUESTS) / (F.col("calm_requests") + _PRIOR_REQUESTS)
-    merit = _evidence("usual") - F.when(is_all_traffic, 0).otherwise(MIN_EVIDENCE + named * ATTRIBUTE_PENALTY)
-    excess = F.col("bad") - F.col("expected_bad")
-    division = Window.partitionBy(*_BOUNDS, "signal", "division")
-    is_minority = F.sum("requests").over(division) <= F.col("whole_traffic") / 2
-    is_specific = is_minority | (F.count("*").over(division) <= FEW_CAUSES)
+
+
+def _with_spared_traffic(memberships: DataFrame, spells: DataFrame) -> DataFrame:
+    """The spells in which some values of an attribute fit their usual rate far better than the spell's."""
+    rises = spells.select(*_SPELL, ((F.col("bad") - F.col("expected")) / F.col("requests")).alias("rise"))
+    usual, observed = F.col("expected") / F.col("requests"), F.col("bad") / F.col("requests")
+    troubled = F.greatest(observed, usual + F.col("rise") * (1 - usual))
+    health = F.coalesce(log_likelihood(usual) - log_likelihood(troubled), F.lit(0.0))
+
+    def mixture(spared: float) -> Column:
+        top = F.greatest("health", F.lit(0.0))
+        return F.sum(top + F.log(spared * F.exp(F.col("health") - top) + (1 - spared) * F.exp(-top)))
+
+    is_shown = F.greatest(*map(mixture, _SPARED_GUESSES)) >= SPARED_EVIDENCE
+    is_material = requests_where(F.col("health") > 0) >= F.sum("requests") * SPARED_SHARE
     return (
-        parts.withColumn("usual", usual)
-        .withColumns({"merit": merit, "expected_bad": F.col("requests") * F.col("usual")})
-        .where(is_all_traffic | (_is_raised("usual") & (F.col("merit") > 0)))
-        .withColumn("whole_excess", F.max(F.when(is_all_traffic, excess)).over(incident))
-        .withColumn("whole_traffic", F.max("requests").over(incident))
-        .withColumn("division_merit", F.when(is_specific, F.sum("merit").over(division)))
-        .withColumn("place", F.dense_rank().over(incident.orderBy(F.desc("division_merit"), "division")))
-        .where(F.col("place") == 1)
-        .select(
-            *_BOUNDS,
-            "signal",
-            F.row_number().over(incident.orderBy(excess.desc(), *ATTRIBUTES)).alias("rank"),
-            *ATTRIBUTES,
-            "requests",
-            F.col("bad").alias("bad_requests"),
-            "expected_bad",
-            F.least(F.abs(F.try_divide(excess, "whole_excess")), F.lit(1.0)).alias("explained_share"),
-            _evidence("usual").alias("evidence"),
-        )
+        _during(memberships, rises)
+        .unpivot([*_SPELL, "rise", *_COUNTS], list(ATTRIBUTES), "attribute", "value")
+        .groupBy(*_SPELL, "rise", "attribute", "value")
+        .agg(*_totals())
+        .withColumn("health", health)
+        .groupBy(*_SPELL, "attribute")
+        .agg((is_shown & is_material).alias("spared"))
+        .where("spared")
     )
 
 
-def _is_raised(usual: str) -> Column:
-    return (F.col("bad") >= F.col("requests") * F.col(usual) * MIN_LIFT) & (_evidence(usual) >= MIN_EVIDENCE)
+def _credited(memberships: DataFrame, spells: DataFrame) -> DataFrame:
+    """Each cell under the part of the strongest spell that holds it."""
+    claims = _during(memberships, _with_margins(spells))
+    # Nulls sort first, so of equally strong parts the more general one wins.
+    strongest = F.min(F.struct(-F.round("evidence", 6), "part"))["part"]
+    return claims.groupBy("signal", "time", *ATTRIBUTES, *_COUNTS).agg(strongest.alias("part"))
 
 
-def _evidence(usual: str) -> Column:
-    """The binomial log-likelihood ratio for a rate of bad requests above `usual`, or 0 if it is not above."""
-    bad, requests, rate = F.col("bad"), F.col("requests"), F.col(usual)
+def _with_margins(spells: DataFrame) -> DataFrame:
+    """Add a minute on either side, in which the trouble may have begun or ended."""
+    margins = {name: plus_seconds(name, step) for name, step in (("first_minute", -MINUTE), ("last_minute", MINUTE))}
+    return spells.select(*_SPELL, "evidence").withColumns(margins)
 
-    def term(count: Column, share: Column) -> Column:
-        return F.when(count > 0, count * F.log(count / (requests * share))).otherwise(0.0)
 
-    return F.when(bad > requests * rate, term(bad, rate) + term(requests - bad, 1 - rate)).otherwise(0.0)
+def _during(memberships: DataFrame, spells: DataFrame) -> DataFrame:
+    return memberships.join(materialize(_by_minute(spells)), ["part", "time"])
 
 
-def _totals() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("requests", *SIGNALS)]
+def _by_minute(spells: DataFrame) -> DataFrame:
+    starts = F.sequence(F.unix_seconds("first_minute"), F.unix_seconds("last_minute"), F.lit(MINUTE))
+    return spells.withColumn("time", F.explode(F.transform(starts, F.timestamp_seconds)))
 
 
-def _by_signal(counts: DataFrame) -> DataFrame:
-    return counts.unpivot([name for name in counts.columns if name not in SIGNALS], list(SIGNALS), "signal", "bad")
+def _totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _COUNTS]

@@ -1,37 +1,58 @@
 """Route templates learned from raw paths.
 
-A segment is variable if many paths that agree otherwise differ in it. Where they differ only in digits, as in
-/dump-287.tar, the digits become {n}; otherwise the segment becomes {var}. A value with a large share of its
-siblings' traffic stays literal, which keeps /users/me apart from /users/{var}. Merging paths can reveal further
-variables, so passes are repeated until nothing changes. Paths are only ever grouped, never compared in pairs.
+The paths form a tree, which is generalised one level at a time, so that the values behind a variable are pooled
+before they are judged. Under each prefix, the sibling segments are variable if it takes many of them to cover nearly
+all the traffic; a rabble of mistyped paths beside a few fixed words is therefore not. Two signs mark fixed words:
+
+- A few values that stand a cliff above all others stay literal, which keeps /users/me apart from /users/{var}.
+- If many siblings lead on to busy sub-paths of their own, they are resources and not values of one variable.
+
+Siblings that differ only in digits, like /dump-287.tar, get {n} for the digits. All rules compare counts with other
+counts, so more traffic of the same kind changes no template. Paths are only grouped, never compared in pairs.
 """
 
-from pyspark.sql import Column, DataFrame
+import itertools
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logpulse.functions.requests import route_of
-from logpulse.operators.columns import with_column_once
 from logpulse.operators.joins import Lookup
 from logpulse.workspace import materialize
 
 VARIABLE = "{var}"
-MIN_VARIANTS = 10
-LITERAL_SHARE = 0.25
-# A path with no more requests than this is likely to hold several one-off values at once.
-RARE_REQUESTS = 2
+MIN_VARIANTS = 20
+COVERED_SHARE = 0.95
+CLIFF = 5
+# A sub-path is busy with this share of its segment's traffic, and so many times that of the rarest route.
+BUSY_SHARE, BUSY_FACTOR = 0.25, 8
+RESOURCE_SHARE = 0.25
+
+# Only so many of a prefix's busiest values are ranked. If they do not cover its traffic, it has a variable anyway.
+_LEADERS = 200
 
 
 def learn_templates(requests: DataFrame, min_variants: int = MIN_VARIANTS) -> DataFrame:
     """(route, template, requests) for every route, as `route_of` gives it. Join it on to group by real route."""
     routes = requests.groupBy(route_of("path").alias("route")).agg(F.count("*").alias("requests"))
-    routes = materialize(routes.select("route", F.col("route").alias("template"), "requests"))
-    while True:
-        segments = _segments(routes.groupBy("template").agg(F.sum("requests").alias("requests")))
-        rewrites = _rewrites(segments, min_variants)
-        if not rewrites.count:
-            return routes
-        rewritten = rewrites.attach(routes, ["template"])
-        routes = materialize(rewritten.select("route", F.coalesce("general", "template").alias("template"), "requests"))
+    return generalise_routes(routes, min_variants)
+
+
+def generalise_routes(routes: DataFrame, min_variants: int = MIN_VARIANTS) -> DataFrame:
+    """`learn_templates` for a tally (route, requests) with one row per route."""
+    routes = materialize(routes.withColumn("parts", F.split("route", "/")))
+    rarest = routes.agg(F.min("requests")).first()[0]
+    for level in itertools.count():
+        placed = routes.withColumns(_place(level))
+        present = placed.where(F.col("segment").isNotNull())
+        if present.groupBy("prefix").count().where(F.col("count") >= min_variants).isEmpty():
+            return routes.select("route", F.array_join("parts", "/").alias("template"), "requests")
+        rewrites = _rewrites(_siblings(present, rarest), min_variants)
+        if rewrites.count:
+            general = F.coalesce("general", "segment")
+            parts = F.transform("parts", lambda part, place: F.when(place == level, general).otherwise(part))
+            rewritten = rewrites.attach(placed, ["prefix", "shape"])
+            routes = materialize(rewritten.select("route", "requests", parts.alias("parts")))
 
 
 def template_report(routes: DataFrame) -> DataFrame:
@@ -45,55 +66,58 @@ def template_report(routes: DataFrame) -> DataFrame:
     )
 
 
-def _segments(templates: DataFrame) -> DataFrame:
-    """One row per segment and `context`, a hash that the segment shares with its siblings in other templates."""
-    hashes = F.transform("parts", lambda part, position: F.xxhash64(position, part))
-    split = with_column_once(templates, "parts", F.split("template", "/"))
-    hashed = with_column_once(split, "whole", F.aggregate(hashes, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b)))
-    all_other_segments = F.xxhash64("position", F.col("whole").bitwiseXOR(F.xxhash64("position", "segment")))
-    earlier_segments = F.xxhash64(F.array_size("parts"), F.slice("parts", 1, F.col("position")))
-    contexts = F.array(all_other_segments, F.when(F.col("requests") <= RARE_REQUESTS, earlier_segments))
-    return hashed.select("*", F.posexplode("parts").alias("position", "segment")).select(
-        "template",
-        "requests",
-        "position",
-        "segment",
-        F.regexp_replace("segment", "[0-9]+", "{n}").alias("shape"),
-        F.explode(F.array_compact(contexts)).alias("context"),
-    )
+def _place(level: int) -> dict[str, Column]:
+    return {
+        "prefix": F.xxhash64(F.slice("parts", 1, level)),
+        "segment": F.get("parts", level),
+        "shape": F.regexp_replace(F.get("parts", level), "[0-9]+", "{n}"),
+        "following": F.get("parts", level + 1),
+    }
 
 
-def _rewrites(segments: DataFrame, min_variants: int) -> Lookup:
-    """(template, general) for the templates in which a variable segment was found."""
-    shapes = materialize(
-        segments.groupBy("context", "shape").agg(
-            F.count_distinct("segment").alias("variants"), F.sum("requests").alias("requests")
-        )
+def _siblings(routes: DataFrame, rarest: int) -> DataFrame:
+    """(prefix, shape, variants, requests, is_resource): whether a busy sub-path follows this shape and no other."""
+    traffic = F.sum("requests").alias("requests")
+    own_paths = (
+        routes.where(F.col("following").isNotNull())
+        .groupBy("prefix", "following")
+        .agg(F.min("shape").alias("shape"), F.max("shape").alias("last_shape"), traffic)
+        .where(F.col("shape") == F.col("last_shape"))
+        .groupBy("prefix", "shape")
+        .agg(F.max("requests").alias("own"))
     )
-    open_contexts = (
-        shapes.groupBy("context")
-        .agg(F.count("*").alias("shapes"), F.sum("requests").alias("context_requests"))
-        .where(F.col("shapes") >= min_variants)
-    )
-    stands_out = (F.col("variants") == 1) & (F.col("requests") >= F.col("context_requests") * LITERAL_SHARE)
-    replacement = F.when(F.col("shapes").isNotNull() & ~stands_out, VARIABLE).when(
+    is_busy = F.col("own") >= F.greatest(F.col("requests") * BUSY_SHARE, F.lit(rarest * BUSY_FACTOR))
+    shapes = routes.groupBy("prefix", "shape").agg(F.count_distinct("segment").alias("variants"), traffic)
+    return materialize(shapes.join(own_paths, ["prefix", "shape"], "left").withColumn("is_resource", is_busy))
+
+
+def _rewrites(siblings: DataFrame, min_variants: int) -> Lookup:
+    """(prefix, shape, general) for the segments that are variable."""
+    general = F.when(F.col("requests") <= F.col("busiest_value"), VARIABLE).when(
         F.col("variants") >= min_variants, F.col("shape")
     )
-    rules = Lookup(open_contexts).attach(shapes, ["context"]).select("context", "shape", replacement.alias("new"))
-    return Lookup(
-        Lookup(rules.dropna())
-        .attach(segments, ["context", "shape"])
-        .where(F.col("new") != F.col("segment"))
-        .groupBy("template", "position")
-        .agg(F.max_by("new", F.col("new") == VARIABLE).alias("new"))
-        .groupBy("template")
-        .agg(F.map_from_entries(F.collect_list(F.struct("position", "new"))).alias("changes"))
-        .select("template", _with_changes().alias("general"))
-    )
-
+    judged = Lookup(_open_prefixes(siblings, min_variants)).attach(siblings, ["prefix"])
+    return Lookup(judged.select("prefix", "shape", general.alias("general")).dropna())
 
-def _with_changes() -> Column:
-    def changed(part: Column, position: Column) -> Column:
-        return F.coalesce(F.try_element_at("changes", position), part)
 
-    return F.array_join(F.transform(F.split("template", "/"), changed), "/")
+def _open_prefixes(siblings: DataFrame, min_variants: int) -> DataFrame:
+    """(prefix, busiest_value) where a variable follows the prefix. Segments with more requests than that are fixed."""
+    busiest_first = Window.partitionBy("prefix").orderBy(F.desc("requests"), "shape")
+    rank, requests = F.col("rank"), F.col("requests")
+    above_cliff = (rank < min_variants) & (requests >= CLIFF * F.lead("requests").over(busiest_first))
+    is_open = (F.count("*") >= min_variants) & (F.count_if("is_resource") < F.count("*") * RESOURCE_SHARE)
+    totals = siblings.groupBy("prefix").agg(F.sum("requests").alias("total"))
+    return (
+        siblings.withColumn("rank", F.row_number().over(busiest_first))
+        .where(rank <= max(_LEADERS, 2 * min_variants))
+        .join(totals, "prefix")
+        .withColumn("from_here", F.col("total") - F.sum("requests").over(busiest_first) + requests)
+        .withColumn("cliff", F.when(above_cliff, rank).otherwise(0))
+        .withColumn("cliff", F.max("cliff").over(Window.partitionBy("prefix")))
+        .where(rank > F.col("cliff"))
+        .withColumn("below_cliff", F.max("from_here").over(Window.partitionBy("prefix")))
+        .where(F.col("from_here") / F.col("below_cliff") > 1 - COVERED_SHARE)
+        .groupBy("prefix")
+        .agg(F.when(is_open, F.max("requests")).alias("busiest_value"))
+        .dropna()
+    )

@@ -48,6 +48,11 @@ def route_template_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return template_report(learn_templates(inputs.history(spark, data_dir)))
 
 
+def api_route_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The route templates of the newer API, whose paths hold several names, slugs and hashes beside fixed words."""
+    return template_report(learn_templates(inputs.api_requests(spark, data_dir)))
+
+
 def slowest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's three slowest requests per day, as examples to investigate."""
     return health.slowest_requests(inputs.history(spark, data_dir))
@@ -71,3 +76,8 @@ def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spike in server errors or slow requests, with the routes, hosts, locations and app versions behind it."""
     return explain_incidents(inputs.message_requests(spark, data_dir), inputs.range_index(spark, data_dir))
+
+
+def overlapping_incident_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The causes in the troubled spell of `incident_messages`, where incidents overlap and few minutes are calm."""
+    return explain_incidents(inputs.incident_requests(spark, data_dir), inputs.range_index(spark, data_dir))

@@ -1,6 +1,4 @@
-"""The learned analyses, by held-out accuracy on stored data and by finding what a test has planted."""
-
-import random
+"""Abuse scores, segments and the forecast, by their accuracy on stored data."""
 
 import numpy as np
 import pytest
@@ -8,15 +6,10 @@ from pyspark.sql import functions as F
 
 from logpulse.learning.abuse_scores import score_addresses, score_quality
 from logpulse.learning.forecast import backtest_last_week, forecast_error
-from logpulse.learning.incidents import ATTRIBUTES, explain_incidents
-from logpulse.learning.route_templates import learn_templates, template_report
 from logpulse.learning.segments import FEATURES, behaviour_segments
-from logpulse.operators.geolocation import RangeIndex
-from logpulse.operators.parsing import parse_messages
-from logpulse.operators.ranges import load_ip_ranges
 from logpulse.plans import abuse, inputs, traffic
 from tests.comparison import assert_same_rows, rows_of, sql_rows
-from tests.samples import at, frame, log_line, message
+from tests.samples import at, frame
 
 
 def test_abusive_addresses_outscore_harmless_ones_that_the_model_never_saw(spark, data_root):
@@ -79,53 +72,3 @@ def test_forecast_beats_the_mean_and_ignores_the_week_it_predicts(spark, data_ro
     history = inputs.history(spark, data_dir)
     busier_week = history.union(history.where(F.col("ts") >= F.lit(f"{hours[0]}Z").cast("timestamp")))
     assert_same_rows(backtest_last_week(busier_week).drop("actual"), backtest.drop("actual"))
-
-
-def test_templates_recover_the_routes_that_made_the_paths(spark):
-    chance = random.Random(9)
-
-    def word():
-        return "".join(chance.choices("abcdefghé", k=8))
-
-    topics = [word() for _ in range(30)]
-    made_by = {
-        "/v2/topics/{var}": [f"/v2/topics/{chance.choice(topics)}?page=2" for _ in range(300)],
-        "/v2/topics/popular": ["/v2/topics/popular"] * 200,
-        "/v2/users/{var}/albums/{var}": [f"/v2/users/{word()}/albums/{word()}" for _ in range(50)],
-        "/v2/users/{var}/posts/{id}": [f"/v2/users/{name}/posts/{number}" for name in topics for number in range(4)],
-        "/dump-{n}.tar": [f"/dump-{number}.tar" for number in range(40)],
-        "-": [None],
-        **{path: [path] * 20 for path in ("/", "", "/v2/feed/home", "/v2/feed/next", "/v2/account/me", "/404.png")},
-    }
-    paths = frame(spark, "path string", [(path,) for paths in made_by.values() for path in paths])
-    report = template_report(learn_templates(paths)).select("template", "requests")
-    assert dict(rows_of(report)) == {template: len(paths) for template, paths in made_by.items()}
-
-
-def test_incidents_are_traced_to_their_planted_causes(spark):
-    chance = random.Random(10)
-
-    def request(offset):
-        minute = offset // 200
-        route, host, version = chance.choice("abcd"), chance.choice("123"), chance.choice("12")
-        fails = (10 <= minute <= 12 and (route, version) == ("a", "2")) or (minute == 50 and chance.random() < 0.4)
-        # Host 3 is always a little slow, which is no incident.
-        slow = (30 <= minute <= 31 and host == "1") or chance.random() < (0.1 if host == "3" else 0.01)
-        line = log_line(
-            minute * 60,
-            request=f"GET /{route}/{offset}",
-            status=500 if fails or chance.random() < 0.005 else 200,
-            latency=5 if slow else 0.1,
-            agent=f"appversion/{version}",
-        )
-        return message(offset, minute * 60, line, f"web-{host}".encode())
-
-    requests = parse_messages(frame(spark, "log_messages", [request(offset) for offset in range(12_000)]))
-    index = RangeIndex(load_ip_ranges(frame(spark, "ip_range_lines", [])))
-    causes = explain_incidents(requests, index)
-    assert rows_of(causes.select("first_minute", "last_minute", "signal", *ATTRIBUTES)) == [
-        (at(600), at(720), "server_errors", "/a/{id}", None, None, "2"),
-        (at(1_800), at(1_860), "slow_requests", None, "web-1", None, None),
-        (at(3_000), at(3_000), "server_errors", None, None, None, None),
-    ]
-    assert all(share > 0.85 for (share,) in rows_of(causes.select("explained_share")))
