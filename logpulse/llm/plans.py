@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logpulse.llm.decontamination import contamination
+from logpulse.llm.fingerprints import with_fingerprints
 from logpulse.llm.language import identify_languages, train_language_model
 from logpulse.llm.minmax_hash import MinMaxHasher
 from logpulse.llm.near_duplicates import near_duplicates
@@ -44,6 +45,11 @@ def learn_quality(documents: DataFrame, labels: DataFrame) -> QualityRanker:
     return fit_ranker(documents, preference_pairs(training))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document, and estimate its number of distinct shingles."""
+    return with_fingerprints(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality. `predicted` is a fixed cut of the score, and `kept` the cut at its quantile."""
     documents = read_table(spark, data_dir, "documents")

@@ -4,6 +4,7 @@ import duckdb
 import pytest
 
 from logpulse.llm import plans
+from logpulse.llm.__main__ import main
 from logpulse.llm.sql import statement
 from logpulse.sources.datasets import dataset_path
 from tests.comparison import assert_same_table
@@ -19,3 +20,9 @@ def test_plan_matches_its_sql(plan, spark, request, side_by_side, data_root):
         for name in ("documents", "pages", "benchmark"):
             connection.read_parquet(dataset_path(data_dir, name)).create_view(name)
         assert_same_table(result, connection.sql(statement(plan.__name__)).to_arrow_table())
+
+
+def test_a_job_runs_from_the_command_line(spark, data_root, tmp_path):
+    data_dir = str(data_root / "sf0.001")
+    main(["document_fingerprints", data_dir, f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").count() == plans.read_table(spark, data_dir, "documents").count()
