@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from logpulse.functions.requests import route_of
 from logpulse.operators.joins import Lookup
-from logpulse.workspace import materialize
+from logpulse.workspace import discard, materialize
 
 VARIABLE = "{var}"
 MIN_VARIANTS = 20
@@ -52,7 +52,8 @@ def generalise_routes(routes: DataFrame, min_variants: int = MIN_VARIANTS) -> Da
             general = F.coalesce("general", "segment")
             parts = F.transform("parts", lambda part, place: F.when(place == level, general).otherwise(part))
             rewritten = rewrites.attach(placed, ["prefix", "shape"])
-            routes = materialize(rewritten.select("route", "requests", parts.alias("parts")))
+            earlier, routes = routes, materialize(rewritten.select("route", "requests", parts.alias("parts")))
+            discard(earlier, rewrites.rows)
 
 
 def template_report(routes: DataFrame) -> DataFrame:

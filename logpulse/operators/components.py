@@ -9,7 +9,7 @@ one step at most.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.workspace import materialize
+from logpulse.workspace import advance, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downhill = ends.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("parent"))
     links = materialize(downhill.where(F.col("node") != F.col("parent")).distinct())
     while not _are_stars(links):
-        links = _small_star(_large_star(links))
+        links = advance(advance(links, _large_star), _small_star)
     return links.withColumnRenamed("parent", "component")
 
 
@@ -30,14 +30,14 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Move every link from its parent on to that parent's least parent."""
     least = _least_parents(links).withColumnRenamed("node", "parent")
     moved = links.join(least, "parent", "left").select("node", F.coalesce("least", "parent").alias("parent"))
-    return materialize(moved.distinct())
+    return moved.distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node, and all its other parents, to its least parent alone."""
     child = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
     moved = links.join(_least_parents(links), "node").select(child.alias("node"), F.col("least").alias("parent"))
-    return materialize(moved.distinct())
+    return moved.distinct()
 
 
 def _least_parents(links: DataFrame) -> DataFrame:

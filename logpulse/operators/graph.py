@@ -9,10 +9,12 @@ Each round is stored, so a lost executor costs one round at most. Joins are betw
 execution splits at a hub, and a hub's neighbours are never paired.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.workspace import materialize
+from logpulse.workspace import advance, discard, materialize
 
 # Bypassing a node links its neighbours. This many suffice for chains that are a few nodes wide, and add few arcs.
 _MAX_BYPASSED_DEGREE = 8
@@ -36,10 +38,12 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
         final = labels.where(F.col("label.distance") <= frontier)
         gone = final.select("node").union(exits.select("node"))
         left = arcs.join(gone, "node", "left_anti").join(gone.toDF("neighbour"), "neighbour", "left_anti")
-        labels = _passed_on(labels, arcs.unionByName(shortcuts))
+        finished = labels, arcs
+        labels = materialize(_passed_on(labels, arcs.unionByName(shortcuts)))
         arcs = _shortest(left.unionByName(shortcuts))
+        discard(*finished)
     for exits in reversed(bypassed):
-        labels = _passed_on(labels, exits.toDF("neighbour", "node", "length"))
+        labels = advance(labels, partial(_passed_on, arcs=exits.toDF("neighbour", "node", "length")))
     return labels.select("node", "label.distance", "label.source")
 
 
@@ -68,4 +72,4 @@ def _passed_on(labels: DataFrame, arcs: DataFrame) -> DataFrame:
     offers = arcs.join(labels, "node").select("neighbour", further, F.lit(True))
     held = labels.withColumn("changed", F.lit(False))
     best = held.union(offers).groupBy("node").agg(F.min(F.struct("label", "changed")).alias("best"))
-    return materialize(best.select("node", "best.*"))
+    return best.select("node", "best.*")

@@ -2,15 +2,21 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logpulse.filesystem import resolve
+from logpulse.filesystem import remove, resolve
 from logpulse.session import is_single_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_made_in_step: ContextVar[list[DataFrame]] = ContextVar("made_in_step")
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Return an unused path below the shared folder that the session names in `spark.checkpoint.dir`."""
@@ -21,14 +27,37 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write `rows` to a new shared folder and read them back.
 
     This cuts their lineage, computes them only once and gives the planner their true size. The folder is removed
-    when the application ends.
+    by `discard`, or else when the application ends.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
     rows.write.parquet(folder)
     file_system, path = resolve(spark, folder)
     file_system.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _scratch_folders[stored] = folder
+    _made_in_step.get([]).append(stored)
+    return stored
+
+
+def discard(*results: DataFrame) -> None:
+    """Free the folders of results of `materialize` that nothing reads any more. Other DataFrames are left alone."""
+    for rows in results:
+        if folder := _scratch_folders.pop(rows, None):
+            remove(rows.sparkSession, folder)
+
+
+def advance(rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store `step(rows)`, then discard `rows` and all that the step stored on its way, so that passes don't pile up."""
+    intermediates = []
+    outer = _made_in_step.set(intermediates)
+    try:
+        planned = step(rows)
+    finally:
+        _made_in_step.reset(outer)
+    stored = materialize(planned)
+    discard(rows, *intermediates)
+    return stored
 
 
 def _shared_folder(spark: SparkSession) -> str:

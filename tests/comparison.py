@@ -3,20 +3,20 @@
 import contextlib
 import io
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from logpulse.plans.sql import complete_statement
-from logpulse.sources.datasets import SCHEMAS, dataset_path
 
 
 def run_sql(data_dir, sql: str) -> pa.Table:
     """Run a complete statement over the datasets of a data folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(dataset_path(data_dir, name)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

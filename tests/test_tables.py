@@ -11,7 +11,7 @@ from logpulse.functions.clock import DAY
 from logpulse.periods import Period
 from logpulse.sinks import tables
 from logpulse.sinks.tables import Label, Log, Table
-from logpulse.workspace import new_folder
+from logpulse.workspace import advance, materialize, new_folder
 from tests.comparison import rows_of
 from tests.samples import frame
 
@@ -111,6 +111,19 @@ def test_reading_a_period_opens_only_the_writes_that_overlap_it(spark, tmp_path)
     assert len(wanted.inputFiles()) == 1
 
 
+def test_advancing_frees_earlier_passes_but_never_an_input(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/input")
+    rows, seen = spark.read.parquet(f"{tmp_path}/input"), set()
+
+    def step(numbers):
+        doubled = materialize(numbers.union(numbers))
+        seen.update(folders_of(numbers), folders_of(doubled))
+        return doubled
+
+    assert advance(advance(rows, step), step).count() == 12
+    assert len(seen) == 4 and {folder for folder in seen if folder.exists()} == {tmp_path / "input"}
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
