@@ -15,7 +15,7 @@ from logpulse.llm.plans import learn_quality, read_table
 from logpulse.llm.quality import drop_low_quality
 from logpulse.llm.sentence_spans import drop_repeated_spans
 from logpulse.llm.tokens import Tokenizer
-from logpulse.workspace import materialize
+from logpulse.workspace import advance
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,8 +66,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written as Parquet to the shared folder and read back."""
+    """Apply all stages to `documents`. Each result is written as Parquet to the shared folder and read back.
+
+    A stage's intermediate results, and the result before it, are freed as soon as it is done.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = advance(docs, lambda kept: stage(spark, kept, sf_dir))
     return docs
