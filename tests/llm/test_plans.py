@@ -1,13 +1,11 @@
 """The exact corpus jobs against their SQL statements on stored data."""
 
-import duckdb
 import pytest
 
 from logpulse.llm import plans
 from logpulse.llm.__main__ import main
 from logpulse.llm.sql import statement
-from logpulse.sources.datasets import dataset_path
-from tests.comparison import assert_same_table
+from tests.comparison import assert_same_table, run_sql
 
 
 @pytest.mark.parametrize(
@@ -16,10 +14,7 @@ from tests.comparison import assert_same_table
 def test_plan_matches_its_sql(plan, spark, request, side_by_side, data_root):
     data_dir = str(data_root / "sf0.01")
     result = side_by_side(request.node, lambda plan: plan(spark, data_dir).toArrow())
-    with duckdb.connect() as connection:
-        for name in ("documents", "pages", "benchmark"):
-            connection.read_parquet(dataset_path(data_dir, name)).create_view(name)
-        assert_same_table(result, connection.sql(statement(plan.__name__)).to_arrow_table())
+    assert_same_table(result, run_sql(data_dir, statement(plan.__name__)))
 
 
 def test_a_job_runs_from_the_command_line(spark, data_root, tmp_path):
