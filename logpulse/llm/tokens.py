@@ -4,9 +4,10 @@ import base64
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column
@@ -18,9 +19,9 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
 # How byte-level vocabularies split a text before they merge bytes.
 _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A new piece starts at every such space, so the words between them can be counted one by one and remembered.
-_WORD_START = re.compile(r" (?=\S)")
-_REMEMBERED_WORDS = 2**18
+# A text is encoded in stretches, because a huge run of white space overflows the tokenizer's stack. A stretch ends
+# before a space and a word, where a new piece starts anyway; only a run without such a place is cut elsewhere.
+_STRETCH = re.compile(r".{1,50000}+\Z|.{1,50000}(?= \S)|.{1,50000}", re.DOTALL)
 
 
 class Tokenizer:
@@ -36,16 +37,13 @@ class Tokenizer:
         self.end_of_text = max(self._ranks.values()) + 1
 
     def count(self, text: Column | str = "text") -> Column:
-        """The length of `encode(text)`, found several times faster."""
+        """The length of `encode(text)`, without handing the tokens to Spark."""
 
         @F.arrow_udf("bigint")
         def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encode = self._encoding().encode_ordinary
-            after_space = lru_cache(_REMEMBERED_WORDS)(lambda word: len(encode(f" {word}")))
+            encoding = self._encoding()
             for texts in batches:
-                split = (_WORD_START.split(text.as_py()) for text in texts)
-                counts = [len(encode(first)) + sum(map(after_space, rest)) + 1 for first, *rest in split]
-                yield pa.array(counts, pa.int64())
+                yield pa.array([sum(map(len, self._runs(encoding, text.as_py()))) for text in texts], pa.int64())
 
         return count_tokens(whole_text(text))
 
@@ -54,12 +52,16 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def encode_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encode = self._encoding().encode_ordinary
+            encoding = self._encoding()
             for texts in batches:
-                rows = [pa.array([[*encode(text.as_py()), self.end_of_text]], pa.list_(pa.int32())) for text in texts]
-                yield pa.concat_arrays(rows)
+                rows = [np.fromiter(chain(*self._runs(encoding, text.as_py())), np.int32) for text in texts]
+                yield pa.array(rows, pa.list_(pa.int32()))
 
         return encode_tokens(whole_text(text))
 
+    def _runs(self, encoding: tiktoken.Encoding, text: str) -> Iterator[list[int]]:
+        yield from map(encoding.encode_ordinary, _STRETCH.findall(text))
+        yield [self.end_of_text]
+
     def _encoding(self) -> tiktoken.Encoding:
         return tiktoken.Encoding("corpus", pat_str=_PIECES, mergeable_ranks=self._ranks, special_tokens={})

@@ -41,11 +41,18 @@ def test_several_lengths_cost_less_than_the_longest_alone_and_waste_little():
     assert sum({row[0]: row[2] for row in best_fit(sizes, costs)}.values()) < 1.005 * sum(sizes)
 
 
-def test_counting_by_words_agrees_with_encoding(spark, tokenizer):
-    chance = random.Random(22)
+def test_counts_and_tokens_are_those_of_the_uncut_text(spark, tokenizer):
+    chance, encode = random.Random(22), tokenizer._encoding().encode_ordinary
     parts = [" ", "  ", "\n", "\t", "\xa0", "\x1c", "\x85", "'s", "'", "the", "É", "雨", "12", "!?", "<|endoftext|>"]
-    rows = [(number, "".join(chance.choices(parts, k=number % 30))) for number in range(3_000)]
-    assert corpus(spark, rows).where(tokenizer.count() != F.size(tokenizer.encode())).isEmpty()
+    rows = list(enumerate("".join(chance.choices(parts, k=length)) for length in [*range(30)] * 100 + [200_000]))
+    wanted = [(number, len(encode(text)) + 1, [*encode(text), tokenizer.end_of_text]) for number, text in rows]
+    assert_same_rows(corpus(spark, rows).select("doc_id", tokenizer.count(), tokenizer.encode()), wanted)
+
+
+def test_huge_runs_without_a_word_break_come_back_exactly(spark, tokenizer):
+    texts = [" " * 2_000_000, "a" * 200_000]
+    encoded = corpus(spark, list(enumerate(texts))).orderBy("doc_id").select(tokenizer.encode()).toArrow()
+    assert [tokenizer._encoding().decode(tokens[:-1]) for tokens in encoded.column(0).to_pylist()] == texts
 
 
 def test_sequences_hold_every_token_of_every_odd_row_once(spark, tokenizer):
