@@ -24,7 +24,7 @@ def timed(spark, *seconds):
 
 
 def folders_of(rows) -> set[Path]:
-    return {Path(file).parent for file in rows.inputFiles()}
+    return {Path(file.removeprefix("file:")).parent for file in rows.inputFiles()}
 
 
 def test_a_label_is_written_once(spark, tmp_path):
