@@ -4,7 +4,6 @@ import random
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from logpulse.llm.packing import best_fit, build_sequences, pack_documents, training_costs
 from logpulse.llm.tokens import Tokenizer
