@@ -194,7 +194,7 @@ class Table(_Partitioned):
     def free_storage(self) -> list[str]:
         """Remove this object's own superseded folders at once. Returns the superseded folders of earlier runs."""
         version = self._latest()
-        self._remove_own_before(version.number)
+        self._remove_own(version, grace=0)
         return sorted(set(self._stored_folders()) - set(self._paths(version, version.folders)))
 
     def _rewrite_keys(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], label: Label | None) -> None:
@@ -220,14 +220,13 @@ class Table(_Partitioned):
         untouched = {number: folder for number, folder in old.folders.items() if number not in touched}
         folders = untouched | dict.fromkeys(staged, name)
         batches = old.batches | ({label.writer: label.batch} if label else {})
-        self._commit(_Version(old.number + 1, folders, batches, span_of([old.span, span])))
+        new = _Version(old.number + 1, folders, batches, span_of([old.span, span]))
+        filesystem.create_text_file(self.spark, self._file_of(new), json.dumps(new._asdict()))
+        self._own[self._file_of(new)] = new.number
+        self._remove_own(new, grace=KEPT_VERSIONS)
 
-    def _commit(self, version: _Version) -> None:
-        file = f"{self.path}/_versions/{version.number:010d}.json"
-        filesystem.create_text_file(self.spark, file, json.dumps(version._asdict()))
-        needed = [file, *self._own.keys() & self._paths(version, version.folders)]
-        self._own |= dict.fromkeys(needed, version.number)
-        self._remove_own_before(version.number - KEPT_VERSIONS)
+    def _file_of(self, version: _Version) -> str:
+        return f"{self.path}/_versions/{version.number:010d}.json"
 
     def _latest(self) -> _Version:
         folder = f"{self.path}/_versions"
@@ -241,8 +240,11 @@ class Table(_Partitioned):
     def _paths(self, version: _Version, numbers: Iterable[int]) -> list[str]:
         return [f"{self.path}/{number}/{version.folders[number]}" for number in numbers if number in version.folders]
 
-    def _remove_own_before(self, version: int) -> None:
-        for path in [path for path, needed_until in self._own.items() if needed_until < version]:
+    def _remove_own(self, latest: _Version, grace: int) -> None:
+        """Remove what this object wrote and neither the `latest` version nor the `grace` before it need."""
+        needed = {self._file_of(latest), *self._paths(latest, latest.folders)}
+        self._own |= dict.fromkeys(needed & self._own.keys(), latest.number)
+        for path in [path for path, needed_until in self._own.items() if needed_until < latest.number - grace]:
             filesystem.remove(self.spark, path)
             del self._own[path]
 

@@ -70,6 +70,13 @@ def test_replacing_disturbs_no_recent_reader_and_removes_only_the_tables_own_fol
     assert rows_of(spark.read.parquet(of_earlier_run)) == [("a", 0)] and len(list(tmp_path.glob("0/*"))) == 2
 
 
+def test_freeing_storage_spares_own_folders_that_a_later_writer_still_uses(spark, tmp_path):
+    first, second = (Table(spark, str(tmp_path), TIMED, ["time"], time_column="time") for _ in range(2))
+    first.upsert(timed(spark, 0))
+    second.upsert(timed(spark, DAY))
+    assert first.free_storage() == [] and rows_of(second.read().select("id")) == [(0,), (DAY,)]
+
+
 def test_upserts_insert_update_and_delete(spark, tmp_path):
     table = Table(spark, str(tmp_path), SCHEMA, ["name"])
     table.upsert(frame(spark, SCHEMA, [("kept", 1), ("changed", 2), ("gone", 3)]))
