@@ -51,10 +51,10 @@ class Reporter:
         self.tables = ReportTables(spark, folder, settings.fractions)
 
     def report(self, periods: Sequence[Period], idle_minutes: bool) -> None:
-        """Report the minutes of `periods` afresh: all of them, or without `idle_minutes` those that have a request."""
+        """Report the minutes of `periods` afresh. Without `idle_minutes`, no new row is made for an idle one."""
         tallies = {name: self.tables.tally(name, periods) for name in self.inputs}
         inputs = {name: tally.where("prevails") for name, tally in tallies.items()}
-        minutes = windows_in(self._spark, periods) if idle_minutes else inputs[self.inputs[0]].select("time").distinct()
+        minutes = windows_in(self._spark, periods) if idle_minutes else self._known_minutes(inputs, periods)
 
         def publish(name: str) -> DataFrame:
             if name == "uv_day":
@@ -65,6 +65,10 @@ class Reporter:
         published = run_together(self._spark, [partial(publish, name) for name in self._reports])
         self._hand_over(dict(zip(self._reports, published)), tallies.get("status"), minutes)
 
+    def _known_minutes(self, inputs: dict[str, DataFrame], periods: Sequence[Period]) -> DataFrame:
+        reported = self.tables["requests_minute"].read(periods).select("time")
+        return inputs[self.inputs[0]].select("time").union(reported).distinct()
+
     def _publish_daily_visitors(self, sketches: DataFrame, periods: Sequence[Period], minutes: DataFrame) -> DataFrame:
         """The visitors of a minute also change the running count of the day's later minutes."""
         per_minute, table = self.tables.sketches, self.tables["uv_day"]

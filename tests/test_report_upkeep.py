@@ -75,6 +75,14 @@ def test_a_backfill_survives_a_restart_and_late_messages(kind, spark, request, s
     assert {point["value"] for point in posted if point["timestamp"] == last[2][1]} == {3, 4}
 
 
+def test_a_backfill_keeps_the_idle_minutes_between_its_own(spark, tmp_path):
+    monitor = TrafficMonitor(spark, str(tmp_path), reports=["requests_minute"])
+    catch_up(monitor, tmp_path, [message(second, second, log_line(second)) for second in (0, 120)])
+    lines = frame(spark, "log_files", [("web-2", "access.log", second, log_line(second)) for second in (0, 120)])
+    summary = backfill_reports(lines, str(tmp_path))["requests_minute"].read()
+    assert rows_of(summary.select("time", "pv_minute")) == [(at(0), 2), (at(60), 0), (at(120), 2)]
+
+
 def test_merged_reports_count_each_hosts_minute_from_its_files_or_else_its_messages(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     counted = """(SELECT time, ip, status, device_id, latency FROM file_requests UNION ALL
