@@ -1,11 +1,11 @@
 """Nearest sources in an undirected graph, by one distributed method for graphs of any size and shape.
 
-Every round passes the labels found so far one arc further, as a breadth-first search does. Alone, that would take a
-round for every link of a chain. So each round also bypasses a random share of the nodes that have few neighbours,
+Every pass passes the labels found so far one arc further, as a breadth-first search does. Alone, that would take a
+pass for every link of a chain. So each pass also bypasses a random share of the nodes that have few neighbours,
 which shrinks chains and trees geometrically (Miller and Reif, "Parallel tree contraction", 1985), and drops the arcs
-of nodes whose label is final. The bypassed nodes get their labels from their neighbours afterwards, last round first.
+of nodes whose label is final. The bypassed nodes get their labels from their neighbours afterwards, last pass first.
 
-Each round is stored, so a lost executor costs one round at most. Joins are between stored tables, which adaptive
+Each pass is stored, so a lost executor costs one pass at most. Joins are between stored tables, which adaptive
 execution splits at a hub, and a hub's neighbours are never paired.
 """
 
@@ -34,7 +34,7 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
         exits = _exits_of_bypassed(arcs, seed=len(bypassed))
         bypassed.append(exits)
         shortcuts = _shortcuts(exits)
-        # Whatever a later round offers is further away than this round's nearest news.
+        # Whatever a later pass offers is further away than this pass's nearest news.
         final = labels.where(F.col("label.distance") <= frontier)
         gone = final.select("node").union(exits.select("node"))
         left = arcs.join(gone, "node", "left_anti").join(gone.toDF("neighbour"), "neighbour", "left_anti")

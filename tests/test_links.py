@@ -53,13 +53,13 @@ def test_components_are_named_after_their_least_node(spark, edges):
         assert nodes == search(edges, [component]).keys() and component == min(nodes)
 
 
-def test_a_hub_and_a_chain_of_thousands_are_searched_in_few_rounds(spark, edges):
+def test_a_hub_and_a_chain_of_thousands_are_searched_in_few_passes(spark, edges):
     sources = ["leaf7", "leaf3", "left0", "right2", "r1", "r2", "r3", "alone"]
     starts = frame(spark, "node string", [(source,) for source in sources])
-    with patch.object(graph, "_shortcuts", wraps=graph._shortcuts) as rounds:
+    with patch.object(graph, "_shortcuts", wraps=graph._shortcuts) as passes:
         found = graph.nearest_sources(frame(spark, EDGES, edges), starts)
     assert {node: (distance, source) for node, distance, source in rows_of(found)} == search(edges, sources)
-    assert rounds.call_count <= 25
+    assert passes.call_count <= 25
 
 
 @pytest.fixture(scope="module")
