@@ -1,4 +1,4 @@
-"""Joins that leave a caller's columns alone whatever they are called, and bounded samples for fitting models."""
+"""Joins and numberings that leave a caller's columns alone whatever they are called, and bounded samples."""
 
 import uuid
 from collections.abc import Mapping
@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logpulse.operators.joins import Lookup
+from logpulse.operators.ordering import SUM, running_totals
 from logpulse.workspace import materialize
 
 
@@ -35,6 +36,23 @@ def not_among(rows: DataFrame, keys: DataFrame, value: Column | None = None) ->
     return _join_keys(rows, keys, value, "left_anti")
 
 
+def number_equals(rows: DataFrame, key: Column, into: str) -> DataFrame:
+    """Add the new column `into`, which numbers from 0, in any order, the rows that share a `key` that is never null.
+
+    Rows with a key of their own stay where they are. The others are numbered in blocks, so a key that a third of
+    the rows share is not one task's work.
+    """
+    repeated = materialize(rows.groupBy(key.alias("key")).count().where(F.col("count") > 1).select("key"))
+    zero = F.lit(0).cast("bigint")
+    if repeated.isEmpty():
+        return rows.withColumn(into, zero)
+    equals = among(rows, repeated, key).select(key.alias("key"), F.struct("*").alias("row"))
+    # Stored, so that a task that is run again cannot break the ties in another way.
+    untied = materialize(equals.withColumns({"tie": F.monotonically_increasing_id(), "number": F.lit(1)}))
+    numbered = running_totals(untied, ["key"], ["tie"], {"number": SUM}).select("row.*", F.col("number") - 1)
+    return not_among(rows, repeated, key).withColumn(into, zero).union(numbered)
+
+
 def sample_per_class(rows: DataFrame, label: str, max_rows: int) -> DataFrame:
     """At most `max_rows` distinct rows, with an equal quota for each non-null `label`.
 

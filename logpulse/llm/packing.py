@@ -17,9 +17,10 @@ from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logpulse.llm.frames import number_equals
 from logpulse.llm.text import document_key
 from logpulse.llm.tokens import Tokenizer
 from logpulse.workspace import materialize
@@ -28,7 +29,7 @@ SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
 PIECES_PER_POOL = 8192
 
 _LAYOUT = (
-    "doc_id bigint, doc_key bigint, copy int, token_start bigint, n_tokens bigint, "
+    "doc_id bigint, doc_key bigint, copy bigint, token_start bigint, n_tokens bigint, "
     "sequence_id bigint, sequence_offset bigint, capacity bigint"
 )
 
@@ -89,7 +90,7 @@ def pack_documents(
     lengths = materialize(documents.select(*measures))
     pools = math.ceil((lengths.agg(F.sum(F.ceil(F.col("length") / longest))).first()[0] or 1) / pieces_per_pool)
     return (
-        lengths.withColumn("copy", F.row_number().over(Window.partitionBy("doc_key").orderBy("doc_id")) - 1)
+        number_equals(lengths, F.col("doc_key"), "copy")
         .withColumn("token_start", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(longest))))
         .withColumn("n_tokens", F.least(F.col("length") - F.col("token_start"), F.lit(longest)))
         .withColumn("lot", F.xxhash64("doc_key", "copy", "token_start"))

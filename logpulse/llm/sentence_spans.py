@@ -2,7 +2,9 @@
 
 Every span of consecutive sentences is hashed, the hashes are joined across the corpus, and a sentence goes if it
 lies in a span that occurred before: in a document with a lower id, or earlier in the same one. Sentences are
-compared without regard to case and spacing, by 64-bit hashes.
+compared without regard to case and spacing, by 64-bit hashes. A long passage may hold no whole span, because it lacks
+stops or starts and ends inside long sentences. A run of its words then stands in for one, so no passage of more than
+50 words that occurred verbatim before is left standing, and nothing is cut that did not occur before.
 
 Only (hash, doc_id) rows take part in the global join. A span that a third of the corpus shares is reduced to one
 row per task before it is shuffled, and its way back to the documents is a join that adaptive execution splits.
@@ -13,10 +15,11 @@ as they are. Rows that share an id are not earlier than one another, so repeated
 
 import re
 from dataclasses import dataclass
-from itertools import compress, pairwise
+from itertools import chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +30,8 @@ from logpulse.workspace import materialize
 
 # A sentence ends at a line break, at an East Asian stop, or at a stop that closing marks and white space follow.
 _SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=[\n。！？])\s*|["')\]»”’]*\s+)""")
+# A word with the white space around it. A blank sentence counts as one empty word.
+_WORD = re.compile(r"\s*\S+\s*|\s+")
 
 _CUT = pa.struct([("text", pa.string()), ("sentences", pa.int64())])
 
@@ -38,34 +43,61 @@ class SpanRule:
     The lower bound spares runs like "Yes. No. Maybe.", which repeat by chance. A run of `long_bytes` is a span with
     fewer sentences too, so that a passage of one or two long sentences is caught. Sizes are those of the sentences
     in UTF-8 with single spaces, and one byte after each.
+
+    Where `passage_words` consecutive words enclose no span, a run of `stand_in_words` of them stands in for one. It
+    starts at the word with the least hash, so the same run is picked wherever the passage occurs (Schleimer et al.,
+    "Winnowing: local algorithms for document fingerprinting", 2003).
     """
 
     sentences: int = 3
     min_bytes: int = 128
     long_bytes: int = 192
+    passage_words: int = 51
+    stand_in_words: int = 32
 
     def __post_init__(self):
         if self.sentences < 1 or not 0 < self.min_bytes <= self.long_bytes:
             raise ValueError("a span needs a sentence, and 0 < min_bytes <= long_bytes")
+        if not 0 < self.stand_in_words <= self.passage_words:
+            raise ValueError("a stand-in needs a word, and must fit into a passage")
 
-    def spans(self, sentences: list[str]) -> tuple[list[tuple[int, int]], np.ndarray]:
-        """The shortest span from and up to every sentence as (first, end), in order, and their hashes.
+    def spans(self, sentences: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of (first word, end word) and their hashes: the spans in order, then the stand-ins in order."""
+        plain = [f"{' '.join(sentence.lower().split())}\n".encode() for sentence in sentences]
+        joined = b"".join(plain)
+        flowing = joined.replace(b"\n", b" ")
+        word_edges = np.append(0, np.flatnonzero(np.frombuffer(flowing, np.uint8) == ord(" ")) + 1)
+        spans = word_edges.searchsorted(self._sentence_spans(np.cumsum([0, *map(len, plain)])))
+        stand_ins = self._stand_ins(flowing.split(b" ")[:-1], spans)
+        contents = [joined[start:end] for start, end in word_edges[spans].tolist()]
+        contents += [flowing[start:end] for start, end in word_edges[stand_ins].tolist()]
+        return np.concatenate([spans, stand_ins]), hash_all(contents).view(np.int64)
+
+    def _sentence_spans(self, edges: np.ndarray) -> np.ndarray:
+        """The byte ranges of the shortest span from and up to every sentence.
 
         These cover every longer span, so hashing them finds all repeated spans of any length.
         """
-        plain = [f"{' '.join(sentence.lower().split())}\n".encode() for sentence in sentences]
-        edges = np.cumsum([0, *map(len, plain)])
-        total = len(plain)
+        total = len(edges) - 1
         backwards = self._shortest(edges[-1] - edges[::-1])
         runs = sorted({*self._shortest(edges), *((total - end, total - first) for first, end in backwards)})
-        joined, at = b"".join(plain), edges.tolist()
-        return runs, hash_all([joined[at[first] : at[end]] for first, end in runs]).view(np.int64)
+        return edges[np.array(runs, int).reshape(-1, 2)]
 
     def _shortest(self, edges: np.ndarray) -> list[tuple[int, int]]:
         enough = np.minimum(np.arange(len(edges)) + self.sentences, edges.searchsorted(edges + self.long_bytes))
         ends = np.maximum(enough, edges.searchsorted(edges + self.min_bytes))
         return list(enumerate(ends[ends < len(edges)].tolist()))
 
+    def _stand_ins(self, words: list[bytes], spans: np.ndarray) -> np.ndarray:
+        """A span at a passage's very edge does not count: elsewhere, its outer sentence may run on."""
+        passages = np.arange(len(words) - self.passage_words + 1)
+        next_span_ends = np.append(spans[:, 1], len(words))[spans[:, 0].searchsorted(passages, side="right")]
+        starts = passages[next_span_ends >= passages + self.passage_words]
+        if len(starts):
+            choices = sliding_window_view(hash_all(words), self.passage_words - self.stand_in_words + 1)
+            starts = np.unique(starts + choices[starts].argmin(axis=1))
+        return np.column_stack([starts, starts + self.stand_in_words])
+
 
 def split_sentences(text: str) -> list[str]:
     """The sentences, each with the white space after it, so that joining them gives the text back."""
@@ -74,7 +106,10 @@ def split_sentences(text: str) -> list[str]:
 
 
 def cut_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Every row with its repeats cut out of `text`, and how much went in `removed_sentences` and `removed_chars`."""
+    """Every row with its repeats cut out of `text`, and how much went in `removed_sentences` and `removed_chars`.
+
+    A sentence that lost only some of its words counts as removed too.
+    """
     name = private_name()
     cut = F.col(name)
     outcome = {
@@ -127,10 +162,12 @@ def _cut(text: str | None, seen_before: list[int] | None, rule: SpanRule) -> tup
         return None, 0
     sentences = split_sentences(text)
     runs, hashes = rule.spans(sentences)
-    seen, stays = set(seen_before), np.ones(len(sentences), bool)
-    for (first, end), span in zip(runs, hashes.tolist()):
+    words = [_WORD.findall(sentence) for sentence in sentences]
+    sentence_of_word = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), int))
+    seen, stays = set(seen_before), np.ones(len(sentence_of_word), bool)
+    for (first, end), span in zip(runs.tolist(), hashes.tolist()):
         if span in seen:
             stays[first:end] = False
         seen.add(span)
-    removed = np.count_nonzero(~stays)
-    return "".join(compress(sentences, stays)) if removed else None, removed
+    removed = len(np.unique(sentence_of_word[~stays]))
+    return "".join(compress(chain.from_iterable(words), stays.tolist())) if removed else None, removed

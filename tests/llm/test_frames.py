@@ -1,4 +1,4 @@
-"""Key filters at any size, and bounded samples."""
+"""Key filters at any size, numbering under a hot key, and bounded samples."""
 
 from functools import partial
 
@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from logpulse.llm import frames
-from logpulse.llm.frames import among, not_among, sample_per_class
+from logpulse.llm.frames import among, not_among, number_equals, sample_per_class
+from logpulse.operators import ordering
 from logpulse.operators.joins import Lookup
 from tests.comparison import rows_of
 from tests.samples import frame
@@ -21,6 +22,14 @@ def test_keys_split_the_rows_whether_or_not_they_are_broadcast(spark, monkeypatc
     assert rows_of(not_among(rows, keys)) == [("b", 2), ("c", None)]
 
 
+def test_equal_rows_are_numbered_without_gaps_across_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "BLOCK_BITS", 5)
+    copies = {-1: 1_000, -2: 2} | dict.fromkeys(range(2_000), 1)
+    rows = frame(spark, "key bigint, row string", [(key, None) for key, count in copies.items() for _ in range(count)])
+    wanted = sorted((key, None, number) for key, count in copies.items() for number in range(count))
+    assert rows_of(number_equals(rows.repartition(5), F.col("key"), "number")) == wanted
+
+
 def test_a_sample_is_bounded_keeps_rare_classes_and_ignores_partitioning(spark):
     rows = spark.range(20_000).withColumn("kind", F.when(F.col("id") < 7, "rare").when(F.col("id") > 99, "common"))
     sample = sample_per_class(rows, "kind", 200)

@@ -1,28 +1,46 @@
 """Sentence-span deduplication against a search through all runs of sentences."""
 
 import random
+import re
+from itertools import accumulate
 
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from logpulse.llm.sentence_spans import SpanRule, cut_repeated_spans, drop_repeated_spans, split_sentences
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpora import corpus, odd_documents, prose, some_words, with_clashing_columns, without_clashing_columns
 
 
+def all_runs(sentences: list[str], rule: SpanRule) -> list[tuple]:
+    """(first word, end word, content) of the spans of every length, and of the stand-ins."""
+    plain = [" ".join(sentence.lower().split()) for sentence in sentences]
+    words, edges = " ".join(plain).split(), [0, *accumulate(len(sentence.split()) for sentence in plain)]
+    spans, starts = [], set()
+    for first in range(len(plain)):
+        for end in range(first + 1, len(plain) + 1):
+            run = tuple(plain[first:end])
+            size = sum(len(sentence.encode()) + 1 for sentence in run)
+            if size >= (rule.min_bytes if len(run) >= rule.sentences else rule.long_bytes):
+                spans.append((edges[first], edges[end], run))
+    passage, length = rule.passage_words, rule.stand_in_words
+    for start in range(len(words) - passage + 1):
+        if not any(start < first and end < start + passage for first, end, _ in spans):
+            choices = range(start, start + passage - length + 1)
+            starts.add(min(choices, key=lambda place: xxh3_64_intdigest(words[place].encode())))
+    return spans + [(start, start + length, " ".join(words[start : start + length])) for start in sorted(starts)]
+
+
 def brute_force(rows: list[tuple], rule: SpanRule) -> list[tuple]:
     seen, results = set(), []
     for doc_id, text in sorted(rows):
-        sentences = split_sentences(text)
-        plain, gone = [" ".join(sentence.lower().split()) for sentence in sentences], set()
-        for first in range(len(plain)):
-            for end in range(first + 1, len(plain) + 1):
-                run = tuple(plain[first:end])
-                size = sum(len(sentence.encode()) + 1 for sentence in run)
-                if size >= (rule.min_bytes if len(run) >= rule.sentences else rule.long_bytes):
-                    gone.update(range(first, end) if run in seen else ())
-                    seen.add(run)
-        rest = "".join(sentence for place, sentence in enumerate(sentences) if place not in gone)
-        results.append((doc_id, rest, len(gone), len(text) - len(rest)))
+        sentences, gone = split_sentences(text), set()
+        for first, end, run in all_runs(sentences, rule):
+            gone.update(range(first, end) if run in seen else ())
+            seen.add(run)
+        words = [(number, word) for number, own in enumerate(sentences) for word in re.findall(r"\S+\s*", own)]
+        rest = "".join(word for place, (_, word) in enumerate(words) if place not in gone)
+        results.append((doc_id, rest, len({words[place][0] for place in gone}), len(text) - len(rest)))
     return results
 
 
@@ -31,7 +49,9 @@ def test_sentences_end_at_stops_and_line_breaks():
     assert split_sentences("".join(sentences)) == sentences and split_sentences("") == []
 
 
-@pytest.mark.parametrize("rule", [SpanRule(), SpanRule(2, 1, 10_000), SpanRule(4, 60, 90)])
+@pytest.mark.parametrize(
+    "rule", [SpanRule(), SpanRule(2, 1, 10_000), SpanRule(4, 60, 90), SpanRule(3, 9, 99, 12, 7)]
+)
 def test_exactly_the_sentences_of_later_repeated_runs_go(spark, rule):
     chance = random.Random(6)
     stock = [" ".join(some_words(chance, length, "abcé")) for length in (1, 1, 2, 5, 9, 14, 22, 40)]
@@ -54,6 +74,34 @@ def test_a_passage_that_most_documents_share_stays_only_in_the_first(spark):
     assert rows_of(drop_repeated_spans(corpus(spark, [*rows, (300, passage)]))) == wanted
 
 
+@pytest.mark.parametrize("stops", [0, 0.02, 0.1, 0.5])
+def test_51_repeated_words_are_caught_wherever_sentences_end_and_own_words_stay(spark, stops):
+    chance = random.Random(9)
+
+    def stretch(count: int, letters: str) -> str:
+        words = some_words(chance, count, letters)
+        return "".join(word + (chance.choice([". ", "\n"]) if chance.random() < stops else " ") for word in words)
+
+    def own_words(text: str) -> list[str]:
+        return re.findall("[n-z]+", text)
+
+    passages = [stretch(51, "abcdefghijklm").rstrip() for _ in range(100)]
+    around = [[stretch(chance.randint(0, 60), "nopqrstuvwxyz") for _ in range(2)] for _ in range(200)]
+    rows = [(number, f"{before}{passages[number % 100]} {after}") for number, (before, after) in enumerate(around)]
+    cut = rows_of(cut_repeated_spans(corpus(spark, rows)).select("doc_id", "text"))
+    assert cut[:100] == rows[:100]
+    assert not any(passage in text for passage, (_, text) in zip(passages, cut[100:], strict=True))
+    assert [own_words(text) for _, text in cut] == [own_words(text) for _, text in rows]
+
+
+def test_a_very_long_text_without_stops_loses_its_repeat_after_blank_lines_and_wide_spaces(spark):
+    words = some_words(random.Random(10), 30_000)
+    rows = [(1, " ".join(words)), (2, "\n \n" + "\u2003".join(["MINE", *words, "TOO"]))]
+    first, second = (text for _, text in rows_of(drop_repeated_spans(corpus(spark, rows))))
+    assert first == rows[0][1]
+    assert second.startswith("\n \nMINE\u2003") and second.endswith("\u2003TOO") and len(second.split()) <= 40
+
+
 def test_odd_rows_stay_as_they_are(spark):
     rows = odd_documents()
     rows.append((None, rows[4][1]))
