@@ -15,7 +15,9 @@ as they are. Rows that share an id are not earlier than one another, so repeated
 
 import re
 from dataclasses import dataclass
-from itertools import chain, compress, pairwise
+from itertools import compress
+from operator import add
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,18 +26,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logpulse.llm.frames import look_up, private_name
-from logpulse.llm.shingles import hash_all
+from logpulse.llm.shingles import extend_hashes, hash_all
 from logpulse.llm.text import whole_text
 from logpulse.workspace import materialize
 
 # A sentence ends at a line break, at an East Asian stop, or at a stop that closing marks and white space follow.
-_SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=[\n。！？])\s*|["')\]»”’]*\s+)""")
-# A word with the white space around it. A blank sentence counts as one empty word.
-_WORD = re.compile(r"\s*\S+\s*|\s+")
+_SENTENCE_END = re.compile(r"""([.!?…\n。！？](?:(?<=[\n。！？])\s*|["')\]»”’]*\s+))""")
+_WORD = re.compile(r"\s*\S+\s*")
 
 _CUT = pa.struct([("text", pa.string()), ("sentences", pa.int64())])
 
 
+class Spans(NamedTuple):
+    """A text's spans in order, then its stand-ins in order. Places count words, and a blank sentence as one."""
+
+    firsts_and_ends: np.ndarray
+    hashes: np.ndarray
+    sentence_edges: np.ndarray
+
+
 @dataclass(frozen=True)
 class SpanRule:
     """A run of consecutive sentences is a span if it has `sentences` of them and at least `min_bytes`.
@@ -45,7 +54,7 @@ class SpanRule:
     in UTF-8 with single spaces, and one byte after each.
 
     Where `passage_words` consecutive words enclose no span, a run of `stand_in_words` of them stands in for one. It
-    starts at the word with the least hash, so the same run is picked wherever the passage occurs (Schleimer et al.,
+    is the run whose first eight bytes hash lowest, so it is the same wherever the passage occurs (Schleimer et al.,
     "Winnowing: local algorithms for document fingerprinting", 2003).
     """
 
@@ -58,51 +67,54 @@ class SpanRule:
     def __post_init__(self):
         if self.sentences < 1 or not 0 < self.min_bytes <= self.long_bytes:
             raise ValueError("a span needs a sentence, and 0 < min_bytes <= long_bytes")
-        if not 0 < self.stand_in_words <= self.passage_words:
-            raise ValueError("a stand-in needs a word, and must fit into a passage")
+        if not 4 <= self.stand_in_words <= self.passage_words:
+            raise ValueError("a stand-in needs four words, and must fit into a passage")
 
-    def spans(self, sentences: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Rows of (first word, end word) and their hashes: the spans in order, then the stand-ins in order."""
-        plain = [f"{' '.join(sentence.lower().split())}\n".encode() for sentence in sentences]
-        joined = b"".join(plain)
+    def spans(self, sentences: list[str]) -> Spans:
+        """Find and hash the spans and stand-ins of one text."""
+        joined = "\n".join([*map(" ".join, map(str.split, sentences)), ""]).lower().encode()
         flowing = joined.replace(b"\n", b" ")
-        word_edges = np.append(0, np.flatnonzero(np.frombuffer(flowing, np.uint8) == ord(" ")) + 1)
-        spans = word_edges.searchsorted(self._sentence_spans(np.cumsum([0, *map(len, plain)])))
-        stand_ins = self._stand_ins(flowing.split(b" ")[:-1], spans)
-        contents = [joined[start:end] for start, end in word_edges[spans].tolist()]
+        sentence_edges, word_edges = _edges_after("\n", joined), _edges_after(" ", flowing)
+        spans = self._sentence_spans(sentence_edges)
+        in_words = word_edges.searchsorted(sentence_edges)
+        stand_ins = self._stand_ins(flowing, word_edges, in_words[spans])
+        contents = [joined[start:end] for start, end in sentence_edges[spans].tolist()]
         contents += [flowing[start:end] for start, end in word_edges[stand_ins].tolist()]
-        return np.concatenate([spans, stand_ins]), hash_all(contents).view(np.int64)
+        return Spans(np.concatenate([in_words[spans], stand_ins]), hash_all(contents).view(np.int64), in_words)
 
     def _sentence_spans(self, edges: np.ndarray) -> np.ndarray:
-        """The byte ranges of the shortest span from and up to every sentence.
+        """The shortest span from and up to every sentence, as rows of (first sentence, end sentence).
 
         These cover every longer span, so hashing them finds all repeated spans of any length.
         """
-        total = len(edges) - 1
-        backwards = self._shortest(edges[-1] - edges[::-1])
-        runs = sorted({*self._shortest(edges), *((total - end, total - first) for first, end in backwards)})
-        return edges[np.array(runs, int).reshape(-1, 2)]
-
-    def _shortest(self, edges: np.ndarray) -> list[tuple[int, int]]:
-        enough = np.minimum(np.arange(len(edges)) + self.sentences, edges.searchsorted(edges + self.long_bytes))
+        count = len(edges)
+        forwards, backwards = self._shortest(edges), count**2 - 1 - self._shortest(edges[-1] - edges[::-1])
+        end, first = np.divmod(backwards, count)
+        return np.column_stack(np.divmod(_sorted_set(np.append(forwards, first * count + end)), count))
+
+    def _shortest(self, edges: np.ndarray) -> np.ndarray:
+        """The shortest span from every sentence, as the number first * len(edges) + end."""
+        firsts = np.arange(len(edges))
+        enough = np.minimum(firsts + self.sentences, edges.searchsorted(edges + self.long_bytes))
         ends = np.maximum(enough, edges.searchsorted(edges + self.min_bytes))
-        return list(enumerate(ends[ends < len(edges)].tolist()))
+        return (firsts * len(edges) + ends)[ends < len(edges)]
 
-    def _stand_ins(self, words: list[bytes], spans: np.ndarray) -> np.ndarray:
+    def _stand_ins(self, text: bytes, word_edges: np.ndarray, spans: np.ndarray) -> np.ndarray:
         """A span at a passage's very edge does not count: elsewhere, its outer sentence may run on."""
-        passages = np.arange(len(words) - self.passage_words + 1)
-        next_span_ends = np.append(spans[:, 1], len(words))[spans[:, 0].searchsorted(passages, side="right")]
-        starts = passages[next_span_ends >= passages + self.passage_words]
+        passages = max(len(word_edges) - self.passage_words, 0)
+        enclosing = np.clip(spans[:, 1] - self.passage_words + 1, 0, spans[:, 0]), spans[:, 0]
+        starts = np.flatnonzero(~_covered(*enclosing, len(word_edges))[:passages])
         if len(starts):
-            choices = sliding_window_view(hash_all(words), self.passage_words - self.stand_in_words + 1)
-            starts = np.unique(starts + choices[starts].argmin(axis=1))
+            openings = np.ndarray(len(text) - 7, "<u8", text, strides=1)[word_edges[: -self.stand_in_words]]
+            choices = sliding_window_view(extend_hashes(0, openings), self.passage_words - self.stand_in_words + 1)
+            starts = _sorted_set(starts + choices[starts].argmin(axis=1))
         return np.column_stack([starts, starts + self.stand_in_words])
 
 
 def split_sentences(text: str) -> list[str]:
     """The sentences, each with the white space after it, so that joining them gives the text back."""
-    cuts = [0, *(end.end() for end in _SENTENCE_END.finditer(text)), len(text)]
-    return [text[start:end] for start, end in pairwise(cuts) if end > start]
+    parts = [*_SENTENCE_END.split(text), ""]
+    return list(filter(None, map(add, parts[::2], parts[1::2])))
 
 
 def cut_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -142,32 +154,54 @@ def _with_cuts(documents: DataFrame, rule: SpanRule, name: str) -> DataFrame:
 
 
 def _repeats(documents: DataFrame, rule: SpanRule) -> DataFrame:
-    """(doc_id, seen) for the documents with a span that occurs twice anywhere. `seen` has those of earlier ones."""
+    """(doc_id, seen) for the documents with a span that occurred before. `seen` has those of other documents."""
 
     @F.arrow_udf("array<bigint>")
     def span_hashes(texts: pa.Array) -> pa.Array:
-        return pa.array([rule.spans(split_sentences(text.as_py()))[1] for text in texts], pa.list_(pa.int64()))
+        return pa.array([rule.spans(split_sentences(text.as_py())).hashes for text in texts], pa.list_(pa.int64()))
 
     identified = documents.where(F.col("doc_id").isNotNull())
     hashed = materialize(identified.select("doc_id", span_hashes(whole_text()).alias("spans")))
     spans = hashed.select("doc_id", F.explode("spans").alias("span"))
     tally = spans.groupBy("span").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("occurrences"))
     repeated = materialize(tally.where(F.col("occurrences") > 1).drop("occurrences"))
-    seen = F.collect_set(F.when(F.col("doc_id") > F.col("first_id"), F.col("span")))
-    return spans.join(repeated, "span").groupBy("doc_id").agg(seen.alias("seen"))
+    is_first = F.col("doc_id") == F.col("first_id")
+    own, seen = F.when(is_first, F.col("span")), F.collect_set(F.when(~is_first, F.col("span")))
+    has_repeat = F.count("*") > F.size(F.collect_set(own))
+    found = spans.join(repeated, "span").groupBy("doc_id").agg(seen.alias("seen"), has_repeat.alias("has_repeat"))
+    return found.where("has_repeat").drop("has_repeat")
 
 
 def _cut(text: str | None, seen_before: list[int] | None, rule: SpanRule) -> tuple[str | None, int]:
     if text is None:
         return None, 0
     sentences = split_sentences(text)
-    runs, hashes = rule.spans(sentences)
-    words = [_WORD.findall(sentence) for sentence in sentences]
-    sentence_of_word = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), int))
-    seen, stays = set(seen_before), np.ones(len(sentence_of_word), bool)
-    for (first, end), span in zip(runs.tolist(), hashes.tolist()):
+    runs, hashes, edges = rule.spans(sentences)
+    seen, repeats = set(seen_before), []
+    for number, span in enumerate(hashes.tolist()):
         if span in seen:
-            stays[first:end] = False
+            repeats.append(number)
         seen.add(span)
-    removed = len(np.unique(sentence_of_word[~stays]))
-    return "".join(compress(chain.from_iterable(words), stays.tolist())) if removed else None, removed
+    if not repeats:
+        return None, 0
+    goes = _covered(*runs[repeats].T, edges[-1])
+    lost, lengths = np.add.reduceat(goes, edges[:-1], dtype=int), np.diff(edges)
+    for place in np.flatnonzero((0 < lost) & (lost < lengths)):
+        sentences[place] = "".join(compress(_WORD.findall(sentences[place]), ~goes[edges[place] : edges[place + 1]]))
+    return "".join(compress(sentences, (lost < lengths).tolist())), np.count_nonzero(lost)
+
+
+def _edges_after(separator: str, text: bytes) -> np.ndarray:
+    """0, and the offset that follows each separator."""
+    return np.flatnonzero(np.frombuffer(separator.encode() + text, np.uint8) == ord(separator))
+
+
+def _covered(firsts: np.ndarray, ends: np.ndarray, places: int) -> np.ndarray:
+    """Whether each of so many places lies in one of the ranges."""
+    return np.cumsum(np.bincount(firsts, minlength=places + 1) - np.bincount(ends, minlength=places + 1))[:-1] > 0
+
+
+def _sorted_set(values: np.ndarray) -> np.ndarray:
+    """Like `np.unique`, which is several times slower on short arrays."""
+    values = np.sort(values)
+    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])

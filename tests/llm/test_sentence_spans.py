@@ -4,14 +4,19 @@ import random
 import re
 from itertools import accumulate
 
+import numpy as np
 import pytest
-from xxhash import xxh3_64_intdigest
 
 from logpulse.llm.sentence_spans import SpanRule, cut_repeated_spans, drop_repeated_spans, split_sentences
+from logpulse.llm.shingles import extend_hashes
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpora import corpus, odd_documents, prose, some_words, with_clashing_columns, without_clashing_columns
 
 
+def opening_hash(words: list[str]) -> int:
+    return extend_hashes(0, np.frombuffer(" ".join(words).encode(), "<u8", 1))[0]
+
+
 def all_runs(sentences: list[str], rule: SpanRule) -> list[tuple]:
     """(first word, end word, content) of the spans of every length, and of the stand-ins."""
     plain = [" ".join(sentence.lower().split()) for sentence in sentences]
@@ -27,7 +32,7 @@ def all_runs(sentences: list[str], rule: SpanRule) -> list[tuple]:
     for start in range(len(words) - passage + 1):
         if not any(start < first and end < start + passage for first, end, _ in spans):
             choices = range(start, start + passage - length + 1)
-            starts.add(min(choices, key=lambda place: xxh3_64_intdigest(words[place].encode())))
+            starts.add(min(choices, key=lambda place: opening_hash(words[place : place + length])))
     return spans + [(start, start + length, " ".join(words[start : start + length])) for start in sorted(starts)]
 
 
@@ -49,9 +54,7 @@ def test_sentences_end_at_stops_and_line_breaks():
     assert split_sentences("".join(sentences)) == sentences and split_sentences("") == []
 
 
-@pytest.mark.parametrize(
-    "rule", [SpanRule(), SpanRule(2, 1, 10_000), SpanRule(4, 60, 90), SpanRule(3, 9, 99, 12, 7)]
-)
+@pytest.mark.parametrize("rule", [SpanRule(), SpanRule(2, 1, 10_000), SpanRule(4, 60, 90), SpanRule(3, 9, 99, 12, 7)])
 def test_exactly_the_sentences_of_later_repeated_runs_go(spark, rule):
     chance = random.Random(6)
     stock = [" ".join(some_words(chance, length, "abcé")) for length in (1, 1, 2, 5, 9, 14, 22, 40)]
