@@ -83,7 +83,8 @@ class ReportDatabase:
                 self._create_tables(connection, reports, staging)
                 writes = [partial(self._stage, name, rows, staging[name]) for name, rows in reports.items()]
                 run_together(self._spark, writes)
-                _transact(connection, [sql for name in reports for sql in self._swap(name, reports[name], staging)])
+                swaps = [sql for name in reports for sql in self._swap(name, reports[name], staging)]
+                _transact(connection, [*map(self._parse_times, staging.values()), *swaps])
             finally:
                 created = _table_names(connection) & set(staging.values())
                 _transact(connection, [f"DROP TABLE {table}" for table in created])
@@ -121,8 +122,8 @@ class ReportDatabase:
         statements = []
         for name, rows in reports.items():
             columns = [(column, self._dialect.types[kind]) for column, kind in rows.dtypes]
-            staged = dict(columns) | {"time": "CHAR(19)", "row_key": "CHAR(64)"}
-            statements += self._create(staging[name], [*staged.items(), identity], "row_key")
+            staged = dict(columns, time="CHAR(19)", row_key="CHAR(64)", instant=self._dialect.types["timestamp"])
+            statements += self._create(staging[name], [*staged.items(), identity], "row_key", "instant")
             if name not in existing:
                 several_per_minute = len(REPORTS[name].key) > 1
                 statements += self._create(name, [*columns, identity] if several_per_minute else columns, "time")
@@ -142,20 +143,30 @@ class ReportDatabase:
         staged = keyed.repartition(self._connections if self._dialect.parallel_inserts else 1, "row_key")
         staged.write.option("batchsize", self._batch_size).jdbc(self._url, table, "append", self._properties)
 
+    def _parse_times(self, table: str) -> str:
+        time, instant = map(self._quoted, ("time", "instant"))
+        return f"UPDATE {table} SET {instant} = TIMESTAMP(SUBSTR({time}, 1, 10), SUBSTR({time}, 12))"
+
     def _swap(self, name: str, rows: DataFrame, staging: Mapping[str, str]) -> list[str]:
-        time, row_id, row_key = map(self._quoted, ("time", "id", "row_key"))
-        parsed_time = f"TIMESTAMP(SUBSTR(staged.{time}, 1, 10), SUBSTR(staged.{time}, 12))"
+        row_id, row_key = map(self._quoted, ("id", "row_key"))
         columns = ", ".join(map(self._quoted, rows.columns))
-        values = ", ".join(parsed_time if column == "time" else self._quoted(column) for column in rows.columns)
+        values = ", ".join(self._quoted("instant" if column == "time" else column) for column in rows.columns)
         # The summary has a row for every minute of a load, also where this report no longer has one.
         covering = {staging[name], staging.get("requests_minute", staging[name])}
         first_copy = f"SELECT MIN(other.{row_id}) FROM {staging[name]} other WHERE other.{row_key} = staged.{row_key}"
         return [
-            *[f"DELETE FROM {name} WHERE {time} IN (SELECT {parsed_time} FROM {table} staged)" for table in covering],
+            *[self._delete_minutes(name, table) for table in covering],
             f"INSERT INTO {name} ({columns}) SELECT {values} FROM {staging[name]} staged "
             f"WHERE staged.{row_id} <= ({first_copy})",
         ]
 
+    def _delete_minutes(self, name: str, table: str) -> str:
+        """The bounds let the database read a stretch of its index instead of the report's whole history."""
+        time, instant = map(self._quoted, ("time", "instant"))
+        first, last = (f"(SELECT {end}({instant}) FROM {table})" for end in ("MIN", "MAX"))
+        minutes = f"(SELECT {instant} FROM {table})"
+        return f"DELETE FROM {name} WHERE {time} >= {first} AND {time} <= {last} AND {time} IN {minutes}"
+
     def _quoted(self, column: str) -> str:
         return f"{self._dialect.quote}{column}{self._dialect.quote}"
 
