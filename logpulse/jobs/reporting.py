@@ -11,12 +11,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.functions.clock import LONGEST_DAY
+from logpulse.functions.clock import LONGEST_DAY, day_of
 from logpulse.operators.geolocation import RangeIndex
 from logpulse.operators.metrics import metric_payloads, report_points
 from logpulse.operators.reports import REPORTS, SKETCHES, available_reports, build_report
 from logpulse.periods import Period, merge_periods, windows_in
-from logpulse.session import run_together
+from logpulse.session import cached, run_together
 from logpulse.settings import ReportSettings
 from logpulse.sinks.database import ReportDatabase
 from logpulse.sinks.receivers import Receiver
@@ -50,8 +50,11 @@ class Reporter:
         self.inputs = list(dict.fromkeys(tally for name in self._reports for tally in REPORTS[name].inputs))
         self.tables = ReportTables(spark, folder, settings.fractions)
 
-    def report(self, periods: Sequence[Period], idle_minutes: bool) -> None:
-        """Report the minutes of `periods` afresh. Without `idle_minutes`, no new row is made for an idle one."""
+    def report(self, periods: Sequence[Period], changed: DataFrame, idle_minutes: bool) -> None:
+        """Report the minutes of `periods` afresh, and hand over those of them that occur in `changed` (time).
+
+        Without `idle_minutes`, no new row is made for an idle one.
+        """
         tallies = {name: self.tables.tally(name, periods) for name in self.inputs}
         inputs = {name: tally.where("prevails") for name, tally in tallies.items()}
         minutes = windows_in(self._spark, periods) if idle_minutes else self._known_minutes(inputs, periods)
@@ -63,7 +66,10 @@ class Reporter:
             return self.tables[name].read(periods)
 
         published = run_together(self._spark, [partial(publish, name) for name in self._reports])
-        self._hand_over(dict(zip(self._reports, published)), tallies.get("status"), minutes)
+        if self._database or self._receiver:
+            with cached(minutes.join(changed.select("time").distinct(), "time", "left_semi")) as due:
+                reports = {name: self._affected(name, rows, due) for name, rows in zip(self._reports, published)}
+                self._hand_over(reports, tallies.get("status"), due)
 
     def _known_minutes(self, inputs: dict[str, DataFrame], periods: Sequence[Period]) -> DataFrame:
         reported = self.tables["requests_minute"].read(periods).select("time")
@@ -79,11 +85,20 @@ class Reporter:
         table.replace_during(rest_of_days, build_report("uv_day", {SKETCHES: whole_days}, due, self._settings, None))
         return table.read(rest_of_days)
 
+    def _affected(self, name: str, report: DataFrame, changed: DataFrame) -> DataFrame:
+        """The rows of the `changed` minutes; for the running count, also those of the same days' later minutes."""
+        if name != "uv_day":
+            return report.join(changed, "time", "left_semi")
+        day = day_of("time", self._settings.zone)
+        firsts = changed.groupBy(day.alias("day")).agg(F.min("time").alias("since"))
+        return report.join(firsts, (day == F.col("day")) & (F.col("time") >= F.col("since")), "left_semi")
+
     def _hand_over(self, reports: dict[str, DataFrame], statuses: DataFrame | None, minutes: DataFrame) -> None:
         if self._database:
             self._database.load(reports)
         if statuses is not None:
             # An error code that only superseded requests had is posted as 0, which corrects its earlier point.
-            statuses = statuses.withColumn("requests", F.when(F.col("prevails"), F.col("requests")).otherwise(0))
+            prevailing = F.when(F.col("prevails"), F.col("requests")).otherwise(0)
+            statuses = statuses.join(minutes, "time", "left_semi").withColumn("requests", prevailing)
         if self._receiver and (points := report_points(reports, statuses, minutes)) is not None:
             self._receiver.deliver(metric_payloads(points, self._settings.labels))

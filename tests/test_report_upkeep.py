@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from datetime import UTC
 from importlib import resources
 from pathlib import Path
 from unittest.mock import Mock, patch
@@ -11,15 +12,17 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
-from logpulse.functions.clock import DAY, HOUR
+from logpulse.functions.clock import DAY, HOUR, MINUTE
 from logpulse.jobs.backfill import backfill_from_requests, backfill_reports
 from logpulse.jobs.expiry import expire_reports, report_history
 from logpulse.operators.geolocation import RangeIndex
 from logpulse.operators.offsets import consumer_lag
 from logpulse.operators.ranges import load_ip_ranges
 from logpulse.operators.reports import REPORTS, minute_overview
+from logpulse.periods import MAX_PERIODS
 from logpulse.plans import live
 from logpulse.settings import ReportSettings, parse_settings
+from logpulse.sinks.database import in_process_database
 from logpulse.sinks.receivers import FolderReceiver
 from logpulse.sources.feeds import archive_feed
 from logpulse.streaming import assembly
@@ -75,6 +78,45 @@ def test_a_backfill_survives_a_restart_and_late_messages(kind, spark, request, s
     assert {point["value"] for point in posted if point["timestamp"] == last[2][1]} == {3, 4}
 
 
+class PostedMinutes:
+    """A receiver that remembers, for each job, the minutes of its last delivery."""
+
+    def deliver(self, payloads):
+        self.by_job = dict(rows_of(payloads.groupBy("job").agg(F.sort_array(F.collect_list(F.unix_seconds("time"))))))
+
+    def since_midnight(self) -> dict[str, list[int]]:
+        midnight = at(0).replace(tzinfo=UTC).timestamp()
+        return {job: [(second - midnight) // MINUTE for second in seconds] for job, seconds in self.by_job.items()}
+
+
+@pytest.mark.parametrize("source", ["messages", "files"])
+def test_only_changed_minutes_are_handed_over_again(source, spark, request, side_by_side, tmp_path_factory):
+    late = [10, *range(40, (MAX_PERIODS + 3) * 60, 60)]
+    day = DAY // MINUTE
+
+    def work(source):
+        folder, settings = tmp_path_factory.mktemp("late"), ReportSettings(threshold=0)
+        sinks = {"receiver": PostedMinutes(), "database": in_process_database(spark)}
+
+        def run(*minutes):
+            messages = [message(minute, minute * MINUTE, log_line(minute * MINUTE)) for minute in minutes]
+            return catch_up(TrafficMonitor(spark, str(folder), settings, **sinks), folder, messages).tables
+
+        tables = run(0, 20, 2 * day + 5)
+        if source == "messages":
+            run(*late)
+        else:
+            lines = [("web-1", "access.log", minute, log_line(minute * MINUTE)) for minute in late]
+            backfill_reports(frame(spark, "log_files", lines), str(folder), settings=settings, **sinks)
+        for name in ("requests_minute", "latency", "uv_day", "abnormal_ip"):
+            assert_same_rows(sinks["database"].read(name).drop("id"), rows_of(tables[name].read()))
+        return sinks["receiver"].since_midnight()
+
+    rest_of_their_days = [*range(10, day), *range(day + 40, 2 * day)]
+    expected = {"requests": late, "latency": late, "abnormal": late, "visitors": rest_of_their_days}
+    assert side_by_side(request.node, work) == expected
+
+
 def test_a_backfill_keeps_the_idle_minutes_between_its_own(spark, tmp_path):
     monitor = TrafficMonitor(spark, str(tmp_path), reports=["requests_minute"])
     catch_up(monitor, tmp_path, [message(second, second, log_line(second)) for second in (0, 120)])
