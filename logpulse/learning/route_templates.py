@@ -5,10 +5,12 @@ before they are judged. Under each prefix, the sibling segments are variable if
 all the traffic; a rabble of mistyped paths beside a few fixed words is therefore not. Two signs mark fixed words:
 
 - A few values that stand a cliff above all others stay literal, which keeps /users/me apart from /users/{var}.
-- If many siblings lead on to busy sub-paths of their own, they are resources and not values of one variable.
+- If many siblings lead on to busy sub-paths of their own, they are resources and not values of one variable. A single
+  sub-path with ordinary traffic is no such sign, since a value may be followed by its own, as in /repos/{var}/{var}.
 
 Siblings that differ only in digits, like /dump-287.tar, get {n} for the digits. All rules compare counts with other
-counts, so more traffic of the same kind changes no template. Paths are only grouped, never compared in pairs.
+counts under the same prefix, so neither more traffic of the same kind nor traffic elsewhere changes a template. Paths
+are only grouped, never compared in pairs.
 """
 
 import itertools
@@ -24,13 +26,12 @@ VARIABLE = "{var}"
 MIN_VARIANTS = 20
 COVERED_SHARE = 0.95
 CLIFF = 5
-# A sub-path is busy with this share of its segment's traffic, and so many times that of the rarest route.
+# A sub-path is busy with this share of its segment's traffic, and so many times that of the prefix's median segment.
 BUSY_SHARE, BUSY_FACTOR = 0.25, 8
+# Where a segment branches into several sub-paths of its own, this share of the prefix's traffic does for the factor.
+BRANCH_SHARE = 0.005
 RESOURCE_SHARE = 0.25
 
-# Only so many of a prefix's busiest values are ranked. If they do not cover its traffic, it has a variable anyway.
-_LEADERS = 200
-
 
 def learn_templates(requests: DataFrame, min_variants: int = MIN_VARIANTS) -> DataFrame:
     """(route, template, requests) for every route, as `route_of` gives it. Join it on to group by real route."""
@@ -41,13 +42,12 @@ def learn_templates(requests: DataFrame, min_variants: int = MIN_VARIANTS) -> Da
 def generalise_routes(routes: DataFrame, min_variants: int = MIN_VARIANTS) -> DataFrame:
     """`learn_templates` for a tally (route, requests) with one row per route."""
     routes = materialize(routes.withColumn("parts", F.split("route", "/")))
-    rarest = routes.agg(F.min("requests")).first()[0]
     for level in itertools.count():
         placed = routes.withColumns(_place(level))
         present = placed.where(F.col("segment").isNotNull())
         if present.groupBy("prefix").count().where(F.col("count") >= min_variants).isEmpty():
             return routes.select("route", F.array_join("parts", "/").alias("template"), "requests")
-        rewrites = _rewrites(_siblings(present, rarest), min_variants)
+        rewrites = _rewrites(_siblings(present), min_variants)
         if rewrites.count:
             general = F.coalesce("general", "segment")
             parts = F.transform("parts", lambda part, place: F.when(place == level, general).otherwise(part))
@@ -76,7 +76,7 @@ def _place(level: int) -> dict[str, Column]:
     }
 
 
-def _siblings(routes: DataFrame, rarest: int) -> DataFrame:
+def _siblings(routes: DataFrame) -> DataFrame:
     """(prefix, shape, variants, requests, is_resource): whether a busy sub-path follows this shape and no other."""
     traffic = F.sum("requests").alias("requests")
     own_paths = (
@@ -85,11 +85,18 @@ def _siblings(routes: DataFrame, rarest: int) -> DataFrame:
         .agg(F.min("shape").alias("shape"), F.max("shape").alias("last_shape"), traffic)
         .where(F.col("shape") == F.col("last_shape"))
         .groupBy("prefix", "shape")
-        .agg(F.max("requests").alias("own"))
+        .agg(F.max("requests").alias("own"), F.count("*").alias("branches"))
     )
-    is_busy = F.col("own") >= F.greatest(F.col("requests") * BUSY_SHARE, F.lit(rarest * BUSY_FACTOR))
     shapes = routes.groupBy("prefix", "shape").agg(F.count_distinct("segment").alias("variants"), traffic)
-    return materialize(shapes.join(own_paths, ["prefix", "shape"], "left").withColumn("is_resource", is_busy))
+    prefixes = Lookup(shapes.groupBy("prefix").agg(F.median("requests").alias("usual"), traffic.alias("total")))
+    own = F.col("own")
+    stands_out = own >= F.col("usual") * BUSY_FACTOR
+    branches_out = (F.col("branches") > 1) & (own >= F.col("total") * BRANCH_SHARE)
+    is_busy = (own >= F.col("requests") * BUSY_SHARE) & (stands_out | branches_out)
+    measured = prefixes.attach(shapes.join(own_paths, ["prefix", "shape"], "left"), ["prefix"])
+    siblings = materialize(measured.select(*shapes.columns, is_busy.alias("is_resource")))
+    discard(prefixes.rows)
+    return siblings
 
 
 def _rewrites(siblings: DataFrame, min_variants: int) -> Lookup:
@@ -102,22 +109,28 @@ def _rewrites(siblings: DataFrame, min_variants: int) -> Lookup:
 
 
 def _open_prefixes(siblings: DataFrame, min_variants: int) -> DataFrame:
-    """(prefix, busiest_value) where a variable follows the prefix. Segments with more requests than that are fixed."""
-    busiest_first = Window.partitionBy("prefix").orderBy(F.desc("requests"), "shape")
-    rank, requests = F.col("rank"), F.col("requests")
+    """(prefix, busiest_value) where a variable follows the prefix. Segments with more requests than that are fixed.
+
+    Equally busy siblings are merged into one tier before they are ranked. So all of them count, and yet a prefix with
+    n requests has at most sqrt(2n) rows to sort. The tier that completes `COVERED_SHARE` counts in proportion.
+    """
+    whole = Window.partitionBy("prefix")
+    busiest_first = whole.orderBy(F.desc("requests"))
+    rank, requests, size, covering = F.col("rank"), F.col("requests"), F.col("size"), F.col("covering")
     above_cliff = (rank < min_variants) & (requests >= CLIFF * F.lead("requests").over(busiest_first))
-    is_open = (F.count("*") >= min_variants) & (F.count_if("is_resource") < F.count("*") * RESOURCE_SHARE)
-    totals = siblings.groupBy("prefix").agg(F.sum("requests").alias("total"))
+    to_cover = F.col("from_here") - F.max("from_here").over(whole) * (1 - COVERED_SHARE)
+    resources = F.sum(F.col("resources") * (covering / size))
+    is_open = (F.sum(covering) >= min_variants) & (resources < F.sum(covering) * RESOURCE_SHARE)
     return (
-        siblings.withColumn("rank", F.row_number().over(busiest_first))
-        .where(rank <= max(_LEADERS, 2 * min_variants))
-        .join(totals, "prefix")
-        .withColumn("from_here", F.col("total") - F.sum("requests").over(busiest_first) + requests)
+        siblings.groupBy("prefix", "requests")
+        .agg(F.count("*").alias("size"), F.count_if("is_resource").alias("resources"))
+        .withColumn("rank", F.sum(size).over(busiest_first))
+        .withColumn("from_here", F.sum(size * requests).over(whole.orderBy("requests")))
         .withColumn("cliff", F.when(above_cliff, rank).otherwise(0))
-        .withColumn("cliff", F.max("cliff").over(Window.partitionBy("prefix")))
+        .withColumn("cliff", F.max("cliff").over(whole))
         .where(rank > F.col("cliff"))
-        .withColumn("below_cliff", F.max("from_here").over(Window.partitionBy("prefix")))
-        .where(F.col("from_here") / F.col("below_cliff") > 1 - COVERED_SHARE)
+        .withColumn("covering", F.least(size, F.ceil(to_cover / requests)))
+        .where(covering > 0)
         .groupBy("prefix")
         .agg(F.when(is_open, F.max("requests")).alias("busiest_value"))
         .dropna()

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from logpulse.learning.route_templates import learn_templates, template_report
+from logpulse.learning.route_templates import generalise_routes, learn_templates, template_report
 from logpulse.plans import performance
 from tests.comparison import rows_of
 from tests.samples import frame
@@ -43,6 +43,41 @@ def test_templates_recover_the_routes_at_any_volume(repeats, spark, request, sid
     assert side_by_side(request.node, work) == {template: repeats * len(paths) for template, paths in made_by.items()}
 
 
+def repositories(owners: range, requests: int, each: int = 1) -> list[tuple]:
+    """A tally of made-up owners with `each` repositories of their own. The names hold no digits."""
+    names = [str(owner).translate(str.maketrans("0123456789", "ghijklmnop")) for owner in owners]
+    return [(f"/repos/{name}/{name}-{kind}", requests) for name in names for kind in ("app", "site")[:each]]
+
+
+def requests_by_template(spark, tally: list[tuple]) -> dict[str, int]:
+    routes = generalise_routes(frame(spark, "route string, requests bigint", tally))
+    return dict(rows_of(template_report(routes).select("template", "requests")))
+
+
+@pytest.mark.parametrize("each", [1, 2])
+def test_a_long_tail_of_owners_outweighs_the_few_busy_ones(each, spark):
+    tally = repositories(range(60), 10, each) + repositories(range(60, 10_060), 1, each)
+    learned = requests_by_template(spark, tally)
+    assert len(learned) == 1
+    assert learned == {"/repos/{var}/{var}": 10_600 * each}
+
+
+@pytest.mark.parametrize("stray", ["/stray", "/repos/stray/path"])
+@pytest.mark.parametrize("volume", [1, 8, 1_000])
+def test_growing_traffic_beside_a_stray_route_changes_no_template(volume, stray, spark, request, side_by_side):
+    def work(volume, stray):
+        return requests_by_template(spark, [*repositories(range(60), volume), (stray, 1)])
+
+    learned = side_by_side(request.node, work)
+    assert len(learned) <= 2
+    assert learned.keys() - {"/stray"} == {"/repos/{var}/{var}"} and sum(learned.values()) == 60 * volume + 1
+
+
+def test_resources_that_stand_out_from_mistyped_siblings_stay_literal(spark):
+    tally = repositories(range(40), 100) + repositories(range(40, 140), 1)
+    assert requests_by_template(spark, tally) == dict(tally)
+
+
 def test_templates_of_the_stored_requests(spark, data_root):
     templates = [row[0] for row in rows_of(performance.route_template_discovery(spark, str(data_root / "sf0.1")))]
     learned = [template for template in templates if "{var}" in template or "{n}" in template]
