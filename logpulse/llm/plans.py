@@ -16,7 +16,7 @@ from logpulse.llm.near_duplicates import near_duplicates
 from logpulse.llm.packing import pack_documents
 from logpulse.llm.quality import QualityRanker, fit_ranker, preference_pairs, score_threshold
 from logpulse.llm.sentence_spans import cut_repeated_spans
-from logpulse.llm.sharding import assign_shards
+from logpulse.llm.sharding import assign_shards, write_shards
 from logpulse.llm.tokens import Tokenizer
 from logpulse.llm.url_rules import ALLOW, BLOCK, judge_urls
 from logpulse.llm.warc import page_id_of, read_warc, write_warc
@@ -115,22 +115,26 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The manifest of `SHARDS` shards with equal row counts and the same mixture of sources.
+    """Write all documents into `SHARDS` shards with the same mixture of sources, and list them as read back.
 
     `size` is a text's bytes plus eight for its id. The shards balance rows, which `law` says; they make no promise
     about where a row goes when a shard is added, so `grown_shard` is null.
     """
+    folder = new_folder(spark, "shards")
+    assigned = assign_shards(read_table(spark, data_dir, "documents"), SHARDS)
+    write_shards(assigned, folder)
+    stored = spark.read.schema(assigned.schema).parquet(folder)
     content = F.coalesce("text", F.lit("")).cast("binary")
-    entries = read_table(spark, data_dir, "documents").select(
+    return stored.select(
         "doc_id",
-        "source",
         (F.octet_length(content).cast("bigint") + 8).alias("size"),
         F.crc32(content).alias("text_crc32"),
         F.lit("rows").alias("law"),
+        "shard",
+        "slot",
         F.lit(None).cast("int").alias("grown_shard"),
+        "source",
     )
-    columns = ["doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard", "source"]
-    return assign_shards(entries, SHARDS).select(*columns)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

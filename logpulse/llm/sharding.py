@@ -4,7 +4,7 @@ The rows of each source are shuffled by a seeded hash and ranked. Row r of a sou
 (r + phase) / n, all rows are sorted by that, and the order is cut into shards whose row counts are at most one apart.
 The phase is drawn per source, so that many small sources do not all meet in the middle. Both rankings work on keys
 alone and in blocks, so a source with a third of the rows is never sorted by one task. A row with a key of its own
-moves once.
+moves once to be written, and once before that if the table of places is too large to broadcast.
 
 Texts play no part. A null source is a source of its own. Rows that agree in source and key, null keys included, each
 get their own place, next to one another. With fewer rows than shards, some shards are empty. The result depends on
@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.llm.frames import look_up, number_equals, private_name
+from logpulse.llm.frames import number_equals, private_name
 from logpulse.operators.joins import Lookup
 from logpulse.operators.ordering import SUM, running_totals
 from logpulse.workspace import materialize
@@ -38,12 +38,15 @@ def assign_shards(
     spaced = ranked.select(*lots.columns, ((F.col("before") + phase) / F.col("size")).alias("fraction"))
     interleaved = _with_rows_before(spaced, [], ["fraction", "stratum", "lot"]).select(*identity, "before")
 
-    place, copy = private_name(), private_name()
+    stratum, lot, place, copy = (private_name() for _ in range(4))
+    places = Lookup(interleaved.toDF(stratum, lot, place))
+    table = F.broadcast(places.rows) if places.fits_broadcast else places.rows
     numbered = number_equals(rows, F.xxhash64(*identity.values()), copy)
-    placed = look_up(numbered, interleaved, identity, place).withColumn(place, F.col(place)["before"] + F.col(copy))
+    same_lot = [identity["stratum"] == F.col(stratum), identity["lot"] == F.col(lot)]
+    placed = numbered.join(table, same_lot, "left").withColumn(place, F.col(place) + F.col(copy))
     shard = _quotient(F.col(place) * shards, total)
     slot = F.col(place) - _quotient(shard * total + shards - 1, shards)
-    return placed.withColumns({"shard": shard.cast("int"), "slot": slot}).drop(place, copy)
+    return placed.withColumns({"shard": shard.cast("int"), "slot": slot}).drop(stratum, lot, place, copy)
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:

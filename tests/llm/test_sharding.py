@@ -1,5 +1,6 @@
 """Stratified shards: balance, mixture and reproducibility."""
 
+import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ from logpulse.llm import plans
 from logpulse.llm.sharding import assign_shards, write_shards
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpora import odd_documents, with_clashing_columns, without_clashing_columns
-from tests.samples import frame
+from tests.samples import arrow_table, frame
 
 SCHEMA = "doc_id bigint, source string"
 SIZES = {"hot": 1_500, "medium": 700, None: 130, "": 71, "rare": 7}
@@ -75,3 +76,17 @@ def test_the_manifest_describes_every_document(spark, data_root):
     wanted = documents.selectExpr("doc_id", "length(encode(text, 'UTF-8')) + 8", "crc32(encode(text, 'UTF-8'))")
     assert_same_rows(manifest.select("doc_id", "size", "text_crc32"), wanted)
     assert_balanced_and_gapless(rows_of(manifest.select("shard", "slot")), plans.SHARDS)
+
+
+@pytest.mark.parametrize("documents", [odd_documents(), []], ids=["odd rows", "no rows"])
+def test_the_job_stores_whole_documents_where_its_manifest_says(documents, spark, tmp_path, monkeypatch):
+    schema, rows = "doc_id bigint, text string, source string", [(*row, "web") for row in documents]
+    pq.write_table(arrow_table(schema, rows), tmp_path / "documents.parquet")
+    monkeypatch.setattr(plans, "new_folder", lambda _, purpose: f"{tmp_path}/{purpose}")
+    manifest = plans.stratified_shards(spark, str(tmp_path))
+
+    stored = spark.read.schema(f"{schema}, slot bigint, shard int").parquet(f"{tmp_path}/shards")
+    assert_same_rows(stored.drop("shard", "slot"), rows)
+    contents = [(row.shard, row.slot, (row.text or "").encode()) for row in stored.collect()]
+    wanted = [(shard, slot, len(content) + 8, zlib.crc32(content)) for shard, slot, content in contents]
+    assert_same_rows(manifest.select("shard", "slot", "size", "text_crc32"), wanted)
