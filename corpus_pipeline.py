@@ -1,4 +1,4 @@
-"""From raw documents to the layout of training sequences: filter, deduplicate, decontaminate and pack.
+"""From raw documents to training sequences: filter, deduplicate, decontaminate and pack.
 
 Every stage is a function of (spark, docs, sf_dir), where `sf_dir` is the data folder with `labels` and `benchmark`.
 All but the last return the columns that they were given, whatever these are called. No documents give no rows, and
@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from logpulse.llm.decontamination import drop_contaminated
 from logpulse.llm.near_duplicates import drop_near_duplicates
-from logpulse.llm.packing import pack_documents
+from logpulse.llm.packing import write_sequences
 from logpulse.llm.plans import learn_quality, read_table
 from logpulse.llm.quality import drop_low_quality
 from logpulse.llm.sentence_spans import drop_repeated_spans
 from logpulse.llm.tokens import Tokenizer
-from logpulse.workspace import advance
+from logpulse.workspace import advance, new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +52,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay out every row's tokens in training sequences. A null or empty text takes one end-of-text token."""
-    return pack_documents(docs, Tokenizer())
+    """Write every row's tokens as training sequences into a new shared folder, and return their layout.
+
+    A null or empty text takes one end-of-text token.
+    """
+    return write_sequences(docs, Tokenizer(), new_folder(spark, "sequences"))
 
 
 STAGES = [

@@ -19,10 +19,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from logpulse.llm.frames import number_equals
+from logpulse.llm.frames import among, not_among, number_equals
 from logpulse.llm.text import document_key
 from logpulse.llm.tokens import Tokenizer
+from logpulse.operators.joins import Lookup
 from logpulse.workspace import materialize
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
@@ -32,6 +34,15 @@ _LAYOUT = (
     "doc_id bigint, doc_key bigint, copy bigint, token_start bigint, n_tokens bigint, "
     "sequence_id bigint, sequence_offset bigint, capacity bigint"
 )
+# The arrays in which a sequence keeps the layout of its pieces.
+_PIECE_ARRAYS = {
+    "sequence_offset": "piece_offsets",
+    "doc_id": "doc_ids",
+    "doc_key": "doc_keys",
+    "copy": "copies",
+    "token_start": "token_starts",
+    "n_tokens": "piece_lengths",
+}
 
 
 def training_costs(
@@ -102,29 +113,42 @@ def pack_documents(
 
 
 def build_sequences(documents: DataFrame, layout: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """(sequence_id, capacity, doc_ids, piece_lengths, tokens): the sequences of a layout, ready for training.
+    """(sequence_id, capacity, piece arrays..., tokens): the sequences of a layout, ready for training.
 
     `tokens` is padded to `capacity` with the end-of-text token; `piece_lengths` tells where attention must stop.
+    `piece_offsets`, `doc_ids`, `doc_keys`, `copies` and `token_starts` tell where each piece lies and comes from.
     """
-    texts = documents.select(document_key().alias("doc_key"), "text").dropDuplicates(["doc_key"])
+    places = Lookup(layout)
+    repeated = places.rows.where(F.col("copy") > 0).select("doc_key")
+    texts = documents.select(document_key().alias("doc_key"), "text")
+    if not repeated.isEmpty():
+        texts = not_among(texts, repeated).union(among(texts, repeated).dropDuplicates(["doc_key"]))
     encoded = texts.select("doc_key", tokenizer.encode().alias("tokens"))
     own_tokens = F.slice("tokens", (F.col("token_start") + 1).cast("int"), F.col("n_tokens").cast("int"))
-    piece = F.struct("sequence_offset", "doc_id", "n_tokens", own_tokens.alias("tokens"))
+    piece = F.struct(*_PIECE_ARRAYS, own_tokens.alias("tokens"))
     padding = F.array_repeat(F.lit(tokenizer.end_of_text), (F.col("capacity") - F.col("filled")).cast("int"))
     return (
-        encoded.join(layout, "doc_key")
+        encoded.join(F.broadcast(places.rows) if places.fits_broadcast else places.rows, "doc_key")
         .groupBy("sequence_id", "capacity")
         .agg(F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum("n_tokens").alias("filled"))
         .select(
             "sequence_id",
             "capacity",
-            F.col("pieces.doc_id").alias("doc_ids"),
-            F.col("pieces.n_tokens").alias("piece_lengths"),
+            *[F.col("pieces")[name].alias(array) for name, array in _PIECE_ARRAYS.items()],
             F.concat(F.flatten("pieces.tokens"), padding).alias("tokens"),
         )
     )
 
 
+def write_sequences(documents: DataFrame, tokenizer: Tokenizer, folder: str) -> DataFrame:
+    """Pack `documents`, write their training sequences to a new `folder`, and return the layout as read back."""
+    sequences = build_sequences(documents, pack_documents(documents, tokenizer), tokenizer)
+    sequences.write.parquet(folder)
+    stored = documents.sparkSession.read.schema(sequences.schema).parquet(folder)
+    pieces = F.inline(F.arrays_zip(*_PIECE_ARRAYS.values())).alias(*_PIECE_ARRAYS)
+    return stored.select("sequence_id", "capacity", pieces).select(*StructType.fromDDL(_LAYOUT).names)
+
+
 def _cheapest(costs: Mapping[int, float], needed: int, available: int) -> int:
     """The length of at least `needed` that costs least per token, when `available` tokens are there to fill it."""
     fitting = [length for length in sorted(costs) if length >= needed]

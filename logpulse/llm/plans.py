@@ -13,7 +13,7 @@ from logpulse.llm.fingerprints import with_fingerprints
 from logpulse.llm.language import identify_languages, train_language_model
 from logpulse.llm.minmax_hash import MinMaxHasher
 from logpulse.llm.near_duplicates import near_duplicates
-from logpulse.llm.packing import pack_documents
+from logpulse.llm.packing import write_sequences
 from logpulse.llm.quality import QualityRanker, fit_ranker, preference_pairs, score_threshold
 from logpulse.llm.sentence_spans import cut_repeated_spans
 from logpulse.llm.sharding import assign_shards, write_shards
@@ -138,8 +138,8 @@ def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay out the tokens of all documents in training sequences of 512 to 8,192 tokens, one row per piece."""
-    return pack_documents(read_table(spark, data_dir, "documents"), Tokenizer())
+    """Write the tokens of all documents as training sequences of 512 to 8,192 tokens, and list the pieces read back."""
+    return write_sequences(read_table(spark, data_dir, "documents"), Tokenizer(), new_folder(spark, "sequences"))
 
 
 def _held_out_of_quality() -> Column:

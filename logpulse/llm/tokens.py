@@ -4,7 +4,6 @@ import base64
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +21,8 @@ _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # A text is encoded in stretches, because a huge run of white space overflows the tokenizer's stack. A stretch ends
 # before a space and a word, where a new piece starts anyway; only a run without such a place is cut elsewhere.
 _STRETCH = re.compile(r".{1,50000}+\Z|.{1,50000}(?= \S)|.{1,50000}", re.DOTALL)
+# Token ids go back to Spark in small batches, so that a worker never holds those of a whole input batch.
+_TEXTS_PER_ANSWER = 256
 
 
 class Tokenizer:
@@ -54,14 +55,18 @@ class Tokenizer:
         def encode_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoding = self._encoding()
             for texts in batches:
-                rows = [np.fromiter(chain(*self._runs(encoding, text.as_py())), np.int32) for text in texts]
-                yield pa.array(rows, pa.list_(pa.int32()))
+                for first in range(0, len(texts), _TEXTS_PER_ANSWER):
+                    some = texts.slice(first, _TEXTS_PER_ANSWER)
+                    rows = [np.concatenate([*self._runs(encoding, text.as_py())], dtype=np.int32) for text in some]
+                    yield pa.array(rows, pa.list_(pa.int32()))
 
         return encode_tokens(whole_text(text))
 
-    def _runs(self, encoding: tiktoken.Encoding, text: str) -> Iterator[list[int]]:
-        yield from map(encoding.encode_ordinary, _STRETCH.findall(text))
-        yield [self.end_of_text]
+    def _runs(self, encoding: tiktoken.Encoding, text: str) -> Iterator[np.ndarray]:
+        """The name of the end-of-text token is ordinary text where a text spells it out."""
+        yield from (encoding.encode_to_numpy(stretch, disallowed_special=()) for stretch in _STRETCH.findall(text))
+        yield np.array([self.end_of_text], np.uint32)
 
     def _encoding(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("corpus", pat_str=_PIECES, mergeable_ranks=self._ranks, special_tokens={})
+        special = {"<|endoftext|>": self.end_of_text}
+        return tiktoken.Encoding("corpus", pat_str=_PIECES, mergeable_ranks=self._ranks, special_tokens=special)

@@ -5,6 +5,8 @@ from collections import defaultdict
 
 import pytest
 
+import corpus_pipeline
+from logpulse.llm import plans
 from logpulse.llm.packing import best_fit, build_sequences, pack_documents, training_costs
 from logpulse.llm.tokens import Tokenizer
 from tests.comparison import assert_same_rows
@@ -75,6 +77,29 @@ def test_sequences_hold_every_token_of_every_odd_row_once(spark, tokenizer):
     assert_same_rows(pack_documents(corpus(spark, rows[::-1]).repartition(3), tokenizer, COSTS, 150), layout)
 
 
+@pytest.mark.parametrize("module", [plans, corpus_pipeline], ids=["job", "last stage"])
+def test_stored_sequences_give_every_text_back(module, spark, tokenizer, tmp_path, monkeypatch):
+    chance, data_dir = random.Random(25), str(tmp_path)
+    rows = [*odd_documents(), *[(number, prose(chance, 2)) for number in range(10, 310)]]
+    corpus(spark, rows).coalesce(1).write.parquet(f"{data_dir}/documents.parquet")
+    documents = plans.read_table(spark, data_dir, "documents")
+    monkeypatch.setattr(module, "new_folder", lambda _, purpose: f"{data_dir}/{purpose}")
+    layout = plans.packed_sequences(spark, data_dir) if module is plans else module.pack(spark, documents, data_dir)
+
+    sequences = {row.sequence_id: row.tokens for row in spark.read.parquet(f"{data_dir}/sequences").collect()}
+    tokens = defaultdict(list)
+    for piece in layout.orderBy("token_start").collect():
+        stored = sequences[piece.sequence_id]
+        assert len(stored) == piece.capacity
+        tokens[piece.doc_id, piece.doc_key, piece.copy] += stored[piece.sequence_offset :][: piece.n_tokens]
+    decode = tokenizer._encoding().decode
+    texts = [(key[0], decode(own[:-1])) for key, own in tokens.items()]
+    assert_same_rows(corpus(spark, texts), [(doc_id, text or "") for doc_id, text in rows])
+    planned = pack_documents(documents, tokenizer)
+    assert layout.dtypes == planned.dtypes
+    assert_same_rows(layout, planned)
+
+
 def test_no_documents_give_no_sequences(spark, tokenizer):
     nothing = corpus(spark, [])
     assert build_sequences(nothing, pack_documents(nothing, tokenizer), tokenizer).isEmpty()
