@@ -4,6 +4,7 @@ import base64
 import os
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,11 +17,16 @@ from logpulse.llm.text import whole_text
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
-# How byte-level vocabularies split a text before they merge bytes.
-_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level vocabularies split a text before they merge bytes. The group matters for speed: the choices in it
+# need no look-ahead, so they are matched in one pass. Without it they are tried one after another for every piece.
+_PIECES = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 # A text is encoded in stretches, because a huge run of white space overflows the tokenizer's stack. A stretch ends
 # before a space and a word, where a new piece starts anyway; only a run without such a place is cut elsewhere.
 _STRETCH = re.compile(r".{1,50000}+\Z|.{1,50000}(?= \S)|.{1,50000}", re.DOTALL)
+# The first bytes of UTF-8 characters that are never white space. A space before one always starts a new piece.
+_OPENS_WORD = np.array([byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
+# Texts of about so many bytes are cut into words together, and each distinct word among them is encoded once.
+_BYTES_PER_ENCODING = 8 * 2**20
 # Token ids go back to Spark in small batches, so that a worker never holds those of a whole input batch.
 _TEXTS_PER_ANSWER = 256
 
@@ -36,15 +42,16 @@ class Tokenizer:
         lines = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes().splitlines()
         self._ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.end_of_text = max(self._ranks.values()) + 1
+        self._token_bytes = np.zeros(self.end_of_text, np.int32)
+        self._token_bytes[list(self._ranks.values())] = list(map(len, self._ranks))
 
     def count(self, text: Column | str = "text") -> Column:
         """The length of `encode(text)`, without handing the tokens to Spark."""
 
         @F.arrow_udf("bigint")
         def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoding = self._encoding()
-            for texts in batches:
-                yield pa.array([sum(map(len, self._runs(encoding, text.as_py()))) for text in texts], pa.int64())
+            for tokens, words, bounds in self._encoded_words(batches):
+                yield pa.array(np.add.reduceat(tokens.value_lengths().to_numpy()[words], bounds[:-1]), pa.int64())
 
         return count_tokens(whole_text(text))
 
@@ -53,20 +60,67 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def encode_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoding = self._encoding()
-            for texts in batches:
-                for first in range(0, len(texts), _TEXTS_PER_ANSWER):
-                    some = texts.slice(first, _TEXTS_PER_ANSWER)
-                    rows = [np.concatenate([*self._runs(encoding, text.as_py())], dtype=np.int32) for text in some]
-                    yield pa.array(rows, pa.list_(pa.int32()))
+            for tokens, words, bounds in self._encoded_words(batches):
+                for first in range(0, len(bounds) - 1, _TEXTS_PER_ANSWER):
+                    some = bounds[first : first + _TEXTS_PER_ANSWER + 1]
+                    in_order = tokens.take(words[some[0] : some[-1]])
+                    yield pa.ListArray.from_arrays(in_order.offsets.take(some - some[0]), in_order.values)
 
         return encode_tokens(whole_text(text))
 
-    def _runs(self, encoding: tiktoken.Encoding, text: str) -> Iterator[np.ndarray]:
-        """The name of the end-of-text token is ordinary text where a text spells it out."""
-        yield from (encoding.encode_to_numpy(stretch, disallowed_special=()) for stretch in _STRETCH.findall(text))
-        yield np.array([self.end_of_text], np.uint32)
+    def _encoded_words(self, batches: Iterator[pa.Array]) -> Iterator[tuple[pa.ListArray, np.ndarray, np.ndarray]]:
+        """For some texts at a time: the tokens of their distinct words, each word's place in those, and text bounds."""
+        encoding = self._encoding()
+        for batch in batches:
+            texts = batch.cast(pa.large_string())
+            firsts = np.unique(_buffers(texts)[1][:-1] // _BYTES_PER_ENCODING, return_index=True)[1]
+            for first, end in pairwise([*firsts, len(texts)]):
+                words, bounds = _words(texts[first:end])
+                places = words.indices.to_numpy()
+                yield self._tokens(encoding, words.dictionary, places[bounds[:-1]]), places, bounds
+
+    def _tokens(self, encoding: tiktoken.Encoding, words: pa.Array, leading: np.ndarray) -> pa.ListArray:
+        """The tokens of each of the distinct `words`. The empty word stands for the end-of-text token.
+
+        Words are encoded in runs, as each starts a new piece. The `leading` ones of texts may not, so they open a run.
+        The name of the end-of-text token is ordinary text where a word spells it out.
+        """
+        utf8, offsets = _buffers(words)
+        runs = (str(run, "utf-8") for run in np.split(utf8, np.unique(offsets[leading])))
+        stretches = (stretch for run in runs for stretch in _STRETCH.findall(run))
+        encoded = [encoding.encode_to_numpy(stretch, disallowed_special=()) for stretch in stretches]
+        ids = np.concatenate([np.empty(0, np.int32), *encoded], dtype=np.int32)
+        starts = np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets, "right")
+        empty = np.argmin(np.diff(offsets))
+        starts[empty + 1 :] += 1
+        return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), np.insert(ids, starts[empty], self.end_of_text))
 
     def _encoding(self) -> tiktoken.Encoding:
         special = {"<|endoftext|>": self.end_of_text}
         return tiktoken.Encoding("corpus", pat_str=_PIECES, mergeable_ranks=self._ranks, special_tokens=special)
+
+
+def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Cut texts before each space that opens a word. Text i has the words from `bounds[i]` up to `bounds[i + 1]`.
+
+    Every text ends with an empty word, and no other word is empty.
+    """
+    utf8, offsets = _buffers(texts)
+    spaces, ends = np.flatnonzero(utf8[:-1] == ord(" ")), offsets[1:]
+    is_cut = np.zeros(len(utf8) + 1, bool)
+    is_cut[spaces] = _OPENS_WORD[utf8[1:][spaces]]
+    # A space that ends a text does not open the first word of the next one.
+    is_cut[ends - 1] = False
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    last = np.searchsorted(cuts, ends)
+    cuts = np.insert(cuts, last, ends)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(utf8))
+    return words.dictionary_encode(), np.append(0, last + np.arange(1, len(texts) + 1))
+
+
+def _buffers(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all `texts`, not copied, and the offsets at which each text starts and the last one ends."""
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64, texts.offset + len(texts) + 1)[texts.offset :]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]

@@ -2,8 +2,12 @@
 
 import random
 from collections import defaultdict
+from itertools import pairwise
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
+import tiktoken
 
 import corpus_pipeline
 from logpulse.llm import plans
@@ -50,6 +54,30 @@ def test_counts_and_tokens_are_those_of_the_uncut_text(spark, tokenizer):
     assert_same_rows(corpus(spark, rows).select("doc_id", tokenizer.count(), tokenizer.encode()), wanted)
 
 
+def test_texts_cut_into_words_get_the_tokens_of_the_customary_split(tokenizer):
+    pieces = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    special = {"<|endoftext|>": tokenizer.end_of_text}
+    customary = tiktoken.Encoding("customary", pat_str=pieces, mergeable_ranks=tokenizer._ranks, special_tokens=special)
+    chance, spaces = random.Random(26), [chr(point) for point in range(0x3001) if chr(point).isspace()]
+    parts = [*spaces, *" " * 30, "'", "'s", "'t", "'re", "'ve", "'m", "'ll", "'d", "the", "É", "雨", *"の—1!"]
+    texts = ["".join(chance.choices(parts, k=length)) for length in [*range(20)] * 300]
+    batches = [pa.array(["unread", *texts]).slice(1), pa.array([], pa.string()), pa.array(["", ""])]
+    encoded = [
+        tokens.take(words[start:end]).flatten().to_pylist()
+        for tokens, words, bounds in tokenizer._encoded_words(batches)
+        for start, end in pairwise(bounds)
+    ]
+    assert encoded == [[*customary.encode_ordinary(text), tokenizer.end_of_text] for text in [*texts, "", ""]]
+
+
+def test_a_word_that_many_texts_share_is_encoded_once(tokenizer, monkeypatch):
+    encoding = Mock(wraps=tokenizer._encoding())
+    monkeypatch.setattr(Tokenizer, "_encoding", lambda _: encoding)
+    list(tokenizer._encoded_words([pa.array(["Rain and more rain", "More rain and rain"] * 50)]))
+    encoded = " ".join(call.args[0] for call in encoding.encode_to_numpy.call_args_list)
+    assert sorted(encoded.split()) == ["More", "Rain", "and", "more", "rain"]
+
+
 def test_huge_runs_without_a_word_break_come_back_exactly(spark, tokenizer):
     texts = [" " * 2_000_000, "a" * 200_000]
     encoded = corpus(spark, list(enumerate(texts))).orderBy("doc_id").select(tokenizer.encode()).toArrow()
