@@ -30,18 +30,25 @@ _PRIOR_REQUESTS = 20
 _SERVICE = "service"
 
 
-def expected_cells(requests: DataFrame, index: RangeIndex) -> DataFrame:
-    """(signal, time, attributes..., requests, bad, expected) for every minute of log time, by route template."""
+def expected_cells(requests: DataFrame, index: RangeIndex) -> tuple[DataFrame, Lookup]:
+    """(time, signal, attributes..., requests, bad, expected) for every minute of log time, by route template.
+
+    The signal and the attributes are codes of 0 or more, which are far cheaper to group and sort than their texts.
+    The table (code, value) that comes with the cells gives the texts back.
+    """
     cells = materialize(_cells(requests, index))
-    usual = materialize(_usual_rates(cells))
+    usual = materialize(_usual_rates(cells).withColumn("code", F.monotonically_increasing_id()))
     for name in (_SERVICE, *ATTRIBUTES):
-        rates = usual.where(F.col("attribute") == name).select("signal", "value", "rate")
+        rates = usual.where(F.col("attribute") == name).select("signal", "value", "rate", "code")
         keyed = cells.withColumn(_SERVICE, F.lit(""))
-        cells = Lookup(rates.toDF("signal", name, f"{name}_rate")).attach(keyed, ["signal", name])
+        cells = Lookup(rates.toDF("signal", name, f"{name}_rate", f"{name}_code")).attach(keyed, ["signal", name])
     base = F.col(f"{_SERVICE}_rate")
     rate = base + sum(F.greatest(F.col(f"{name}_rate") - base, F.lit(0.0)) for name in ATTRIBUTES)
     expected = F.col("requests") * F.least(rate, F.lit(1.0))
-    return materialize(cells.select("signal", "time", *ATTRIBUTES, "requests", "bad", expected.alias("expected")))
+    codes = [F.col(f"{_SERVICE}_code").alias("signal"), *[F.col(f"{name}_code").alias(name) for name in ATTRIBUTES]]
+    coded = cells.select("time", *codes, "requests", "bad", expected.alias("expected"))
+    text = F.when(F.col("attribute") == _SERVICE, F.col("signal")).otherwise(F.col("value"))
+    return materialize(coded), Lookup(usual.select("code", text.alias("value")))
 
 
 def log_likelihood(rate: Column) -> Column:

@@ -12,14 +12,13 @@ A part is all traffic, one route, one route on one host, and so on through all s
 Steps 2 and 3 run twice, because a spell that spanned two incidents looks different once it has lost one of them.
 """
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logpulse.functions.clock import MINUTE, plus_seconds, seconds_between
 from logpulse.learning.baselines import ATTRIBUTES, evidence_above, expected_cells, log_likelihood
 from logpulse.operators.geolocation import RangeIndex
+from logpulse.operators.joins import Lookup
 from logpulse.operators.traffic import requests_where
 from logpulse.workspace import materialize
 
@@ -32,7 +31,17 @@ MAX_PAUSE = 3 * MINUTE
 
 _PASSES = 2
 _COUNTS = ("requests", "bad", "expected")
-_SPELL = ["part", "first_minute", "last_minute"]
+# A division is the set of attributes that a part names, as one bit for each. The first attribute has the highest.
+_BITS = {name: 1 << place for place, name in enumerate(reversed(ATTRIBUTES))}
+_DIVISIONS = 1 << len(ATTRIBUTES)
+_UNNAMED = -1
+# The hash only speeds up sorting: it comes first, so that most comparisons end there.
+_PART = ["part_hash", "signal", *[f"part_{name}" for name in ATTRIBUTES]]
+_SPELL = [*_PART, "first_minute", "last_minute"]
+# Stored cells take few bytes and are then multiplied by the divisions, so their tasks are sized by rows.
+_CELLS_PER_TASK = 100_000
+# For joins, a spell is filed under each period of this length that it touches.
+_PERIOD = 15 * MINUTE
 # The shares of an attribute's values that are tried as the spared ones.
 _SPARED_GUESSES = (0.1, 0.5, 0.9)
 
@@ -43,59 +52,87 @@ def explain_incidents(requests: DataFrame, index: RangeIndex) -> DataFrame:
     A cause had `bad_requests` among its `requests`, where `expected_bad` would have been usual. `explained_share` is
     its part of all bad requests in those minutes, and `evidence` the log-likelihood ratio against chance.
     """
-    cells = expected_cells(requests, index)
-    memberships = cells.withColumn("part", F.explode(F.array(*map(_part_key, _divisions()))))
-    causes = materialize(_spells(memberships))
-    members = materialize(_during(memberships, _with_margins(causes)).select(*memberships.columns).distinct())
+    cells, texts = expected_cells(requests, index)
+    causes = materialize(_spells(_memberships(cells)))
+    members = materialize(_members(cells, _with_margins(causes)))
     for _ in range(_PASSES):
         unspared = causes.join(_with_spared_traffic(members, causes), _SPELL, "left_anti")
         causes = materialize(_spells(_credited(members, unspared)))
     per_minute = cells.groupBy("signal", "time").agg(F.sum("bad").alias("all_bad"))
-    return (
-        _by_minute(causes.select("*", "part.*"))
+    explained = (
+        _by_minute(causes.withColumnsRenamed({f"part_{name}": name for name in ATTRIBUTES}))
         .join(per_minute, ["signal", "time"])
         .groupBy("first_minute", "last_minute", "signal", *ATTRIBUTES, *_COUNTS, "evidence")
         .agg((F.col("bad") / F.sum("all_bad")).alias("explained_share"))
         .withColumnsRenamed({"bad": "bad_requests", "expected": "expected_bad"})
     )
+    for name in ("signal", *ATTRIBUTES):
+        with_text = texts.attach(explained.withColumnRenamed(name, "code"), ["code"])
+        explained = with_text.withColumnRenamed("value", name).select(*explained.columns)
+    return explained
+
+
+def _memberships(cells: DataFrame) -> DataFrame:
+    """Each cell under every part that holds it. A minute's cells stay together, so its parts add up unshuffled."""
+    tasks = max(cells.sparkSession.sparkContext.defaultParallelism, cells.count() // _CELLS_PER_TASK)
+    by_minute = cells.repartition(tasks, "signal", "time")
+    return _with_part(by_minute.withColumn("division", F.explode(F.lit(list(range(_DIVISIONS))))))
+
 
+def _members(cells: DataFrame, spells: DataFrame) -> DataFrame:
+    """The memberships that lie in a spell. A cell is tried only in the divisions that have a spell in its minute."""
+    troubled = _by_minute(spells).select("signal", "time", _division().alias("division")).distinct()
+    return _during(_with_part(cells.join(_measured(troubled), ["signal", "time"])), spells, "left_semi")
 
-def _divisions() -> list[tuple[str, ...]]:
-    return [named for size in range(len(ATTRIBUTES) + 1) for named in combinations(ATTRIBUTES, size)]
 
+def _with_part(cells: DataFrame) -> DataFrame:
+    """Replace `division` by the cell's part in that division."""
+    values = {
+        f"part_{name}": F.when(F.col("division").bitwiseAND(_BITS[name]) > 0, F.col(name)).otherwise(_UNNAMED)
+        for name in ATTRIBUTES
+    }
+    return cells.withColumns(values).withColumn("part_hash", F.hash("signal", *values)).drop("division")
 
-def _part_key(named: tuple[str, ...]) -> Column:
-    values = [(F.col(name) if name in named else F.lit(None).cast("string")).alias(name) for name in ATTRIBUTES]
-    return F.struct("signal", *values)
+
+def _names(attribute: str) -> Column:
+    """1 if the part names this attribute, else 0."""
+    return (F.col(f"part_{attribute}") != _UNNAMED).cast("int")
+
+
+def _division() -> Column:
+    return sum(_names(name) * bit for name, bit in _BITS.items())
 
 
 def _spells(memberships: DataFrame) -> DataFrame:
-    """(part, first_minute, last_minute, counts..., evidence) for each significant run of a part's raised minutes."""
+    """(part..., first_minute, last_minute, counts..., evidence) for each significant run of a part's raised minutes."""
     is_raised = F.col("bad") >= F.col("expected") * MIN_LIFT
-    in_order = Window.partitionBy("part").orderBy("time")
+    in_order = Window.partitionBy(*_PART).orderBy("time")
     last_raised = F.max(F.when(is_raised, F.col("time"))).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     near_raised = F.coalesce(seconds_between(last_raised, "time") <= MAX_PAUSE, F.lit(False))
     runs = (
-        memberships.groupBy("part", "time")
+        memberships.groupBy(*_PART, "time")
         .agg(*_totals())
         .withColumn("near_raised", near_raised)
         .where(is_raised | F.col("near_raised"))
         .withColumn("run", F.count_if(~F.col("near_raised")).over(in_order))
     )
-    named = sum(F.col("part")[name].isNotNull().cast("int") for name in ATTRIBUTES)
+    evidence = evidence_above(F.col("expected") / F.col("requests"))
+    needed = MIN_EVIDENCE + sum(map(_names, ATTRIBUTES)) * EVIDENCE_PER_ATTRIBUTE
+    # No stretch of a run has more evidence than its minutes have one by one, so most runs need not be trimmed.
+    ceiling = F.ceil(F.sum(evidence).over(Window.partitionBy(*_PART, "run")))
     return (
-        _cores(runs)
-        .groupBy("part", "run")
+        _cores(runs.withColumn("ceiling", ceiling).where(F.col("ceiling") >= needed))
+        .groupBy(*_PART, "run")
         .agg(F.min("time").alias("first_minute"), F.max("time").alias("last_minute"), *_totals())
-        .withColumn("evidence", evidence_above(F.col("expected") / F.col("requests")))
-        .where(is_raised & (F.col("evidence") >= MIN_EVIDENCE + named * EVIDENCE_PER_ATTRIBUTE))
+        .withColumn("evidence", evidence)
+        .where(is_raised & (F.col("evidence") >= needed))
         .drop("run")
     )
 
 
 def _cores(runs: DataFrame) -> DataFrame:
     """Trim each run to the stretch that gains most over half of its average excess, which sheds noise at its ends."""
-    run = Window.partitionBy("part", "run")
+    run = Window.partitionBy(*_PART, "run")
     so_far, excess = run.orderBy("time"), F.col("bad") - F.col("expected")
     gain = excess - F.col("requests") * F.sum(excess).over(run) / F.sum("requests").over(run) / 2
     lowest_start = F.min(F.struct((F.col("gained") - F.col("gain")).alias("before"), "time")).over(so_far)
@@ -136,10 +173,11 @@ def _with_spared_traffic(memberships: DataFrame, spells: DataFrame) -> DataFrame
 
 def _credited(memberships: DataFrame, spells: DataFrame) -> DataFrame:
     """Each cell under the part of the strongest spell that holds it."""
-    claims = _during(memberships, _with_margins(spells))
-    # Nulls sort first, so of equally strong parts the more general one wins.
-    strongest = F.min(F.struct(-F.round("evidence", 6), "part"))["part"]
-    return claims.groupBy("signal", "time", *ATTRIBUTES, *_COUNTS).agg(strongest.alias("part"))
+    # Evidence to six decimals and the division in one number. Of equally strong parts the more general one is less.
+    rank = _division() - F.round(F.col("evidence") * 1e6).cast("bigint") * _DIVISIONS
+    claims = _during(memberships, _with_margins(spells).select(*_SPELL, rank.alias("rank")))
+    strongest = F.pmod(F.min("rank"), F.lit(_DIVISIONS))
+    return _with_part(claims.groupBy("signal", "time", *ATTRIBUTES, *_COUNTS).agg(strongest.alias("division")))
 
 
 def _with_margins(spells: DataFrame) -> DataFrame:
@@ -148,8 +186,20 @@ def _with_margins(spells: DataFrame) -> DataFrame:
     return spells.select(*_SPELL, "evidence").withColumns(margins)
 
 
-def _during(memberships: DataFrame, spells: DataFrame) -> DataFrame:
-    return memberships.join(materialize(_by_minute(spells)), ["part", "time"])
+def _during(memberships: DataFrame, spells: DataFrame, how: str = "inner") -> DataFrame:
+    """Join each membership with the spells of its part that hold its minute."""
+    first, last, period = (F.floor(F.unix_seconds(name) / _PERIOD) for name in ("first_minute", "last_minute", "time"))
+    aliases = {name: f"spell_{name}" for name in _PART}
+    filed = _measured(spells.withColumnsRenamed(aliases).withColumn("period", F.explode(F.sequence(first, last))))
+    same_part = [F.col(name) == F.col(alias) for name, alias in aliases.items()]
+    in_time = [period == F.col("period"), F.col("time").between(F.col("first_minute"), F.col("last_minute"))]
+    return memberships.join(filed, same_part + in_time, how).drop("period", *aliases.values())
+
+
+def _measured(table: DataFrame) -> DataFrame:
+    """Have `table` broadcast only if its rows are few. It compresses so well that its size would mislead Spark."""
+    stored = Lookup(table)
+    return stored.rows.hint("broadcast" if stored.fits_broadcast else "merge")
 
 
 def _by_minute(spells: DataFrame) -> DataFrame:

@@ -2,14 +2,18 @@
 
 import random
 from collections import defaultdict
+from functools import partial
 
 import pytest
 
+from logpulse.learning import incidents
 from logpulse.learning.baselines import ATTRIBUTES
 from logpulse.learning.incidents import explain_incidents
 from logpulse.operators.geolocation import RangeIndex
+from logpulse.operators.joins import Lookup
 from logpulse.operators.ranges import load_ip_ranges
 from logpulse.plans import performance
+from logpulse.workspace import materialize
 from tests.comparison import rows_of
 from tests.samples import at, frame
 
@@ -49,6 +53,30 @@ def test_planted_causes_come_out_the_same_at_any_volume(per_minute, spark, reque
     assert all(0.85 < share <= 1 + 1e-9 for share in shares.to_pylist())
 
 
+def test_spells_too_many_to_broadcast_are_joined_by_shuffle_and_grouped_without_sorting(spark, monkeypatch):
+    plans = []
+
+    def record(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows)
+
+    monkeypatch.setattr(incidents, "materialize", record)
+    monkeypatch.setattr(incidents, "Lookup", partial(Lookup, broadcast_bytes=0), raising=False)
+    requests = [
+        (at(minute * 60), "10.0.0.1", route, host, "", 500 if route == "/a" and 13 <= minute <= 17 else 200, 0.02)
+        for minute in range(40)
+        for route in ("/a", "/b", "/c")
+        for host in (b"web-1", b"web-2") * 10
+    ]
+    causes = explain_incidents(
+        frame(spark, REQUESTS, requests), RangeIndex(load_ip_ranges(frame(spark, "ip_range_lines", [])))
+    )
+    assert rows_of(causes.select("first_minute", "last_minute", "signal", *ATTRIBUTES, "requests", "bad_requests")) == [
+        (at(780), at(1_020), "server_errors", "/a", None, None, None, 100, 100)
+    ]
+    assert plans and not any("BroadcastExchange" in plan or "SortAggregate" in plan for plan in plans)
+
+
 def test_the_stored_incidents_are_two_groups_of_routes_and_one_outage(spark, data_root):
     causes = performance.incident_root_causes(spark, str(data_root / "sf0.1"))
     sections = defaultdict(list)
